@@ -1,6 +1,8 @@
 """Comparing a query's result with what DuckDB computes from the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -24,7 +26,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(_rows(actual), _rows(expected))
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -35,7 +37,7 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
-def _rows(table: pa.Table) -> list[tuple]:
+def rows_of(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
@@ -50,3 +52,11 @@ def _same_value(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-13)
     return got == wanted
+
+
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan in its detailed form."""
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import date_of
 from tickloom.functions.numbers import clamp, is_usable_price
 from tickloom.operators.frames import pin, union_all
-from tickloom.operators.groups import MAX_ROWS_IN_TASK, collapse_copies, split_by_size
+from tickloom.operators.groups import MAX_ROWS_IN_ARRAY, HotKeys, collapse_copies
 
 _KEYS = ["symbol", "ingest_date"]
 _BAND_SCHEMA = (
@@ -20,7 +20,7 @@ _BAND_SCHEMA = (
 
 
 def price_bands(
-    silver: DataFrame, deviations: float = 3.0, max_rows_in_task: int = MAX_ROWS_IN_TASK
+    silver: DataFrame, deviations: float = 3.0, max_rows_in_task: int = MAX_ROWS_IN_ARRAY
 ) -> DataFrame:
     """Drop prices more than ``deviations`` standard deviations from the mean until none is left.
 
@@ -30,15 +30,15 @@ def price_bands(
     prices = silver.where(is_usable_price()).select(
         "symbol", date_of("ingested_at").alias("ingest_date"), "price_usd"
     )
-    small, large = split_by_size(prices, _KEYS, max_rows_in_task)
+    large = HotKeys.of(prices, _KEYS, max_rows_in_task)
 
     def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_clip_days(batch, deviations) for batch in batches)
 
-    days = small.groupBy(*_KEYS).agg(F.sort_array(F.collect_list("price_usd")).alias("prices"))
-    bands = [days.mapInArrow(clip, _BAND_SCHEMA)]
-    if large is not None:
-        bands += _clip_in_passes(large, deviations)
+    gathered = F.sort_array(F.collect_list("price_usd")).alias("prices")
+    bands = [large.without(prices).groupBy(*_KEYS).agg(gathered).mapInArrow(clip, _BAND_SCHEMA)]
+    if large:
+        bands += _clip_in_passes(large.only(prices), deviations)
     return union_all(*bands).withColumn("mean_price", clamp("mean_price", "low_price", "high_price"))
 
 

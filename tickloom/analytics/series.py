@@ -1,26 +1,22 @@
 """Statistics along each symbol's price line.
 
 They work on *points*: one finite, positive price per symbol and instant, the highest if rows
-disagree. Wherever order matters, the line is cut into blocks of time, so that a symbol with a large
-share of the rows is still spread over the cluster.
+disagree. Wherever order matters, the line of a busy symbol is cut into blocks of time, so that it
+is spread over the cluster however large its share of the rows.
 """
 
-import math
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import RUN_INTERVAL, TIME_BLOCK
-from tickloom.functions import ColumnOrName, as_column
 from tickloom.functions.clock import DAY, HOUR, MICROSECOND, epoch_micros, slot_of, slot_start
 from tickloom.functions.numbers import clamp, floor_div, is_usable_price
+from tickloom.operators.groups import HotKeys
 from tickloom.operators.ordered import asof_join, running, trailing_totals
 
-# An average's terms are scaled up by at most this many half-lives, which a double easily holds.
-# Whatever lies more than two such eras back has decayed below 1e-150.
-_HALF_LIVES_PER_ERA = 256
-
 
 def price_points(silver: DataFrame) -> DataFrame:
     """Reduce rows to points: ``symbol``, ``ingested_at`` and ``price_usd``."""
@@ -31,53 +27,70 @@ def price_points(silver: DataFrame) -> DataFrame:
     )
 
 
-def candles(silver: DataFrame, width: timedelta = HOUR, block: timedelta = TIME_BLOCK) -> DataFrame:
+def along_lines(
+    silver: DataFrame, operator: Callable[[DataFrame, timedelta | None], DataFrame]
+) -> DataFrame:
+    """Apply ``operator(points, block)`` to every symbol's points.
+
+    Busy symbols come with the block length to cut them by. All others come with None, and already
+    partitioned by symbol, so that finding their points and ordering them share one shuffle.
+    """
+    return HotKeys.of(silver, ["symbol"]).route(
+        silver,
+        whole=lambda rows: operator(price_points(rows.repartition("symbol")), None),
+        split=lambda rows: operator(price_points(rows), TIME_BLOCK),
+    )
+
+
+def candles(silver: DataFrame, width: timedelta = HOUR) -> DataFrame:
     """Return open, high, low, close and time-weighted mean per symbol and ``period_start``.
 
     A point's price holds until the next point of its period, the last one until the period ends.
-    ``width`` must be a multiple of ``block``.
     """
-    if width % block:
-        raise ValueError(f"the width must be a multiple of {block}")
-    single_points = price_points(silver).withColumn("at", epoch_micros("ingested_at"))
-    single_points = single_points.selectExpr(
-        "symbol",
-        "1L AS points",
-        "struct(at, price_usd AS price) AS open",
-        "struct(at, price_usd AS price) AS close",
-        "price_usd AS high_price",
-        "price_usd AS low_price",
-        "0D AS area",
-    )
+    if width % TIME_BLOCK:
+        raise ValueError(f"the width must be a multiple of {TIME_BLOCK}")
+
+    def build(points: DataFrame, block: timedelta | None) -> DataFrame:
+        parts = points.withColumn("at", epoch_micros("ingested_at")).selectExpr(
+            "symbol",
+            "1L AS points",
+            "0D AS area",
+            *(f"at AS {end}_at" for end in ("open", "close")),
+            *(f"price_usd AS {kind}_price" for kind in ("open", "high", "low", "close")),
+        )
+        return _widen_candles(_widen_candles(parts, block) if block else parts, width)
+
     end = (F.col("slot") + 1) * (width // MICROSECOND)
-    area = F.col("area") + F.col("close.price") * (end - F.col("close.at"))
-    mean = clamp(area / (end - F.col("open.at")), "low_price", "high_price")
-    return _widen_candles(_widen_candles(single_points, block), width).select(
+    area = F.col("area") + F.col("close_price") * (end - F.col("close_at"))
+    mean = clamp(area / (end - F.col("open_at")), "low_price", "high_price")
+    return along_lines(silver, build).select(
         "symbol",
         slot_start("slot", width).alias("period_start"),
         "points",
-        F.col("open.price").alias("open_price"),
+        "open_price",
         "high_price",
         "low_price",
-        F.col("close.price").alias("close_price"),
+        "close_price",
         mean.alias("time_weighted_price"),
     )
 
 
 def _widen_candles(parts: DataFrame, width: timedelta) -> DataFrame:
     """Join candles into wider ones. ``area`` is price times time from the open to the close."""
-    next_open = F.lead("open.at").over(Window.partitionBy("symbol", "slot").orderBy("open.at"))
+    next_open = F.lead("open_at").over(Window.partitionBy("symbol", "slot").orderBy("open_at"))
     return (
-        parts.withColumn("slot", floor_div("open.at", width // MICROSECOND))
-        .withColumn("held", next_open - F.col("close.at"))
+        parts.withColumn("slot", floor_div("open_at", width // MICROSECOND))
+        .withColumn("held", next_open - F.col("close_at"))
         .groupBy("symbol", "slot")
         .agg(
             F.sum("points").alias("points"),
-            F.min("open").alias("open"),
-            F.max("close").alias("close"),
+            F.expr("sum(area + close_price * coalesce(held, 0)) AS area"),
+            F.min("open_at").alias("open_at"),
+            F.max("close_at").alias("close_at"),
+            F.min_by("open_price", "open_at").alias("open_price"),
             F.max("high_price").alias("high_price"),
             F.min("low_price").alias("low_price"),
-            F.expr("sum(area + close.price * coalesce(held, 0)) AS area"),
+            F.max_by("close_price", "close_at").alias("close_price"),
         )
     )
 
@@ -85,90 +98,18 @@ def _widen_candles(parts: DataFrame, width: timedelta) -> DataFrame:
 def moving_averages(silver: DataFrame) -> DataFrame:
     """Add to every point the number and mean of the points in the hour and the day up to it."""
     spans = {"1h": HOUR, "24h": DAY}
-    points = price_points(silver)
-    averages = [
-        column
-        for label in spans
-        for column in (f"count_{label} AS points_{label}", f"sum_{label} / count_{label} AS mean_{label}")
-    ]
-    totals = trailing_totals(points, ["symbol"], "ingested_at", "price_usd", spans)
-    return totals.selectExpr(*points.columns, *averages)
-
-
-def smoothed_prices(
-    silver: DataFrame, half_life: timedelta = HOUR, block: timedelta = TIME_BLOCK
-) -> DataFrame:
-    """Add to every point an exponential average whose memory halves every ``half_life``.
-
-    Unrolled, the average is a sum: each point adds its price times the share that the older points
-    lost since the previous one, and that term then decays. So each block sums its own terms, and
-    takes from earlier blocks only the average at its first point.
-    """
-    rate = math.log(2) / (half_life // MICROSECOND)
 
-    def left_after(since: ColumnOrName, until: ColumnOrName) -> Column:
-        return F.exp((as_column(since) - as_column(until)) * rate)
+    def add_totals(points: DataFrame, block: timedelta | None) -> DataFrame:
+        return trailing_totals(points, ["symbol"], "ingested_at", "price_usd", spans, block)
 
-    def lost_after(since: Column, until: str) -> Column:
-        return -F.expm1((since - F.col(until)) * rate)
-
-    in_block = Window.partitionBy("symbol", "block").orderBy("at")
-    term = F.col("price_usd") * lost_after(F.lag("at").over(in_block), "at")
-    points = (
-        price_points(silver)
-        .withColumn("at", epoch_micros("ingested_at"))
-        .withColumn("block", floor_div("at", block // MICROSECOND))
-        .withColumns({"first_at": F.min("at").over(in_block), "term": F.zeroifnull(term)})
-        .withColumn("term", F.col("term") / left_after("first_at", "at"))
-    )
-
-    # Per block: the term of its first point, and all its terms as of that point.
-    blocks = Window.partitionBy("symbol").orderBy("block")
-    share = F.coalesce(lost_after(F.lag("last_at").over(blocks), "first_at"), F.lit(1.0))
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    summaries = (
-        points.groupBy("symbol", "block")
-        .agg(
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.min_by("price_usd", "at").alias("first_price"),
-            F.sum("term").alias("later_terms"),
-            F.min("price_usd").alias("low"),
-            F.max("price_usd").alias("high"),
-        )
-        .withColumns(
-            {
-                "first_term": F.col("first_price") * share,
-                "low": F.min("low").over(earlier),
-                "high": F.max("high").over(earlier),
-            }
-        )
-    )
-
-    era_micros = _HALF_LIVES_PER_ERA * (half_life // MICROSECOND)
-    own_era = floor_div("first_at", era_micros)
-    scale = left_after(F.col("era") * era_micros, "first_at")
-    in_era = earlier.partitionBy("symbol", "era")
-    inherited = F.sum(F.expr("first_term + later_terms") / scale).over(in_era) * scale
-    starts = (
-        summaries.withColumn("era", F.explode(F.sequence(own_era, own_era + 2)))
-        .withColumn("start", F.zeroifnull(inherited) + F.col("first_term"))
-        .where(F.col("era") == own_era)
-        .select("symbol", "block", "start", "low", "high")
-    )
-
-    average = (F.col("start") + F.col("terms")) * left_after("first_at", "at")
-    bounded = clamp(average, F.least("low", "own_low"), F.greatest("high", "own_high"))
-    return (
-        points.withColumns(
-            {
-                "terms": F.sum("term").over(in_block),
-                "own_low": F.min("price_usd").over(in_block),
-                "own_high": F.max("price_usd").over(in_block),
-            }
-        )
-        .join(starts.hint("merge"), ["symbol", "block"])
-        .select("symbol", "ingested_at", "price_usd", bounded.alias("smoothed_price"))
+    return along_lines(silver, add_totals).selectExpr(
+        "symbol",
+        "ingested_at",
+        "price_usd",
+        "count_1h AS points_1h",
+        "sum_1h / count_1h AS mean_1h",
+        "count_24h AS points_24h",
+        "sum_24h / count_24h AS mean_24h",
     )
 
 
@@ -181,14 +122,14 @@ def max_drawdown(silver: DataFrame) -> DataFrame:
         "struct(price_usd / peak.price_usd AS remaining_ratio, ingested_at AS trough_at,"
         " price_usd AS trough_price, peak.ingested_at AS peak_at, peak.price_usd AS peak_price)"
     )
+
+    def add_peaks(points: DataFrame, block: timedelta | None) -> DataFrame:
+        blocks = slot_of("ingested_at", block) if block else None
+        peak = (F.max, highest_and_earliest)
+        return running(points, ["symbol"], ["ingested_at"], blocks, peak=peak)
+
     return (
-        running(
-            price_points(silver),
-            ["symbol"],
-            ["ingested_at"],
-            slot_of("ingested_at", TIME_BLOCK),
-            peak=(F.max, highest_and_earliest),
-        )
+        along_lines(silver, add_peaks)
         .groupBy("symbol")
         .agg(F.expr(f"min({fall}) AS deepest"))
         .select("symbol", "deepest.*")

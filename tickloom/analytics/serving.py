@@ -17,7 +17,7 @@ from tickloom.functions.clock import (
     slot_of,
 )
 from tickloom.functions.numbers import floor_div, is_finite, is_usable_price
-from tickloom.operators.groups import collapse_copies, restore_copies
+from tickloom.operators.groups import HotKeys, collapse_copies, restore_copies
 from tickloom.operators.ordered import running
 
 # A group's newest row. The fields after the time only break ties, so that the choice is stable.
@@ -51,16 +51,19 @@ def price_history(
     )
     if symbols is not None:
         rows = rows.where(F.col("symbol").isin(list(symbols)))
-    counted = running(
-        collapse_copies(rows),
-        ["symbol"],
-        ["ingested_at", "price_usd"],
-        slot_of("ingested_at", TIME_BLOCK),
-        rows_so_far=(F.sum, F.col("copies")),
-    )
-    return restore_copies(counted).selectExpr(
-        "symbol", "rows_so_far - copies + copy_no AS point_no", "ingested_at", "price_usd"
-    )
+    order = ["ingested_at", "price_usd"]
+
+    def number_whole(part: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("symbol").orderBy(*order))
+        return part.select("symbol", number.cast("bigint").alias("point_no"), *order)
+
+    def number_in_blocks(part: DataFrame) -> DataFrame:
+        blocks, so_far = slot_of("ingested_at", TIME_BLOCK), (F.sum, F.col("copies"))
+        counted = running(collapse_copies(part), ["symbol"], order, blocks, so_far=so_far)
+        number = "so_far - copies + copy_no AS point_no"
+        return restore_copies(counted).selectExpr("symbol", number, *order)
+
+    return HotKeys.of(rows, ["symbol"]).route(rows, whole=number_whole, split=number_in_blocks)
 
 
 def prices_as_of(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.analytics.series import price_points
 from tickloom.functions.clock import DAY, MICROSECOND, epoch_micros, slot_start
 from tickloom.operators.frames import pin, union_all
-from tickloom.operators.groups import MAX_ROWS_IN_TASK, split_by_size
+from tickloom.operators.groups import MAX_ROWS_IN_ARRAY, HotKeys
 
 # A segment is a stretch of one line whose two ends are kept. It is named by a time: that of the
 # point at which it was split off, or else its day's start.
@@ -18,7 +18,7 @@ _KEYS = ["symbol", "segment"]
 
 
 def simplify_lines(
-    silver: DataFrame, tolerance: float = 0.01, max_points_in_task: int = MAX_ROWS_IN_TASK
+    silver: DataFrame, tolerance: float = 0.01, max_points_in_task: int = MAX_ROWS_IN_ARRAY
 ) -> DataFrame:
     """Keep, per symbol and day, the points needed to pass within ``tolerance`` of all of them.
 
@@ -26,16 +26,14 @@ def simplify_lines(
     first split at their worst point, by distributed aggregations, until their parts are that small.
     The algorithm makes the same splits either way, so the limit doesn't affect the result.
     """
-    points = (
-        price_points(silver)
-        .select("symbol", epoch_micros("ingested_at").alias("at"), "price_usd")
-        .withColumn("segment", F.expr(f"at - pmod(at, {DAY // MICROSECOND})"))
-    )
-    ready = []
-    while points is not None:
-        small, large = split_by_size(points, _KEYS, max(max_points_in_task, 2))
-        ready.append(small)
-        points = None if large is None else pin(_split_once(large, tolerance)).rows
+    limit = max(max_points_in_task, 2)
+    points = _by_day(price_points(silver))
+    large = HotKeys.of(_by_day(silver), _KEYS, limit)
+    ready = [large.without(points)]
+    while large:
+        points = pin(_split_once(large.only(points), tolerance)).rows
+        large = HotKeys.of(points, _KEYS, limit)
+        ready.append(large.without(points))
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_thin_segments(batch, tolerance) for batch in batches)
@@ -51,6 +49,11 @@ def simplify_lines(
     return kept.distinct() if len(ready) > 1 else kept
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    timed = rows.select("symbol", epoch_micros("ingested_at").alias("at"), "price_usd")
+    return timed.withColumn("segment", F.expr(f"at - pmod(at, {DAY // MICROSECOND})"))
+
+
 def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     """Split each segment at its worst point, or cut it down to its ends if it is good enough."""
     ends = pin(
@@ -64,9 +67,8 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     error = "abs(price_usd - (p0 + (p1 - p0) * (at - t0) / (t1 - t0))) / price_usd"
     worst = pin(
         points.join(ends.for_join(), _KEYS)
-        .where("at > t0 AND at < t1")
         .groupBy(*_KEYS, "t0", "t1")
-        .agg(F.expr(f"min(struct(-{error} AS closeness, at)) AS worst"))
+        .agg(F.expr(f"min(struct(IF(at IN (t0, t1), 0, -{error}) AS closeness, at)) AS worst"))
         .withColumn("pivot", F.when(F.col("worst.closeness") < -tolerance, F.col("worst.at")))
     )
     parts = (

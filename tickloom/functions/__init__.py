@@ -1,5 +1,7 @@
 """Column expressions built from Spark's own functions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,17 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Return ``value`` as a column, reading a string as a column name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """Wrap a costly expression in a generator of one row, to be selected as a column.
+
+    Spark copies a plain column's expression into every later filter on it, and may move that filter
+    ahead of a repartitioning. It does neither with a generated column.
+    """
+    return F.explode(F.array(value))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Return ``use(value)`` with ``value`` computed once per row, however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)

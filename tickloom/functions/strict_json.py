@@ -7,7 +7,7 @@ and casts ``"12"`` or ``true`` to a number. A price feed must refuse all of thes
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions import ColumnOrName
+from tickloom.functions import ColumnOrName, bind
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -41,8 +41,7 @@ def parse_object(text: ColumnOrName) -> Column:
         sealed = F.array_contains(F.map_keys(F.get(elements, 1)), _seal(text))
         return F.when(sealed, F.get(elements, 0))
 
-    # Going through a one-element array names the parsed value, so the text is parsed only once.
-    return F.get(F.transform(F.array(_parse_sealed(text, _MEMBERS)), unseal), 0)
+    return bind(_parse_sealed(text, _MEMBERS), unseal)
 
 
 def member_count(text: ColumnOrName) -> Column:

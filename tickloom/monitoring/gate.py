@@ -1,14 +1,17 @@
 """The quality gate: no missing prices, no non-positive prices and no silence."""
 
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOOKBACK
 from tickloom.functions.clock import HOUR, MINUTE
 
+log = logging.getLogger(__name__)
+
 
 class QualityGateError(RuntimeError):
     """At least one quality check failed."""
@@ -46,7 +49,7 @@ def judge(metrics: DataFrame, lookback: timedelta | None = LOOKBACK) -> DataFram
     non_positive_prices = "%s row(s) with price_usd <= 0"
     silence = f"no rows landed in Silver{_span(lookback)}"
 
-    def counted(wording: str, count: str):
+    def counted(wording: str, count: str) -> Column:
         return F.when(F.col(count) > 0, F.format_string(wording, count))
 
     failures = F.concat_ws(
@@ -74,4 +77,7 @@ def check_quality(
     metrics = quality_metrics(recent).withColumn(
         "null_price_count", F.col("null_price_count") + refused_null_prices
     )
-    return Verdict(**judge(metrics, lookback).first().asDict())
+    verdict = Verdict(**judge(metrics, lookback).first().asDict())
+    level = logging.INFO if verdict.passed else logging.WARNING
+    log.log(level, "quality gate: %s", verdict.failures or "passed")
+    return verdict

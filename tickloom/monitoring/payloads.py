@@ -1,9 +1,11 @@
 """Looking inside the JSON that the API sends and Bronze keeps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import evaluated_once
 from tickloom.functions.clock import date_of
+from tickloom.functions.layout import has_only_usual_fields, usual_types, usual_values
 from tickloom.functions.strict_json import (
     json_elements,
     json_integer,
@@ -33,10 +35,9 @@ def added_fields(bronze: DataFrame) -> DataFrame:
         "note_length": F.length(json_string(members["note"])),
     }
     own = ["event_id", "symbol", "ingested_at"]
-    # Filters aren't pushed through a generator, so each payload is parsed only once.
-    parsed = F.explode(F.array(parse_object("raw_payload"))).alias("members")
     return (
-        bronze.select(*own, parsed)
+        bronze.where(~has_only_usual_fields("raw_payload"))
+        .withColumn("members", evaluated_once(parse_object("raw_payload")))
         .select(*own, *(value.alias(name) for name, value in fields.items()))
         .where(" OR ".join(f"{name} IS NOT NULL" for name in fields))
     )
@@ -69,24 +70,26 @@ def column_mismatches(bronze: DataFrame) -> DataFrame:
 
 def schema_drift(snapshots: DataFrame, bronze: DataFrame) -> DataFrame:
     """Report every field and JSON type in API quotes and stored payloads, and when it was seen."""
+
+    def types_of(members: Column) -> Column:
+        return F.transform_values(members, lambda _, value: json_type(value))
+
+    def fields(rows: DataFrame, place: str, time: str, types: Column) -> DataFrame:
+        return rows.select(
+            F.lit(place).alias("found_in"),
+            F.col(time).alias("seen_at"),
+            F.explode(types).alias("field", "json_type"),
+        )
+
     quotes = snapshots.select("polled_at", F.explode(parse_object("body")).alias("symbol", "quote"))
-    objects = union_all(
-        quotes.select(
-            F.lit("api").alias("found_in"),
-            F.col("polled_at").alias("seen_at"),
-            json_members("quote").alias("members"),
-        ),
-        bronze.select(
-            F.lit("bronze").alias("found_in"),
-            F.col("ingested_at").alias("seen_at"),
-            parse_object("raw_payload").alias("members"),
-        ),
-    )
-    # The outer generator keeps Spark from adding an emptiness test that would parse a second time.
+    stored = bronze.withColumn("values", evaluated_once(usual_values("raw_payload", max_extras=0)))
+    stored_types = F.coalesce(usual_types("values"), types_of(parse_object("raw_payload")))
     return (
-        objects.select("found_in", "seen_at", F.explode_outer("members").alias("field", "value"))
-        .where("field IS NOT NULL")
-        .groupBy("found_in", "field", json_type("value").alias("json_type"))
+        union_all(
+            fields(quotes, "api", "polled_at", types_of(json_members("quote"))),
+            fields(stored, "bronze", "ingested_at", stored_types),
+        )
+        .groupBy("found_in", "field", "json_type")
         .agg(
             F.count("*").alias("occurrences"),
             F.min("seen_at").alias("first_seen"),

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.series import price_points
+from tickloom.analytics.series import along_lines, price_points
+from tickloom.defaults import TIME_BLOCK
 from tickloom.functions.clock import DAY, HOUR, duration
 from tickloom.functions.numbers import is_finite, is_usable_price
-from tickloom.operators.groups import collapse_copies, restore_copies
+from tickloom.operators.groups import HotKeys, collapse_copies, restore_copies
 from tickloom.operators.ordered import asof_join, with_neighbours
 
 
@@ -17,8 +18,12 @@ def price_spikes(silver: DataFrame, factor: float = 1.2) -> DataFrame:
     price, before, after = F.col("price_usd"), F.col("previous.price_usd"), F.col("next.price_usd")
     is_up = (price > factor * before) & (price > factor * after)
     is_down = (before > factor * price) & (after > factor * price)
+
+    def link(points: DataFrame, block: timedelta | None) -> DataFrame:
+        return with_neighbours(points, ["symbol"], "ingested_at", block)
+
     return (
-        with_neighbours(price_points(silver), ["symbol"], "ingested_at")
+        along_lines(silver, link)
         .where(is_up | is_down)
         .select(
             "symbol",
@@ -39,26 +44,35 @@ def check_reported_change(
     The baseline is the symbol's newest price from a day earlier, or up to ``tolerance`` before that.
     Rows without one are left out.
     """
-    reports = silver.where(is_usable_price() & is_finite("change_24h_pct")).selectExpr(
-        "event_id", "symbol", "ingested_at", "price_usd", "change_24h_pct AS reported_pct"
-    )
+    has_report = is_usable_price() & is_finite("reported_pct")
     a_day_earlier = F.col("ingested_at") - duration(DAY)
-    matched = asof_join(
-        collapse_copies(reports),
-        price_points(silver),
-        ["symbol"],
-        a_day_earlier,
-        "ingested_at",
-        tolerance,
-    )
+
+    def match(reports: DataFrame, rows: DataFrame, block: timedelta | None) -> DataFrame:
+        points = price_points(rows)
+        return asof_join(
+            reports, points, ["symbol"], a_day_earlier, "ingested_at", tolerance, block
+        ).where("match IS NOT NULL")
+
+    def match_in_blocks(rows: DataFrame) -> DataFrame:
+        return restore_copies(match(collapse_copies(rows.where(has_report)), rows, TIME_BLOCK))
+
     return (
-        restore_copies(matched.where("match IS NOT NULL"))
+        HotKeys.of(silver, ["symbol"])
+        .route(
+            silver.selectExpr(
+                "event_id", "symbol", "ingested_at", "price_usd", "change_24h_pct AS reported_pct"
+            ),
+            whole=lambda rows: match(rows.where(has_report), rows, None),
+            split=match_in_blocks,
+        )
         .selectExpr(
-            *reports.columns,
+            "event_id",
+            "symbol",
+            "ingested_at",
+            "reported_pct",
             "match.ingested_at AS baseline_at",
             "match.price_usd AS baseline_price",
             "100 * (price_usd / match.price_usd - 1) AS computed_pct",
         )
         .withColumn("disagrees", F.expr("abs(reported_pct - computed_pct)") > max_difference)
-        .drop("price_usd")
     )

@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import seconds_between
-from tickloom.functions.strict_json import json_number, parse_object
 from tickloom.operators.frames import pin, union_all
 from tickloom.operators.ordered import with_neighbours
+from tickloom.operators.snapshots import explode_snapshots, parse_snapshots
 from tickloom.operators.watchlists import poll_interval_seconds, watched_symbols
 
 
 def watchlist_coverage(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Count, per producer and symbol, the usable polls and those that returned and priced it."""
     polls = (
-        snapshots.where(parse_object("body").isNotNull())
+        parse_snapshots(snapshots)
+        .where("quotes IS NOT NULL")
         .groupBy("producer_id")
         .agg(F.count_distinct("polled_at").alias("polls"))
     )
-    price = json_number(F.try_variant_get("quote", "$.usd", "variant"))
     returned = (
-        snapshots.select("*", F.explode(parse_object("body")).alias("symbol", "quote"))
+        explode_snapshots(snapshots)
         .groupBy("producer_id", "symbol", "polled_at")
-        .agg(F.bool_or(price.isNotNull()).alias("priced"))
+        .agg(F.expr("bool_or(price_usd IS NOT NULL) AS priced"))
     )
     return (
         union_all(returned, watched_symbols(configs))
@@ -46,9 +46,9 @@ def watchlist_coverage(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
 def poll_cadence(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Count each producer's polls, the unusable ones, and those its interval says are missing."""
     polls = pin(
-        snapshots.groupBy("producer_id", "polled_at").agg(
-            F.bool_and(parse_object("body").isNull()).alias("unusable")
-        )
+        parse_snapshots(snapshots)
+        .groupBy("producer_id", "polled_at")
+        .agg(F.expr("bool_and(quotes IS NULL) AS unusable"))
     ).rows
     # Intervals are whole seconds, so gaps cut to whole seconds hold just as many of them. Counting
     # equal gaps first keeps a busy producer from flooding the join.

@@ -1,13 +1,15 @@
 """From JSON text to typed price events, with a reason for every text that is none."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import ColumnOrName, as_column
+from tickloom.functions import ColumnOrName, as_column, bind
 from tickloom.functions.clock import from_epoch_seconds, parse_iso
-from tickloom.functions.strict_json import STRICT_OPTIONS, is_json
+from tickloom.functions.layout import has_only_usual_fields, usual_value, usual_values
+from tickloom.functions.strict_json import STRICT_OPTIONS, is_json, member_count
 from tickloom.operators.frames import union_all
 from tickloom.schemas import EVENT_COLUMNS
 
@@ -25,10 +27,10 @@ def utf8_text(value: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(value).cast("string"))
 
 
-def text_fault(value: ColumnOrName, text: ColumnOrName) -> Column:
+def text_fault(value: ColumnOrName) -> Column:
     """Return 'empty' or 'not_utf8' for a value that holds no text, else null."""
     is_empty = F.coalesce(F.octet_length(value), F.lit(0)) == 0
-    return F.when(is_empty, "empty").when(F.isnull(text), "not_utf8")
+    return F.when(is_empty, "empty").when(utf8_text(value).isNull(), "not_utf8")
 
 
 def decode_events(rows: DataFrame, column: str) -> DataFrame:
@@ -40,58 +42,93 @@ def decode_events(rows: DataFrame, column: str) -> DataFrame:
     the event columns are then null and ``raw`` holds the original bytes.
     """
     others = [name for name in rows.columns if name != column]
-    steps, outcome = _decoding()
-    rows = rows.withColumnRenamed(column, "_value")
-    for step in steps:
-        rows = rows.withColumns(step)
-    # Filters aren't pushed through a generator, so they can't make Spark parse a text twice.
-    return rows.select(*others, F.col("_text").alias("raw_payload"), F.inline(F.array(outcome)))
+    return (
+        rows.select(*others, F.col(column).cast("string").alias("_text"))
+        .withColumn("_values", usual_values("_text"))
+        .withColumn("_polled_at", usual_value("_values", "ingested_at").try_cast("timestamp_ntz"))
+        .withColumn("_usual", _usual_event())
+        .select(*others, "_text", _outcome())
+        .selectExpr(
+            *others,
+            *EVENT_COLUMNS,
+            "IF(reason <=> 'not_utf8', NULL, _text) AS raw_payload",
+            "reason",
+            "IF(reason IS NULL, NULL, binary(_text)) AS raw",
+        )
+    )
+
+
+def _event(values: Sequence[Column], reason: Column) -> Column:
+    named = (value.alias(name) for name, value in zip(EVENT_COLUMNS, values, strict=True))
+    return F.struct(*named, reason.cast("string").alias("reason"))
 
 
 @cache
-def _decoding() -> tuple[list[dict[str, Column]], Column]:
-    """Build the working columns of :func:`decode_events`, step by step, and its result."""
-    text, wire, kinds = F.col("_text"), F.col("_wire"), F.col("_kinds")
-    parsed = wire["unparsed"].isNull()
-    # An object whose only closing brace ends the text has no trailing text. That settles nearly
-    # every message without a second parse.
-    is_flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    reason = (
-        text_fault("_value", text)
-        .when(~((parsed & is_flat & text.startswith("{")) | is_json(text)), "not_json")
-        .when(~(text.startswith("{") | text.rlike(r"\A\s*\{")), "not_object")
-        .when(F.array_contains(kinds, "VOID"), "missing_required")
-        .when(~parsed | (kinds != F.lit(["STRING"] * len(_REQUIRED_FIELDS))), "wrong_type")
-        .when(F.isnull("_polled_at"), "bad_timestamp")
-    )
-    options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "unparsed"}
-    required_kinds = [
-        F.coalesce(F.schema_of_variant(wire[name]), F.lit("VOID")) for name in _REQUIRED_FIELDS
+def _usual_event() -> Column:
+    """Build the event of a text in the usual layout; null for any other text."""
+
+    def number(field: str, kind: str) -> Column:
+        written = usual_value("_values", field)
+        return F.when(written != "", written.cast(kind))
+
+    values = [
+        usual_value("_values", "event_id"),
+        usual_value("_values", "symbol"),
+        number("price_usd", "double"),
+        number("change_24h_pct", "double"),
+        from_epoch_seconds(number("source_updated_at", "bigint")),
+        F.col("_polled_at"),
     ]
-    steps = [
-        {"_text": utf8_text("_value")},
-        {"_wire": F.from_json(text, _WIRE_SCHEMA, options)},
-        {
-            "_kinds": F.array(*required_kinds),
-            "_polled_at": parse_iso(wire["ingested_at"].cast("string")),
-        },
-        {"_reason": reason},
+    return F.when(F.isnotnull("_polled_at"), _event(values, F.lit(None)))
+
+
+@cache
+def _outcome() -> Column:
+    """Generate the event columns and the reason, parsing JSON only where the short cut failed.
+
+    Being generated, these columns can be filtered on without Spark repeating the work.
+    """
+    options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "unparsed"}
+    parsed = bind(F.from_json("_text", _WIRE_SCHEMA, options), _parsed_event)
+    return F.inline(F.array(F.when(F.isnull("_usual"), parsed).otherwise(F.col("_usual"))))
+
+
+def _parsed_event(wire: Column) -> Column:
+    values = [
+        wire["event_id"].cast("string"),
+        wire["symbol"].cast("string"),
+        wire["price_usd"],
+        wire["change_24h_pct"],
+        from_epoch_seconds(wire["source_updated_at"]),
+        parse_iso(wire["ingested_at"].cast("string")),
     ]
-    event = {
-        "event_id": wire["event_id"].cast("string"),
-        "symbol": wire["symbol"].cast("string"),
-        "price_usd": wire["price_usd"],
-        "change_24h_pct": wire["change_24h_pct"],
-        "source_updated_at": from_epoch_seconds(wire["source_updated_at"]),
-        "ingested_at": F.col("_polled_at"),
-    }
-    valid = F.isnull("_reason")
-    outcome = F.struct(
-        *(F.when(valid, value).alias(name) for name, value in event.items()),
-        F.col("_reason").alias("reason"),
-        F.when(~valid, F.col("_value").cast("binary")).alias("raw"),
+    return bind(
+        _fault(F.col("_text"), wire, polled_at=values[-1]),
+        lambda reason: _event([F.when(reason.isNull(), value) for value in values], reason),
+    )
+
+
+def _fault(text: Column, wire: Column, polled_at: Column) -> Column:
+    """Name the first thing that is wrong with a text; null if nothing is."""
+    fits_schema = wire["unparsed"].isNull()
+    # An object whose only closing brace ends the text has no trailing text, which spares most texts
+    # a second parse.
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    kinds = [F.coalesce(F.schema_of_variant(wire[name]), F.lit("VOID")) for name in _REQUIRED_FIELDS]
+
+    def field_fault(found: Column) -> Column:
+        return (
+            F.when(F.array_contains(found, "VOID"), "missing_required")
+            .when(~fits_schema | (found != F.lit(["STRING"] * len(kinds))), "wrong_type")
+            .when(polled_at.isNull(), "bad_timestamp")
+        )
+
+    return (
+        text_fault(text)
+        .when(~((fits_schema & is_flat & text.startswith("{")) | is_json(text)), "not_json")
+        .when(~text.rlike(r"\A\s*\{"), "not_object")
+        .otherwise(bind(F.array(*kinds), field_fault))
     )
-    return steps, outcome
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -123,6 +160,12 @@ def invalid_texts(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").drop(*EVENT_COLUMNS, "raw_payload")
 
 
+def payload_field_count(payload: ColumnOrName = "raw_payload") -> Column:
+    """Count the top-level members of a stored payload; null if it is no JSON object."""
+    return F.when(has_only_usual_fields(payload), len(EVENT_COLUMNS)).otherwise(member_count(payload))
+
+
 def unknown_field_count(payload: ColumnOrName = "raw_payload") -> Column:
     """Count the top-level members of a valid payload that are not among the six event fields."""
-    return F.array_size(F.array_except(F.json_object_keys(payload), F.lit(list(EVENT_COLUMNS))))
+    unknown = F.array_except(F.json_object_keys(payload), F.lit(list(EVENT_COLUMNS)))
+    return F.when(has_only_usual_fields(payload), 0).otherwise(F.array_size(unknown))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tickloom.session import shared_folder
+from tickloom.session import session_settings, shared_folder
 
 # The most that the library ever asks Spark to broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -67,11 +67,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Ids and payloads hardly repeat, so column encodings would only cost time.
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 @dataclass(frozen=True)

@@ -1,31 +1,60 @@
 """Keeping oversized groups, and floods of equal rows, out of single tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.frames import Pinned, pin
+from tickloom.operators.frames import Pinned, pin, union_all
 
-# The most rows of one group that are gathered into an array.
-MAX_ROWS_IN_TASK = 500_000
+# The most rows of one key that go through a single window or scan.
+MAX_ROWS_PER_KEY = 20_000
+
+# The most rows of one key that are gathered into an array for NumPy.
+MAX_ROWS_IN_ARRAY = 500_000
 
 # How many copies of one row a single task writes out.
 COPIES_PER_TASK = 100_000
 
 
-def split_by_size(
-    rows: DataFrame, keys: Sequence[str], max_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows of groups with at most ``max_rows``, and those of larger groups, if any."""
-    keys = list(keys)
-    large = pin(rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
-    if not large.count:
-        return rows, None
-    return (
-        rows.join(large.for_join(), keys, "left_anti"),
-        rows.join(large.for_join(), keys, "left_semi"),
-    )
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have too many rows to be handled in one piece.
+
+    Splitting a key over tasks costs extra shuffles. Knowing the few keys that need it lets the long
+    tail take the direct way.
+    """
+
+    keys: list[str]
+    found: Pinned
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> "HotKeys":
+        """Count ``rows`` per key, reading only the key columns, and note those above the limit."""
+        limit = MAX_ROWS_PER_KEY if max_rows is None else max_rows
+        sizes = rows.groupBy(*keys).count()
+        return cls(list(keys), pin(sizes.where(f"count > {limit:d}").drop("count")))
+
+    def __bool__(self) -> bool:
+        return self.found.count > 0
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of hot keys."""
+        return rows.join(self.found.for_join(), self.keys, "left_semi").select(*rows.columns)
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of all other keys."""
+        if not self:
+            return rows
+        return rows.join(self.found.for_join(), self.keys, "left_anti").select(*rows.columns)
+
+    def route(
+        self, *inputs: DataFrame, whole: Callable[..., DataFrame], split: Callable[..., DataFrame]
+    ) -> DataFrame:
+        """Apply ``split`` to the hot keys of ``inputs`` and its equivalent ``whole`` to the rest."""
+        rest = whole(*map(self.without, inputs))
+        return union_all(rest, split(*map(self.only, inputs))) if self else rest
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
@@ -41,7 +70,7 @@ def restore_copies(rows: DataFrame) -> DataFrame:
     last = f"least(_lot + {COPIES_PER_TASK - 1}, copies)"
     return (
         rows.selectExpr("*", f"explode(sequence(1L, copies, {COPIES_PER_TASK}L)) AS _lot")
-        .hint("rebalance")
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         .selectExpr("*", f"explode(sequence(_lot, {last})) AS copy_no")
         .drop("_lot")
     )

@@ -8,6 +8,9 @@ into blocks that follow the order, such as minutes, and work in three steps:
 3. add that knowledge to the block as an extra row, and run the real window block by block.
 
 No task sees more than one block of rows, or one row per block, for any key.
+
+With ``block=None`` an operator is just the plain window. That is for keys which
+:class:`tickloom.operators.groups.HotKeys` has shown to be small.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -29,7 +32,7 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     **totals: tuple[Callable[[str], Column], Column],
 ) -> DataFrame:
     """Add running totals over each key's rows in ``order``, the current row included.
@@ -37,8 +40,13 @@ def running(
     Each total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and the value to apply it to.
     ``block`` must not decrease along ``order``.
     """
-    terms = rows.withColumns({"_block": block} | {name: term for name, (_, term) in totals.items()})
+    terms = rows.withColumns({name: term for name, (_, term) in totals.items()})
     folds = {name: fold(name) for name, (fold, _) in totals.items()}
+    if block is None:
+        line = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_SO_FAR)
+        return terms.withColumns({name: fold.over(line) for name, fold in folds.items()})
+
+    terms = terms.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*_BEFORE)
     seeds = (
         terms.groupBy(*keys, "_block")
@@ -60,13 +68,23 @@ def running(
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], time: str, block: timedelta = TIME_BLOCK
+    rows: DataFrame, keys: Sequence[str], time: str, block: timedelta | None = TIME_BLOCK
 ) -> DataFrame:
     """Add the key's ``previous`` and ``next`` row as structs. Times must be unique within a key."""
     values = [name for name in rows.columns if name not in (*keys, time)]
-    packed = rows.select(
-        *keys, slot_of(time, block).alias("_block"), F.struct(time, *values).alias("_row")
-    )
+    packed = rows.select(*keys, F.struct(time, *values).alias("_row"))
+
+    def link(packed: DataFrame, *within: str) -> DataFrame:
+        line = Window.partitionBy(*within).orderBy(f"_row.{time}")
+        return packed.withColumns(
+            {"previous": F.lag("_row").over(line), "next": F.lead("_row").over(line)}
+        )
+
+    linked = [*keys, "_row.*", "previous", "next"]
+    if block is None:
+        return link(packed, *keys).select(*linked)
+
+    packed = packed.withColumn("_block", slot_of(f"_row.{time}", block))
     blocks = Window.partitionBy(*keys).orderBy("_block")
     borders = F.array(F.lag("_last").over(blocks), F.lead("_first").over(blocks))
     guests = (
@@ -76,15 +94,7 @@ def with_neighbours(
         .selectExpr(*keys, "_block", "explode(_borders) AS _row", "true AS _guest")
         .where("_row IS NOT NULL")
     )
-    in_block = Window.partitionBy(*keys, "_block").orderBy(f"_row.{time}")
-    return (
-        union_all(packed, guests)
-        .withColumns(
-            {"previous": F.lag("_row").over(in_block), "next": F.lead("_row").over(in_block)}
-        )
-        .where("_guest IS NULL")
-        .select(*keys, "_row.*", "previous", "next")
-    )
+    return link(union_all(packed, guests), *keys, "_block").where("_guest IS NULL").select(*linked)
 
 
 def asof_join(
@@ -94,7 +104,7 @@ def asof_join(
     at: Column,
     time: str,
     tolerance: timedelta,
-    block: timedelta = TIME_BLOCK,
+    block: timedelta | None = TIME_BLOCK,
 ) -> DataFrame:
     """Give each left row, as the struct ``match``, its key's newest right row up to time ``at``.
 
@@ -105,13 +115,30 @@ def asof_join(
     timeline = union_all(
         left.withColumns({"_at": at, "_asks": F.lit(True)}),
         right.select(*keys, F.col(time).alias("_at"), F.struct(time, *values).alias("match")),
-    ).withColumn("_block", slot_of("_at", block))
+    )
+    within = list(keys)
+    if block is not None:
+        timeline = timeline.withColumn("_block", slot_of("_at", block))
+        timeline = union_all(timeline, _matches_before(timeline, keys, tolerance // block + 1))
+        within.append("_block")
+    so_far = Window.partitionBy(*within).orderBy("_at", "_asks").rowsBetween(*_SO_FAR)
+    in_reach = F.col(f"match.{time}") >= F.col("_at") - duration(tolerance)
+    return (
+        timeline.withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+        .where("_asks")
+        .select(*left.columns, F.when(in_reach, F.col("match")).alias("match"))
+    )
 
-    # A match reaches no further than the next period, so each period needs only its predecessor's
-    # summaries and even a join without keys has no window over all blocks.
-    own_period = floor_div("_block", tolerance // block + 1)
+
+def _matches_before(timeline: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Find, for each block with left rows, the newest right row of the ``reach`` blocks before it.
+
+    Blocks are taken in periods of that length, and a period needs only its predecessor's summaries.
+    Even a join without keys thus has no window over all blocks.
+    """
+    own_period = floor_div("_block", reach)
     earlier_blocks = Window.partitionBy(*keys, "_period").orderBy("_block").rowsBetween(*_BEFORE)
-    seeds = (
+    return (
         timeline.groupBy(*keys, "_block")
         .agg(F.max("match").alias("match"), F.max("_asks").alias("_asked"))
         .withColumn("_period", F.explode(F.array(own_period, own_period + 1)))
@@ -119,14 +146,6 @@ def asof_join(
         .where(F.col("_asked") & (F.col("_period") == own_period))
         .select(*keys, "_block", "match")
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy("_at", "_asks").rowsBetween(*_SO_FAR)
-    in_reach = F.col(f"match.{time}") >= F.col("_at") - duration(tolerance)
-    return (
-        union_all(timeline, seeds)
-        .withColumn("match", F.max("match").over(so_far))
-        .where("_asks")
-        .select(*left.columns, F.when(in_reach, F.col("match")).alias("match"))
-    )
 
 
 def trailing_totals(
@@ -135,7 +154,7 @@ def trailing_totals(
     time: str,
     value: str,
     spans: Mapping[str, timedelta],
-    block: timedelta = TIME_BLOCK,
+    block: timedelta | None = TIME_BLOCK,
 ) -> DataFrame:
     """Add ``count_<label>`` and ``sum_<label>`` of ``value`` over each span that ends at the row.
 
@@ -146,6 +165,8 @@ def trailing_totals(
     come in it. Two running sums give that in linear time, and as nothing is subtracted, a huge
     value that has left the span leaves no numerical error behind.
     """
+    if block is None:
+        return _sliding_totals(rows, keys, time, value, spans)
     if any(span % block for span in spans.values()):
         raise ValueError(f"every span must be a multiple of {block}")
     terms = {"count": F.lit(1), "sum": F.col(value)}
@@ -204,3 +225,15 @@ def trailing_totals(
         .where("_echo = ''")
         .select(*rows.columns, *labels)
     )
+
+
+def _sliding_totals(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, spans: Mapping[str, timedelta]
+) -> DataFrame:
+    line = Window.partitionBy(*keys).orderBy("_at")
+    totals = {
+        f"{kind}_{label}": total.over(line.rangeBetween(-(span // MICROSECOND), 0))
+        for label, span in spans.items()
+        for kind, total in (("count", F.count("*")), ("sum", F.sum(value)))
+    }
+    return rows.withColumn("_at", epoch_micros(time)).withColumns(totals).drop("_at")

@@ -3,32 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions import evaluated_once
 from tickloom.functions.clock import iso_utc
 from tickloom.functions.keys import event_id_for
 from tickloom.functions.strict_json import is_json, json_integer, json_number, parse_object
 from tickloom.schemas import EVENT_COLUMNS
 
 
+def parse_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Add ``quotes``, each response's members by symbol; null unless it is a strict JSON object."""
+    return snapshots.withColumn("quotes", evaluated_once(parse_object("body")))
+
+
 def explode_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Return one quote per symbol in each response that is a strict JSON object.
+    """Return one quote per symbol in each usable response.
 
     A field that is absent or of the wrong JSON type is null and costs nothing else, so one odd
     symbol never loses the rest of its poll.
     """
-    members = snapshots.select(
-        "producer_id", "polled_at", F.explode(parse_object("body")).alias("symbol", "quote")
-    )
-
-    def field(name: str):
-        return F.try_variant_get("quote", f"$.{name}", "variant")
-
-    return members.select(
-        "producer_id",
-        "polled_at",
-        "symbol",
-        json_number(field("usd")).alias("price_usd"),
-        json_number(field("usd_24h_change")).alias("change_24h_pct"),
-        json_integer(field("last_updated_at")).alias("source_updated_at"),
+    fields = "struct<usd: variant, usd_24h_change: variant, last_updated_at: variant>"
+    quote = F.col("quote")
+    return (
+        snapshots.select("*", F.explode(parse_object("body")).alias("symbol", "quote"))
+        .withColumn("quote", F.try_variant_get(quote, "$", fields))
+        .select(
+            "producer_id",
+            "polled_at",
+            "symbol",
+            json_number(quote["usd"]).alias("price_usd"),
+            json_number(quote["usd_24h_change"]).alias("change_24h_pct"),
+            json_integer(quote["last_updated_at"]).alias("source_updated_at"),
+        )
     )
 
 
@@ -39,7 +44,8 @@ def unusable_snapshots(snapshots: DataFrame) -> DataFrame:
         .when(is_json("body"), "not_object")
         .otherwise("not_json")
     )
-    return snapshots.where(parse_object("body").isNull()).withColumn("reason", reason)
+    unusable = parse_snapshots(snapshots).where("quotes IS NULL")
+    return unusable.select(*snapshots.columns, reason.alias("reason"))
 
 
 def assign_event_ids(quotes: DataFrame) -> DataFrame:

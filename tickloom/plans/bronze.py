@@ -1,5 +1,6 @@
 """Loading Bronze, the append-only layer that keeps every event with its whole payload."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -15,6 +16,8 @@ from tickloom.operators.merge import BY_POSITION, first_per_key
 from tickloom.sources.lake import Lake
 from tickloom.sources.offsets import Positions
 
+log = logging.getLogger(__name__)
+
 # Chooses which of a batch's valid rows are offered to the table.
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -25,17 +28,16 @@ class RejectedRowsError(ValueError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of a batch. ``positions`` lie just after its topic messages."""
+    """What became of a batch's rows; the valid ones are ``offered``.
 
-    offered: int = 0
-    inserted: int = 0
-    rejected: int = 0
-    positions: Positions | None = None
+    ``positions`` lie just after the batch's topic messages.
+    """
 
-    @property
-    def consumed(self) -> int:
-        """All rows of the batch, valid or not."""
-        return self.offered + self.rejected
+    consumed: int
+    offered: int
+    inserted: int
+    rejected: int
+    positions: Positions
 
 
 def first_of_each_event(order: Sequence[str] = BY_POSITION) -> Selection:
@@ -81,7 +83,8 @@ def merge_bronze(
         if offered:
             new_events = lake.bronze.unseen(select(valid_events(decoded)))
             inserted = lake.bronze.append(new_events.withColumn("loaded_at", loaded_at))
-    return LoadReport(offered, inserted, rejected, positions)
+    log.info("Bronze: %d offered, %d inserted, %d rejected", offered, inserted, rejected)
+    return LoadReport(offered + rejected, offered, inserted, rejected, positions)
 
 
 def _tally(decoded: DataFrame) -> tuple[int, int, Positions]:

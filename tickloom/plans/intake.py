@@ -1,5 +1,6 @@
 """Taking raw messages off the topic: landing them, and archiving them."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,6 +16,8 @@ from tickloom.sources.offsets import OffsetLog, end_positions, unread
 from tickloom.sources.tables import Table
 from tickloom.sources.topic import Topic
 
+log = logging.getLogger(__name__)
+
 SKIPPED = "skipped"
 EMPTY = "empty"
 
@@ -43,6 +46,7 @@ def drain_topic(
     uncommitted = unread(landing.read(), start).select(*POSITION_COLUMNS)
     landed = landing.append(messages.join(uncommitted, list(POSITION_COLUMNS), "left_anti"))
     offsets.commit(group, end, as_of)
+    log.info("landing: %d messages", landed)
     return landed
 
 
@@ -57,6 +61,7 @@ def archive_batch(
         return ArchiveReport(EMPTY)
     run_at = archive.reserve(batch_name, now)
     lines = archive.write(texts.withColumn("run_at", moment(run_at)))
+    log.info("archive: %d lines for the run of %s", lines, run_at)
     return ArchiveReport(archive.folder_of(run_at).path, lines)
 
 
@@ -72,11 +77,12 @@ def archive_runs(
         return ArchiveReport(SKIPPED)
     texts = messages.withColumn("text", utf8_text("msg_value"))
     lake.quarantine.add_texts(
-        texts.withColumn("reason", text_fault("msg_value", "text"))
+        texts.withColumn("reason", text_fault("msg_value"))
         .where("reason IS NOT NULL")
         .withColumnRenamed("msg_value", "raw")
     )
     # Rebalancing gives a small run a single file and splits a large one over several tasks.
     runs = texts.select(floor_to("appended_at", interval).alias("run_at"), "text")
     lines = lake.archive.write(runs.hint("rebalance", "run_at"))
+    log.info("archive: %d lines", lines)
     return ArchiveReport(lake.archive.root.path if lines else EMPTY, lines)

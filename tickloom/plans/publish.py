@@ -1,5 +1,6 @@
 """Publishing landed API responses to the topic."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from tickloom.operators.snapshots import (
 from tickloom.sources.quarantine import Quarantine
 from tickloom.sources.topic import Topic
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PublishReport:
@@ -39,4 +42,5 @@ def publish_snapshots(
     quarantined = quarantine.add_responses(unusable_snapshots(snapshots))
     messages = encode_messages(assign_event_ids(explode_snapshots(snapshots)))
     published = topic.publish(messages, batch_name or f"{as_of:%Y%m%dT%H%M%S%f}", as_of)
+    log.info("topic: %d published, %d responses quarantined", published, quarantined)
     return PublishReport(published, quarantined)

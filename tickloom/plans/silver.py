@@ -1,5 +1,6 @@
 """Filling and repairing Silver, the clean layer in which every event has a price."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,6 +16,8 @@ from tickloom.plans.bronze import RejectedRowsError
 from tickloom.schemas import SILVER
 from tickloom.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PromotionReport:
@@ -24,9 +27,9 @@ class PromotionReport:
     had no other row that could take their place.
     """
 
-    inserted: int = 0
-    rejected: int = 0
-    unresolved: int = 0
+    inserted: int
+    rejected: int
+    unresolved: int
 
 
 def promote(lake: Lake, candidates: DataFrame, strict: bool = False) -> PromotionReport:
@@ -53,6 +56,7 @@ def promote(lake: Lake, candidates: DataFrame, strict: bool = False) -> Promotio
             lake.quarantine.add_unpriced(pending.where("copies > 0"))
         # Writing to Silver invalidates the cached rows, so it comes last.
         inserted = lake.silver.append(pending.where("NOT unpriced")) if priced else 0
+    log.info("Silver: %d inserted, %d rejected", inserted, rejected)
     return PromotionReport(inserted, rejected, unresolved)
 
 

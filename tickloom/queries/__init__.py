@@ -9,9 +9,16 @@ Beside most queries lies a ``.sql`` file of the same name that states its result
 """
 
 import re
+from collections.abc import Callable
 from datetime import datetime
+from importlib import import_module
 from importlib.resources import files
+from inspect import isfunction
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.operators.decode import decode_messages, valid_events
+from tickloom.operators.frames import spread
 from tickloom.session import scratch_path
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.lake import Lake
@@ -45,6 +52,22 @@ def workspace(
     )
 
 
+def topic_events(data: Dataset) -> DataFrame:
+    """Return the valid events among the dataset's messages, with their positions."""
+    return valid_events(decode_messages(spread(data.read("topic_messages"))))
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return every query by name: the public functions that the areas define."""
+    areas = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: query
+        for area in areas
+        for name, query in vars(area).items()
+        if isfunction(query) and query.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
 def duckdb_sql(name: str) -> str:
     """Return the statement of ``<name>.sql``, with each ``{{part}}`` taken from ``shared/``."""
     package = files(__name__)

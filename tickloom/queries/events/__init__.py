@@ -10,17 +10,12 @@ from tickloom.functions.strict_json import member_count
 from tickloom.operators import decode, merge, snapshots
 from tickloom.operators.frames import spread
 from tickloom.plans.publish import publish_snapshots
-from tickloom.queries import AS_OF, workspace
+from tickloom.queries import AS_OF, topic_events, workspace
 from tickloom.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.topic import FolderTopic
 
 
-def topic_events(data: Dataset) -> DataFrame:
-    """Return the valid events among the dataset's messages, with their positions."""
-    return decode.valid_events(decode.decode_messages(spread(data.read("topic_messages"))))
-
-
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed API responses with their size and number of symbols, null if unusable."""
     return spread(Dataset(spark, data_dir).read("api_snapshots")).select(

@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 from tickloom.analytics.serving import serve_latest_prices
 from tickloom.defaults import LOADER_GROUP, LOOKBACK, RUN_INTERVAL
 from tickloom.functions.clock import moment, next_mark
-from tickloom.functions.strict_json import member_count
 from tickloom.monitoring.layers import layer_profile
-from tickloom.operators.decode import decode_messages
+from tickloom.operators.decode import decode_messages, payload_field_count
 from tickloom.operators.frames import small_frame, spread, union_all
 from tickloom.plans import bronze, ingest, intake, silver
 from tickloom.plans.setup import set_up
@@ -104,7 +103,7 @@ def load_bronze(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     lake = workspace(data, bronze=True)
     bronze.merge_bronze(lake, decode_messages(spread(data.read("topic_messages"))), moment(as_of))
     return lake.bronze.read().select(
-        *EVENT_COLUMNS, "loaded_at", member_count("raw_payload").alias("payload_fields")
+        *EVENT_COLUMNS, "loaded_at", payload_field_count().alias("payload_fields")
     )
 
 

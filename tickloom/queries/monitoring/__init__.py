@@ -9,8 +9,7 @@ from tickloom.monitoring import delivery, feed, gate, layers, payloads, prices,
 from tickloom.operators.decode import decode_lines, decode_messages, valid_events
 from tickloom.operators.frames import spread
 from tickloom.operators.merge import recent_rows
-from tickloom.queries import AS_OF
-from tickloom.queries.events import topic_events
+from tickloom.queries import AS_OF, topic_events
 from tickloom.sources.dataset import Dataset
 
 

@@ -5,7 +5,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.analytics import bands, correlation, returns, series, serving, similarity, simplify
+from tickloom.analytics import (
+    bands,
+    correlation,
+    returns,
+    series,
+    serving,
+    similarity,
+    simplify,
+    smoothing,
+)
 from tickloom.queries import LEADING_SYMBOL
 from tickloom.sources.dataset import Dataset
 
@@ -62,7 +71,7 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each symbol's irregular polls with an average that halves its memory every hour."""
-    return series.smoothed_prices(_silver(spark, data_dir))
+    return smoothing.smoothed_prices(_silver(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:

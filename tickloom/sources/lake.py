@@ -48,7 +48,7 @@ class Lake:
             silver=Layer(
                 root / "silver", schemas.SILVER, silver, clustered=True, trust_ids=trust_ids
             ),
-            quarantine=Quarantine(Table(root / "quarantine", schemas.QUARANTINE)),
+            quarantine=Quarantine(root / "quarantine"),
             offsets=OffsetLog(Table(root / "offsets", schemas.CONSUMER_OFFSET, offsets)),
             archive=Archive(Location(spark, archive_path)) if archive_path else None,
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.frames import conform
 from tickloom.operators.merge import first_per_key
 from tickloom.schemas import POSITION_COLUMNS, QUARANTINE
+from tickloom.sources.location import Location
 from tickloom.sources.tables import Table
 
 _IDENTITY_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -18,11 +19,11 @@ _IDENTITY_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Quarantine:
     """Refused rows with the layer that refused them and why. No row is ever added twice."""
 
-    table: Table
+    root: Location
 
     def read(self) -> DataFrame:
         """Return everything that was set aside."""
-        return self.table.read()
+        return Table(self.root, QUARANTINE).read()
 
     def add_responses(self, responses: DataFrame) -> int:
         """Set aside API responses that could not be published."""
@@ -52,4 +53,4 @@ class Quarantine:
             ["ingested_at", "symbol"],
             copies=F.expr("sum(coalesce(copies, 1))"),
         )
-        return self.table.insert_new(distinct, ["reject_id"])
+        return Table(self.root / layer, QUARANTINE).insert_new(distinct, ["reject_id"])

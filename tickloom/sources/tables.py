@@ -5,6 +5,7 @@ readers move over only once the new version is complete.
 """
 
 import json
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tickloom.functions.clock import date_of, to_utc
-from tickloom.operators.frames import cached, conform, empty_frame
+from tickloom.operators.frames import conform, empty_frame, pin
 from tickloom.operators.merge import absent_from, enforce_required, recent_rows
 from tickloom.sources.location import Location
 
@@ -23,7 +24,10 @@ def _append(rows: DataFrame, folder: Location, *partition_by: str) -> int:
     """Append ``rows`` to a folder and return their number, counted during the write."""
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
-    counted.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    # A killed job leaves its finished tasks' files in the staging folder of its attempt number. With
+    # the default number, the next job would commit them along with its own.
+    writer = counted.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return written.get.get("rows", 0)
 
 
@@ -199,12 +203,12 @@ class KeyedTable:
         if not parts:
             self.replace(rows)
             return
-        with cached(rows):
-            touched = [f"part={part}" for (part,) in rows.select(self._part()).distinct().collect()]
-            if touched:
-                stored = self._scan([parts[part] for part in touched if part in parts])
-                kept = stored.join(rows.select(*self.keys), list(self.keys), "left_anti")
-                self._write(kept.unionByName(rows), parts)
+        changes = pin(rows)
+        if changes.count:
+            touched = {f"part={part}" for (part,) in changes.rows.select(self._part()).distinct().collect()}
+            stored = self._scan([parts[part] for part in touched & parts.keys()])
+            kept = stored.join(changes.for_join(), list(self.keys), "left_anti")
+            self._write(kept.unionByName(changes.rows), parts)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the table's whole content."""

@@ -1,8 +1,8 @@
 """Alerts for prices that have moved far from the price of the last alert.
 
-Each alert sets the anchor for the next, so a symbol's alerts can only be found in order. What can be
-done in parallel is to rule points out: most could not raise an alert under any anchor. Only the
-rest are walked through in order, as a stream, with one anchor in memory.
+Each alert sets the anchor for the next, so a symbol's alerts can only be found in order. For a busy
+symbol, what can be done in parallel is to rule points out: most could not raise an alert under any
+anchor. Only the rest are walked through in order, as a stream, with one anchor in memory.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,11 +18,15 @@ from pyspark.sql.types import StructType
 from tickloom.analytics.series import price_points
 from tickloom.defaults import TIME_BLOCK
 from tickloom.functions.clock import slot_of
+from tickloom.functions.numbers import is_usable_price
 from tickloom.operators.frames import pin, union_all
+from tickloom.operators.groups import HotKeys
 from tickloom.sources.location import Location
 from tickloom.sources.tables import KeyedTable, Table
 from tickloom.streaming.sinks import for_each_batch
 
+_RECENT_POINTS = 32
+
 _ALERT = (
     "symbol string, ingested_at timestamp_ntz, alert_no bigint, direction string,"
     " price_usd double, anchor_price double"
@@ -69,8 +73,7 @@ class PriceAlerts:
         fresh = rows.join(
             seen, F.expr("symbol = seen_symbol AND ingested_at <= seen_until"), "left_anti"
         )
-        points = price_points(fresh)
-        steps = pin(self._anchor_steps(points, anchors)).rows
+        steps = pin(self._anchor_steps(fresh, anchors)).rows
         self.alerts.append_once(
             batch_name,
             steps.where("anchor_price IS NOT NULL").withColumn(
@@ -78,7 +81,7 @@ class PriceAlerts:
             ),
         )
         self.anchors.replace(
-            union_all(steps, points.select("symbol", "ingested_at"))
+            union_all(steps, fresh.where(is_usable_price()).select("symbol", "ingested_at"))
             .groupBy("symbol")
             .agg(
                 F.max("alert_no").alias("alert_no"),
@@ -87,14 +90,16 @@ class PriceAlerts:
             )
         )
 
-    def _anchor_steps(self, points: DataFrame, anchors: DataFrame) -> DataFrame:
+    def _anchor_steps(self, rows: DataFrame, anchors: DataFrame) -> DataFrame:
         """Return each symbol's first or stored anchor, followed by every point that moves it."""
         up, down = self.up, self.down
+        points = HotKeys.of(rows, ["symbol"]).route(
+            rows,
+            whole=price_points,
+            split=lambda busy: possible_alerts(price_points(busy), up, down),
+        )
         return (
-            union_all(
-                possible_alerts(points, up, down),
-                anchors.withColumnRenamed("seen_until", "ingested_at"),
-            )
+            union_all(points, anchors.withColumnRenamed("seen_until", "ingested_at"))
             .repartition("symbol")
             .sortWithinPartitions("symbol", "ingested_at")
             .mapInArrow(lambda batches: _walk(batches, up, down), _STEP)
@@ -106,27 +111,28 @@ def possible_alerts(
 ) -> DataFrame:
     """Drop the points that raise no alert whatever the anchor is.
 
-    Take any stretch of consecutive points. If a point's anchor lies before the stretch, the points
-    in between raised nothing, so it can only raise an alert as the stretch's new high or low. If its
-    anchor lies inside, it must be a full move away from the low or high so far. A new stretch starts
-    at every jump, so that after a spike the second case soon stops applying.
+    Take any stretch of points that leads up to a point. If its anchor lies before the stretch, the
+    points in between raised nothing, so it can raise an alert only as a new high or low. If the
+    anchor lies inside, it must be a full move away from the stretch's low or high. Two stretches
+    are tried: all points since the last jump, and the most recent of them.
     """
     price = F.col("price_usd")
     in_block = Window.partitionBy("symbol", "block").orderBy("ingested_at")
+    since_jump = in_block.partitionBy("symbol", "block", "jumps_so_far")
+
+    def is_quiet_within(start: int) -> Column:
+        stretch = since_jump.rowsBetween(start, -1)
+        low, high = F.min(price).over(stretch), F.max(price).over(stretch)
+        return price.between(low, high) & (price < up * low) & (price > down * high)
+
     jumps = F.abs(price / F.lag(price).over(in_block) - 1) > min(up - 1, 1 - down) / 2
-    before = (
-        Window.partitionBy("symbol", "block", "stretch")
-        .orderBy("ingested_at")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    low, high = F.col("low"), F.col("high")
-    is_quiet = price.between(low, high) & (price < up * low) & (price > down * high)
+    quiet = is_quiet_within(Window.unboundedPreceding) | is_quiet_within(-_RECENT_POINTS)
     return (
         points.withColumn("block", slot_of("ingested_at", block))
         .withColumn("jumps", jumps)
-        .withColumn("stretch", F.count_if("jumps").over(in_block))
-        .withColumns({"low": F.min(price).over(before), "high": F.max(price).over(before)})
-        .where(low.isNull() | ~is_quiet)
+        .withColumn("jumps_so_far", F.count_if("jumps").over(in_block))
+        .withColumn("quiet", quiet)
+        .where("quiet IS NOT TRUE")
         .select(*points.columns)
     )
 
