@@ -71,7 +71,9 @@ def _polls(chance: random.Random) -> list[dict]:
                         at,
                         chance.choice(faults) if is_faulty else prices[symbol],
                         change_24h_pct=chance.choice([None, 0.0, 1.5, -1.5, chance.gauss(0, 5)]),
-                        source_updated_at=chance.choice([None, quoted, quoted.replace(hour=23, minute=0)]),
+                        source_updated_at=chance.choice(
+                            [None, quoted, quoted.replace(hour=23, minute=0)]
+                        ),
                     )
                 )
     for row in chance.sample(rows, 30):
@@ -147,7 +149,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     commits = [
         ("price-loader", 0, 400_000),
         ("price-loader", 1, 10**12),
-        ("price-loader", 2, next(m["msg_offset"] for m in messages[300:] if m["msg_partition"] == 2)),
+        (
+            "price-loader",
+            2,
+            next(m["msg_offset"] for m in messages[300:] if m["msg_partition"] == 2),
+        ),
         ("Price-Loader", 3, 500_000),
         ("gone", 9, 5),
     ]

@@ -17,7 +17,9 @@ def run_duckdb(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).to_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

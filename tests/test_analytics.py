@@ -38,7 +38,9 @@ def by_day(rows):
     days = defaultdict(list)
     for row in rows:
         if 0 < row["price_usd"] < math.inf:
-            days[row["symbol"], row["ingested_at"].date()].append((row["ingested_at"], row["price_usd"]))
+            days[
+                row["symbol"], row["ingested_at"].date()
+            ].append((row["ingested_at"], row["price_usd"]))
     return days
 
 
@@ -51,7 +53,9 @@ def expected_bands(rows):
             if len(inside) == len(kept):
                 break
             kept, passes = inside, passes + 1
-        yield *key, passes, len(kept), len(day) - len(kept), min(kept), max(kept), statistics.mean(kept)
+        yield *key, passes, len(
+            kept
+        ), len(day) - len(kept), min(kept), max(kept), statistics.mean(kept)
 
 
 def expected_lines(rows):
@@ -112,7 +116,9 @@ def test_smoothing_over_years_and_long_silences(spark):
         lost = -math.expm1(-math.log(2) * (gap / timedelta(hours=1)))
         left = 0.5 ** (gap / timedelta(hours=1))
         rows.append(event("a", at, price))
-        expected.append(("a", at, price, left * expected[-1][3] + lost * price if expected else price))
+        expected.append(
+            ("a", at, price, left * expected[-1][3] + lost * price if expected else price)
+        )
     assert_same_rows(smoothed_prices(frame(spark, rows, SILVER)).collect(), expected)
 
 
@@ -149,7 +155,9 @@ def assert_exact_and_nearly_all(found, qualifying):
 @pytest.mark.parametrize("tile_symbols", [4, 100])
 def test_tiles_cover_every_pair_of_a_group_once(spark, tile_symbols):
     chance = np.random.default_rng(2)
-    table = pd.DataFrame(chance.normal(size=(40, 18))).add_prefix("s").mask(chance.random((40, 18)) < 0.3)
+    table = pd.DataFrame(chance.normal(size=(40, 18))).add_prefix("s").mask(
+        chance.random((40, 18)) < 0.3
+    )
     table["flat but for one hour"] = [0.1] * 39 + [9.0]
     members = frame(spark, [{"group": 1, "symbol": s} for s in table], "group int, symbol string")
     series = return_series(returns_frame(spark, table), 20)

@@ -1,4 +1,4 @@
-"""Decoding, checked against Python's JSON parser. All texts are made up, many corrupted on purpose."""
+"""Decoding, against Python's JSON parser. All texts are made up, many corrupted on purpose."""
 
 import json
 import re
@@ -18,7 +18,9 @@ ISO = r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?)(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d
 
 
 def decode(spark, values):
-    rows = [{"n": n, "value": v.encode() if isinstance(v, str) else v} for n, v in enumerate(values)]
+    rows = [
+        {"n": n, "value": v.encode() if isinstance(v, str) else v} for n, v in enumerate(values)
+    ]
     return sorted(decode_events(frame(spark, rows, "n int, value binary"), "value").collect())
 
 
@@ -79,7 +81,9 @@ def test_every_single_character_edit_of_a_usual_message(spark):
 
 ANY_JSON = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**9), 10**9) | st.floats() | st.text(max_size=6),
-    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.text(max_size=3), inner, max_size=2),
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(
+        st.text(max_size=3), inner, max_size=2
+    ),
     max_leaves=4,
 )
 CHANGES = st.dictionaries(st.sampled_from([*EVENT_COLUMNS, "note", "Symbol"]), ANY_JSON, max_size=2)
@@ -93,7 +97,9 @@ def test_any_json_value_in_any_field(spark, changes, escape):
 
 
 def test_the_last_of_two_equal_names_counts(spark):
-    assert_agrees_with_python(spark, [payload("ab", AT)[:-1] + ', "price_usd": 7, "x": {"a":1,"a":2}}'])
+    assert_agrees_with_python(
+        spark, [payload("ab", AT)[:-1] + ', "price_usd": 7, "x": {"a":1,"a":2}}']
+    )
 
 
 def test_rejected_bytes_are_kept_exactly(spark):

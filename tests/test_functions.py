@@ -14,7 +14,9 @@ FIVE_MINUTES = timedelta(minutes=5)
 
 
 def test_time_functions_ignore_the_session_zone(spark):
-    rows = frame(spark, [{"t": time, "symbol": "café"} for time in TIMES], "t timestamp_ntz, symbol string")
+    rows = frame(
+        spark, [{"t": time, "symbol": "café"} for time in TIMES], "t timestamp_ntz, symbol string"
+    )
     results = rows.select(
         clock.epoch_micros("t"),
         clock.floor_to("t", FIVE_MINUTES),

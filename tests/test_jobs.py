@@ -76,7 +76,11 @@ def fail(*_):
 
 def test_four_polls_from_response_to_latest_price(spark, lake, folder):
     polls = [
-        {"producer_id": 1, "polled_at": datetime.fromisoformat(f"2026-08-06 {time}"), "body": json.dumps(body)}
+        {
+            "producer_id": 1,
+            "polled_at": datetime.fromisoformat(f"2026-08-06 {time}"),
+            "body": json.dumps(body),
+        }
         for time, body in POLLS.items()
     ]
     polls += [{"producer_id": 1, "polled_at": NOW, "body": "<html>"}] * 2
@@ -99,7 +103,9 @@ def test_four_polls_from_response_to_latest_price(spark, lake, folder):
     latest = spark.sql("SELECT symbol, price_usd FROM latest_prices").collect()
     assert dict(latest) == {"bitcoin": 64020.0, "cardano": 0.0, "ethereum": 3100.25}
 
-    for time, counts in {"11:35:07.123456": (1, 4), "11:35:07.123457": (1, 2), "12:00": (0, 0)}.items():
+    for time, counts in {
+        "11:35:07.123456": (1, 4), "11:35:07.123457": (1, 2), "12:00": (0, 0)
+    }.items():
         verdict = ingest.check_lake(lake, datetime.fromisoformat(f"2026-08-06 {time}"), LOOKBACK)
         assert (verdict.null_price_count, verdict.total_recent_rows) == counts
 
@@ -140,7 +146,10 @@ def test_a_restart_after_the_bronze_write_loses_and_doubles_nothing(lake, topic,
 
 
 def test_two_batches_of_the_same_second_are_archived_apart(lake):
-    times = [lake.archive.reserve(name, NOW + delay * MINUTE) for name, delay in (("x", 0), ("y", 0), ("x", 9))]
+    times = [
+        lake.archive.reserve(name, NOW + delay * MINUTE)
+        for name, delay in (("x", 0), ("y", 0), ("x", 9))
+    ]
     assert times == [NOW, NOW + timedelta(seconds=1), NOW]
 
 
@@ -188,12 +197,27 @@ def test_archiving_a_run_again_replaces_only_that_run(spark, lake, tmp_path):
     assert reasons(lake) == ["bronze empty"]
 
 
+def test_runs_stored_as_single_files_are_read_too(spark, lake):
+    intake.archive_runs(lake, frame(spark, [message(1, "in a folder", NOW)], MESSAGE))
+    key = "dt=2026-08-06/batch_20260806T103500.jsonl"
+    Path(lake.archive.root.path, key).write_text("in a file")
+    assert_same_rows(
+        lake.archive.read().collect(),
+        [
+            (NOW.date(), "20260806T103500", key, "in a file"),
+            (NOW.date(), "20260806T104000", "dt=2026-08-06/batch=20260806T104000", "in a folder"),
+        ],
+    )
+
+
 def test_the_archive_restores_bronze(spark, lake, topic, tmp_path):
     ingest.load_unread(lake, topic, NOW)
     restored = Lake.at(spark, str(tmp_path / "restored"))
     reports = [recovery.replay_archive(restored, lake.archive.read(), NOW) for _ in range(2)]
     assert [report.inserted for report in reports] == [3, 0]
-    original, copy = (each.bronze.read().select(*EVENT_COLUMNS, "raw_payload") for each in (lake, restored))
+    original, copy = (
+        each.bronze.read().select(*EVENT_COLUMNS, "raw_payload") for each in (lake, restored)
+    )
     assert_same_rows(copy.collect(), original.collect())
     assert reasons(restored) == ["bronze not_json"]
 

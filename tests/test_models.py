@@ -18,12 +18,16 @@ EXAMPLES = "own_move double, leader_move double, next_return double"
 
 
 def examples(spark, moves):
-    rows = [{"own_move": x, "leader_move": m, "next_return": 0.01 - 0.2 * x + 0.5 * m} for x, m in moves]
+    rows = [
+        {"own_move": x, "leader_move": m, "next_return": 0.01 - 0.2 * x + 0.5 * m} for x, m in moves
+    ]
     return frame(spark, rows, EXAMPLES)
 
 
 def test_the_forecast_recovers_known_coefficients_and_stores_them(spark, folder):
-    forecast.fit_forecast(examples(spark, [(0.0, 0.1), (0.1, 0.0), (0.03, 0.02), (-0.1, 0.1)])).save(folder)
+    forecast.fit_forecast(
+        examples(spark, [(0.0, 0.1), (0.1, 0.0), (0.03, 0.02), (-0.1, 0.1)])
+    ).save(folder)
     model = LinearModel.load(folder)
     assert model.intercept == pytest.approx(0.01)
     assert model.weights == pytest.approx({"own_move": -0.2, "leader_move": 0.5})
@@ -31,7 +35,12 @@ def test_the_forecast_recovers_known_coefficients_and_stores_them(spark, folder)
 
 @pytest.mark.parametrize(
     "moves",
-    [[], [(0.1, 0.2), (0.3, 0.1)], [(n / 70, 0.1) for n in range(7)], [(n / 70, n / 30) for n in range(7)]],
+    [
+        [],
+        [(0.1, 0.2), (0.3, 0.1)],
+        [(n / 70, 0.1) for n in range(7)],
+        [(n / 70, n / 30) for n in range(7)],
+    ],
 )
 def test_no_forecast_without_a_unique_fit(spark, moves):
     model = forecast.fit_forecast(examples(spark, moves))
@@ -54,7 +63,9 @@ def test_risk_ranks_held_out_hours_as_well_as_the_median_move(spark, request, da
         WINDOW line AS (PARTITION BY symbol ORDER BY hour_start)
         QUALIFY hour_start >= TIMESTAMP '{models.TRAINING_END}'
     """
-    expected, result = run_duckdb(statement, data_dir), models.large_move_risk(spark, data_dir).toArrow()
+    expected, result = run_duckdb(
+        statement, data_dir
+    ), models.large_move_risk(spark, data_dir).toArrow()
     assert_same_rows(rows_of(result.drop("risk")), rows_of(expected.drop("baseline")))
     both = result.to_pandas().merge(expected.drop("large_move").to_pandas())
     assert both.risk.between(0, 1).all()
@@ -67,8 +78,12 @@ def test_risk_ranks_held_out_hours_as_well_as_the_median_move(spark, request, da
 def test_risk_features_never_look_ahead(spark):
     def features(future):
         moves = [0.01, -0.03, 0.0, future, future]
-        rows = [{"symbol": "a", "hour": hour, "log_return": move} for hour, move in enumerate(moves)]
-        described = risk.risk_examples(frame(spark, rows, "symbol string, hour long, log_return double"))
+        rows = [
+            {"symbol": "a", "hour": hour, "log_return": move} for hour, move in enumerate(moves)
+        ]
+        described = risk.risk_examples(
+            frame(spark, rows, "symbol string, hour long, log_return double")
+        )
         return described.where("hour < 3").drop("large_move").collect()
 
     assert_same_rows(features(0.0), features(5.0))
@@ -116,7 +131,9 @@ def test_planted_faults_are_flagged_with_their_cause_and_little_else_is(spark):
             at = datetime(2026, 3, 7) + timedelta(minutes=5 * tick)
             price *= 1 + chance.gauss(0, step)
             quoted_at = at - timedelta(seconds=chance.uniform(1, 90))
-            rows.append(event(symbol, at, price, change_24h_pct=price - 100, source_updated_at=quoted_at))
+            rows.append(
+                event(symbol, at, price, change_24h_pct=price - 100, source_updated_at=quoted_at)
+            )
     faults = {
         "price_move": lambda row: {"price_usd": row["price_usd"] * 3},
         "reported_change": lambda row: {"change_24h_pct": 400.0},

@@ -25,7 +25,11 @@ def line_rows(seed):
     chance = random.Random(seed)
     seconds = [*range(-40, 60), *range(500, 540), 9000]
     return [
-        {"key": key, "at": datetime(1970, 1, 1) + n * SECOND, "value": chance.choice([1e-9, 3.0, 1e18])}
+        {
+            "key": key,
+            "at": datetime(1970, 1, 1) + n * SECOND,
+            "value": chance.choice([1e-9, 3.0, 1e18]),
+        }
         for key, count in (("a", 90), ("b", 15), ("c", 1))
         for n in chance.sample(seconds, count)
     ]
@@ -42,7 +46,9 @@ def test_running_totals(spark, block_size):
     value = F.col("value")
     result = running(numbers, ["key"], ["id"], block, total=(F.sum, value), top=(F.max, value))
     so_far = {n: [m * 37 % 11 for m in range(n % 3, n + 1, 3)] for n in range(50)}
-    assert_same_rows(result.collect(), [(n % 3, n, v[-1], sum(v), max(v)) for n, v in so_far.items()])
+    assert_same_rows(
+        result.collect(), [(n % 3, n, v[-1], sum(v), max(v)) for n, v in so_far.items()]
+    )
 
 
 @BLOCKS
@@ -57,14 +63,18 @@ def test_neighbours(spark, block):
         )
         for row in rows
     ]
-    assert_same_rows(result.select("key", "at", "value", "previous.at", "next.at").collect(), expected)
+    assert_same_rows(
+        result.select("key", "at", "value", "previous.at", "next.at").collect(), expected
+    )
 
 
 @BLOCKS
 def test_asof_join(spark, block):
     left, right, tolerance = line_rows(2) * 2, line_rows(3), 12 * SECOND
     result = asof_join(
-        frame(spark, left, LINE), frame(spark, right, LINE), ["key"], F.col("at"), "at", tolerance, block
+        frame(spark, left, LINE), frame(
+            spark, right, LINE
+        ), ["key"], F.col("at"), "at", tolerance, block
     )
 
     def newest(row):
@@ -84,17 +94,25 @@ def test_trailing_totals_stay_exact_after_huge_values(spark, block):
         values = [value for at, value in of_key(rows, row) if row["at"] - span <= at <= row["at"]]
         return len(values), math.fsum(values)
 
-    expected = [(*row.values(), *totals(row, spans["short"]), *totals(row, spans["long"])) for row in rows]
+    expected = [
+        (*row.values(), *totals(row, spans["short"]), *totals(row, spans["long"])) for row in rows
+    ]
     assert_same_rows(result.collect(), expected)
 
 
 @pytest.mark.parametrize("bucket_bits", [0, 3, 20])
 def test_exact_percentiles(spark, bucket_bits):
     chance = random.Random(5)
-    values = {"many": [chance.randint(-40, 40) for _ in range(333)], "one": [7], "wide": [-(2**62), 0, 2**62]}
+    values = {
+        "many": [chance.randint(-40, 40) for _ in range(333)],
+        "one": [7],
+        "wide": [-(2**62), 0, 2**62],
+    }
     rows = [{"key": key, "value": value} for key, group in values.items() for value in group]
     percents = [1, 50, 99, 100]
-    result = exact_percentiles(frame(spark, rows, "key string, value bigint"), ["key"], "value", percents, bucket_bits)
+    result = exact_percentiles(
+        frame(spark, rows, "key string, value bigint"), ["key"], "value", percents, bucket_bits
+    )
     expected = [
         (key, len(group), *(sorted(group)[-(-p * len(group) // 100) - 1] for p in percents))
         for key, group in values.items()
@@ -104,9 +122,13 @@ def test_exact_percentiles(spark, bucket_bits):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(6).sample(range(100, 400), 300)
-    edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40)), (1, 1), (3, 2), (2, 3)]
+    edges = [
+        *zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40)), (1, 1), (3, 2), (2, 3)
+    ]
     links = frame(spark, [{"a": a, "b": b} for a, b in edges], "a int, b int").repartition(7)
-    expected = {node: 100 for node in range(101, 400)} | dict.fromkeys([*range(11, 40), 50], 10) | {3: 2}
+    expected = {
+        node: 100 for node in range(101, 400)
+    } | dict.fromkeys([*range(11, 40), 50], 10) | {3: 2}
     assert_same_rows(connected_components(links).collect(), expected.items())
 
 
@@ -117,7 +139,9 @@ def test_first_per_key_puts_nulls_last_and_keeps_the_row_together(spark):
         {"key": 1, "rank": math.nan, "note": "b"},
         {"key": 2, "rank": None, "note": None},
     ]
-    result = first_per_key(frame(spark, rows, "key int, rank double, note string"), ["key"], ["rank"], n=F.count("*"))
+    result = first_per_key(
+        frame(spark, rows, "key int, rank double, note string"), ["key"], ["rank"], n=F.count("*")
+    )
     assert_same_rows(result.collect(), [(1, 2.0, "z", 3), (2, None, None, 1)])
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same_table, run_duckdb
 from tests.rows import write_dataset
+from tickloom.analytics import series
 from tickloom.operators import frames, groups, merge
 from tickloom.queries import all_queries, duckdb_sql
 from tickloom.sources import offsets
@@ -50,6 +51,7 @@ def test_query_matches_duckdb(spark, name, data_dir):
 )
 def test_cutting_busy_symbols_into_blocks_changes_nothing(spark, name, awkward_dir, monkeypatch):
     monkeypatch.setattr(groups, "MAX_ROWS_PER_KEY", 200)
+    monkeypatch.setattr(series, "MAX_SLIDING_ROWS", 200)
     monkeypatch.setattr(groups, "COPIES_PER_TASK", 2)
     check(spark, name, awkward_dir)
 

@@ -35,10 +35,14 @@ def deliveries(folder, awkward_dir):
         chance = random.Random(1)
         if order:
             ranks = {value: rank for rank, value in enumerate(sorted({row[order] for row in rows}))}
-        parts = [3 * ranks[row[order]] // len(ranks) if order else chance.randrange(3) for row in rows]
+        parts = [
+            3 * ranks[row[order]] // len(ranks) if order else chance.randrange(3) for row in rows
+        ]
         for number in range(3):
             landed = [row for row, part in zip(rows, parts) if part == number]
-            write_rows(Path(folder.path) / table / f"{number}.parquet", landed, TABLE_SCHEMAS[table])
+            write_rows(
+                Path(folder.path) / table / f"{number}.parquet", landed, TABLE_SCHEMAS[table]
+            )
             yield Table(folder / table, TABLE_SCHEMAS[table]).stream()
 
     return deliver
@@ -78,8 +82,12 @@ def test_late_polls_join_sessions(spark, awkward_dir, deliveries, expected, fold
     table = health.sessions_table(folder / "table")
     configs = Dataset(spark, awkward_dir).read("producer_configs")
     for polls in deliveries("api_snapshots"):
-        health.start_producer_sessions(polls, configs, table, folder / "checkpoint").awaitTermination()
-    assert_same_table(health.sessions_as_of(table.read(), AS_OF), expected("stream_producer_sessions"))
+        health.start_producer_sessions(
+            polls, configs, table, folder / "checkpoint"
+        ).awaitTermination()
+    assert_same_table(
+        health.sessions_as_of(table.read(), AS_OF), expected("stream_producer_sessions")
+    )
 
 
 def test_load_confirmation(deliveries, expected, folder):
@@ -91,11 +99,15 @@ def test_load_confirmation(deliveries, expected, folder):
 
 def test_promotion_and_late_rows(deliveries, expected, lake, folder):
     for bronze in deliveries("bronze_events"):
-        ingest.start_promotion(lake, bronze, folder / "checkpoint", clock=lambda: AS_OF).awaitTermination()
+        ingest.start_promotion(
+            lake, bronze, folder / "checkpoint", clock=lambda: AS_OF
+        ).awaitTermination()
     assert_same_table(ingest.promotion_outcomes(lake), expected("stream_late_events"))
 
 
-def test_ingest_survives_a_failure_between_the_layers(deliveries, expected, lake, folder, monkeypatch):
+def test_ingest_survives_a_failure_between_the_layers(
+    deliveries, expected, lake, folder, monkeypatch
+):
     for number, messages in enumerate(deliveries("topic_messages", order="appended_at")):
         if number == 1:
             with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
@@ -103,7 +115,9 @@ def test_ingest_survives_a_failure_between_the_layers(deliveries, expected, lake
                 ingest.start_ingest(lake, messages, folder / "checkpoint").awaitTermination()
         ingest.start_ingest(lake, messages, folder / "checkpoint").awaitTermination()
     assert_same_table(lake.silver.read(), expected("stream_ingest"))
-    assert_same_table(lake.archive.read().select("line"), expected("archive_batches").select(["line"]))
+    assert_same_table(
+        lake.archive.read().select("line"), expected("archive_batches").select(["line"])
+    )
     refused = lake.quarantine.read().where("layer = 'bronze'")
     assert refused.count() == len(expected("quarantine_messages"))
 
@@ -114,7 +128,9 @@ def test_a_retried_batch_is_published_once(deliveries, expected, lake, folder):
             fail(super().publish(*batch))
 
     def publish(polls, topic):
-        ingest.start_publishing(polls, topic, lake.quarantine, folder / "checkpoint").awaitTermination()
+        ingest.start_publishing(
+            polls, topic, lake.quarantine, folder / "checkpoint"
+        ).awaitTermination()
 
     topic = FolderTopic(folder / "topic")
     for number, polls in enumerate(deliveries("api_snapshots")):
@@ -134,7 +150,9 @@ def test_replaying_the_topic_adds_each_missing_event_once(spark, awkward_dir):
         SELECT event_id, true, 1, min(ingested_at) FROM ({duckdb_sql("topic_events")})
         WHERE event_id NOT IN (SELECT event_id FROM bronze_events) GROUP BY event_id
     """
-    assert_same_table(stream_replay_safe_load(spark, awkward_dir), run_duckdb(statement, awkward_dir))
+    assert_same_table(
+        stream_replay_safe_load(spark, awkward_dir), run_duckdb(statement, awkward_dir)
+    )
 
 
 def test_alerts_keep_their_anchors_across_restarts(deliveries, expected, folder, monkeypatch):
@@ -190,9 +208,15 @@ class UnreachableAtFirst:
 
 
 def impatient_loader(lake, folder, outages, **settings):
-    write_rows(Path(folder.path) / "topic/0.parquet", [message(0, payload("a", AS_OF), AS_OF)], MESSAGE)
-    topic, moment = UnreachableAtFirst(FolderTopic(folder / "topic"), outages), timedelta(seconds=0.1)
-    return LiveLoader(lake, topic, folder / "checkpoint", every=moment, first_pause=moment, **settings)
+    write_rows(
+        Path(folder.path) / "topic/0.parquet", [message(0, payload("a", AS_OF), AS_OF)], MESSAGE
+    )
+    topic, moment = UnreachableAtFirst(
+        FolderTopic(folder / "topic"), outages
+    ), timedelta(seconds=0.1)
+    return LiveLoader(
+        lake, topic, folder / "checkpoint", every=moment, first_pause=moment, **settings
+    )
 
 
 def test_the_live_loader_outlasts_an_outage_and_keeps_reading(lake, folder):

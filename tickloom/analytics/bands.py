@@ -39,7 +39,8 @@ def price_bands(
     bands = [large.without(prices).groupBy(*_KEYS).agg(gathered).mapInArrow(clip, _BAND_SCHEMA)]
     if large:
         bands += _clip_in_passes(large.only(prices), deviations)
-    return union_all(*bands).withColumn("mean_price", clamp("mean_price", "low_price", "high_price"))
+    mean = clamp("mean_price", "low_price", "high_price")
+    return union_all(*bands).withColumn("mean_price", mean)
 
 
 def _clip_days(days: pa.RecordBatch, deviations: float) -> pa.RecordBatch:

@@ -103,7 +103,7 @@ def _correlate_tile(
 
 
 def _screen(x: np.ndarray, y: np.ndarray, min_hours: int, min_correlation: float) -> np.ndarray:
-    """Mark, with a few matrix products, the pairs of a row of ``x`` and of ``y`` that may qualify."""
+    """Mark, by matrix products, the pairs of a row of ``x`` and of ``y`` that may qualify."""
     has_x, has_y = 1.0 - np.isnan(x), 1.0 - np.isnan(y).T
     x, y = np.nan_to_num(x), np.nan_to_num(y).T
     common, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
@@ -139,7 +139,8 @@ def watchlist_correlations(
 
 def comovement_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
     """Group the ``symbols`` that chains of ``links`` connect, naming each group by its least."""
-    roots = connected_components(links.select("symbol_a", "symbol_b")).toDF("symbol", "group_symbol")
+    edges = links.select("symbol_a", "symbol_b")
+    roots = connected_components(edges).toDF("symbol", "group_symbol")
     sizes = roots.groupBy("group_symbol").agg(F.expr("count(*) + 1 AS group_size"))
     return (
         symbols.select("symbol")

@@ -17,6 +17,9 @@ from tickloom.functions.numbers import clamp, floor_div, is_usable_price
 from tickloom.operators.groups import HotKeys
 from tickloom.operators.ordered import asof_join, running, trailing_totals
 
+# A plain sliding window costs rows times window size, so it suits only rather short lines.
+MAX_SLIDING_ROWS = 4_000
+
 
 def price_points(silver: DataFrame) -> DataFrame:
     """Reduce rows to points: ``symbol``, ``ingested_at`` and ``price_usd``."""
@@ -28,14 +31,16 @@ def price_points(silver: DataFrame) -> DataFrame:
 
 
 def along_lines(
-    silver: DataFrame, operator: Callable[[DataFrame, timedelta | None], DataFrame]
+    silver: DataFrame,
+    operator: Callable[[DataFrame, timedelta | None], DataFrame],
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``operator(points, block)`` to every symbol's points.
 
     Busy symbols come with the block length to cut them by. All others come with None, and already
     partitioned by symbol, so that finding their points and ordering them share one shuffle.
     """
-    return HotKeys.of(silver, ["symbol"]).route(
+    return HotKeys.of(silver, ["symbol"], max_rows).route(
         silver,
         whole=lambda rows: operator(price_points(rows.repartition("symbol")), None),
         split=lambda rows: operator(price_points(rows), TIME_BLOCK),
@@ -102,7 +107,7 @@ def moving_averages(silver: DataFrame) -> DataFrame:
     def add_totals(points: DataFrame, block: timedelta | None) -> DataFrame:
         return trailing_totals(points, ["symbol"], "ingested_at", "price_usd", spans, block)
 
-    return along_lines(silver, add_totals).selectExpr(
+    return along_lines(silver, add_totals, MAX_SLIDING_ROWS).selectExpr(
         "symbol",
         "ingested_at",
         "price_usd",
@@ -199,5 +204,7 @@ def approx_price_range(silver: DataFrame, accuracy: int = 1_000) -> DataFrame:
             F.count("*").alias("row_count"),
             F.percentile_approx("price_usd", [0.05, 0.5, 0.95], accuracy).alias("prices"),
         )
-        .selectExpr("symbol", "row_count", "prices[0] AS p05", "prices[1] AS p50", "prices[2] AS p95")
+        .selectExpr(
+            "symbol", "row_count", "prices[0] AS p05", "prices[1] AS p50", "prices[2] AS p95"
+        )
     )

@@ -13,6 +13,7 @@ correlated, exactly. Two kinds of bucket cover the two ways in which a correlati
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,8 @@ class _Hashing:
     def buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hours, matrix = series_matrix(pa.Table.from_batches([batch]))
-            for table, rows, place, code in (*self._shapes(hours, matrix), self._shocks(hours, matrix)):
+            hashed = chain(self._shapes(hours, matrix), [self._shocks(hours, matrix)])
+            for table, rows, place, code in hashed:
                 columns = {"table": table, "place": place, "code": code}
                 yield pa.record_batch(
                     {"symbol": batch["symbol"].take(rows)}

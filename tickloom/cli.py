@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tickloom import schemas
 from tickloom.defaults import LOADER_GROUP, LOOKBACK
 from tickloom.functions.clock import to_utc, utc_now
-from tickloom.monitoring.gate import Verdict
+from tickloom.monitoring.gate import QualityGateError, Verdict
 from tickloom.plans import bronze, ingest, intake, recovery, setup, silver
 from tickloom.plans.publish import publish_snapshots
 from tickloom.queries import all_queries
@@ -205,7 +205,9 @@ def _repair(call: _Call):
 def _stream(call: _Call):
     """Stream the topic's backlog into the lake; exit with status 1 if the quality gate fails."""
     checkpoint = call.at(call.checkpoint)
-    return ingest_available(call.open_lake(), call.open_topic(), checkpoint, call.now, call.lookback)
+    return ingest_available(
+        call.open_lake(), call.open_topic(), checkpoint, call.now, call.lookback
+    )
 
 
 @_command(
@@ -241,6 +243,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _as_json(part: object) -> object:
+    return asdict(part) if is_dataclass(part) else str(part)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command in ``argv`` and return the exit status."""
     call = _parser().parse_args(argv, _Call())
@@ -248,9 +254,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     report = call.job(call)
     if report is not None:
-        print(json.dumps(report, default=lambda part: asdict(part) if is_dataclass(part) else str(part)))
-    verdict = getattr(report, "gate", report)
-    if isinstance(verdict, Verdict) and not verdict.passed:
-        print(f"quality gate failed: {verdict.failures}", file=sys.stderr)
+        print(json.dumps(report, default=_as_json))
+    verdict = report.gate if isinstance(report, ingest.RunReport) else report
+    try:
+        if isinstance(verdict, Verdict):
+            verdict.enforce()
+    except QualityGateError as failure:
+        print(f"quality gate failed: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -24,7 +24,8 @@ def volatility_tiers(returns: DataFrame, tiers: int = 4, min_returns: int = 12)
         .where(F.col("returns") >= min_returns)
         .withColumn("level", F.ln(F.col("typical_move") + _CALM))
     ).rows
-    steps = ((F.col("level") >= start).cast("int") for start in range_starts(symbols, "level", tiers))
+    starts = range_starts(symbols, "level", tiers)
+    steps = ((F.col("level") >= start).cast("int") for start in starts)
     return symbols.select("symbol", "typical_move", sum(steps, F.lit(0)).alias("tier"))
 
 

@@ -102,7 +102,9 @@ def disorder(events: DataFrame, offsets_per_block: int = 100_000) -> DataFrame:
         floor_div("msg_offset", offsets_per_block),
         newest=(F.max, F.col("time")),
     ).withColumn("lag", micros_between("time", "newest"))
-    bands = [f"WHEN lag <= {most // MICROSECOND} THEN '{band}'" for band, most in _LAG_BANDS.items()]
+    bands = [
+        f"WHEN lag <= {most // MICROSECOND} THEN '{band}'" for band, most in _LAG_BANDS.items()
+    ]
     return lags.groupBy(
         "msg_partition", F.expr(f"CASE {' '.join(bands)} ELSE 'beyond' END AS band")
     ).agg(F.count("*").alias("messages"), F.max("lag").alias("max_lag_us"))

@@ -92,7 +92,9 @@ def gate_history(
         .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
         .where("since <= until")
         .selectExpr("*", f"explode(sequence(since DIV {size}, until DIV {size})) AS block")
-        .selectExpr("*", f"stack(2, greatest(since, block * {size}), 1, until + 1, -1) AS (run, sign)")
+        .selectExpr(
+            "*", f"stack(2, greatest(since, block * {size}), 1, until + 1, -1) AS (run, sign)"
+        )
         .where(f"run DIV {size} = block AND run <= {last_number}")
         .selectExpr("run", *(f"sign * {name} AS {name}" for name in counts))
     )
@@ -152,8 +154,10 @@ def feed_gaps(silver: DataFrame, bronze: DataFrame, longer_than: timedelta = HOU
     """
     slot = slot_of("ingested_at", longer_than).alias("slot")
     in_time = Window.partitionBy("symbol").orderBy("slot")
+    # The join below implies the null test. Stating it lets both uses of the gaps share one scan.
     gaps = (
-        silver.groupBy("symbol", slot)
+        silver.where("symbol IS NOT NULL")
+        .groupBy("symbol", slot)
         .agg(F.min("ingested_at").alias("gap_end"), F.max("ingested_at").alias("last_at"))
         .select("symbol", F.lag("last_at").over(in_time).alias("gap_start"), "gap_end")
         .where(F.expr("gap_end - gap_start") > duration(longer_than))

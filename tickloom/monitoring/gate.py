@@ -64,7 +64,7 @@ def judge(metrics: DataFrame, lookback: timedelta | None = LOOKBACK) -> DataFram
 def _span(lookback: timedelta | None) -> str:
     if lookback is None:
         return ""
-    return " in the last hour" if lookback == HOUR else f" in the last {lookback / MINUTE:g} minutes"
+    return " in the last " + ("hour" if lookback == HOUR else f"{lookback / MINUTE:g} minutes")
 
 
 def check_quality(

@@ -84,7 +84,9 @@ def irregular_ids(events: DataFrame) -> DataFrame:
         .where("event_id != expected_id")
         .distinct()
     ).rows
-    stored = stored_keys(events.selectExpr("event_id AS expected_id"), suspects.select("expected_id"))
+    stored = stored_keys(
+        events.selectExpr("event_id AS expected_id"), suspects.select("expected_id")
+    )
     return suspects.join(stored.withColumn("found", F.lit(True)), "expected_id", "left").selectExpr(
         "event_id",
         "symbol",

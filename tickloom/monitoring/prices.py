@@ -41,8 +41,8 @@ def check_reported_change(
 ) -> DataFrame:
     """Compare each row's reported 24-hour change with the one that stored prices imply.
 
-    The baseline is the symbol's newest price from a day earlier, or up to ``tolerance`` before that.
-    Rows without one are left out.
+    The baseline is the symbol's newest price from a day earlier, or up to ``tolerance`` before
+    that. Rows without one are left out.
     """
     has_report = is_usable_price() & is_finite("reported_pct")
     a_day_earlier = F.col("ingested_at") - duration(DAY)

@@ -114,7 +114,9 @@ def _fault(text: Column, wire: Column, polled_at: Column) -> Column:
     # An object whose only closing brace ends the text has no trailing text, which spares most texts
     # a second parse.
     is_flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    kinds = [F.coalesce(F.schema_of_variant(wire[name]), F.lit("VOID")) for name in _REQUIRED_FIELDS]
+    kinds = [
+        F.coalesce(F.schema_of_variant(wire[name]), F.lit("VOID")) for name in _REQUIRED_FIELDS
+    ]
 
     def field_fault(found: Column) -> Column:
         return (
@@ -162,7 +164,8 @@ def invalid_texts(decoded: DataFrame) -> DataFrame:
 
 def payload_field_count(payload: ColumnOrName = "raw_payload") -> Column:
     """Count the top-level members of a stored payload; null if it is no JSON object."""
-    return F.when(has_only_usual_fields(payload), len(EVENT_COLUMNS)).otherwise(member_count(payload))
+    is_plain = has_only_usual_fields(payload)
+    return F.when(is_plain, len(EVENT_COLUMNS)).otherwise(member_count(payload))
 
 
 def unknown_field_count(payload: ColumnOrName = "raw_payload") -> Column:

@@ -16,6 +16,13 @@ from tickloom.session import session_settings, shared_folder
 # The most that the library ever asks Spark to broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# Ids and payloads hardly repeat, so encoding cached columns would only cost time. Adaptive
+# execution may merge and split the partitions of a cached plan as it does those of any other.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a frame without rows, which the optimizer removes from joins and unions."""
@@ -67,8 +74,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    # Ids and payloads hardly repeat, so column encodings would only cost time.
-    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
         try:
             yield rows

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.frames import Pinned, pin, union_all
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # The most rows of one key that go through a single window or scan.
 MAX_ROWS_PER_KEY = 20_000
 
@@ -49,12 +51,10 @@ class HotKeys:
             return rows
         return rows.join(self.found.for_join(), self.keys, "left_anti").select(*rows.columns)
 
-    def route(
-        self, *inputs: DataFrame, whole: Callable[..., DataFrame], split: Callable[..., DataFrame]
-    ) -> DataFrame:
-        """Apply ``split`` to the hot keys of ``inputs`` and its equivalent ``whole`` to the rest."""
-        rest = whole(*map(self.without, inputs))
-        return union_all(rest, split(*map(self.only, inputs))) if self else rest
+    def route(self, rows: DataFrame, whole: Transform, split: Transform) -> DataFrame:
+        """Apply ``split`` to the rows of hot keys and its equivalent ``whole`` to the rest."""
+        rest = whole(self.without(rows))
+        return union_all(rest, split(self.only(rows))) if self else rest
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

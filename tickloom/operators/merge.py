@@ -81,7 +81,9 @@ def recent_rows(events: DataFrame, since: datetime) -> DataFrame:
 
 def missing_required(schema: StructType) -> Column:
     """Name the first column that ``schema`` requires and the row leaves null; else null."""
-    cases = [f"WHEN {field.name} IS NULL THEN '{field.name}'" for field in schema if not field.nullable]
+    cases = [
+        f"WHEN {field.name} IS NULL THEN '{field.name}'" for field in schema if not field.nullable
+    ]
     return F.expr(f"CASE {' '.join(cases)} END")
 
 

@@ -201,7 +201,10 @@ def trailing_totals(
             *(total(name, label).alias(f"_due_{name}") for name, label in labels.items()),
         )
         .withColumns(
-            {f"_period_{label}": floor_div("_block", span // block) for label, span in spans.items()}
+            {
+                f"_period_{label}": floor_div("_block", span // block)
+                for label, span in spans.items()
+            }
         )
         .repartition(*keys)
         .withColumns({name: from_other_blocks(name, label) for name, label in labels.items()})

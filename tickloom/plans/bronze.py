@@ -15,11 +15,12 @@ from tickloom.operators.frames import cached
 from tickloom.operators.merge import BY_POSITION, first_per_key
 from tickloom.sources.lake import Lake
 from tickloom.sources.offsets import Positions
+from tickloom.sources.tables import Layer
 
 log = logging.getLogger(__name__)
 
-# Chooses which of a batch's valid rows are offered to the table.
-Selection = Callable[[DataFrame], DataFrame]
+# Chooses, from a batch's valid rows, those to insert into a layer.
+Selection = Callable[[DataFrame, Layer], DataFrame]
 
 
 class RejectedRowsError(ValueError):
@@ -41,21 +42,23 @@ class LoadReport:
 
 
 def first_of_each_event(order: Sequence[str] = BY_POSITION) -> Selection:
-    """Select one row per event: its first by ``order``."""
-    return lambda events: first_per_key(events, ["event_id"], order)
+    """Select one row per unseen event: its first by ``order``."""
+    return lambda events, layer: layer.unseen(first_per_key(events, ["event_id"], order))
 
 
 def first_run_of_each_event(interval: timedelta = RUN_INTERVAL) -> Selection:
-    """Select all of an event's messages from the first run in which it appears.
+    """Select all of an unseen event's messages from the first run in which it appears.
 
     This equals loading run after run without deduplicating inside a run, but takes a single pass
     however many runs the batch covers.
     """
 
-    def select(events: DataFrame) -> DataFrame:
+    def select(events: DataFrame, layer: Layer) -> DataFrame:
         in_runs = events.withColumn("run", slot_of("appended_at", interval))
-        first_runs = in_runs.groupBy("event_id").agg(F.min("run").alias("run"))
-        return in_runs.join(first_runs, ["event_id", "run"], "left_semi")
+        first_runs = in_runs.groupBy("event_id").agg(
+            F.min("run").alias("run"), F.min("ingested_at").alias("ingested_at")
+        )
+        return in_runs.join(layer.unseen(first_runs), ["event_id", "run"], "left_semi")
 
     return select
 
@@ -81,7 +84,7 @@ def merge_bronze(
             lake.quarantine.add_texts(invalid_texts(decoded))
         inserted = 0
         if offered:
-            new_events = lake.bronze.unseen(select(valid_events(decoded)))
+            new_events = select(valid_events(decoded), lake.bronze)
             inserted = lake.bronze.append(new_events.withColumn("loaded_at", loaded_at))
     log.info("Bronze: %d offered, %d inserted, %d rejected", offered, inserted, rejected)
     return LoadReport(offered + rejected, offered, inserted, rejected, positions)

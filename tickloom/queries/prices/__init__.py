@@ -116,7 +116,9 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.watchlist_correlations(moves, data.read("producer_configs"))
 
 
-def comovement_groups(spark: SparkSession, data_dir: str, min_correlation: float = 0.8) -> DataFrame:
+def comovement_groups(
+    spark: SparkSession, data_dir: str, min_correlation: float = 0.8
+) -> DataFrame:
     """Group the watched symbols that strongly correlated returns link, directly or not."""
     data = Dataset(spark, data_dir)
     silver = data.read("silver_prices")

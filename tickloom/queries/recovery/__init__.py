@@ -46,7 +46,7 @@ def replay_archive(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def recover_lost_messages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Load the committed messages that never reached Bronze, and return them with their position."""
+    """Load the committed messages that never reached Bronze; return them with their position."""
     data = Dataset(spark, data_dir)
     lake = workspace(data, bronze=True, offsets=True)
     recovery.recover_lost_messages(lake, data.topic(), as_of)

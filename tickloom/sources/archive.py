@@ -6,13 +6,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
 
 from tickloom.functions.clock import SECOND, compact_stamp, date_of, to_utc
 from tickloom.operators.frames import empty_frame
+from tickloom.schemas import ARCHIVE_LINE
 from tickloom.sources.location import Location
 
-_STORED = StructType().add("line", StringType()).add("dt", DateType()).add("batch", StringType())
+_OBJECT_KEY = r".*/(dt=[^/]+/[^/]+)"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -71,16 +71,22 @@ class Archive:
         return written.get.get("lines", 0)
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """Return ``dt``, ``batch``, ``object_key`` and ``line`` for a range of run dates."""
-        spark = self.root.spark
-        if self.root.names():
-            lines = spark.read.schema(_STORED).text(self.root.path)
+        """Return ``dt``, ``batch``, ``object_key`` and ``line`` for a range of run dates.
+
+        Other dates aren't even listed. A run that is a single file, ``batch_<run time>.jsonl``, as
+        single-machine loaders write it, is read like one that is a folder.
+        """
+        first, last = f"dt={first_day or date.min}", f"dt={last_day or date.max}"
+        days = [(self.root / name).path for name in self.root.names() if first <= name <= last]
+        if days:
+            text = self.root.spark.read.text(days, recursiveFileLookup=True)
+            key = F.regexp_extract("_metadata.file_path", _OBJECT_KEY, 1)
+            lines = text.select(key.alias("object_key"), F.col("value").alias("line"))
         else:
-            lines = empty_frame(spark, _STORED)
-        if first_day:
-            lines = lines.where(f"dt >= DATE '{first_day}'")
-        if last_day:
-            lines = lines.where(f"dt <= DATE '{last_day}'")
-        return lines.where("line != ''").selectExpr(
-            "dt", "batch", "concat('dt=', string(dt), '/batch=', batch) AS object_key", "line"
+            lines = empty_frame(self.root.spark, ARCHIVE_LINE)
+        return lines.where("line != ''").select(
+            F.regexp_extract("object_key", r"dt=([^/]+)", 1).try_cast("date").alias("dt"),
+            F.regexp_extract("object_key", r"/batch.(\w+)", 1).alias("batch"),
+            "object_key",
+            "line",
         )

@@ -37,8 +37,8 @@ class Lake:
     ) -> "Lake":
         """Open the lake at ``path``. Nothing is created until a job writes.
 
-        ``bronze``, ``silver`` and ``offsets`` are existing rows that the tables start from. They are
-        read in place and never changed, which suits trial runs against production data. For
+        ``bronze``, ``silver`` and ``offsets`` are existing rows that the tables start from. They
+        are read in place and never changed, which suits trial runs against production data. For
         ``trust_ids`` see :class:`tickloom.sources.tables.Layer`.
         """
         root = Location(spark, path)

@@ -24,8 +24,8 @@ def _append(rows: DataFrame, folder: Location, *partition_by: str) -> int:
     """Append ``rows`` to a folder and return their number, counted during the write."""
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
-    # A killed job leaves its finished tasks' files in the staging folder of its attempt number. With
-    # the default number, the next job would commit them along with its own.
+    # A killed job leaves its finished tasks' files in the staging folder of its attempt number.
+    # With the default number, the next job would commit them along with its own.
     writer = counted.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return written.get.get("rows", 0)
@@ -205,7 +205,8 @@ class KeyedTable:
             return
         changes = pin(rows)
         if changes.count:
-            touched = {f"part={part}" for (part,) in changes.rows.select(self._part()).distinct().collect()}
+            dates = changes.rows.select(self._part()).distinct().collect()
+            touched = {f"part={part}" for (part,) in dates}
             stored = self._scan([parts[part] for part in touched & parts.keys()])
             kept = stored.join(changes.for_join(), list(self.keys), "left_anti")
             self._write(kept.unionByName(changes.rows), parts)

@@ -93,7 +93,7 @@ def start_ingest(
         if first_run is None:
             return
         load_messages(lake, batch, name, last_run, run_at, first_of_each_event(BY_ARRIVAL))
-        # Candidates come from the table, so a batch that is retried after its Bronze write has them.
+        # Candidates come from the table, so a batch retried after its Bronze write finds them.
         promote(lake, lake.bronze.read(first_run - lookback).where(_is_on_time(lookback)))
 
     return for_each_batch(messages, checkpoint, ingest, every)
@@ -139,7 +139,7 @@ def start_promotion(
 
 
 def promotion_outcomes(lake: Lake) -> DataFrame:
-    """Tell for each event whether :func:`start_promotion` promoted it, refused it or found it late."""
+    """Tell whether :func:`start_promotion` promoted each event, refused it or found it late."""
     refused = lake.quarantine.read().where("layer = 'silver' AND reason = 'null_price'")
     places = (
         lake.silver.read()

@@ -23,7 +23,9 @@ _STATE_SETTINGS = {
 }
 
 
-def checkpointed(rows: DataFrame, checkpoint: Location, every: timedelta | None) -> DataStreamWriter:
+def checkpointed(
+    rows: DataFrame, checkpoint: Location, every: timedelta | None
+) -> DataStreamWriter:
     """Return a writer that saves its position in ``checkpoint`` after each batch's writes."""
     writer = rows.writeStream.option("checkpointLocation", checkpoint.path)
     if every is None:
@@ -56,7 +58,7 @@ def for_each_batch(
 def upsert_into(
     aggregated: DataFrame, table: KeyedTable, checkpoint: Location, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregation by upserting the groups each batch changes."""
+    """Keep ``table`` equal to a streaming aggregation by upserting each batch's changes."""
     return for_each_batch(
         aggregated, checkpoint, lambda changed, _: table.upsert(changed), every, "update"
     )
