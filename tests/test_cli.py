@@ -6,6 +6,8 @@ import pytest
 from tests.rows import write_rows
 from tickloom.cli import main
 from tickloom.schemas import SNAPSHOT
+from tickloom.streaming.alerts import PriceAlerts
+from tickloom.streaming.prices import candles_table, current_prices_table
 
 AS_OF = "2026-03-08T12:05+02:00"
 
@@ -53,6 +55,16 @@ def test_other_ways_of_reading_the_topic(run, tmp_path):
     assert (status, verdict["total_recent_rows"]) == (1, 0)
 
 
+def test_streams_follow_the_topic_and_silver(run, folder, tmp_path):
+    run("ingest", "topic", "lake", as_of=AS_OF, lookback=600)
+    run("follow-prices", "topic", "checkpoint", table=tmp_path / "prices")
+    run("follow-candles", "lake", table=tmp_path / "candles", checkpoint=tmp_path / "position")
+    run("follow-alerts", "lake", table=tmp_path / "alerts")
+    assert current_prices_table(folder / "prices").read().first().ingested_at.hour == 10
+    assert candles_table(folder / "candles").read().count() == 2
+    assert PriceAlerts(folder / "alerts").anchors.read().first().price_usd == 2
+
+
 def test_a_query_is_written_to_parquet(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "--name", "quality_gate", "--data", sample_dir, "--output", output]) == 0

@@ -17,7 +17,7 @@ from tickloom.plans import ingest, intake, recovery, setup, silver, summary
 from tickloom.plans.bronze import RejectedRowsError, merge_bronze
 from tickloom.schemas import BRONZE, EVENT_COLUMNS, MESSAGE, SILVER, SNAPSHOT
 from tickloom.sources.lake import Lake
-from tickloom.sources.offsets import OffsetLog
+from tickloom.sources.offsets import ConsumerOffsets
 from tickloom.sources.tables import Table
 from tickloom.sources.topic import FolderTopic
 
@@ -174,7 +174,7 @@ def test_strict_loads_store_nothing_of_a_bad_batch(lake, topic):
 def test_a_drain_that_fails_before_its_commit_lands_nothing_twice(lake, topic, folder, monkeypatch):
     landing = Table(folder / "landing", MESSAGE)
     with monkeypatch.context() as broken, pytest.raises(ConnectionError):
-        broken.setattr(OffsetLog, "commit", fail)
+        broken.setattr(ConsumerOffsets, "commit", fail)
         intake.drain_topic(topic, lake.offsets, landing, NOW)
     deliver(topic, message(20, None, NOW))
     assert [intake.drain_topic(topic, lake.offsets, landing, NOW) for _ in range(2)] == [1, 0]

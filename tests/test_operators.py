@@ -153,6 +153,13 @@ def test_a_flood_of_copies_is_written_out_by_several_tasks(spark, monkeypatch):
     assert len({task for _, task in rows}) > 1
 
 
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark):
+    rows = spark.range(5)
+    for _ in range(4):
+        rows = frames.pin_step(rows.join(rows.hint("merge"), "id")).rows
+    assert frames.estimated_bytes(rows) < 10_000
+
+
 def test_only_measured_small_rows_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 10_000)
     for length, join in ((1, "BroadcastHashJoin"), (5_000, "SortMergeJoin")):

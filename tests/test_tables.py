@@ -100,6 +100,9 @@ def test_an_upsert_rewrites_only_the_dates_it_touches(spark, folder):
     assert_same_rows(table.read().collect(), expected)
     untouched = files_before & set(table.read().inputFiles())
     assert untouched and all(str(first) in file for file in untouched)
+    assert table.superseded() == []
+    upsert(("a", second, 6))
+    assert [version.name for version in table.superseded()] == ["v000000002"]
 
 
 def test_offsets_are_kept_per_group_and_never_move_back(lake):

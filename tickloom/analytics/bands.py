@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import date_of
 from tickloom.functions.numbers import clamp, is_usable_price
-from tickloom.operators.frames import pin, union_all
+from tickloom.operators.frames import pin, pin_step, union_all
 from tickloom.operators.groups import MAX_ROWS_IN_ARRAY, HotKeys, collapse_copies
 
 _KEYS = ["symbol", "ingest_date"]
@@ -108,7 +108,7 @@ def _clip_in_passes(prices: DataFrame, deviations: float) -> Iterator[DataFrame]
             "ceiling AS high_price",
             "mean AS mean_price",
         )
-        limits = pin(
+        limits = pin_step(
             spreads.where(~settled).selectExpr(
                 *_KEYS,
                 "greatest(floor, mean - reach) AS floor",

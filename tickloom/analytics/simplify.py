@@ -4,17 +4,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.series import price_points
-from tickloom.functions.clock import DAY, MICROSECOND, epoch_micros, slot_start
-from tickloom.operators.frames import pin, union_all
+from tickloom.defaults import TIME_BLOCK
+from tickloom.functions.clock import MICROSECOND, date_of, epoch_micros, slot_start
+from tickloom.functions.numbers import floor_div
+from tickloom.operators.frames import Pinned, pin, pin_step, union_all
 from tickloom.operators.groups import MAX_ROWS_IN_ARRAY, HotKeys
 
-# A segment is a stretch of one line whose two ends are kept. It is named by a time: that of the
-# point at which it was split off, or else its day's start.
-_KEYS = ["symbol", "segment"]
+_DAY = ["symbol", "day"]
+# A segment is a stretch of one line between two kept points, (t0, p0) and (t1, p1).
+_SEGMENT = ["symbol", "t0", "p0", "t1", "p1"]
 
 
 def simplify_lines(
@@ -26,38 +28,33 @@ def simplify_lines(
     first split at their worst point, by distributed aggregations, until their parts are that small.
     The algorithm makes the same splits either way, so the limit doesn't affect the result.
     """
-    limit = max(max_points_in_task, 2)
-    points = _by_day(price_points(silver))
-    large = HotKeys.of(_by_day(silver), _KEYS, limit)
-    ready = [large.without(points)]
-    while large:
-        points = pin(_split_once(large.only(points), tolerance)).rows
-        large = HotKeys.of(points, _KEYS, limit)
-        ready.append(large.without(points))
+    day = date_of("ingested_at").alias("day")
+    points = price_points(silver).select(
+        "symbol", day, epoch_micros("ingested_at").alias("at"), "price_usd"
+    )
+    large = HotKeys.of(silver.select("symbol", day), _DAY, max_points_in_task)
+    kept = _thin_in_tasks(large.without(points), _DAY, tolerance)
+    if large:
+        kept = union_all(kept, _thin_in_passes(large.only(points), tolerance, max_points_in_task))
+    return kept.select("symbol", slot_start("at", MICROSECOND).alias("ingested_at"), "price_usd")
+
 
+def _thin_in_tasks(points: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_thin_segments(batch, tolerance) for batch in batches)
 
-    kept = (
-        union_all(*ready)
-        .groupBy(*_KEYS)
+    return (
+        points.groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(at, price_usd))) AS points"))
         .mapInArrow(thin, "symbol string, at bigint, price_usd double")
-        .select("symbol", slot_start("at", MICROSECOND).alias("ingested_at"), "price_usd")
     )
-    # The point at which a segment was split ends one part and starts the other.
-    return kept.distinct() if len(ready) > 1 else kept
-
-
-def _by_day(rows: DataFrame) -> DataFrame:
-    timed = rows.select("symbol", epoch_micros("ingested_at").alias("at"), "price_usd")
-    return timed.withColumn("segment", F.expr(f"at - pmod(at, {DAY // MICROSECOND})"))
 
 
-def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
-    """Split each segment at its worst point, or cut it down to its ends if it is good enough."""
-    ends = pin(
-        points.groupBy(*_KEYS).agg(
+def _thin_in_passes(days: DataFrame, tolerance: float, max_points: int) -> DataFrame:
+    """Split segments until each is good enough or small. A pass is one scan of the points."""
+    points = pin_step(days).rows
+    segments = _by_block(
+        points.groupBy(*_DAY).agg(
             F.min("at").alias("t0"),
             F.max("at").alias("t1"),
             F.min_by("price_usd", "at").alias("p0"),
@@ -65,20 +62,37 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
         )
     )
     error = "abs(price_usd - (p0 + (p1 - p0) * (at - t0) / (t1 - t0))) / price_usd"
-    worst = pin(
-        points.join(ends.for_join(), _KEYS)
-        .groupBy(*_KEYS, "t0", "t1")
-        .agg(F.expr(f"min(struct(IF(at IN (t0, t1), 0, -{error}) AS closeness, at)) AS worst"))
-        .withColumn("pivot", F.when(F.col("worst.closeness") < -tolerance, F.col("worst.at")))
-    )
-    parts = (
-        "CASE WHEN pivot IS NULL THEN IF(at IN (t0, t1), array(segment), NULL)"
-        " WHEN at < pivot THEN array(segment)"
-        " WHEN at > pivot THEN array(pivot)"
-        " ELSE array(segment, pivot) END"
-    )
-    return points.join(worst.for_join(), _KEYS).selectExpr(
-        "symbol", "at", "price_usd", f"explode({parts}) AS segment"
+    worst = f"max(struct(IF(at IN (t0, t1), 0, {error}) AS error, -at, at, price_usd)) AS worst"
+    is_rough, is_large = F.col("worst.error") > tolerance, F.col("size") > max_points
+    halves = "stack(2, t0, p0, worst.at, worst.price_usd, worst.at, worst.price_usd, t1, p1)"
+    passes = []
+    while segments.count or not passes:
+        inside = _inside(points, segments).groupBy(*_SEGMENT)
+        passes.append(pin_step(inside.agg(F.expr(worst), F.count("*").alias("size"))).rows)
+        unfinished = passes[-1].where(is_rough & is_large)
+        segments = _by_block(unfinished.selectExpr("symbol", f"{halves} AS (t0, p0, t1, p1)"))
+
+    examined = union_all(*passes)
+    ends = examined.selectExpr("symbol", "stack(2, t0, p0, t1, p1) AS (at, price_usd)")
+    rest = _inside(points, _by_block(examined.where(is_rough & ~is_large)))
+    return union_all(ends, _thin_in_tasks(rest, _SEGMENT, tolerance)).distinct()
+
+
+def _block_of(micros: str) -> Column:
+    return floor_div(micros, TIME_BLOCK // MICROSECOND)
+
+
+def _by_block(segments: DataFrame) -> Pinned:
+    """List each segment under the blocks of time that it touches, which serve as a join key."""
+    blocks = F.explode(F.sequence(_block_of("t0"), _block_of("t1")))
+    return pin(segments.select(*_SEGMENT, blocks.alias("block")))
+
+
+def _inside(points: DataFrame, segments: Pinned) -> DataFrame:
+    return (
+        points.withColumn("block", _block_of("at"))
+        .join(segments.for_join(), ["symbol", "block"])
+        .where("at BETWEEN t0 AND t1")
     )
 
 

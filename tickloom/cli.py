@@ -24,6 +24,8 @@ from tickloom.sources.lake import Lake
 from tickloom.sources.location import Location
 from tickloom.sources.tables import Table
 from tickloom.sources.topic import FolderTopic, KafkaTopic, Topic
+from tickloom.streaming import prices
+from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.ingest import ingest_available, start_publishing
 from tickloom.streaming.live import LiveLoader
 
@@ -45,6 +47,8 @@ _OPTIONS = {
     "archive": {"help": "root folder of the JSON-lines archive"},
     "landing": {"help": "folder of landed Parquet files"},
     "checkpoint": {"help": "folder in which a stream keeps its position"},
+    "table": {"help": "folder in which a stream keeps its result"},
+    "every": {"type": _minutes, "help": "minutes between batches; without it, stop when caught up"},
     "database": {"help": "database in which to register the tables and views"},
     "as-of": {"type": _time, "help": "time of the run, UTC unless it names a zone; default now"},
     "lookback": {"type": _minutes, "default": LOOKBACK, "help": "in minutes; default 60"},
@@ -92,7 +96,7 @@ _COMMANDS: dict[str, tuple[_Job, Sequence[str], Sequence[str]]] = {}
 
 def _command(*required: str, optional: Sequence[str] = ()) -> Callable[[_Job], _Job]:
     def register(job: _Job) -> _Job:
-        _COMMANDS[job.__name__.lstrip("_")] = (job, required, optional)
+        _COMMANDS[job.__name__.lstrip("_").replace("_", "-")] = (job, required, optional)
         return job
 
     return register
@@ -222,6 +226,28 @@ def _live(call: _Call):
     return LiveLoader(lake, topic, checkpoint, lookback=call.lookback, group=call.group).run()
 
 
+@_command("topic", "table", "checkpoint", optional=(*_TOPIC_OPTIONS, "every"))
+def _follow_prices(call: _Call):
+    """Keep a table of current prices straight from the topic."""
+    table, messages = prices.current_prices_table(call.at(call.table)), call.open_topic().stream()
+    query = prices.start_current_prices(messages, table, call.at(call.checkpoint), call.every)
+    query.awaitTermination()
+
+
+@_command("lake", "table", "checkpoint", optional=("every",))
+def _follow_candles(call: _Call):
+    """Keep a table of five-minute candles as Silver grows."""
+    table, rows = prices.candles_table(call.at(call.table)), call.open_lake().silver.stream()
+    prices.start_candles(rows, table, call.at(call.checkpoint), every=call.every).awaitTermination()
+
+
+@_command("lake", "table", optional=("every",))
+def _follow_alerts(call: _Call):
+    """Raise an alert whenever a symbol in Silver has moved five percent since its last."""
+    rows = call.open_lake().silver.stream()
+    PriceAlerts(call.at(call.table)).start(rows, call.every).awaitTermination()
+
+
 @_command("name", "data", optional=("output",))
 def _query(call: _Call):
     """Run one of the ready-made queries on a folder of tables."""

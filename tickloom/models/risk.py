@@ -12,7 +12,7 @@ from tickloom.models.linear import LinearModel
 
 LARGE_MOVE = 0.02
 _MEMORY_HOURS = 7 * 24
-_FEATURES = ("typical_level", "rough_level", "last_level")
+_FEATURES = ("typical_level", "last_level")
 # Added to a move before its logarithm is taken, so that pegged coins have a level too.
 _CALM = 0.001
 _MIN_EXAMPLES_PER_LABEL = 50
@@ -24,8 +24,8 @@ _PRIOR = LinearModel(-2 * math.log(LARGE_MOVE + _CALM), {"typical_level": 2.0})
 def risk_examples(returns: DataFrame) -> DataFrame:
     """Describe each symbol and hour by its moves until then, and label it with ``large_move``.
 
-    The features are the median, the upper quartile and the last of the week's absolute returns, on
-    a log scale. The label is null if the next hour has no return.
+    The features are the median and the last of the week's absolute returns, on a log scale. The
+    label is null if the next hour has no return.
     """
     week = Window.partitionBy("symbol").orderBy("hour").rangeBetween(1 - _MEMORY_HOURS, 0)
     median = "(moves[(size(moves) - 1) DIV 2] + moves[size(moves) DIV 2]) / 2"
@@ -37,7 +37,6 @@ def risk_examples(returns: DataFrame) -> DataFrame:
             "hour",
             f"abs(next_return) > {LARGE_MOVE}D AS large_move",
             f"ln({median} + {_CALM}) AS typical_level",
-            f"ln(moves[3 * (size(moves) - 1) DIV 4] + {_CALM}) AS rough_level",
             f"ln(abs(log_return) + {_CALM}) AS last_level",
         )
     )

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.frames import pin
+from tickloom.operators.frames import pin, pin_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("node", "root")
     links = pin(links.mapInArrow(_shortcut, links.schema)).rows
     while not _are_stars(links):
-        links = pin(_small_star(_large_star(links))).rows
+        links = pin_step(_small_star(_large_star(links))).rows
     return links
 
 

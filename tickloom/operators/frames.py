@@ -1,6 +1,6 @@
 """Making, reusing and measuring DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tickloom.session import session_settings, shared_folder
+from tickloom.session import scratch_path, session_settings, shared_folder
 
 # The most that the library ever asks Spark to broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -103,12 +103,29 @@ class Pinned:
 def pin(rows: DataFrame) -> Pinned:
     """Compute ``rows`` once into a reliable checkpoint, measuring them on the way."""
     shared_folder(rows.sparkSession)
+    return _measured(rows, lambda observed: observed.checkpoint())
+
+
+def pin_step(rows: DataFrame) -> Pinned:
+    """Like :func:`pin`, but as a Parquet table, for what one pass of a loop hands to the next.
+
+    A checkpoint keeps its plan's size estimate, and joins multiply estimates. After a dozen passes
+    those numbers have millions of digits and planning stalls. A table starts from its true size.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "step")
+
+    def store(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _measured(rows, store)
+
+
+def _measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Pinned:
     width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    measured = Observation()
-    stored = rows.observe(
-        measured, F.expr("count(*) AS count"), F.expr(f"sum({width}) AS size")
-    ).checkpoint()
-    return Pinned(stored, measured.get.get("count", 0), measured.get.get("size") or 0)
+    seen = Observation()
+    stored = store(rows.observe(seen, F.expr("count(*) AS count"), F.expr(f"sum({width}) AS size")))
+    return Pinned(stored, seen.get.get("count", 0), seen.get.get("size") or 0)
 
 
 def _width(value: str, kind: DataType) -> str:

@@ -12,7 +12,7 @@ from tickloom.operators.decode import text_fault, utf8_text
 from tickloom.schemas import POSITION_COLUMNS
 from tickloom.sources.archive import Archive
 from tickloom.sources.lake import Lake
-from tickloom.sources.offsets import OffsetLog, end_positions, unread
+from tickloom.sources.offsets import ConsumerOffsets, end_positions, unread
 from tickloom.sources.tables import Table
 from tickloom.sources.topic import Topic
 
@@ -31,7 +31,11 @@ class ArchiveReport:
 
 
 def drain_topic(
-    topic: Topic, offsets: OffsetLog, landing: Table, as_of: datetime, group: str = LOADER_GROUP
+    topic: Topic,
+    offsets: ConsumerOffsets,
+    landing: Table,
+    as_of: datetime,
+    group: str = LOADER_GROUP,
 ) -> int:
     """Land all that ``group`` has not read, unchanged, and return the number of messages landed.
 

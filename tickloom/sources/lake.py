@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import schemas
 from tickloom.sources.archive import Archive
 from tickloom.sources.location import Location
-from tickloom.sources.offsets import OffsetLog
+from tickloom.sources.offsets import ConsumerOffsets
 from tickloom.sources.quarantine import Quarantine
-from tickloom.sources.tables import Layer, Table
+from tickloom.sources.tables import Layer
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class Lake:
     bronze: Layer
     silver: Layer
     quarantine: Quarantine
-    offsets: OffsetLog
+    offsets: ConsumerOffsets
     archive: Archive | None
 
     @classmethod
@@ -49,6 +49,6 @@ class Lake:
                 root / "silver", schemas.SILVER, silver, clustered=True, trust_ids=trust_ids
             ),
             quarantine=Quarantine(root / "quarantine"),
-            offsets=OffsetLog(Table(root / "offsets", schemas.CONSUMER_OFFSET, offsets)),
+            offsets=ConsumerOffsets(root / "offsets", offsets),
             archive=Archive(Location(spark, archive_path)) if archive_path else None,
         )

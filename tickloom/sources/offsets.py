@@ -5,11 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import to_utc
-from tickloom.operators.frames import pin, small_frame
+from tickloom.operators.frames import empty_frame, pin, small_frame, union_all
 from tickloom.schemas import CONSUMER_OFFSET
-from tickloom.sources.tables import Table
+from tickloom.sources.location import Location
+from tickloom.sources.tables import KeyedTable
 
 # The next offset to read in each topic partition: one number per partition, whatever it holds.
 Positions = dict[int, int]
@@ -17,18 +19,26 @@ Positions = dict[int, int]
 # Up to this many partitions are tested in one filter, which lets Parquet skip what was read before.
 MAX_FILTERED_PARTITIONS = 64
 
+_KEYS = ("consumer_group", "msg_partition")
+
 
 @dataclass(frozen=True)
-class OffsetLog:
-    """An append-only record of commits. A group's position is its highest commit."""
+class ConsumerOffsets:
+    """Each group's highest commit per partition.
+
+    Every group has a table of its own, so groups can commit at the same time. ``history`` holds
+    earlier commits that are stored elsewhere.
+    """
 
-    table: Table
+    root: Location
+    history: DataFrame | None = None
 
     def read(self) -> DataFrame:
         """Return the current commit of every group and partition."""
-        newest = F.max(F.struct("next_offset", "committed_at")).alias("newest")
-        keys = ["consumer_group", "msg_partition"]
-        return self.table.read().groupBy(*keys).agg(newest).select(*keys, "newest.*")
+        earlier = self.history
+        if earlier is None:
+            earlier = empty_frame(self.root.spark, CONSUMER_OFFSET)
+        return _highest(earlier, *(self._table(name).read() for name in self.root.names()))
 
     def positions(self, group: str) -> Positions:
         """Return the position of ``group`` in each partition for which it has committed."""
@@ -36,11 +46,21 @@ class OffsetLog:
         return dict(commits.select("msg_partition", "next_offset").collect())
 
     def commit(self, group: str, positions: Positions, at: datetime) -> None:
-        """Record ``positions`` in a single file, so that all of them take effect or none."""
+        """Move ``group`` forward to ``positions``, in all of these partitions or in none."""
         if positions:
+            table = self._table(f"group-{group.encode().hex()}")
             rows = [(group, *position, to_utc(at)) for position in positions.items()]
-            commits = small_frame(self.table.folder.spark, rows, CONSUMER_OFFSET)
-            self.table.append(commits.coalesce(1))
+            commits = small_frame(self.root.spark, rows, CONSUMER_OFFSET)
+            table.replace(_highest(table.read(), commits))
+
+    def _table(self, name: str) -> KeyedTable:
+        return KeyedTable(self.root / name, CONSUMER_OFFSET, _KEYS)
+
+
+def _highest(*commits: DataFrame) -> DataFrame:
+    """Keep one commit per group and partition; they are too few to be worth a shuffle."""
+    highest = F.max(F.struct("next_offset", "committed_at")).alias("highest")
+    return union_all(*commits).coalesce(1).groupBy(*_KEYS).agg(highest).select(*_KEYS, "highest.*")
 
 
 def end_positions(messages: DataFrame) -> Positions:
@@ -63,7 +83,7 @@ def _split(messages: DataFrame, positions: Positions, keep_read: bool) -> DataFr
         tests = [f"msg_partition = {p:d} AND msg_offset < {at:d}" for p, at in positions.items()]
         was_read = F.expr(" OR ".join(tests) or "false")
         return messages.where(was_read if keep_read else ~was_read)
-    schema = CONSUMER_OFFSET[1:3]
+    schema = StructType([CONSUMER_OFFSET["msg_partition"], CONSUMER_OFFSET["next_offset"]])
     marks = pin(small_frame(messages.sparkSession, positions.items(), schema)).for_join()
     return messages.join(
         marks.withColumnRenamed("msg_partition", "marked_partition"),

@@ -146,6 +146,12 @@ class Layer:
             rows = conform(self.history, self.schema).unionByName(rows)
         return rows if since is None else recent_rows(rows, since)
 
+    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """Return the rows of the current version as a stream, in the order of their loads."""
+        folder = self.folder
+        folder.create_folder()
+        return Table(folder, self.schema).stream(max_batch_bytes)
+
     def unseen(self, events: DataFrame) -> DataFrame:
         """Keep the ``events`` whose id the layer lacks."""
         oldest = events.agg(F.min("ingested_at")).first()[0] if self.trust_ids else None
@@ -215,6 +221,13 @@ class KeyedTable:
         """Make ``rows``, one per key, the table's whole content."""
         self._write(conform(rows, self.schema), {})
 
+    def superseded(self) -> list[Location]:
+        """List the earlier versions that hold no current row, for a retention job to remove."""
+        in_use = {folder.partition("/")[0] for folder in self._parts().values()}
+        newest = max(in_use, default="")
+        earlier = (name for name in self.root.names() if name < newest)
+        return [self.root / name for name in earlier if name not in in_use]
+
     def _part(self) -> Column:
         return date_of(self.dated_by).cast("string") if self.dated_by else F.lit("all")
 
