@@ -19,6 +19,7 @@ from tickloom.analytics.serving import price_history
 from tickloom.analytics.similarity import similar_symbols
 from tickloom.analytics.simplify import simplify_lines
 from tickloom.analytics.smoothing import smoothed_prices
+from tickloom.operators import groups
 from tickloom.queries import duckdb_sql, monitoring, prices
 from tickloom.schemas import SILVER
 
@@ -108,7 +109,9 @@ def test_simplified_lines_of_days_too_large_for_one_task(spark):
     assert_same_rows(result, expected_lines(rows))
 
 
-def test_smoothing_over_years_and_long_silences(spark):
+@pytest.mark.parametrize("max_rows", [10, 1_000])
+def test_smoothing_over_years_and_long_silences(spark, max_rows, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_ROWS_PER_KEY", max_rows)
     chance, at, rows, expected = random.Random(1), START, [], []
     for _ in range(600):
         gap = timedelta(hours=chance.choice([1e-9, 0.01, 1, 1, 30, 300, 5000]))

@@ -100,6 +100,7 @@ def split_cost(values, starts):
         np.random.default_rng(1).normal(size=30),
         [0.0, 1e-9, 2e-9, 7e-9, 8e-9, 30e-9, 5.0],
         [1.0, 1.0, 1.0 + 1e-12, 3.0],
+        [-7.0, 0.1, np.nextafter(0.1, 1)],
         [2.0, 2.0],
     ],
 )

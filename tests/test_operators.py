@@ -12,8 +12,9 @@ from tests.rows import frame
 from tickloom.operators import frames, groups
 from tickloom.operators.components import connected_components
 from tickloom.operators.merge import first_per_key
-from tickloom.operators.ordered import asof_join, running, trailing_totals, with_neighbours
+from tickloom.operators.ordered import asof_join, running, with_neighbours
 from tickloom.operators.percentiles import exact_percentiles
+from tickloom.operators.trailing import trailing_totals
 
 SECOND = timedelta(seconds=1)
 LINE = "key string, at timestamp_ntz, value double"

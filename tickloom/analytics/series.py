@@ -15,7 +15,8 @@ from tickloom.defaults import RUN_INTERVAL, TIME_BLOCK
 from tickloom.functions.clock import DAY, HOUR, MICROSECOND, epoch_micros, slot_of, slot_start
 from tickloom.functions.numbers import clamp, floor_div, is_usable_price
 from tickloom.operators.groups import HotKeys
-from tickloom.operators.ordered import asof_join, running, trailing_totals
+from tickloom.operators.ordered import asof_join, running
+from tickloom.operators.trailing import trailing_totals
 
 # A plain sliding window costs rows times window size, so it suits only rather short lines.
 MAX_SLIDING_ROWS = 4_000

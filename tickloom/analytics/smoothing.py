@@ -46,53 +46,88 @@ class _Decay:
         return (as_column(since) - as_column(until)) * (math.log(2) / self.half_life)
 
     def smooth(self, points: DataFrame, block: timedelta | None) -> DataFrame:
-        """Sum each block's own terms, and add the average at its first point."""
-        length = block // MICROSECOND if block else self.half_life * _HALF_LIVES_PER_ERA
+        """Add the average, kept within the range of the prices so far despite numerical error."""
+        averaged = self._in_blocks(points, block) if block else self._whole(points)
+        bounded = clamp("average", "low", "high")
+        return averaged.select(*points.columns, bounded.alias("smoothed_price"))
+
+    def _whole(self, points: DataFrame) -> DataFrame:
+        line = Window.partitionBy("symbol").orderBy("at")
+        share = F.coalesce(self.lost(F.lag("at").over(line), "at"), F.lit(1.0))
+        terms = points.withColumn("at", epoch_micros("ingested_at")).withColumns(
+            {
+                "term": F.col("price_usd") * share,
+                "low": F.min("price_usd").over(line),
+                "high": F.max("price_usd").over(line),
+            }
+        )
+        return self._with_average(terms)
+
+    def _in_blocks(self, points: DataFrame, block: timedelta) -> DataFrame:
+        """Sum the terms after each block's first point, and add the average at that point."""
         in_block = Window.partitionBy("symbol", "block").orderBy("at")
         term = F.col("price_usd") * self.lost(F.lag("at").over(in_block), "at")
         terms = (
             points.withColumn("at", epoch_micros("ingested_at"))
-            .withColumn("block", floor_div("at", length))
-            .withColumns({"first_at": F.min("at").over(in_block), "term": F.zeroifnull(term)})
-            .withColumn("term", F.col("term") / self.left("first_at", "at"))
+            .withColumn("block", floor_div("at", block // MICROSECOND))
+            .withColumns({"first_at": F.min("at").over(in_block), "term": term})
+            .withColumn("term", F.zeroifnull("term") / self.left("first_at", "at"))
         )
         so_far = {
-            "terms": F.sum("term").over(in_block),
-            "own_low": F.min("price_usd").over(in_block),
-            "own_high": F.max("price_usd").over(in_block),
+            "average": F.sum("term").over(in_block),
+            "low": F.min("price_usd").over(in_block),
+            "high": F.max("price_usd").over(in_block),
+        }
+        with_earlier_blocks = {
+            "average": F.expr("start + average") * self.left("first_at", "at"),
+            "low": F.least("low", "earlier_low"),
+            "high": F.greatest("high", "earlier_high"),
         }
-        average = F.expr("start + terms") * self.left("first_at", "at")
-        bounded = clamp(average, F.least("low", "own_low"), F.greatest("high", "own_high"))
         return (
             terms.withColumns(so_far)
-            .join(self._block_starts(terms).hint("merge"), ["symbol", "block"])
-            .select(*points.columns, bounded.alias("smoothed_price"))
+            .join(self._block_starts(terms), ["symbol", "block"])
+            .withColumns(with_earlier_blocks)
         )
 
     def _block_starts(self, terms: DataFrame) -> DataFrame:
-        """Return the average at each block's first point, and the range of the prices before it."""
-        blocks = Window.partitionBy("symbol").orderBy("block")
+        """Return the average at each block's first point, and the range of the prices before it.
+
+        That point stands for its own term and for what is left of the previous block's later ones.
+        """
+        blocks = Window.partitionBy("symbol").orderBy("at")
         earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-        share = F.coalesce(self.lost(F.lag("last_at").over(blocks), "first_at"), F.lit(1.0))
+        share = F.coalesce(self.lost(F.lag("last_at").over(blocks), "at"), F.lit(1.0))
+        handed_on = F.lag("later_terms").over(blocks) * self.left(F.lag("at").over(blocks), "at")
+        summaries = terms.groupBy("symbol", "block").agg(
+            F.min("at").alias("at"),
+            F.max("at").alias("last_at"),
+            F.min_by("price_usd", "at").alias("first_price"),
+            F.sum("term").alias("later_terms"),
+            F.min("price_usd").alias("low"),
+            F.max("price_usd").alias("high"),
+        )
+        first_points = summaries.withColumns(
+            {
+                "term": F.col("first_price") * share + F.coalesce(handed_on, F.lit(0.0)),
+                "earlier_low": F.min("low").over(earlier),
+                "earlier_high": F.max("high").over(earlier),
+            }
+        )
+        return self._with_average(first_points).selectExpr(
+            "symbol", "block", "average AS start", "earlier_low", "earlier_high"
+        )
+
+    def _with_average(self, terms: DataFrame) -> DataFrame:
+        """Add ``average``, the sum of what is left of the symbol's terms up to each row."""
         era_length = self.half_life * _HALF_LIVES_PER_ERA
-        own_era = floor_div("first_at", era_length)
-        scale = self.left(F.col("era") * era_length, "first_at")
-        scaled_total = F.expr("first_term + later_terms") / scale
-        inherited = F.sum(scaled_total).over(earlier.partitionBy("symbol", "era")) * scale
+        eras = Window.partitionBy("symbol").orderBy("era")
+        total = F.sum("scaled").over(Window.partitionBy("symbol", "era").orderBy("at"))
+        for back in (1, 2):
+            whole_era = F.sum("scaled").over(eras.rangeBetween(-back, -back))
+            total += F.coalesce(whole_era, F.lit(0.0)) * 0.5 ** (back * _HALF_LIVES_PER_ERA)
         return (
-            terms.groupBy("symbol", "block")
-            .agg(
-                F.min("at").alias("first_at"),
-                F.max("at").alias("last_at"),
-                F.min_by("price_usd", "at").alias("first_price"),
-                F.sum("term").alias("later_terms"),
-                F.min("price_usd").alias("low"),
-                F.max("price_usd").alias("high"),
-            )
-            .withColumn("first_term", F.col("first_price") * share)
-            .withColumns({"low": F.min("low").over(earlier), "high": F.max("high").over(earlier)})
-            .withColumn("era", F.explode(F.sequence(own_era, own_era + 2)))
-            .withColumn("start", F.zeroifnull(inherited) + F.col("first_term"))
-            .where(F.col("era") == own_era)
-            .select("symbol", "block", "start", "low", "high")
+            terms.withColumn("era", floor_div("at", era_length))
+            .withColumn("scale", self.left(F.col("era") * era_length, "at"))
+            .withColumn("scaled", F.expr("term / scale"))
+            .withColumn("average", total * F.col("scale"))
         )

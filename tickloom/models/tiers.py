@@ -37,10 +37,11 @@ def range_starts(rows: DataFrame, value: str, ranges: int) -> list[float]:
     low, high = rows.agg(F.min(value), F.max(value)).first()
     if low is None or low == high:
         return [] if low is None else [low]
-    width = (high - low) / _MAX_CELLS
+    # Dividing by a power of two is exact, so fine enough cells separate any two values.
+    width = 2.0 ** math.ceil(math.log2((high - low) / _MAX_CELLS))
     while True:
         cells = (
-            rows.groupBy(F.rint((F.col(value) - low) / width))
+            rows.groupBy(F.rint(F.col(value) / width))
             .agg(F.min(value), F.max(value), F.count("*"), F.avg(value), F.var_pop(value))
             .collect()
         )
@@ -54,7 +55,7 @@ def range_starts(rows: DataFrame, value: str, ranges: int) -> list[float]:
         parts = (2 * _MAX_CELLS - len(cells)) // max(mixed, 1)
         if between + within <= _MAX_EXCESS * best_possible or not mixed or parts < 2:
             return least[firsts].tolist()
-        width /= parts
+        width /= 2 ** math.floor(math.log2(parts))
 
 
 def _best_split(means: np.ndarray, counts: np.ndarray, ranges: int) -> tuple[list[int], float]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOOKBACK, RUN_INTERVAL
+from tickloom.functions import evaluated_once
 from tickloom.functions.clock import (
     MICROSECOND,
     MINUTE,
@@ -46,7 +47,8 @@ def consumer_lag(
     is_unread = "FILTER (WHERE next_offset IS NULL OR last_offset >= next_offset)"
     return (
         stretches.withColumn("groups", groups)
-        .withColumn("consumer_group", F.explode("groups"))
+        .withColumn("consumer_group", F.explode_outer("groups"))
+        .where("consumer_group IS NOT NULL")
         .join(offsets, ["consumer_group", "msg_partition"], "left")
         .groupBy("consumer_group", "msg_partition", "next_offset")
         .agg(
@@ -132,7 +134,7 @@ def heavy_keys(messages: DataFrame, min_percent: float = 1) -> DataFrame:
     counts = (
         messages.groupBy("msg_key")
         .agg(F.count("*").alias("messages"))
-        .select(utf8_text("msg_key").alias("symbol"), "messages")
+        .select(evaluated_once(utf8_text("msg_key")).alias("symbol"), "messages")
         .where("symbol IS NOT NULL")
     )
     return counts.withColumn("total_messages", counts.agg(F.sum("messages")).scalar()).where(

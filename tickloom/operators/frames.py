@@ -16,6 +16,11 @@ from tickloom.session import scratch_path, session_settings, shared_folder
 # The most that the library ever asks Spark to broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# Spark doesn't split files finer than the first size, but compressed JSON of the second is already
+# worth a task of its own.
+_LEAST_BYTES_PER_SPLIT = 4 * 2**20
+_LEAST_BYTES_PER_TASK = 64 * 2**10
+
 # Ids and payloads hardly repeat, so encoding cached columns would only cost time. Adaptive
 # execution may merge and split the partitions of a cached plan as it does those of any other.
 _CACHE_SETTINGS = {
@@ -54,15 +59,15 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def is_narrow(scan: DataFrame) -> bool:
-    """Tell whether a plain scan has too few splits to occupy even half of the cores."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-
+def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan that is too small to occupy all cores out to more tasks, before costly parsing.
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a narrow scan out to all cores before costly parsing. Larger scans aren't shuffled."""
+    Larger scans are left alone. A stream has no size, so it is ``sized_like`` a batch of its files.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if is_narrow(scan) else scan
+    size = estimated_bytes(scan if sized_like is None else sized_like)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * _LEAST_BYTES_PER_SPLIT else scan
 
 
 @contextmanager

@@ -13,19 +13,20 @@ With ``block=None`` an operator is just the plain window. That is for keys which
 :class:`tickloom.operators.groups.HotKeys` has shown to be small.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import TIME_BLOCK
-from tickloom.functions.clock import MICROSECOND, duration, epoch_micros, slot_of
+from tickloom.functions.clock import duration, slot_of
 from tickloom.functions.numbers import floor_div
 from tickloom.operators.frames import union_all
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BLOCKS_PER_PERIOD = 10_000
 
 
 def running(
@@ -112,14 +113,12 @@ def asof_join(
     must be unique within a key; ``keys`` may be empty.
     """
     values = [name for name in right.columns if name not in (*keys, time)]
-    timeline = union_all(
-        left.withColumns({"_at": at, "_asks": F.lit(True)}),
-        right.select(*keys, F.col(time).alias("_at"), F.struct(time, *values).alias("match")),
-    )
-    within = list(keys)
+    asking = left.withColumns({"_at": at, "_asks": F.lit(True)})
+    offered = right.select(*keys, F.col(time).alias("_at"), F.struct(time, *values).alias("match"))
+    timeline, within = union_all(asking, offered), list(keys)
     if block is not None:
         timeline = timeline.withColumn("_block", slot_of("_at", block))
-        timeline = union_all(timeline, _matches_before(timeline, keys, tolerance // block + 1))
+        timeline = union_all(timeline, _handed_on(offered, keys, tolerance, block))
         within.append("_block")
     so_far = Window.partitionBy(*within).orderBy("_at", "_asks").rowsBetween(*_SO_FAR)
     in_reach = F.col(f"match.{time}") >= F.col("_at") - duration(tolerance)
@@ -130,113 +129,20 @@ def asof_join(
     )
 
 
-def _matches_before(timeline: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Find, for each block with left rows, the newest right row of the ``reach`` blocks before it.
-
-    Blocks are taken in periods of that length, and a period needs only its predecessor's summaries.
-    Even a join without keys thus has no window over all blocks.
-    """
-    own_period = floor_div("_block", reach)
-    earlier_blocks = Window.partitionBy(*keys, "_period").orderBy("_block").rowsBetween(*_BEFORE)
-    return (
-        timeline.groupBy(*keys, "_block")
-        .agg(F.max("match").alias("match"), F.max("_asks").alias("_asked"))
-        .withColumn("_period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumn("match", F.max("match").over(earlier_blocks))
-        .where(F.col("_asked") & (F.col("_period") == own_period))
-        .select(*keys, "_block", "match")
-    )
-
-
-def trailing_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    spans: Mapping[str, timedelta],
-    block: timedelta | None = TIME_BLOCK,
+def _handed_on(
+    offered: DataFrame, keys: Sequence[str], tolerance: timedelta, block: timedelta
 ) -> DataFrame:
-    """Add ``count_<label>`` and ``sum_<label>`` of ``value`` over each span that ends at the row.
+    """Copy each block's newest right row into the later blocks in which it can be the match.
 
-    Both ends of a span are included, and its length must be a multiple of ``block``.
-
-    Time is cut into periods as long as the span, and every row leaves an echo one span later. The
-    rows in reach are then those of the same period up to now, plus those whose echo is still to
-    come in it. Two running sums give that in linear time, and as nothing is subtracted, a huge
-    value that has left the span leaves no numerical error behind.
+    Those end with the next block that has right rows. It is looked for only within a period, so
+    even a join without keys has no window over all blocks; a copy too many does no harm.
     """
-    if block is None:
-        return _sliding_totals(rows, keys, time, value, spans)
-    if any(span % block for span in spans.values()):
-        raise ValueError(f"every span must be a multiple of {block}")
-    terms = {"count": F.lit(1), "sum": F.col(value)}
-    labels = {f"{kind}_{label}": label for label in spans for kind in terms}
-
-    delays = [f"'{label}', {span // MICROSECOND}L" for label, span in spans.items()]
-    timeline = (
-        rows.withColumn("_at", epoch_micros(time))
-        .selectExpr("*", f"explode(map('', 0L, {', '.join(delays)})) AS (_echo, _delay)")
-        .withColumn("_at", F.expr("_at + _delay"))
-        .withColumn("_block", floor_div("_at", block // MICROSECOND))
-    )
-
-    def total(name: str, echo: str) -> Column:
-        return F.sum(F.when(F.expr(f"_echo = '{echo}'"), terms[name.partition("_")[0]]))
-
-    def add(*parts: Column) -> Column:
-        return sum((F.zeroifnull(part) for part in parts[1:]), F.zeroifnull(parts[0]))
-
-    def from_other_blocks(name: str, label: str) -> Column:
-        period = Window.partitionBy(*keys, f"_period_{label}")
-        return add(
-            F.sum(f"_own_{name}").over(period.orderBy("_block").rowsBetween(*_BEFORE)),
-            F.sum(f"_due_{name}").over(period.orderBy(F.desc("_block")).rowsBetween(*_BEFORE)),
-        )
-
-    seeds = (
-        timeline.groupBy(*keys, "_block")
-        .agg(
-            F.expr("bool_or(_echo = '') AS _has_rows"),
-            *(total(name, "").alias(f"_own_{name}") for name in labels),
-            *(total(name, label).alias(f"_due_{name}") for name, label in labels.items()),
-        )
-        .withColumns(
-            {
-                f"_period_{label}": floor_div("_block", span // block)
-                for label, span in spans.items()
-            }
-        )
-        .repartition(*keys)
-        .withColumns({name: from_other_blocks(name, label) for name, label in labels.items()})
-        .where("_has_rows")
-        .select(*keys, "_block", *labels)
-    )
-    in_block = Window.partitionBy(*keys, "_block")
-    up_to_now = in_block.orderBy("_at").rangeBetween(*_SO_FAR)
-    from_now = in_block.orderBy(F.desc("_at")).rangeBetween(*_SO_FAR)
-    totals = {
-        name: add(
-            F.sum(name).over(up_to_now),
-            total(name, "").over(up_to_now),
-            total(name, label).over(from_now),
-        )
-        for name, label in labels.items()
-    }
+    reach = tolerance // block + 1
+    period = Window.partitionBy(*keys, floor_div("_block", _BLOCKS_PER_PERIOD)).orderBy("_block")
+    later_blocks = f"sequence(_block + 1, least(_next_block, _block + {reach}))"
     return (
-        union_all(timeline, seeds)
-        .withColumns(totals)
-        .where("_echo = ''")
-        .select(*rows.columns, *labels)
+        offered.groupBy(*keys, slot_of("_at", block).alias("_block"))
+        .agg(F.max("_at").alias("_at"), F.max("match").alias("match"))
+        .withColumn("_next_block", F.lead("_block").over(period))
+        .selectExpr(*keys, "_at", "match", f"explode({later_blocks}) AS _block")
     )
-
-
-def _sliding_totals(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, spans: Mapping[str, timedelta]
-) -> DataFrame:
-    line = Window.partitionBy(*keys).orderBy("_at")
-    totals = {
-        f"{kind}_{label}": total.over(line.rangeBetween(-(span // MICROSECOND), 0))
-        for label, span in spans.items()
-        for kind, total in (("count", F.count("*")), ("sum", F.sum(value)))
-    }
-    return rows.withColumn("_at", epoch_micros(time)).withColumns(totals).drop("_at")

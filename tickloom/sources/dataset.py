@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.operators.frames import is_narrow
+from tickloom.operators import frames
 from tickloom.sources.location import Location
 from tickloom.sources.tables import Table
 from tickloom.sources.topic import FolderTopic
@@ -41,14 +41,12 @@ class Dataset:
         """Read ``table`` as a stream of micro-batches sized for the cluster.
 
         A table's files are in no particular order. For a job that needs its rows ``in_order``, all
-        files therefore form one batch, inside which the job orders them. ``spread`` deals a narrow
+        files therefore form one batch, inside which the job orders them. ``spread`` deals a small
         table out to all cores.
         """
         source = Table(self.location(table), TABLE_SCHEMAS[table])
         rows = source.stream(self._batch_bytes(in_order))
-        if spread and is_narrow(self.read(table)):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+        return frames.spread(rows, sized_like=self.read(table)) if spread else rows
 
     def topic(self, *, in_order: bool = False) -> FolderTopic:
         """Return the retained messages as a topic to read from; see :meth:`stream`."""
