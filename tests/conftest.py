@@ -14,7 +14,7 @@ from tickloom.sources.location import Location
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             # The clocks of this zone skip an hour in the middle of the test data.
             "spark.sql.session.timeZone": "America/New_York",

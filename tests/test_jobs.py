@@ -2,9 +2,12 @@
 
 import json
 from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.rows import event, frame, message, payload, write_rows
@@ -16,6 +19,7 @@ from tickloom.operators.decode import decode_messages
 from tickloom.plans import ingest, intake, recovery, setup, silver, summary
 from tickloom.plans.bronze import RejectedRowsError, merge_bronze
 from tickloom.schemas import BRONZE, EVENT_COLUMNS, MESSAGE, SILVER, SNAPSHOT
+from tickloom.session import scratch_path
 from tickloom.sources.lake import Lake
 from tickloom.sources.offsets import ConsumerOffsets
 from tickloom.sources.tables import Table
@@ -161,6 +165,28 @@ def test_a_stored_event_keeps_its_values_and_load_time(spark, lake):
     assert_same_rows(stored, [(2.0, NOW, payload("a", NOW, 2.0))])
 
 
+POLL = st.tuples(
+    st.sampled_from(["a", "A", "a "]), st.integers(0, 150), st.sampled_from([None, 0, 2])
+)
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.lists(POLL, min_size=8, max_size=20), st.integers(1, 7))
+def test_any_cut_into_overlapping_batches_keeps_the_first_poll_of_each_minute(spark, polls, cut):
+    polls = sorted(((s, NOW + timedelta(seconds=n), p) for s, n, p in polls), key=itemgetter(1))
+    messages = [message(offset, payload(*poll), NOW) for offset, poll in enumerate(polls)]
+    lake = Lake.at(spark, scratch_path(spark, "lake"))
+    for batch in (messages[:cut], messages[cut // 2 :]):
+        merge_bronze(lake, decode_messages(frame(spark, batch, MESSAGE)), moment(NOW))
+        silver.merge_silver(lake, NOW)
+
+    firsts = {(poll[0], poll[1].minute): poll for poll in reversed(polls)}.values()
+    priced = [poll for poll in firsts if poll[2] is not None]
+    for layer, expected in ((lake.bronze, firsts), (lake.silver, priced)):
+        stored = layer.read().select("symbol", "ingested_at", "price_usd")
+        assert_same_rows(stored.collect(), expected)
+
+
 def test_strict_loads_store_nothing_of_a_bad_batch(lake, topic):
     with pytest.raises(RejectedRowsError, match="2 text"):
         ingest.run_ingest(lake, topic, NOW, strict=True)

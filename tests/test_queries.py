@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB on sample data and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_table, run_duckdb
@@ -31,9 +33,30 @@ def check(spark, name, data_dir):
     assert_same_table(QUERIES[name](spark, data_dir), run_duckdb(duckdb_sql(name), data_dir))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected comparisons side by side, each in a session of its own.
+
+    On so few rows a query mostly waits for its planning, which takes a single core.
+    """
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["dataset"])
+        for test in request.session.items
+        if test.function is test_query_matches_duckdb
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (name, data): pool.submit(
+                check, spark.newSession(), name, request.getfixturevalue(data)
+            )
+            for name, data in selected
+        }
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_duckdb(spark, name, data_dir):
-    check(spark, name, data_dir)
+def test_query_matches_duckdb(comparisons, name, dataset):
+    comparisons[name, dataset].result()
 
 
 @pytest.mark.parametrize(

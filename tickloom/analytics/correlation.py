@@ -132,8 +132,9 @@ def watchlist_correlations(
     returns: DataFrame, configs: DataFrame, min_hours: int = 24, min_correlation: float = -1.0
 ) -> DataFrame:
     """Correlate every two symbols that are on the same producer's watchlist."""
-    members = watched_symbols(configs).withColumnRenamed("producer_id", "group")
-    series = return_series(returns, min_hours)
+    distinct_lists = configs.groupBy("symbols").agg(F.min("producer_id").alias("producer_id"))
+    members = watched_symbols(distinct_lists).withColumnRenamed("producer_id", "group")
+    series = pin(return_series(returns, min_hours)).for_join()
     return correlate_within_groups(members, series, min_hours, min_correlation)
 
 
