@@ -50,7 +50,7 @@ def test_a_day_of_operation(run, spark, tmp_path):
 
 def test_other_ways_of_reading_the_topic(run, tmp_path):
     assert run("drain", "topic", "lake", landing=tmp_path / "drained")[1] == {"landed": 2}
-    assert run("archive", "topic", "lake", "archive")[1]["lines"] == 2
+    assert run("archive", "topic", "lake", "archive", first_day="2026-03-08")[1]["lines"] == 2
     status, verdict, _ = run("stream", "topic", "lake", "checkpoint", as_of=AS_OF)
     assert (status, verdict["total_recent_rows"]) == (1, 0)
 

@@ -2,15 +2,18 @@
 
 import json
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.awkward import broken_texts
 from tests.rows import frame, payload
 from tickloom.operators.decode import decode_events
-from tickloom.schemas import EVENT_COLUMNS
+from tickloom.operators.snapshots import explode_snapshots
+from tickloom.schemas import EVENT_COLUMNS, SNAPSHOT
 
 AT = datetime(2026, 3, 8, 2, 30, 7, 123456)
 REQUIRED = ("event_id", "symbol", "ingested_at")
@@ -64,19 +67,45 @@ def test_broken_texts_get_their_reason(spark):
     assert_agrees_with_python(spark, broken_texts(AT))
 
 
+def single_character_edits(text):
+    return sorted(
+        {
+            text[:at] + character + text[at + skipped :]
+            for at in range(len(text) + 1)
+            for character in ["", *'"\\{}[],:.-+ 039eT\n\té']
+            for skipped in (0, 1)
+        }
+    )
+
+
 def test_every_single_character_edit_of_a_usual_message(spark):
     usual = (
         '{"event_id": "0f3a", "symbol": "ab-c", "price_usd": -10.5e-3, "change_24h_pct": null,'
         ' "source_updated_at": 1772951690, "ingested_at": "2026-02-28T12:30:07.120+00:00",'
         ' "volume": 0.5, "symbol_": true}'
     )
-    texts = {
-        usual[:at] + character + usual[at + skipped :]
-        for at in range(len(usual) + 1)
-        for character in ["", *'"\\{}[],:.-+ 039eT\n\té']
-        for skipped in (0, 1)
-    }
-    assert_agrees_with_python(spark, sorted(texts))
+    assert_agrees_with_python(spark, single_character_edits(usual))
+
+
+def expected_quotes(body):
+    try:
+        members = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return
+    kinds = {"usd": (int, float), "usd_24h_change": (int, float), "last_updated_at": (int,)}
+    for symbol, quote in members.items() if isinstance(members, dict) else ():
+        quote = quote if isinstance(quote, dict) else {}
+        yield symbol, *(quote[f] if type(quote.get(f)) in kinds[f] else None for f in kinds)
+
+
+@pytest.mark.parametrize("odd_member", ["null", '{"usd":"1","x":[true]}', '"\\n"'])
+def test_every_single_character_edit_of_a_response(spark, odd_member):
+    quote = '{"usd":1.5,"usd_24h_change":-2,"last_updated_at":17,"note":"a"}'
+    bodies = single_character_edits(f'{{"first":{quote},"odd":{odd_member},"last":{{"usd":0}}}}')
+    rows = [{"producer_id": number, "body": body} for number, body in enumerate(bodies)]
+    result = explode_snapshots(frame(spark, rows, SNAPSHOT)).drop("polled_at").collect()
+    expected = [(n, *quote) for n, body in enumerate(bodies) for quote in expected_quotes(body)]
+    assert Counter(map(tuple, result)) == Counter(expected)
 
 
 ANY_JSON = st.recursive(

@@ -223,6 +223,12 @@ def test_archiving_a_run_again_replaces_only_that_run(spark, lake, tmp_path):
     assert reasons(lake) == ["bronze empty"]
 
 
+def test_a_backlog_never_replaces_what_a_loader_archived(lake, topic):
+    lake.archive.reserve("a scheduled run", NOW)
+    with pytest.raises(ValueError, match="a loader writes"):
+        intake.archive_runs(lake, topic.read())
+
+
 def test_runs_stored_as_single_files_are_read_too(spark, lake):
     intake.archive_runs(lake, frame(spark, [message(1, "in a folder", NOW)], MESSAGE))
     key = "dt=2026-08-06/batch_20260806T103500.jsonl"

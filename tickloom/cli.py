@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.defaults import LOADER_GROUP, LOOKBACK
-from tickloom.functions.clock import to_utc, utc_now
+from tickloom.functions.clock import date_of, to_utc, utc_now
 from tickloom.monitoring.gate import QualityGateError, Verdict
 from tickloom.plans import bronze, ingest, intake, recovery, setup, silver
 from tickloom.plans.publish import publish_snapshots
@@ -43,6 +43,7 @@ _OPTIONS = {
     "topic": {"help": "folder of the topic, or its name if --brokers is given"},
     "brokers": {"help": "Kafka bootstrap servers"},
     "partitions": {"type": int, "default": 8, "help": "number of partitions of the topic"},
+    "kafka-option": {"action": "append", "metavar": "KEY=VALUE", "help": "for the connector"},
     "group": {"default": LOADER_GROUP, "help": "consumer group"},
     "archive": {"help": "root folder of the JSON-lines archive"},
     "landing": {"help": "folder of landed Parquet files"},
@@ -63,7 +64,7 @@ _OPTIONS = {
     "data": {"help": "folder with the dataset's tables"},
     "output": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
 }
-_TOPIC_OPTIONS = ("brokers", "partitions")
+_TOPIC_OPTIONS = ("brokers", "partitions", "kafka-option")
 
 
 class _Call(argparse.Namespace):
@@ -86,7 +87,8 @@ class _Call(argparse.Namespace):
 
     def open_topic(self) -> Topic:
         if self.brokers:
-            return KafkaTopic(self.spark, self.brokers, self.topic, self.partitions)
+            extra = dict(option.split("=", 1) for option in self.kafka_option or ())
+            return KafkaTopic(self.spark, self.brokers, self.topic, self.partitions, options=extra)
         return FolderTopic(self.at(self.topic), self.partitions)
 
 
@@ -149,10 +151,11 @@ def _drain(call: _Call):
     return {"landed": intake.drain_topic(call.open_topic(), offsets, landing, call.now, call.group)}
 
 
-@_command("topic", "lake", optional=(*_TOPIC_OPTIONS, "archive"))
+@_command("topic", "lake", "first-day", optional=(*_TOPIC_OPTIONS, "archive"))
 def _archive(call: _Call):
-    """Archive all that the topic retains, run by run."""
-    return intake.archive_runs(call.open_lake(), call.open_topic().read())
+    """Archive the topic run by run, from a day that it still retains in full."""
+    messages = call.open_topic().read().where(date_of("appended_at") >= call.first_day)
+    return intake.archive_runs(call.open_lake(), messages)
 
 
 @_command("lake", optional=("as-of", "lookback", "strict", "trust-ids"))

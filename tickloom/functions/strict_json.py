@@ -9,39 +9,48 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import ColumnOrName, bind
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_MEMBERS = "map<string, variant>"
+# For a schema with a string column `unparsed`, which is filled if anything at all is wrong.
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def _seal(text: ColumnOrName) -> Column:
     return F.hex(F.xxhash64(text))
 
 
-def _parse_sealed(text: ColumnOrName, element_type: str) -> Column:
-    """Parse ``[<text>, {"<hash of text>": 0}]``.
+def _parse_sealed(text: ColumnOrName, value_type: str) -> Column:
+    """Parse ``{"pair": [<text>, {"<hash of text>": null}]}``.
 
     The seal comes out as the second element only if ``text`` is exactly one JSON value. Being the
     text's own hash, it cannot be imitated from inside the text.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(',{"'), _seal(text), F.lit('":0}]'))
-    return F.from_json(sealed, f"array<{element_type}>", STRICT_OPTIONS)
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"'), _seal(text), F.lit('":null}]}'))
+    return F.from_json(sealed, f"pair array<{value_type}>, unparsed string", STRICT_OPTIONS)
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Tell whether ``text`` is one strict JSON value and nothing else. Never null."""
-    second = F.get(_parse_sealed(text, "string"), 1)
-    return F.coalesce(F.contains(second, _seal(text)), F.lit(False))
+
+    def is_intact(parsed: Column) -> Column:
+        return parsed["unparsed"].isNull() & F.contains(F.get(parsed["pair"], 1), _seal(text))
+
+    return F.coalesce(bind(_parse_sealed(text, "string"), is_intact), F.lit(False))
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """Return the members of a strict JSON object as a map of variants; null for any other text."""
+def parse_object(text: ColumnOrName, member_type: str = "variant") -> Column:
+    """Return the members of a strict JSON object as a map.
+
+    The result is null for any other text, and if a member doesn't fit ``member_type``.
+    """
 
-    def unseal(elements: Column) -> Column:
-        sealed = F.array_contains(F.map_keys(F.get(elements, 1)), _seal(text))
-        return F.when(sealed, F.get(elements, 0))
+    def unseal(parsed: Column) -> Column:
+        sealed = F.array_contains(F.map_keys(F.get(parsed["pair"], 1)), _seal(text))
+        return F.when(parsed["unparsed"].isNull() & sealed, F.get(parsed["pair"], 0))
 
-    return bind(_parse_sealed(text, _MEMBERS), unseal)
+    return bind(_parse_sealed(text, f"map<string, {member_type}>"), unseal)
 
 
 def member_count(text: ColumnOrName) -> Column:
@@ -76,7 +85,7 @@ def json_integer(value: Column) -> Column:
 
 def json_members(value: ColumnOrName) -> Column:
     """Return a variant's members as a map of variants if it is a JSON object, else null."""
-    return F.try_variant_get(value, "$", _MEMBERS)
+    return F.try_variant_get(value, "$", "map<string, variant>")
 
 
 def json_elements(value: ColumnOrName) -> Column:

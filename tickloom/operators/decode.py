@@ -88,8 +88,7 @@ def _outcome() -> Column:
 
     Being generated, these columns can be filtered on without Spark repeating the work.
     """
-    options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "unparsed"}
-    parsed = bind(F.from_json("_text", _WIRE_SCHEMA, options), _parsed_event)
+    parsed = bind(F.from_json("_text", _WIRE_SCHEMA, STRICT_OPTIONS), _parsed_event)
     return F.inline(F.array(F.when(F.isnull("_usual"), parsed).otherwise(F.col("_usual"))))
 
 

@@ -15,6 +15,7 @@ from tickloom.session import scratch_path, session_settings, shared_folder
 
 # The most that the library ever asks Spark to broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+_HASHED_ROW_OVERHEAD = 48
 
 # Spark doesn't split files finer than the first size, but compressed JSON of the second is already
 # worth a task of its own.
@@ -127,9 +128,10 @@ def pin_step(rows: DataFrame) -> Pinned:
 
 
 def _measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Pinned:
-    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    widths = [_width(f"`{field.name}`", field.dataType) for field in rows.schema]
+    size = F.expr(f"sum({_HASHED_ROW_OVERHEAD} + {' + '.join(widths)}) AS size")
     seen = Observation()
-    stored = store(rows.observe(seen, F.expr("count(*) AS count"), F.expr(f"sum({width}) AS size")))
+    stored = store(rows.observe(seen, F.expr("count(*) AS count"), size))
     return Pinned(stored, seen.get.get("count", 0), seen.get.get("size") or 0)
 
 

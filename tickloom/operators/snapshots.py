@@ -1,6 +1,8 @@
 """From landed API responses to keyed price events and messages. No step shuffles."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import evaluated_once
@@ -9,30 +11,44 @@ from tickloom.functions.keys import event_id_for
 from tickloom.functions.strict_json import is_json, json_integer, json_number, parse_object
 from tickloom.schemas import EVENT_COLUMNS
 
+# What the price API reports for each symbol.
+_QUOTE = "struct<usd: double, usd_24h_change: double, last_updated_at: bigint>"
 
-def parse_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add ``quotes``, each response's members by symbol; null unless it is a strict JSON object."""
-    return snapshots.withColumn("quotes", evaluated_once(parse_object("body")))
 
+@cache
+def _quotes() -> Column:
+    """Read a body by its declared schema or, if something doesn't fit that, field by field."""
+    readers = {"usd": json_number, "usd_24h_change": json_number, "last_updated_at": json_integer}
+
+    def salvage(_symbol: Column, quote: Column) -> Column:
+        fields = {name: F.try_variant_get(quote, f"$.{name}", "variant") for name in readers}
+        return F.struct(*(read(fields[name]).alias(name) for name, read in readers.items()))
+
+    salvaged = F.transform_values(parse_object("body"), salvage)
+    return F.coalesce(parse_object("body", _QUOTE), salvaged)
 
-def explode_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Return one quote per symbol in each usable response.
+
+def parse_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Add ``quotes``, a map from symbol to quote; null unless the body is a strict JSON object.
 
     A field that is absent or of the wrong JSON type is null and costs nothing else, so one odd
     symbol never loses the rest of its poll.
     """
-    fields = "struct<usd: variant, usd_24h_change: variant, last_updated_at: variant>"
-    quote = F.col("quote")
+    return snapshots.withColumn("quotes", evaluated_once(_quotes()))
+
+
+def explode_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Return one row per symbol in each usable response, with the field names of an event."""
     return (
-        snapshots.select("*", F.explode(parse_object("body")).alias("symbol", "quote"))
-        .withColumn("quote", F.try_variant_get(quote, "$", fields))
-        .select(
+        parse_snapshots(snapshots)
+        .selectExpr("producer_id", "polled_at", "explode(quotes) AS (symbol, quote)")
+        .selectExpr(
             "producer_id",
             "polled_at",
             "symbol",
-            json_number(quote["usd"]).alias("price_usd"),
-            json_number(quote["usd_24h_change"]).alias("change_24h_pct"),
-            json_integer(quote["last_updated_at"]).alias("source_updated_at"),
+            "quote.usd AS price_usd",
+            "quote.usd_24h_change AS change_24h_pct",
+            "quote.last_updated_at AS source_updated_at",
         )
     )
 

@@ -79,6 +79,8 @@ def archive_runs(
     """
     if lake.archive is None:
         return ArchiveReport(SKIPPED)
+    if lake.archive.has_reservations():
+        raise ValueError("a loader writes to this archive, and its runs hold other messages")
     texts = messages.withColumn("text", utf8_text("msg_value"))
     lake.quarantine.add_texts(
         texts.withColumn("reason", text_fault("msg_value"))

@@ -42,6 +42,10 @@ class Archive:
         note.write_text(run_at.isoformat())
         return run_at
 
+    def has_reservations(self) -> bool:
+        """Tell whether any batch was filed through :meth:`reserve`."""
+        return (self.root / "_claims").exists()
+
     def _claim(self, run_at: datetime) -> Location:
         return self.root / "_claims" / f"{run_at:%Y%m%dT%H%M%S}"
 
