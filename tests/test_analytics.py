@@ -199,31 +199,19 @@ def assert_quantiles(result, groups, quantiles, rank_error):
 
 
 def test_price_quantiles_are_close_in_rank(spark, data_dir):
-    statement = f"""
-        SELECT symbol, list(price_usd ORDER BY price_usd)
-        FROM ({duckdb_sql("priced_rows")}) GROUP BY ALL
-    """
+    statement = duckdb_sql("sorted_prices")
     result = prices.approx_price_quantiles(spark, data_dir).collect()
     assert_quantiles(result, run_duckdb(statement, data_dir), (0.05, 0.5, 0.95), 0.002)
 
 
 def test_delivery_delays_are_close_in_rank(spark, large_sample_dir):
-    statement = f"""
-        SELECT msg_partition, appended_at::DATE,
-               list_sort(list(epoch_us(appended_at) - epoch_us(ingested_at)))
-        FROM ({duckdb_sql("topic_events")}) GROUP BY ALL
-    """
+    statement = duckdb_sql("sorted_delivery_delays")
     result = monitoring.approx_delivery_delay(spark, large_sample_dir).collect()
     assert_quantiles(result, run_duckdb(statement, large_sample_dir), (0.5, 0.95, 0.99), 0.001)
 
 
 def test_distinct_counts_are_close(spark, large_sample_dir):
-    counts = "count(*), count(DISTINCT event_id), count(DISTINCT symbol) FROM bronze_events"
-    statement = f"""
-        SELECT 'hour', date_trunc('hour', ingested_at), {counts} GROUP BY ALL
-        UNION ALL SELECT 'day', ingested_at::DATE, {counts} GROUP BY ALL
-        UNION ALL SELECT 'all', min(ingested_at)::DATE, {counts}
-    """
+    statement = duckdb_sql("exact_distinct_events")
     exact = sorted(rows_of(run_duckdb(statement, large_sample_dir)))
     result = sorted(monitoring.approx_distinct_events(spark, large_sample_dir).collect())
     for got, wanted in zip(result, exact, strict=True):

@@ -55,14 +55,7 @@ def area_under_roc(scores, labels):
 @pytest.mark.parametrize("dataset", ["sample_dir", "large_sample_dir"])
 def test_risk_ranks_held_out_hours_as_well_as_the_median_move(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
-    statement = f"""
-        SELECT symbol, hour_start, median(abs(log_return)) OVER line AS baseline,
-               CASE WHEN lead(hour_start) OVER line = hour_start + INTERVAL 1 HOUR
-                    THEN abs(lead(log_return) OVER line) > 0.02 END AS large_move
-        FROM ({duckdb_sql("hourly_returns")})
-        WINDOW line AS (PARTITION BY symbol ORDER BY hour_start)
-        QUALIFY hour_start >= TIMESTAMP '{models.TRAINING_END}'
-    """
+    statement = duckdb_sql("median_move_baseline")
     expected, result = run_duckdb(
         statement, data_dir
     ), models.large_move_risk(spark, data_dir).toArrow()
@@ -114,10 +107,7 @@ def test_ranges_are_nearly_the_best_possible(spark, values):
 
 
 def test_tiers_are_ranges_of_the_typical_move(spark, sample_dir):
-    statement = f"""
-        SELECT symbol, median(abs(log_return)) FROM ({duckdb_sql("hourly_returns")})
-        GROUP BY ALL HAVING count(*) >= 12
-    """
+    statement = duckdb_sql("typical_moves")
     rows = sorted(models.symbol_clusters(spark, sample_dir).collect(), key=lambda r: r.typical_move)
     assert_same_rows([row[:2] for row in rows], rows_of(run_duckdb(statement, sample_dir)))
     assigned = [row.tier for row in rows]

@@ -24,7 +24,6 @@ WITHOUT_SQL = {
     "similar_symbols",
     "simplify_price_lines",
     "stream_live_broker",
-    "stream_replay_safe_load",
     "symbol_clusters",
 }
 
@@ -94,7 +93,11 @@ def test_joins_for_large_tables_change_nothing(
 
 
 @pytest.mark.parametrize(
-    "name", sorted(WITHOUT_SQL | {"ingest_run", "comovement_groups", "next_hour_forecast"})
+    "name",
+    [
+        *sorted(WITHOUT_SQL),
+        *("ingest_run", "comovement_groups", "next_hour_forecast", "stream_replay_safe_load"),
+    ],
 )
 def test_empty_tables_give_no_rows(spark, name, tmp_path):
     assert QUERIES[name](spark, write_dataset(tmp_path)).collect() == []

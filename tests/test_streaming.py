@@ -16,7 +16,7 @@ from tests.rows import event, frame, message, payload, write_rows
 from tickloom.defaults import LOADER_GROUP
 from tickloom.operators import groups
 from tickloom.queries import AS_OF, duckdb_sql
-from tickloom.queries.streaming import stream_live_broker, stream_replay_safe_load
+from tickloom.queries.streaming import stream_live_broker
 from tickloom.schemas import MESSAGE, SILVER
 from tickloom.sources.dataset import TABLE_SCHEMAS, Dataset
 from tickloom.sources.tables import KeyedTable, Table
@@ -142,17 +142,14 @@ def test_a_retried_batch_is_published_once(deliveries, expected, lake, folder):
     assert_same_table(topic.read().selectExpr("string(msg_key)"), keys)
 
 
-def test_replaying_the_topic_adds_each_missing_event_once(spark, awkward_dir):
-    statement = f"""
-        SELECT event_id, false AS added, count(*) AS row_count, min(ingested_at) AS ingested_at
-        FROM bronze_events GROUP BY event_id
-        UNION ALL
-        SELECT event_id, true, 1, min(ingested_at) FROM ({duckdb_sql("topic_events")})
-        WHERE event_id NOT IN (SELECT event_id FROM bronze_events) GROUP BY event_id
-    """
-    assert_same_table(
-        stream_replay_safe_load(spark, awkward_dir), run_duckdb(statement, awkward_dir)
-    )
+def test_a_replay_with_the_position_lost_adds_nothing(deliveries, expected, lake, folder):
+    for messages in deliveries("topic_messages"):
+        ingest.start_bronze_load(lake, messages, folder / "checkpoint").awaitTermination()
+    loaded = lake.bronze.read().toArrow()
+    ingest.start_bronze_load(lake, messages, folder / "new-checkpoint").awaitTermination()
+    assert_same_table(lake.bronze.read(), loaded)
+    assert_same_table(loaded.select(["event_id"]), expected("dedupe_events").select(["event_id"]))
+    assert lake.quarantine.read().count() == len(expected("quarantine_messages"))
 
 
 def test_alerts_keep_their_anchors_across_restarts(deliveries, expected, folder, monkeypatch):
