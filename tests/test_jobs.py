@@ -149,6 +149,14 @@ def test_a_restart_after_the_bronze_write_loses_and_doubles_nothing(lake, topic,
     assert lake.offsets.positions(LOADER_GROUP) == {0: 15, 1: 8}
 
 
+def test_a_late_retry_keeps_archived_messages_that_the_topic_has_dropped(lake, topic, folder):
+    ingest.load_unread(lake, topic, NOW)
+    trimmed = FolderTopic(folder / "trimmed")
+    deliver(trimmed, *BATCH[1:])
+    ingest.load_unread(lake, trimmed, NOW + timedelta(days=7))
+    assert BATCH[0]["msg_value"].decode() in [row.line for row in lake.archive.read().collect()]
+
+
 def test_two_batches_of_the_same_second_are_archived_apart(lake):
     times = [
         lake.archive.reserve(name, NOW + delay * MINUTE)

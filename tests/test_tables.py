@@ -39,7 +39,7 @@ def test_a_recent_read_skips_old_partitions_and_row_groups(spark, lake):
     lake.silver.append(silver_rows(spark, event("a", AT - DAY), event("a", AT)))
     recent = lake.silver.read(since=AT)
     assert [row.ingested_at for row in recent.collect()] == [AT]
-    assert ">= 2026-03-08)]" in plan_of(recent).partition("PartitionFilters")[2].splitlines()[0]
+    assert [Path(file).parent.name for file in recent.inputFiles()] == ["ingest_date=2026-03-08"]
     assert "GreaterThanOrEqual(ingested_at" in plan_of(recent)
 
 

@@ -12,7 +12,7 @@ from tickloom.models.linear import LinearModel
 
 LARGE_MOVE = 0.02
 _MEMORY_HOURS = 7 * 24
-_FEATURES = ("typical_level", "last_level")
+_FEATURES = ("typical_level", "mean_level")
 # Added to a move before its logarithm is taken, so that pegged coins have a level too.
 _CALM = 0.001
 _MIN_EXAMPLES_PER_LABEL = 50
@@ -24,7 +24,7 @@ _PRIOR = LinearModel(-2 * math.log(LARGE_MOVE + _CALM), {"typical_level": 2.0})
 def risk_examples(returns: DataFrame) -> DataFrame:
     """Describe each symbol and hour by its moves until then, and label it with ``large_move``.
 
-    The features are the median and the last of the week's absolute returns, on a log scale. The
+    The features are the median and the mean of the week's absolute returns, on a log scale. The
     label is null if the next hour has no return.
     """
     week = Window.partitionBy("symbol").orderBy("hour").rangeBetween(1 - _MEMORY_HOURS, 0)
@@ -32,12 +32,13 @@ def risk_examples(returns: DataFrame) -> DataFrame:
     return (
         with_next_return(returns)
         .withColumn("moves", F.sort_array(F.collect_list(F.abs("log_return")).over(week)))
+        .withColumn("mean_level", F.avg(F.ln(F.abs("log_return") + _CALM)).over(week))
         .selectExpr(
             "symbol",
             "hour",
             f"abs(next_return) > {LARGE_MOVE}D AS large_move",
             f"ln({median} + {_CALM}) AS typical_level",
-            f"ln(abs(log_return) + {_CALM}) AS last_level",
+            "mean_level",
         )
     )
 

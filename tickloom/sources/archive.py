@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import SECOND, compact_stamp, date_of, to_utc
 from tickloom.operators.frames import empty_frame
 from tickloom.schemas import ARCHIVE_LINE
+from tickloom.session import session_settings
 from tickloom.sources.location import Location
 
 _OBJECT_KEY = r".*/(dt=[^/]+/[^/]+)"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -80,14 +82,18 @@ class Archive:
         Other dates aren't even listed. A run that is a single file, ``batch_<run time>.jsonl``, as
         single-machine loaders write it, is read like one that is a folder.
         """
+        spark = self.root.spark
         first, last = f"dt={first_day or date.min}", f"dt={last_day or date.max}"
         days = [(self.root / name).path for name in self.root.names() if first <= name <= last]
         if days:
-            text = self.root.spark.read.text(days, recursiveFileLookup=True)
+            # By default Spark would start a task for each run's folder just to list it.
+            listers = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+            with session_settings(spark, listers):
+                text = spark.read.text(days, recursiveFileLookup=True)
             key = F.regexp_extract("_metadata.file_path", _OBJECT_KEY, 1)
             lines = text.select(key.alias("object_key"), F.col("value").alias("line"))
         else:
-            lines = empty_frame(self.root.spark, ARCHIVE_LINE)
+            lines = empty_frame(spark, ARCHIVE_LINE)
         return lines.where("line != ''").select(
             F.regexp_extract("object_key", r"dt=([^/]+)", 1).try_cast("date").alias("dt"),
             F.regexp_extract("object_key", r"/batch.(\w+)", 1).alias("batch"),

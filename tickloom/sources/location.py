@@ -90,3 +90,10 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+
+    def identity(self) -> str:
+        """Return a random name that lasts as long as the folder, and is new if it is made anew."""
+        note = self / "_identity"
+        if not note.exists():
+            note.write_text(uuid.uuid4().hex)
+        return note.read_text()

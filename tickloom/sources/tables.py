@@ -8,7 +8,7 @@ import json
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -33,31 +33,20 @@ def _append(rows: DataFrame, folder: Location, *partition_by: str) -> int:
 
 @dataclass(frozen=True)
 class Table:
-    """An append-only table.
-
-    ``history`` holds rows that count as stored but live elsewhere and are never changed. It lets a
-    table start as a copy of an existing one without copying any data.
-    """
+    """An append-only table."""
 
     folder: Location
     schema: StructType
-    history: DataFrame | None = None
 
-    def written(self) -> DataFrame:
-        """Return the rows in the table's own folder."""
+    def read(self) -> DataFrame:
+        """Return all rows."""
         spark = self.folder.spark
         if not self.folder.exists():
             return empty_frame(spark, self.schema)
         return spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def read(self) -> DataFrame:
-        """Return all rows."""
-        if self.history is None:
-            return self.written()
-        return conform(self.history, self.schema).unionByName(self.written())
-
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """Return the rows in the table's own folder as a stream, oldest files first."""
+        """Return the rows as a stream, oldest files first."""
         reader = self.folder.spark.readStream.schema(self.schema)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
@@ -107,9 +96,13 @@ class _Versions:
 class Layer:
     """Bronze or Silver: events keyed by ``event_id`` and partitioned by the date of their poll.
 
-    ``history`` is as for :class:`Table`. A ``clustered`` layer gives each file one range of symbol
-    and time, in order. With ``trust_ids``, ids are known to follow the symbol-and-minute rule, so a
-    batch is compared only with the dates from its own oldest poll on instead of the whole layer.
+    ``history`` holds rows that count as stored but live elsewhere and are never changed. It lets a
+    layer start as a copy of an existing table without copying any data.
+
+    A ``clustered`` layer gives each file one range of symbol and time, in order.
+
+    With ``trust_ids``, ids are known to follow the symbol-and-minute rule, so a batch is compared
+    only with the dates from its own oldest poll on instead of the whole layer.
     """
 
     root: Location
@@ -129,19 +122,21 @@ class Layer:
         """The declared columns followed by the partition column."""
         return StructType([*self.schema, StructField("ingest_date", DateType())])
 
-    def written(self) -> DataFrame:
-        """Return the rows in the layer's own folder, with their ``ingest_date``."""
+    def written(self, first_day: date | None = None) -> DataFrame:
+        """Return the rows in the layer's own folder, with their ``ingest_date``.
+
+        The files of dates before ``first_day`` aren't even listed.
+        """
         spark, folder = self.root.spark, self.folder
-        if not folder.exists():
+        first = f"ingest_date={first_day or ''}"
+        days = [(folder / name).path for name in folder.names() if name >= first]
+        if not days:
             return empty_frame(spark, self.stored_schema)
-        return spark.read.schema(self.stored_schema).parquet(folder.path)
+        return spark.read.schema(self.stored_schema).option("basePath", folder.path).parquet(*days)
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        """Return all rows, or those polled at or after ``since``, skipping older partitions."""
-        rows = self.written()
-        if since is not None:
-            rows = rows.where(f"ingest_date >= DATE '{to_utc(since).date()}'")
-        rows = rows.drop("ingest_date")
+        """Return all rows, or those polled at or after ``since``."""
+        rows = self.written(since and to_utc(since).date()).drop("ingest_date")
         if self.history is not None and _Versions(self.root).current() is None:
             rows = conform(self.history, self.schema).unionByName(rows)
         return rows if since is None else recent_rows(rows, since)

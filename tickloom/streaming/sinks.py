@@ -1,6 +1,5 @@
 """Starting a stream whose micro-batches go to a batch job or a keyed table."""
 
-import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -45,10 +44,7 @@ def for_each_batch(
     A retried batch has the same name. Batches of another checkpoint never do, even though Spark
     numbers them from zero again.
     """
-    note = checkpoint / "stream-name"
-    if not note.exists():
-        note.write_text(uuid.uuid4().hex)
-    stream_name = note.read_text()
+    stream_name = checkpoint.identity()
     writer = checkpointed(rows, checkpoint, every).outputMode(output_mode)
     writer = writer.foreachBatch(lambda batch, number: handle(batch, f"{stream_name}-{number:09d}"))
     with session_settings(rows.sparkSession, _STATE_SETTINGS):
