@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_table, run_duckdb
 from tests.rows import write_dataset
 from tickloom.analytics import series
-from tickloom.operators import frames, groups, merge
+from tickloom.operators import frames, groups, merge, ordered
 from tickloom.queries import all_queries, duckdb_sql
 from tickloom.sources import offsets
 
@@ -71,7 +71,11 @@ def test_query_matches_duckdb(comparisons, name, dataset):
         "stream_price_alerts",
     ],
 )
-def test_cutting_busy_symbols_into_blocks_changes_nothing(spark, name, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("rows_per_block", [1, ordered.MAX_ROWS_PER_BLOCK])
+def test_cutting_busy_symbols_into_blocks_changes_nothing(
+    spark, name, rows_per_block, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_BLOCK", rows_per_block)
     monkeypatch.setattr(groups, "MAX_ROWS_PER_KEY", 200)
     monkeypatch.setattr(series, "MAX_SLIDING_ROWS", 200)
     monkeypatch.setattr(groups, "COPIES_PER_TASK", 2)

@@ -12,10 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import RUN_INTERVAL, TIME_BLOCK
-from tickloom.functions.clock import DAY, HOUR, MICROSECOND, epoch_micros, slot_of, slot_start
+from tickloom.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    SECOND,
+    epoch_micros,
+    slot_of,
+    slot_start,
+)
 from tickloom.functions.numbers import clamp, floor_div, is_usable_price
 from tickloom.operators.groups import HotKeys
-from tickloom.operators.ordered import asof_join, running
+from tickloom.operators.ordered import asof_join, block_for, running
 from tickloom.operators.trailing import trailing_totals
 
 # A plain sliding window costs rows times window size, so it suits only rather short lines.
@@ -44,7 +52,7 @@ def along_lines(
     return HotKeys.of(silver, ["symbol"], max_rows).route(
         silver,
         whole=lambda rows: operator(price_points(rows.repartition("symbol")), None),
-        split=lambda rows: operator(price_points(rows), TIME_BLOCK),
+        split=lambda rows: operator(price_points(rows), block_for(rows, ["symbol"], "ingested_at")),
     )
 
 
@@ -157,7 +165,7 @@ def cross_rates(silver: DataFrame, base: str, tolerance: timedelta = RUN_INTERVA
         F.col("ingested_at"),
         "ingested_at",
         tolerance,
-        block=TIME_BLOCK / 12,
+        block=5 * SECOND,
     ).selectExpr(
         *points.columns,
         "match.ingested_at AS base_at",

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.defaults import TIME_BLOCK
 from tickloom.functions.clock import (
     HOUR,
     MICROSECOND,
@@ -18,7 +17,7 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.numbers import floor_div, is_finite, is_usable_price
 from tickloom.operators.groups import HotKeys, collapse_copies, restore_copies
-from tickloom.operators.ordered import running
+from tickloom.operators.ordered import block_for, running
 
 # A group's newest row. The fields after the time only break ties, so that the choice is stable.
 # Unlike a ranking window, a maximum is reduced inside each task before the shuffle.
@@ -58,7 +57,8 @@ def price_history(
         return part.select("symbol", number.cast("bigint").alias("point_no"), *order)
 
     def number_in_blocks(part: DataFrame) -> DataFrame:
-        blocks, so_far = slot_of("ingested_at", TIME_BLOCK), (F.sum, F.col("copies"))
+        blocks = slot_of("ingested_at", block_for(part, ["symbol"], "ingested_at"))
+        so_far = (F.sum, F.col("copies"))
         counted = running(collapse_copies(part), ["symbol"], order, blocks, so_far=so_far)
         number = "so_far - copies + copy_no AS point_no"
         return restore_copies(counted).selectExpr("symbol", number, *order)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.series import along_lines, price_points
-from tickloom.defaults import TIME_BLOCK
 from tickloom.functions.clock import DAY, HOUR, duration
 from tickloom.functions.numbers import is_finite, is_usable_price
 from tickloom.operators.groups import HotKeys, collapse_copies, restore_copies
-from tickloom.operators.ordered import asof_join, with_neighbours
+from tickloom.operators.ordered import asof_join, block_for, with_neighbours
 
 
 def price_spikes(silver: DataFrame, factor: float = 1.2) -> DataFrame:
@@ -54,7 +53,8 @@ def check_reported_change(
         ).where("match IS NOT NULL")
 
     def match_in_blocks(rows: DataFrame) -> DataFrame:
-        return restore_copies(match(collapse_copies(rows.where(has_report)), rows, TIME_BLOCK))
+        block = block_for(rows, ["symbol"], "ingested_at")
+        return restore_copies(match(collapse_copies(rows.where(has_report)), rows, block))
 
     return (
         HotKeys.of(silver, ["symbol"])

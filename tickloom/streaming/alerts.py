@@ -21,6 +21,7 @@ from tickloom.functions.clock import slot_of
 from tickloom.functions.numbers import is_usable_price
 from tickloom.operators.frames import pin, union_all
 from tickloom.operators.groups import HotKeys
+from tickloom.operators.ordered import block_for
 from tickloom.sources.location import Location
 from tickloom.sources.tables import KeyedTable, Table
 from tickloom.streaming.sinks import for_each_batch
@@ -93,11 +94,12 @@ class PriceAlerts:
     def _anchor_steps(self, rows: DataFrame, anchors: DataFrame) -> DataFrame:
         """Return each symbol's first or stored anchor, followed by every point that moves it."""
         up, down = self.up, self.down
-        points = HotKeys.of(rows, ["symbol"]).route(
-            rows,
-            whole=price_points,
-            split=lambda busy: possible_alerts(price_points(busy), up, down),
-        )
+
+        def thin(busy: DataFrame) -> DataFrame:
+            block = block_for(busy, ["symbol"], "ingested_at")
+            return possible_alerts(price_points(busy), up, down, block)
+
+        points = HotKeys.of(rows, ["symbol"]).route(rows, whole=price_points, split=thin)
         return (
             union_all(points, anchors.withColumnRenamed("seen_until", "ingested_at"))
             .repartition("symbol")
