@@ -22,7 +22,7 @@ from tickloom.schemas import BRONZE, EVENT_COLUMNS, MESSAGE, SILVER, SNAPSHOT
 from tickloom.session import scratch_path
 from tickloom.sources.lake import Lake
 from tickloom.sources.offsets import ConsumerOffsets
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Layer, Table
 from tickloom.sources.topic import FolderTopic
 
 NOW = datetime(2026, 8, 6, 10, 40)
@@ -149,6 +149,23 @@ def test_a_restart_after_the_bronze_write_loses_and_doubles_nothing(lake, topic,
     assert lake.offsets.positions(LOADER_GROUP) == {0: 15, 1: 8}
 
 
+def test_a_run_survives_losing_all_that_its_executors_held(spark, lake, topic, monkeypatch):
+    append = Layer.append
+
+    def append_after_a_loss(layer, events):
+        environment = spark._jsc.sc().env()
+        blocks = environment.blockManager()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            blocks.master().removeRdd(cached_id, True)
+        return append(layer, events)
+
+    monkeypatch.setattr(Layer, "append", append_after_a_loss)
+    report = ingest.run_ingest(lake, topic, NOW)
+    assert (report.bronze.inserted, report.silver.inserted) == (3, 1)
+    assert (symbols(lake.bronze), symbols(lake.silver)) == (["a", "b", "c"], ["a"])
+
+
 def test_a_late_retry_keeps_archived_messages_that_the_topic_has_dropped(lake, topic, folder):
     ingest.load_unread(lake, topic, NOW)
     trimmed = FolderTopic(folder / "trimmed")

@@ -4,12 +4,21 @@ The first step reduces a symbol to one row per hour, however many it had. Window
 hours are therefore small, and equally so for every symbol.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions import ColumnOrName
 from tickloom.functions.clock import HOUR, date_of, slot_of, slot_start
 from tickloom.functions.numbers import is_usable_price
 
+# Added to a move before its logarithm is taken, so that pegged coins have a level too.
+CALM_MOVE = 0.001
+
+
+def move_level(move: ColumnOrName) -> Column:
+    """Put the size of a return on a logarithmic scale."""
+    return F.ln(F.abs(move) + CALM_MOVE)
+
 
 def hourly_returns(silver: DataFrame) -> DataFrame:
     """Return ``symbol``, ``hour`` (counted from 1970), ``close_price`` and ``log_return``.

@@ -7,18 +7,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.analytics.returns import with_next_return
+from tickloom.analytics.returns import CALM_MOVE, move_level, with_next_return
 from tickloom.models.linear import LinearModel
 
 LARGE_MOVE = 0.02
 _MEMORY_HOURS = 7 * 24
 _FEATURES = ("typical_level", "mean_level")
-# Added to a move before its logarithm is taken, so that pegged coins have a level too.
-_CALM = 0.001
 _MIN_EXAMPLES_PER_LABEL = 50
 
 # Used until there is enough history: even odds for a symbol whose typical move is a large one.
-_PRIOR = LinearModel(-2 * math.log(LARGE_MOVE + _CALM), {"typical_level": 2.0})
+_PRIOR = LinearModel(-2 * math.log(LARGE_MOVE + CALM_MOVE), {"typical_level": 2.0})
 
 
 def risk_examples(returns: DataFrame) -> DataFrame:
@@ -32,13 +30,12 @@ def risk_examples(returns: DataFrame) -> DataFrame:
     return (
         with_next_return(returns)
         .withColumn("moves", F.sort_array(F.collect_list(F.abs("log_return")).over(week)))
-        .withColumn("mean_level", F.avg(F.ln(F.abs("log_return") + _CALM)).over(week))
-        .selectExpr(
+        .select(
             "symbol",
             "hour",
-            f"abs(next_return) > {LARGE_MOVE}D AS large_move",
-            f"ln({median} + {_CALM}) AS typical_level",
-            "mean_level",
+            (F.abs("next_return") > LARGE_MOVE).alias("large_move"),
+            move_level(F.expr(median)).alias("typical_level"),
+            F.avg(move_level("log_return")).over(week).alias("mean_level"),
         )
     )
 

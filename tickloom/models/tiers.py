@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.analytics.returns import move_level
 from tickloom.operators.frames import pin
 
-# Added to a move before its logarithm is taken, so that pegged coins have a level too.
-_CALM = 0.001
 # The histogram has about this many occupied cells at most, however many symbols there are.
 _MAX_CELLS = 2048
 # The histogram is refined until the split is proven to cost at most this many times the best.
@@ -22,7 +21,7 @@ def volatility_tiers(returns: DataFrame, tiers: int = 4, min_returns: int = 12)
         returns.groupBy("symbol")
         .agg(F.count("*").alias("returns"), F.median(F.abs("log_return")).alias("typical_move"))
         .where(F.col("returns") >= min_returns)
-        .withColumn("level", F.ln(F.col("typical_move") + _CALM))
+        .withColumn("level", move_level("typical_move"))
     ).rows
     starts = range_starts(symbols, "level", tiers)
     steps = ((F.col("level") >= start).cast("int") for start in starts)
