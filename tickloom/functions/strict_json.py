@@ -55,7 +55,7 @@ def parse_object(text: ColumnOrName, member_type: str = "variant") -> Column:
 
 def member_count(text: ColumnOrName) -> Column:
     """Count the top-level names of a strict JSON object; null for any other text."""
-    return F.array_size(F.array_distinct(F.map_keys(parse_object(text))))
+    return F.array_size(F.array_distinct(F.map_keys(parse_object(text, "string"))))
 
 
 def json_type(value: ColumnOrName) -> Column:

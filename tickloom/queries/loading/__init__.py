@@ -72,7 +72,7 @@ def snapshots_to_latest_prices(
     ingest.run_from_snapshots(lake, data.read("api_snapshots"), topic, as_of, lookback=None)
     prices = lake.silver.read()
     sizes = prices.groupBy("symbol").agg(F.count("*").alias("silver_rows"))
-    return serve_latest_prices(prices).join(sizes, "symbol")
+    return serve_latest_prices(prices, "latest_snapshot_prices").join(sizes, "symbol")
 
 
 def drain_topic(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
