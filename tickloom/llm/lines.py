@@ -123,9 +123,7 @@ def _jaccard(matching: LineMatching) -> Jaccard:
         matching.threshold,
         prepare=lambda line: bind(_wide(line), shingles),
         compare=lambda x, y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)),
-        elements=lambda tokens: F.transform(
-            F.array_distinct(tokens), lambda t: F.struct(t.alias("token"), F.lit(1).alias("weight"))
-        ),
+        elements=lambda x: [F.explode(F.array_distinct(x)).alias("token"), F.expr("1 AS weight")],
     )
 
 

@@ -8,10 +8,11 @@ pairs ever being listed:
 2. Only buckets whose other members still lie in different components remain. In a bucket of a few
    members, those of different components are verified directly. Members of larger buckets go
    through a prefix filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
-   2008), which misses no similar pair and never looks inside a component.
+   2008), which misses no similar pair and skips those inside a token's largest component.
+   On both ways a bitmap filter (Sandes et al., 2017) first rules out pairs that provably differ.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,19 +29,21 @@ SMALL_BUCKET = 16
 # Keeps rounding from failing a similarity that lies exactly on the threshold.
 _TOLERANCE = 1e-9
 
+_BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Jaccard:
     """How to measure the plain or weighted Jaccard similarity of two nodes' values.
 
     ``prepare`` turns a value into a set, ``compare`` gives the similarity of two such sets, and
-    ``elements`` lists one as an array of structs ``(token, weight)`` with distinct tokens.
+    ``elements`` gives the columns that list one as rows of distinct ``token`` and ``weight``.
     """
 
     threshold: float
     prepare: Callable[[Column], Column]
     compare: Callable[[Column, Column], Column]
-    elements: Callable[[Column], Column]
+    elements: Callable[[Column], Sequence[Column]]
 
 
 def link_buckets(
@@ -48,10 +51,10 @@ def link_buckets(
 ) -> Pinned:
     """Return the :func:`~tickloom.llm.union_find.union_find` forest of similar bucket mates.
 
-    ``signed`` has one row per ``node`` with its array of ``buckets``. ``values_of`` is given the
-    nodes that share a bucket, and returns one row of ``node`` and ``value`` for each.
+    ``signed`` has one row per ``node`` with its array of ``buckets``, in which nulls are skipped.
+    ``values_of`` is given the nodes that share a bucket, and returns their ``node`` and ``value``.
     """
-    members = signed.select("node", F.explode("buckets").alias("bucket"))
+    members = signed.select("node", F.explode("buckets").alias("bucket")).dropna()
     crowded = settle(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     reach = F.sum("crowd").over(Window.partitionBy("node"))
     mates = settle(members.join(crowded.for_join(), "bucket").withColumn("reach", reach)).rows
@@ -68,12 +71,23 @@ def link_buckets(
     if not unsettled.count:
         return forest
     rest = settle(rooted.join(unsettled.for_join(), "bucket")).rows
+    largest = F.max("crowd").alias("crowd")
+    nodes = values.join(settle(rest.groupBy("node", "root").agg(largest)).for_join(), "node")
+    profiles = settle(_profiles(_tokens(nodes, jaccard))).for_join()
+
     few = rest.where(F.col("crowd") <= SMALL_BUCKET)
-    pairs = few.alias("x").join(few.alias("y"), "bucket").where("x.root < y.root")
-    pairs = pairs.selectExpr("x.node AS a", "y.node AS b")
-    many = settle(rest.where(F.col("crowd") > SMALL_BUCKET).select("node", "root").distinct())
-    if many.count:
-        pairs = pairs.union(_prefix_candidates(values.join(many.for_join(), "node"), jaccard))
+    direct = (
+        few.selectExpr("bucket", "node AS a", "root")
+        .join(few.selectExpr("bucket", "node AS b", "root AS other_root"), "bucket")
+        .where("root < other_root")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+        .join(profiles.toDF("a", "x"), "a")
+        .join(profiles.toDF("b", "y"), "b")
+        .where(_may_be_similar(jaccard))
+    )
+    many = _tokens(nodes.where(F.col("crowd") > SMALL_BUCKET), jaccard)
+    pairs = direct.select("a", "b").union(_prefix_candidates(many, profiles, jaccard))
     return union_find(_verified(pairs, values, jaccard), forest)
 
 
@@ -85,7 +99,34 @@ def _verified(pairs: DataFrame, values: DataFrame, jaccard: Jaccard) -> DataFram
     return measured.select("a", "b", similar.alias("similar")).where("similar").drop("similar")
 
 
-def _prefix_candidates(nodes: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _tokens(nodes: DataFrame, jaccard: Jaccard) -> DataFrame:
+    sets = nodes.select("node", "root", jaccard.prepare(F.col("value")).alias("set"))
+    return sets.select("node", "root", *jaccard.elements(F.col("set")))
+
+
+def _profiles(tokens: DataFrame) -> DataFrame:
+    """Describe each set by its total and least weight, and a bitmap in which tokens flip bits."""
+    words = ", ".join(
+        f"bit_xor(IF(word = {n}, flipped, 0L)) AS word{n}" for n in range(_BITMAP_WORDS)
+    )
+    placed = tokens.selectExpr(
+        "node",
+        "weight",
+        f"shiftright(token, 6) & {_BITMAP_WORDS - 1} AS word",
+        "shiftleft(1L, int(token & 63)) AS flipped",
+    )
+    profile = f"struct(sum(weight) AS total, min(weight) AS lightest, {words}) AS profile"
+    return placed.groupBy("node").agg(F.expr(profile))
+
+
+def _may_be_similar(jaccard: Jaccard) -> Column:
+    """Compare the profiles ``x`` and ``y``. Each differing bit proves a token that one set lacks."""
+    differing = " + ".join(f"bit_count(x.word{n} ^ y.word{n})" for n in range(_BITMAP_WORDS))
+    allowed = (1 - jaccard.threshold) / (1 + jaccard.threshold) + 2 * _TOLERANCE
+    return F.expr(f"({differing}) * least(x.lightest, y.lightest) / (x.total + y.total)") <= allowed
+
+
+def _prefix_candidates(tokens: DataFrame, profiles: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Return a superset of the similar pairs whose nodes have different roots.
 
     With all sets ordered rarest token first, two sets can share no more than the ``rest`` of
@@ -94,11 +135,13 @@ def _prefix_candidates(nodes: DataFrame, jaccard: Jaccard) -> DataFrame:
     """
     threshold = jaccard.threshold - 2 * _TOLERANCE
     share = threshold / (1 + threshold)
-    sets = nodes.select("node", "root", jaccard.prepare(F.col("value")).alias("set"))
-    tokens = settle(sets.select("node", "root", jaccard.elements(F.col("set")).alias("set")))
-    tokens = tokens.rows.select("node", "root", F.inline("set"))
-    common = settle(tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1"))
-
+    common = settle(
+        tokens.groupBy("token", "root")
+        .count()
+        .groupBy("token")
+        .agg(F.sum("count").alias("uses"), F.max_by("root", "count").alias("main_root"))
+        .where("uses > 1")
+    )
     own = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("token"))
     total, rest = (
         F.sum("weight").over(own.rowsBetween(Window.unboundedPreceding, end))
@@ -106,23 +149,22 @@ def _prefix_candidates(nodes: DataFrame, jaccard: Jaccard) -> DataFrame:
     )
     prefixes = settle(
         tokens.join(common.for_join(), "token", "left")
-        .select("token", "uses", "node", "root", total.alias("total"), rest.alias("rest"))
+        .withColumns({"total": total, "rest": rest, "in_main": F.expr("root = main_root")})
         .where(F.col("uses").isNotNull() & (F.col("rest") >= threshold * F.col("total")))
-        .drop("uses")
-    ).rows
+        .select("node", "token", "in_main", "root", "total", "rest")
+    ).rows.join(profiles, "node")
 
+    # Members of a token's main component are sought by all others, but never seek each other.
+    probes = prefixes.toDF("a", "token", "in_main", "root", "total", "rest", "x").withColumn(
+        "in_main", F.expr("explode(IF(in_main, array(false), array(false, true)))")
+    )
     # Each pair is found from its heavier set, so the lighter one needs a shorter prefix.
     indexed = prefixes.where(F.col("rest") >= 2 * share * F.col("total"))
-    indexed = indexed.toDF("token", "b", "other_root", "other_total", "other_rest")
-    reachable = (F.col("other_total") <= F.col("total")) & (
-        F.least("rest", "other_rest") >= share * (F.col("total") + F.col("other_total"))
-    )
-    best_cases = settle(
-        indexed.groupBy("token", "other_root").agg(
-            F.min("other_total").alias("other_total"), F.max("other_rest").alias("other_rest")
-        )
+    indexed = indexed.toDF("b", "token", "in_main", "other_root", "other_total", "other_rest", "y")
+    return (
+        probes.join(indexed, ["token", "in_main"])
+        .where("root != other_root AND other_total <= total")
+        .where(F.least("rest", "other_rest") >= share * (F.col("total") + F.col("other_total")))
+        .where(_may_be_similar(jaccard))
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )
-    probes = prefixes.join(best_cases.for_join(), "token")
-    probes = probes.where(reachable & (F.col("root") != F.col("other_root")))
-    met = probes.drop("other_total", "other_rest").join(indexed, ["token", "other_root"])
-    return met.where(reachable).selectExpr("least(node, b) AS a", "greatest(node, b) AS b")

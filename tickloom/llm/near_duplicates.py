@@ -233,4 +233,6 @@ def _jaccard(n_texts: int, matching: Matching) -> Jaccard:
                 pairs = pa.StructArray.from_arrays(fields, ["token", "weight"])
                 yield list_array(pairs, shingles.offsets)
 
-    return Jaccard(matching.threshold, lambda value: value, compare, elements)
+    return Jaccard(
+        matching.threshold, lambda value: value, compare, lambda value: [F.inline(elements(value))]
+    )
