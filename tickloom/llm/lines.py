@@ -17,18 +17,21 @@ from tickloom.llm.columns import WORD, unwrap, wrap
 from tickloom.llm.linking import Jaccard, link_buckets
 from tickloom.llm.stages import settle
 from tickloom.llm.union_find import keepers
+from tickloom.session import session_settings
 
-# Shingles are hashed and reduced in runs of this many before they reach the aggregation.
-_RUN = 8
+_BINS = 8
+
+# A task holds a group for every line and bin, more than Spark's fast hash map takes by default.
+_SIGNING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines count as the same.
 
-    A pair of similarity ``s`` shares a band with probability ``1 - (1 - s^band_size)^bands``: by
-    default 0.998 at the threshold and 0.9999 from 0.86 up. Shingles of eight characters span a word
-    boundary, which keeps unrelated lines of one language apart.
+    A pair of similarity ``s`` shares a band with a probability near ``1 - (1 - s^band_size)^bands``:
+    by default 0.998 at the threshold and 0.9999 from 0.86 up. Shingles of eight characters span a
+    word boundary, which keeps unrelated lines of one language apart.
     """
 
     threshold: float = 0.8
@@ -54,7 +57,8 @@ def remove_similar_lines(docs: DataFrame, matching: LineMatching = LineMatching(
     )
     found = (
         keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.col("line").rlike(WORD))
+        # Most lines start with a word, which a comparison shows more cheaply than the pattern.
+        .where((F.col("line") >= "!") | F.col("line").rlike(WORD))
         .select(F.struct("doc", "at").alias("place"), F.trim("line").alias("value"))
         .withColumn("node", F.xxhash64("value"))
     )
@@ -63,13 +67,12 @@ def remove_similar_lines(docs: DataFrame, matching: LineMatching = LineMatching(
     def distinct(lines: DataFrame) -> DataFrame:
         return lines.select("node", "value").dropDuplicates(["node"])
 
-    forest = link_buckets(
-        settle(_sign(distinct(found), matching)).rows,
-        lambda nodes: distinct(found.join(nodes, "node")),
-        _jaccard(matching),
-    )
+    with session_settings(docs.sparkSession, _SIGNING):
+        signed = settle(_sign(distinct(found), matching)).rows
+    forest = link_buckets(signed, lambda ids: distinct(found.join(ids, "node")), _jaccard(matching))
     firsts = places.groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    surplus = places.join(settle(keepers(firsts, forest)).for_join(), "node").where("place != keeper")
+    kept = settle(keepers(firsts, forest))
+    surplus = places.join(kept.for_join(), "node").where("place != keeper")
     removed = F.sort_array(F.collect_set("place.at")).alias("removed")
     edits = settle(surplus.groupBy(F.col("place.doc").alias("doc")).agg(removed))
 
@@ -86,38 +89,41 @@ def remove_similar_lines(docs: DataFrame, matching: LineMatching = LineMatching(
 
 
 def _sign(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Return each line's ``buckets``. Lines arrive partitioned by node, so no shingle is shuffled."""
-    wide = lines.select("node", _wide(F.col("value")).alias("wide"))
-    last = _last_start(F.col("wide"), matching)
-    runs = wide.select("*", F.explode(F.sequence(F.lit(1), last, F.lit(4 * _RUN))).alias("start"))
-    names = [f"hash{n}" for n in range(_RUN)]
-    hashed = runs.select(
-        "node",
-        *(
-            F.shiftrightunsigned(
-                _shingle(F.col("wide"), F.least(F.col("start") + 4 * n, last), matching), 32
-            ).alias(name)
-            for n, name in enumerate(names)
-        ),
-    )
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    multipliers = random.Random(0)
+    """Return each line's ``buckets``. Lines arrive partitioned by node, so nothing is shuffled.
 
-    def minimum() -> str:
-        factor = multipliers.getrandbits(31) | 1
-        return f"min(least({', '.join(f'{name} * {factor} & {2**32 - 1}' for name in names)}))"
-
-    bands = (
-        f"xxhash64({band}, {', '.join(minimum() for _ in range(matching.band_size))})"
-        for band in range(matching.bands)
+    As in one-permutation hashing (Li, Owen and Zhang, 2012), a shingle falls into one bin and
+    competes only for that bin's minima. A band takes its minima from different bins.
+    """
+    chance, samples = random.Random(0), matching.bands * matching.band_size
+    # Multiplying by an odd number permutes the 32-bit hashes.
+    factors = [chance.getrandbits(31) | 1 for _ in range(0, samples, _BINS)]
+    minima = [f"min(hash * {factor} & {2**32 - 1})" for factor in factors]
+    slots = [
+        f"min(IF(bin = {chosen}, least{n}, NULL))"
+        for n in range(len(factors))
+        for chosen in chance.sample(range(_BINS), _BINS)
+    ]
+
+    def bucket(band: int) -> str:
+        own = ", ".join(slots[band * matching.band_size :][: matching.band_size])
+        return f"IF(coalesce({own}) IS NULL, NULL, xxhash64({band}, {own}))"
+
+    starts = F.explode(_starts(F.col("wide"), matching))
+    return (
+        lines.select("node", _wide(F.col("value")).alias("wide"))
+        .select("*", starts.alias("start"))
+        .select("node", _shingle(F.col("wide"), F.col("start"), matching).alias("shingle"))
+        .selectExpr("node", f"shingle & {_BINS - 1} AS bin", "shingle >>> 32 AS hash")
+        .groupBy("node", "bin")
+        .agg(*(F.expr(f"{minimum} AS least{n}") for n, minimum in enumerate(minima)))
+        .groupBy("node")
+        .agg(F.expr(f"array({', '.join(map(bucket, range(matching.bands)))}) AS buckets"))
     )
-    return hashed.groupBy("node").agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
 
 
 def _jaccard(matching: LineMatching) -> Jaccard:
     def shingles(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(wide, matching), F.lit(4))
-        return F.transform(starts, lambda start: _shingle(wide, start, matching))
+        return F.transform(_starts(wide, matching), lambda start: _shingle(wide, start, matching))
 
     return Jaccard(
         matching.threshold,
@@ -132,8 +138,9 @@ def _wide(line: Column) -> Column:
     return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
 
 
-def _last_start(wide: Column, matching: LineMatching) -> Column:
-    return F.greatest(F.length(wide) - 4 * matching.shingle_chars + 1, F.lit(1))
+def _starts(wide: Column, matching: LineMatching) -> Column:
+    last = F.greatest(F.length(wide) - 4 * matching.shingle_chars + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(4))
 
 
 def _shingle(wide: Column, start: Column, matching: LineMatching) -> Column:
