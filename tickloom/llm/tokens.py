@@ -16,7 +16,7 @@ from tickloom.llm.arrays import list_array, offsets_of, split_words, text_slices
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # What a worker remembers of the words it has met, and how much new text it encodes in one call.
-_MEMO_BYTES = 64 * 2**20
+_MEMO_BYTES = 48 * 2**20
 _CALL_BYTES = 2**18
 
 Encode = Callable[[list[str]], pa.ListArray]
@@ -79,6 +79,8 @@ class TextEncoder:
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         self._ids = pa.concat_arrays([self._ids, self._encode_all(unseen)])
         self._words = pa.concat_arrays([self._words, unseen])
+        # The allocator would otherwise hold on to the memo's previous copy.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
 
