@@ -16,6 +16,9 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "'"
+
 
 def _seal(text: ColumnOrName) -> Column:
     return F.hex(F.xxhash64(text))
@@ -40,54 +43,89 @@ def is_json(text: ColumnOrName) -> Column:
     return F.coalesce(bind(_parse_sealed(text, "string"), is_intact), F.lit(False))
 
 
-def parse_object(text: ColumnOrName, member_type: str = "variant") -> Column:
-    """Return the members of a strict JSON object as a map.
+def parse_object(text: ColumnOrName, member_type: str) -> Column:
+    """Return the members of a strict JSON object as a map; of a repeated name the last counts.
 
     The result is null for any other text, and if a member doesn't fit ``member_type``.
     """
 
     def unseal(parsed: Column) -> Column:
         sealed = F.array_contains(F.map_keys(F.get(parsed["pair"], 1)), _seal(text))
-        return F.when(parsed["unparsed"].isNull() & sealed, F.get(parsed["pair"], 0))
+        return F.when(parsed["unparsed"].isNull() & sealed, _last_wins(F.get(parsed["pair"], 0)))
 
     return bind(_parse_sealed(text, f"map<string, {member_type}>"), unseal)
 
 
+def _last_wins(members: Column) -> Column:
+    names = F.map_keys(members)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - place
+
+    deduplicated = F.map_from_entries(F.filter(F.map_entries(members), is_last))
+    repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
+    return F.when(repeats, deduplicated).otherwise(members)
+
+
 def member_count(text: ColumnOrName) -> Column:
     """Count the top-level names of a strict JSON object; null for any other text."""
-    return F.array_size(F.array_distinct(F.map_keys(parse_object(text, "string"))))
+    return F.array_size(F.map_keys(parse_object(text, "string")))
+
 
+def parse_members(text: ColumnOrName) -> Column:
+    """Map the names of a strict JSON object to *values* of any type; null for any other text.
 
-def json_type(value: ColumnOrName) -> Column:
-    """Name a variant's JSON type: string, number, boolean, object, array or null."""
-    kind = F.coalesce(F.substring(F.schema_of_variant(value), 1, 4), F.lit("VOID"))
-    names = F.expr(
-        "map('STRI', 'string', 'VOID', 'null', 'OBJE', 'object', 'ARRA', 'array',"
-        " 'BOOL', 'boolean')"
+    A value is the text that Spark reads for it, with a mark at the start of every string, so its
+    first character tells its type. Read values with the ``json_*`` functions. Unlike variants they
+    are parsed one level at a time, so a name repeated deep inside spoils nothing around it.
+    """
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1"')
+    return _without_marks(bind(marked, lambda each: parse_object(each, "string")))
+
+
+def _without_marks(members: Column) -> Column:
+    return F.transform_keys(members, lambda name, _: F.substr(name, F.lit(2)))
+
+
+def json_type(value: Column) -> Column:
+    """Name a value's JSON type: string, number, boolean, object, array or null."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
 
 def json_string(value: Column) -> Column:
-    """Return a variant's text if it is a JSON string, else null."""
-    return F.when(json_type(value) == "string", F.try_variant_get(value, "$", "string"))
+    """Return a value's text if it is a JSON string, else null."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def json_number(value: Column) -> Column:
-    """Return a variant as a double if it is a JSON number, else null."""
-    return F.when(json_type(value) == "number", F.try_variant_get(value, "$", "double"))
+    """Return a value as a double if it is a JSON number, else null."""
+    # Spark spells a number beyond the doubles as a quoted infinity.
+    return F.replace(value, F.lit('"')).try_cast("double")
 
 
 def json_integer(value: Column) -> Column:
-    """Return a variant as a bigint if it is written without fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    """Return a value as a bigint if it is written without fraction or exponent, else null."""
+    return value.try_cast("bigint")
+
+
+def json_boolean(value: Column) -> Column:
+    """Return a value as a boolean if it is ``true`` or ``false``, else null."""
+    return F.when(value.isin("true", "false"), value == "true")
 
 
-def json_members(value: ColumnOrName) -> Column:
-    """Return a variant's members as a map of variants if it is a JSON object, else null."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+def json_members(value: Column) -> Column:
+    """Return a value's members as a map of values if it is a JSON object, else null."""
+    members = bind(F.from_json(value, "map<string, string>"), _last_wins)
+    return F.when(value.startswith("{"), _without_marks(members))
 
 
-def json_elements(value: ColumnOrName) -> Column:
-    """Return a variant's elements if it is a JSON array, else null."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def json_length(value: Column) -> Column:
+    """Return the number of a value's elements if it is a JSON array, else null."""
+    return F.when(value.startswith("["), F.json_array_length(value))

@@ -7,13 +7,13 @@ from tickloom.functions import evaluated_once
 from tickloom.functions.clock import date_of
 from tickloom.functions.layout import has_only_usual_fields, usual_types, usual_values
 from tickloom.functions.strict_json import (
-    json_elements,
     json_integer,
+    json_length,
     json_members,
     json_number,
     json_string,
     json_type,
-    parse_object,
+    parse_members,
 )
 from tickloom.operators.decode import decode_events
 from tickloom.operators.frames import union_all
@@ -25,19 +25,19 @@ def added_fields(bronze: DataFrame) -> DataFrame:
 
     A value of an unexpected JSON type is null and doesn't affect the others.
     """
-    members = F.col("members")
-    origin = members["origin"]
+    members, origin = F.col("members"), F.col("origin")
     fields = {
         "volume_24h_usd": json_number(members["volume_24h_usd"]),
-        "origin_site": json_string(F.try_variant_get(origin, "$.site", "variant")),
-        "origin_attempt": json_integer(F.try_variant_get(origin, "$.attempt", "variant")),
-        "tag_count": F.array_size(json_elements(members["tags"])),
+        "origin_site": json_string(origin["site"]),
+        "origin_attempt": json_integer(origin["attempt"]),
+        "tag_count": json_length(members["tags"]),
         "note_length": F.length(json_string(members["note"])),
     }
     own = ["event_id", "symbol", "ingested_at"]
     return (
         bronze.where(~has_only_usual_fields("raw_payload"))
-        .withColumn("members", evaluated_once(parse_object("raw_payload")))
+        .withColumn("members", evaluated_once(parse_members("raw_payload")))
+        .withColumn("origin", evaluated_once(json_members(members["origin"])))
         .select(*own, *(value.alias(name) for name, value in fields.items()))
         .where(" OR ".join(f"{name} IS NOT NULL" for name in fields))
     )
@@ -81,12 +81,12 @@ def schema_drift(snapshots: DataFrame, bronze: DataFrame) -> DataFrame:
             F.explode(types).alias("field", "json_type"),
         )
 
-    quotes = snapshots.select("polled_at", F.explode(parse_object("body")).alias("symbol", "quote"))
+    quotes = snapshots.select("polled_at", F.explode(parse_members("body")))
     stored = bronze.withColumn("values", evaluated_once(usual_values("raw_payload", max_extras=0)))
-    stored_types = F.coalesce(usual_types("values"), types_of(parse_object("raw_payload")))
+    stored_types = F.coalesce(usual_types("values"), types_of(parse_members("raw_payload")))
     return (
         union_all(
-            fields(quotes, "api", "polled_at", types_of(json_members("quote"))),
+            fields(quotes, "api", "polled_at", types_of(json_members(F.col("value")))),
             fields(stored, "bronze", "ingested_at", stored_types),
         )
         .groupBy("found_in", "field", "json_type")

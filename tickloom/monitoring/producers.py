@@ -6,23 +6,22 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import seconds_between
 from tickloom.operators.frames import pin, union_all
 from tickloom.operators.ordered import with_neighbours
-from tickloom.operators.snapshots import explode_snapshots, parse_snapshots
+from tickloom.operators.snapshots import parse_snapshots
 from tickloom.operators.watchlists import poll_interval_seconds, watched_symbols
 
 
 def watchlist_coverage(configs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Count, per producer and symbol, the usable polls and those that returned and priced it."""
-    polls = (
+    # An empty object still counts as a poll, and leaves a row without a symbol.
+    answers = pin(
         parse_snapshots(snapshots)
         .where("quotes IS NOT NULL")
-        .groupBy("producer_id")
-        .agg(F.count_distinct("polled_at").alias("polls"))
-    )
-    returned = (
-        explode_snapshots(snapshots)
+        .selectExpr("producer_id", "polled_at", "explode_outer(quotes) AS (symbol, quote)")
         .groupBy("producer_id", "symbol", "polled_at")
-        .agg(F.expr("bool_or(price_usd IS NOT NULL) AS priced"))
-    )
+        .agg(F.expr("bool_or(quote.usd IS NOT NULL) AS priced"))
+    ).rows
+    polls = answers.groupBy("producer_id").agg(F.count_distinct("polled_at").alias("polls"))
+    returned = answers.where("symbol IS NOT NULL")
     return (
         union_all(returned, watched_symbols(configs))
         .groupBy("producer_id", "symbol")

@@ -5,10 +5,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import evaluated_once
+from tickloom.functions import bind, evaluated_once
 from tickloom.functions.clock import iso_utc
 from tickloom.functions.keys import event_id_for
-from tickloom.functions.strict_json import is_json, json_integer, json_number, parse_object
+from tickloom.functions.strict_json import (
+    is_json,
+    json_integer,
+    json_members,
+    json_number,
+    parse_members,
+    parse_object,
+)
 from tickloom.schemas import EVENT_COLUMNS
 
 # What the price API reports for each symbol.
@@ -20,11 +27,12 @@ def _quotes() -> Column:
     """Read a body by its declared schema or, if something doesn't fit that, field by field."""
     readers = {"usd": json_number, "usd_24h_change": json_number, "last_updated_at": json_integer}
 
-    def salvage(_symbol: Column, quote: Column) -> Column:
-        fields = {name: F.try_variant_get(quote, f"$.{name}", "variant") for name in readers}
+    def salvage(fields: Column) -> Column:
         return F.struct(*(read(fields[name]).alias(name) for name, read in readers.items()))
 
-    salvaged = F.transform_values(parse_object("body"), salvage)
+    salvaged = F.transform_values(
+        parse_members("body"), lambda _, quote: bind(json_members(quote), salvage)
+    )
     return F.coalesce(parse_object("body", _QUOTE), salvaged)
 
 
@@ -39,29 +47,30 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def explode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Return one row per symbol in each usable response, with the field names of an event."""
-    return (
-        parse_snapshots(snapshots)
-        .selectExpr("producer_id", "polled_at", "explode(quotes) AS (symbol, quote)")
-        .selectExpr(
-            "producer_id",
-            "polled_at",
-            "symbol",
-            "quote.usd AS price_usd",
-            "quote.usd_24h_change AS change_24h_pct",
-            "quote.last_updated_at AS source_updated_at",
-        )
+    return explode_quotes(parse_snapshots(snapshots))
+
+
+def explode_quotes(parsed: DataFrame) -> DataFrame:
+    """Do the work of :func:`explode_snapshots` on responses that are parsed already."""
+    quotes = parsed.selectExpr("producer_id", "polled_at", "explode(quotes) AS (symbol, quote)")
+    return quotes.selectExpr(
+        "producer_id",
+        "polled_at",
+        "symbol",
+        "quote.usd AS price_usd",
+        "quote.usd_24h_change AS change_24h_pct",
+        "quote.last_updated_at AS source_updated_at",
     )
 
 
-def unusable_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Return the responses that are no JSON object, with a ``reason``."""
+def unusable_snapshots(parsed: DataFrame) -> DataFrame:
+    """Return the parsed responses that are no JSON object, with a ``reason``."""
     reason = (
         F.when(F.coalesce(F.octet_length("body"), F.lit(0)) == 0, "empty")
         .when(is_json("body"), "not_object")
         .otherwise("not_json")
     )
-    unusable = parse_snapshots(snapshots).where("quotes IS NULL")
-    return unusable.select(*snapshots.columns, reason.alias("reason"))
+    return parsed.where("quotes IS NULL").drop("quotes").withColumn("reason", reason)
 
 
 def assign_event_ids(quotes: DataFrame) -> DataFrame:

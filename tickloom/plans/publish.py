@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.operators.frames import spread
+from tickloom.operators.frames import cached, spread
 from tickloom.operators.snapshots import (
     assign_event_ids,
     encode_messages,
-    explode_snapshots,
+    explode_quotes,
+    parse_snapshots,
     unusable_snapshots,
 )
 from tickloom.sources.quarantine import Quarantine
@@ -36,11 +38,20 @@ def publish_snapshots(
 ) -> PublishReport:
     """Publish one message per symbol and poll, and quarantine responses that are no JSON object.
 
-    ``batch_name`` lets the topic recognise a retry; by default it is made from ``as_of``.
+    ``batch_name`` lets the topic recognise a retry. By default it is made from ``as_of`` and a
+    digest of the responses, so other responses are published even under the same time.
     """
-    snapshots = spread(snapshots)
-    quarantined = quarantine.add_responses(unusable_snapshots(snapshots))
-    messages = encode_messages(assign_event_ids(explode_snapshots(snapshots)))
-    published = topic.publish(messages, batch_name or f"{as_of:%Y%m%dT%H%M%S%f}", as_of)
+    batch_name = batch_name or f"{as_of:%Y%m%dT%H%M%S%f}-{_digest(snapshots):016x}"
+    parsed = parse_snapshots(spread(snapshots))
+    with cached(parsed.withColumn("body", F.expr("IF(quotes IS NULL, body, NULL)"))) as responses:
+        quarantined = quarantine.add_responses(unusable_snapshots(responses))
+        messages = encode_messages(assign_event_ids(explode_quotes(responses)))
+        published = topic.publish(messages, batch_name, as_of)
     log.info("topic: %d published, %d responses quarantined", published, quarantined)
     return PublishReport(published, quarantined)
+
+
+def _digest(snapshots: DataFrame) -> int:
+    """Hash the responses whatever their order; repeats count."""
+    hashes = F.xxhash64("producer_id", "polled_at", "body").cast("decimal(38, 0)")
+    return int(snapshots.agg(F.sum(hashes)).first()[0] or 0) % 2**64

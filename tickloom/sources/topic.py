@@ -16,6 +16,9 @@ from tickloom.sources.location import Location
 from tickloom.sources.offsets import Positions, unread
 from tickloom.sources.tables import Table
 
+# A folder topic notes here, in file names, the end offset of each batch that it published.
+_ENDS = "_ends"
+
 
 class Topic(Protocol):
     """A replayable log whose rows follow :data:`tickloom.schemas.MESSAGE`."""
@@ -51,7 +54,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch_name: str, at: datetime) -> int:
         # Offsets must be unique and above all earlier ones, but may have gaps. Each task can
         # therefore number its own rows, and publishing needs no shuffle.
-        start = self.read().agg(F.expr("coalesce(max(msg_offset) + 1, 0)")).first()[0]
+        start, written = self._end_offset(), Observation()
         placed = messages.withColumns(
             {
                 "msg_partition": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
@@ -59,7 +62,23 @@ class FolderTopic:
                 "appended_at": moment(at),
             }
         )
-        return self._table.append_once(batch_name, placed)
+        count = self._table.append_once(
+            batch_name, placed.observe(written, F.expr("max(msg_offset) + 1 AS beyond"))
+        )
+        if count:
+            (self.folder / _ENDS / f"{written.get['beyond']}-{batch_name}").write_text("")
+        return count
+
+    def _end_offset(self) -> int:
+        """Return an offset above all stored ones, reading only entries whose end isn't noted."""
+        notes = (note.partition("-") for note in (self.folder / _ENDS).names())
+        ends = {name: int(end) for end, _, name in notes}
+        others = [(self.folder / name).path for name in self.folder.names() if name not in ends]
+        highest = max(ends.values(), default=0)
+        if not others:
+            return highest
+        rows = self.folder.spark.read.schema(MESSAGE).parquet(*others, recursiveFileLookup=True)
+        return max(highest, rows.agg(F.expr("max(msg_offset) + 1")).first()[0] or 0)
 
 
 # Kafka's code for "the earliest retained offset".
