@@ -174,6 +174,14 @@ def test_a_late_retry_keeps_archived_messages_that_the_topic_has_dropped(lake, t
     assert BATCH[0]["msg_value"].decode() in [row.line for row in lake.archive.read().collect()]
 
 
+def test_a_retry_replaces_its_lines_although_a_quiet_partition_woke_up(lake, topic):
+    ingest.load_unread(lake, topic, NOW)
+    deliver(topic, message(0, payload("d", NOW), NOW, partition=5))
+    ingest.load_unread(lake, topic, NOW + 2 * MINUTE)
+    lines = [row.line for row in lake.archive.read().collect()]
+    assert len(lines) == len(set(lines)) == 6
+
+
 def test_two_batches_of_the_same_second_are_archived_apart(lake):
     times = [
         lake.archive.reserve(name, NOW + delay * MINUTE)

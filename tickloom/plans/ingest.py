@@ -34,7 +34,7 @@ class RunReport:
 def load_messages(
     lake: Lake,
     messages: DataFrame,
-    reader: str,
+    batch_name: str,
     now: datetime,
     loaded_at: Column | None = None,
     select: Selection | None = None,
@@ -42,10 +42,10 @@ def load_messages(
 ) -> tuple[ArchiveReport, LoadReport]:
     """Archive a batch of messages and then merge it into Bronze, parsing it once.
 
-    ``reader`` names whoever read the batch; see :func:`tickloom.plans.intake.archive_batch`.
+    A retry has the same ``batch_name``; see :func:`tickloom.plans.intake.archive_batch`.
     """
     with cached(decode_messages(spread(messages))) as decoded:
-        archived = archive_batch(lake.archive, decoded, reader, now)
+        archived = archive_batch(lake.archive, decoded, batch_name, now)
         stamp = moment(now) if loaded_at is None else loaded_at
         return archived, merge_bronze(lake, decoded, stamp, select, strict)
 
@@ -59,9 +59,9 @@ def load_unread(
     strict: bool = False,
 ) -> tuple[ArchiveReport, LoadReport]:
     """Do the first half of a run: take what ``group`` has not read as far as Bronze."""
-    messages = topic.read(lake.offsets.positions(group))
-    reader = f"{lake.root.identity()} {group}"
-    return load_messages(lake, messages, reader, as_of, select=select, strict=strict)
+    start = lake.offsets.positions(group)
+    batch_name = f"{lake.root.identity()} {group} {sorted(start.items())}"
+    return load_messages(lake, topic.read(start), batch_name, as_of, select=select, strict=strict)
 
 
 def run_ingest(

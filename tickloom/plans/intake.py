@@ -55,12 +55,12 @@ def drain_topic(
 
 
 def archive_batch(
-    archive: Archive | None, decoded: DataFrame, reader: str, now: datetime
+    archive: Archive | None, decoded: DataFrame, batch_name: str, now: datetime
 ) -> ArchiveReport:
     """Archive the texts of one batch of decoded messages, valid or not.
 
-    A batch that the same ``reader`` begins at the same offsets is a retry, and replaces the earlier
-    attempt's lines. If the topic has dropped messages since, the offsets differ and both are kept.
+    A batch of the same name is a retry, and replaces the earlier attempt's lines even if more
+    messages have arrived. If the topic has dropped some since, both attempts are kept.
     """
     if archive is None:
         return ArchiveReport(SKIPPED)
@@ -68,7 +68,7 @@ def archive_batch(
     first_offsets = dict(texts.groupBy("msg_partition").min("msg_offset").collect())
     if not first_offsets:
         return ArchiveReport(EMPTY)
-    run_at = archive.reserve(f"{reader} {sorted(first_offsets.items())}", now)
+    run_at = archive.reserve(batch_name, now, first_offsets)
     lines = archive.write(texts.withColumn("run_at", moment(run_at)))
     log.info("archive: %d lines for the run of %s", lines, run_at)
     return ArchiveReport(archive.folder_of(run_at).path, lines)

@@ -1,6 +1,9 @@
 """The raw messages of every run as JSON lines, from which the layers can be rebuilt."""
 
 import hashlib
+import json
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -28,20 +31,30 @@ class Archive:
         """Return the folder that holds one run."""
         return self.root / f"dt={run_at:%Y-%m-%d}" / f"batch={run_at:%Y%m%dT%H%M%S}"
 
-    def reserve(self, batch_name: str, now: datetime) -> datetime:
+    def reserve(
+        self, batch_name: str, now: datetime, first_offsets: Mapping[int, int] | None = None
+    ) -> datetime:
         """Return the run time under which the batch called ``batch_name`` is filed.
 
         The first attempt takes the first free second from ``now`` on. A retry gets the same answer
         however much later it comes, so it replaces its own lines and never those of another batch.
+        Only if its ``first_offsets`` per partition show that it lacks messages of the attempt
+        before, which the topic has dropped since, does it get a time of its own.
         """
-        note = self.root / "_batches" / hashlib.sha256(batch_name.encode()).hexdigest()
-        if note.exists():
-            return datetime.fromisoformat(note.read_text())
-        run_at = to_utc(now).replace(microsecond=0)
-        while self._claim(run_at).exists() or self.folder_of(run_at).exists():
-            run_at += SECOND
-        self._claim(run_at).write_text(batch_name)
-        note.write_text(run_at.isoformat())
+        attempts = self.root / "_attempts" / hashlib.sha256(batch_name.encode()).hexdigest()
+        firsts = {str(partition): first for partition, first in (first_offsets or {}).items()}
+        earlier, run_at = attempts.names(), None
+        if earlier:
+            last = json.loads((attempts / earlier[-1]).read_text())
+            if all(firsts.get(p, math.inf) <= first for p, first in last["firsts"].items()):
+                run_at = datetime.fromisoformat(last["run_at"])
+        if run_at is None:
+            run_at = to_utc(now).replace(microsecond=0)
+            while self._claim(run_at).exists() or self.folder_of(run_at).exists():
+                run_at += SECOND
+            self._claim(run_at).write_text(batch_name)
+        note = {"run_at": run_at.isoformat(), "firsts": firsts}
+        (attempts / f"{len(earlier):09d}").write_text(json.dumps(note))
         return run_at
 
     def has_reservations(self) -> bool:
