@@ -82,6 +82,25 @@ def test_risk_features_never_look_ahead(spark):
     assert_same_rows(features(0.0), features(5.0))
 
 
+def test_twenty_examples_of_each_label_are_fitted(spark):
+    def fitted(boundary):
+        levels = [boundary + (n - 19.5) / 20 for n in range(40)]
+        rows = [{"typical_level": x, "mean_level": x, "large_move": x > boundary} for x in levels]
+        columns = "typical_level double, mean_level double, large_move boolean"
+        model = risk.fit_risk(frame(spark, rows, columns).coalesce(1))
+        return -model.intercept / sum(model.weights.values())
+
+    assert [fitted(-5.0), fitted(-3.0)] == pytest.approx([-5, -3], abs=0.1)
+
+
+def test_the_typical_move_remembers_all_history(spark):
+    returns = spark.range(1000).selectExpr(
+        "'a' AS symbol", "id AS hour", "IF(id < 600, 0.099D, 0D) AS log_return"
+    )
+    last = risk.risk_examples(returns).where("hour = 999").first()
+    assert last.typical_level == pytest.approx(np.log(0.1))
+
+
 def split_cost(values, starts):
     parts = np.split(values, np.searchsorted(values, starts[1:]))
     return sum(len(part) * part.var() for part in parts)
@@ -145,6 +164,7 @@ def test_planted_faults_are_flagged_with_their_cause_and_little_else_is(spark):
 
 
 def test_every_stored_row_gets_a_score(spark, data_dir):
-    scores = [row.score for row in models.quote_anomaly_scores(spark, data_dir).collect()]
-    assert len(scores) == len(run_duckdb("SELECT 1 FROM bronze_events", data_dir))
-    assert all(0 <= score <= anomalies.MAX_SCORE for score in scores)
+    rows = models.quote_anomaly_scores(spark, data_dir).collect()
+    assert len(rows) == len(run_duckdb("SELECT 1 FROM bronze_events", data_dir))
+    assert all(row.score >= 0 for row in rows)
+    assert all(np.isinf(row.score) == (row.cause == "unusable_price") for row in rows)

@@ -23,7 +23,6 @@ _DECILE_RANGE = 2.563
 _NEIGHBOURING_HOURS = 2
 _SKETCH_ACCURACY = 1_000
 
-MAX_SCORE = 1_000.0
 REVIEW_SCORE = 6.0
 
 
@@ -90,7 +89,7 @@ def fit_norms(signals: DataFrame) -> DataFrame:
 def score_quotes(signals: DataFrame, norms: DataFrame) -> DataFrame:
     """Score each quote by its most unusual signal, in spreads from the centre, and name that one.
 
-    A missing or non-positive price gets the highest score. A symbol that the model hasn't seen is
+    A missing or non-positive price gets an infinite score. A symbol that the model hasn't seen is
     held to the least spreads.
     """
     findings = [
@@ -98,7 +97,7 @@ def score_quotes(signals: DataFrame, norms: DataFrame) -> DataFrame:
         f" AS score, '{name}' AS cause)"
         for name, least in _MIN_SPREADS.items()
     ]
-    unusable = f"struct({MAX_SCORE}D AS score, 'unusable_price' AS cause)"
+    unusable = "struct(double('inf') AS score, 'unusable_price' AS cause)"
     worst = F.when(is_usable_price(), F.expr(f"greatest({', '.join(findings)})"))
     return (
         signals.join(pin(norms).for_join(), "symbol", "left")
@@ -108,7 +107,7 @@ def score_quotes(signals: DataFrame, norms: DataFrame) -> DataFrame:
             "symbol",
             "ingested_at",
             "price_usd",
-            f"least(worst.score, {MAX_SCORE}D) AS score",
+            "worst.score",
             "worst.cause",
             f"worst.score >= {REVIEW_SCORE} AS needs_review",
         )

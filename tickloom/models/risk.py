@@ -2,55 +2,62 @@
 
 import math
 
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.analytics.returns import CALM_MOVE, move_level, with_next_return
+from tickloom.analytics.returns import move_level, with_next_return
 from tickloom.models.linear import LinearModel
 
 LARGE_MOVE = 0.02
-_MEMORY_HOURS = 7 * 24
-_FEATURES = ("typical_level", "mean_level")
-_MIN_EXAMPLES_PER_LABEL = 50
 
-# Used until there is enough history: even odds for a symbol whose typical move is a large one.
-_PRIOR = LinearModel(-2 * math.log(LARGE_MOVE + CALM_MOVE), {"typical_level": 2.0})
+# Each feature with its least weight. However few the examples, wilder symbols stay the riskier.
+_FEATURES = {"typical_level": 0.01, "mean_level": 0.0}
 
 
 def risk_examples(returns: DataFrame) -> DataFrame:
     """Describe each symbol and hour by its moves until then, and label it with ``large_move``.
 
-    The features are the median and the mean of the week's absolute returns, on a log scale. The
+    The features are the median and the mean of all its absolute returns so far, on a log scale. The
     label is null if the next hour has no return.
     """
-    week = Window.partitionBy("symbol").orderBy("hour").rangeBetween(1 - _MEMORY_HOURS, 0)
-    median = "(moves[(size(moves) - 1) DIV 2] + moves[size(moves) DIV 2]) / 2"
-    return (
-        with_next_return(returns)
-        .withColumn("moves", F.sort_array(F.collect_list(F.abs("log_return")).over(week)))
-        .select(
-            "symbol",
-            "hour",
-            (F.abs("next_return") > LARGE_MOVE).alias("large_move"),
-            move_level(F.expr(median)).alias("typical_level"),
-            F.avg(move_level("log_return")).over(week).alias("mean_level"),
-        )
+    so_far = Window.partitionBy("symbol").orderBy("hour")
+    described = with_next_return(returns).select(
+        "symbol",
+        "hour",
+        (F.abs("next_return") > LARGE_MOVE).alias("large_move"),
+        F.abs("log_return").alias("move"),
+        F.avg(move_level("log_return")).over(so_far).alias("mean_level"),
     )
 
+    # Spark has no running median. A symbol has one row per hour, so its group is small.
+    def running_median(hours: pd.DataFrame) -> pd.DataFrame:
+        ordered = hours.sort_values("hour")
+        return ordered.assign(move=ordered["move"].expanding().median())
+
+    typical = described.groupBy("symbol").applyInPandas(running_median, described.schema)
+    return typical.withColumn("typical_level", move_level("move")).drop("move")
+
 
 def fit_risk(examples: DataFrame) -> LinearModel:
-    """Fit the log-odds of a large move by logistic regression on the labelled examples."""
+    """Fit the log-odds of a large move by logistic regression on the labelled examples.
+
+    Unless both labels occur, the model is their smoothed base rate with the least weights.
+    """
     labelled = examples.where("large_move IS NOT NULL")
-    counts = labelled.selectExpr("count_if(large_move)", "count_if(NOT large_move)").first()
-    if min(counts) < _MIN_EXAMPLES_PER_LABEL:
-        return _PRIOR
+    large, small = labelled.selectExpr("count_if(large_move)", "count_if(NOT large_move)").first()
+    if not (large and small):
+        return LinearModel(math.log((large + 1) / (small + 1)), _FEATURES)
     training = labelled.select(
         array_to_vector(F.array(*_FEATURES)).alias("features"),
         F.col("large_move").cast("double").alias("label"),
     )
-    fitted = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
+    least = Matrices.dense(1, len(_FEATURES), list(_FEATURES.values()))
+    learner = LogisticRegression(regParam=0.001, tol=1e-4, lowerBoundsOnCoefficients=least)
+    fitted = learner.fit(training)
     weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(fitted.intercept, weights)
 

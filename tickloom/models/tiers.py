@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.analytics.returns import move_level
 from tickloom.operators.frames import pin
 
-# The histogram has about this many occupied cells at most, however many symbols there are.
-_MAX_CELLS = 2048
+# The histogram starts with about this many cells, however many symbols there are.
+_USUAL_CELLS = 2048
 # The histogram is refined until the split is proven to cost at most this many times the best.
 _MAX_EXCESS = 1.05
 
@@ -37,7 +37,7 @@ def range_starts(rows: DataFrame, value: str, ranges: int) -> list[float]:
     if low is None or low == high:
         return [] if low is None else [low]
     # Dividing by a power of two is exact, so fine enough cells separate any two values.
-    width = 2.0 ** math.ceil(math.log2((high - low) / _MAX_CELLS))
+    width = 2.0 ** math.ceil(math.log2((high - low) / _USUAL_CELLS))
     while True:
         cells = (
             rows.groupBy(F.rint(F.col(value) / width))
@@ -51,9 +51,9 @@ def range_starts(rows: DataFrame, value: str, ranges: int) -> list[float]:
         within = float(counts @ variances)
         best_possible = max(math.sqrt(between) - math.sqrt(within), 0) ** 2
         mixed = np.count_nonzero(least < greatest)
-        parts = (2 * _MAX_CELLS - len(cells)) // max(mixed, 1)
-        if between + within <= _MAX_EXCESS * best_possible or not mixed or parts < 2:
+        if between + within <= _MAX_EXCESS * best_possible or not mixed:
             return least[firsts].tolist()
+        parts = max((2 * _USUAL_CELLS - len(cells)) // mixed, 2)
         width /= 2 ** math.floor(math.log2(parts))
 
 
