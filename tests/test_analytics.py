@@ -93,6 +93,13 @@ def test_price_bands_of_days_too_large_for_one_task(spark):
     assert_same_rows(result, expected_bands(rows))
 
 
+@pytest.mark.parametrize("max_rows", [5, 100])
+def test_price_bands_of_extreme_prices(spark, max_rows):
+    rows = lines(huge=[1.0] * 30 + [1e200], tiny=[1e-200 * (1 + n / 100) for n in range(30)] + [1])
+    result = price_bands(frame(spark, rows, SILVER), max_rows_in_task=max_rows).collect()
+    assert_same_rows(result, expected_bands(rows))
+
+
 def test_simplified_lines(spark, data_dir):
     result = prices.simplify_price_lines(spark, data_dir).collect()
     assert_same_rows(result, expected_lines(silver_rows(data_dir)))

@@ -50,15 +50,18 @@ def _clip_days(days: pa.RecordBatch, deviations: float) -> pa.RecordBatch:
     passes = np.zeros(len(days), np.int32)
     while True:
         kept = np.bincount(day)
-        mean = np.bincount(day, price) / kept
-        distance = np.abs(price - mean[day])
+        # Scaling by a power of two is exact, and keeps the squares within the range of a double.
+        exponent = np.frexp(price[np.cumsum(kept) - 1])[1]
+        scaled = np.ldexp(price, -exponent[day])
+        mean = np.bincount(day, scaled) / kept
+        distance = np.abs(scaled - mean[day])
         deviation = np.sqrt(np.bincount(day, distance**2) / np.maximum(kept - 1, 1))
         outlying = distance > deviations * deviation[day]
         if not outlying.any():
             break
         passes[np.unique(day[outlying])] += 1
         day, price = day[~outlying], price[~outlying]
-    ends = np.cumsum(kept)
+    ends, mean = np.cumsum(kept), np.ldexp(mean, exponent)
     return pa.record_batch(
         {key: days[key] for key in _KEYS}
         | {"rounds": passes, "kept": kept, "dropped": sizes - kept}
@@ -81,22 +84,29 @@ def _clip_in_passes(prices: DataFrame, deviations: float) -> Iterator[DataFrame]
             F.lit(0).alias("rounds"),
         )
     )
+    # Prices are summed and squared in a power of two near the highest of them.
+    unit = F.expr("pow(2, least(floor(log2(max(price_usd))), 1023)) AS unit")
     while limits.count:
-        means = pin(
+        ranges = pin(
             _within(levels, limits.for_join())
             .groupBy(*_KEYS, "size", "rounds")
             .agg(
                 F.min("price_usd").alias("floor"),
                 F.max("price_usd").alias("ceiling"),
                 F.sum("copies").alias("kept"),
-                F.expr("sum(price_usd * copies) / sum(copies) AS mean"),
+                unit,
             )
         )
-        squares = F.expr("sum(copies * (price_usd - mean) * (price_usd - mean))")
+        means = pin(
+            _within(levels, ranges.for_join())
+            .groupBy(*ranges.rows.columns)
+            .agg(F.expr("sum(price_usd / unit * copies) / kept * unit AS mean"))
+        )
+        variance = F.expr("sum(copies * pow((price_usd - mean) / unit, 2)) / greatest(kept - 1, 1)")
         spreads = pin(
             _within(levels, means.for_join())
             .groupBy(*means.rows.columns)
-            .agg((deviations * F.sqrt(squares / F.expr("greatest(kept - 1, 1)"))).alias("reach"))
+            .agg((deviations * F.sqrt(variance) * F.col("unit")).alias("reach"))
         ).rows
         settled = F.expr("floor >= mean - reach AND ceiling <= mean + reach")
         yield spreads.where(settled).selectExpr(

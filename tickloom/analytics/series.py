@@ -43,16 +43,22 @@ def along_lines(
     silver: DataFrame,
     operator: Callable[[DataFrame, timedelta | None], DataFrame],
     max_rows: int | None = None,
+    within: timedelta = HOUR,
 ) -> DataFrame:
     """Apply ``operator(points, block)`` to every symbol's points.
 
-    Busy symbols come with the block length to cut them by. All others come with None, and already
-    partitioned by symbol, so that finding their points and ordering them share one shuffle.
+    Busy symbols come with the block length to cut them by, which divides ``within``. All others
+    come with None, and already partitioned by symbol, so that finding their points and ordering
+    them share one shuffle.
     """
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return operator(price_points(rows), block_for(rows, ["symbol"], "ingested_at", within))
+
     return HotKeys.of(silver, ["symbol"], max_rows).route(
         silver,
         whole=lambda rows: operator(price_points(rows.repartition("symbol")), None),
-        split=lambda rows: operator(price_points(rows), block_for(rows, ["symbol"], "ingested_at")),
+        split=in_blocks,
     )
 
 
@@ -77,7 +83,7 @@ def candles(silver: DataFrame, width: timedelta = HOUR) -> DataFrame:
     end = (F.col("slot") + 1) * (width // MICROSECOND)
     area = F.col("area") + F.col("close_price") * (end - F.col("close_at"))
     mean = clamp(area / (end - F.col("open_at")), "low_price", "high_price")
-    return along_lines(silver, build).select(
+    return along_lines(silver, build, within=width).select(
         "symbol",
         slot_start("slot", width).alias("period_start"),
         "points",

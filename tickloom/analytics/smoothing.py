@@ -27,7 +27,8 @@ def smoothed_prices(silver: DataFrame, half_life: timedelta = HOUR) -> DataFrame
     """Add to every point the ``smoothed_price``, whose memory halves every ``half_life``."""
     if half_life * _HALF_LIVES_PER_ERA < TIME_BLOCK:
         raise ValueError(f"the half-life must be at least {TIME_BLOCK / _HALF_LIVES_PER_ERA}")
-    return along_lines(silver, _Decay(half_life // MICROSECOND).smooth)
+    within = HOUR if half_life * _HALF_LIVES_PER_ERA >= HOUR else TIME_BLOCK
+    return along_lines(silver, _Decay(half_life // MICROSECOND).smooth, within=within)
 
 
 @dataclass(frozen=True)

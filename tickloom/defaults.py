@@ -15,5 +15,5 @@ LOADER_GROUP = "price-loader"
 POLL_INTERVAL_SECONDS = 30
 
 # The stretch of one time series that a single task orders. A busy symbol is cut into blocks of
-# this length, so it is worked on by as many tasks as it has blocks.
+# this length, or of one that suits its density, and is worked on by as many tasks as it has blocks.
 TIME_BLOCK = timedelta(minutes=1)

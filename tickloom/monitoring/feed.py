@@ -118,8 +118,12 @@ def hourly_volume(silver: DataFrame, baseline_hours: int = 6, factor: float = 2)
         F.count_distinct("event_id").alias("events")
     )
     first, last = slot_of(F.min("ingested_at"), HOUR), slot_of(F.max("ingested_at"), HOUR)
-    all_hours = silver.agg(F.sequence(first, last).alias("hours")).selectExpr(
-        "explode(hours) AS hour", "0L AS events"
+    # One stray timestamp can span millions of hours, so many tasks write them out, week by week.
+    all_hours = (
+        silver.agg(first.alias("earliest"), last.alias("latest"))
+        .selectExpr("latest", "explode(sequence(earliest, latest, 168L)) AS week")
+        .repartition(silver.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("explode(sequence(week, least(week + 167, latest))) AS hour", "0L AS events")
     )
     events, baseline = F.col("events"), F.col("baseline")
     status = (

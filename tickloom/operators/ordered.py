@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import TIME_BLOCK
-from tickloom.functions.clock import SECOND, duration, slot_of
+from tickloom.functions.clock import HOUR, SECOND, duration, slot_of
 from tickloom.functions.numbers import floor_div
 from tickloom.operators.frames import union_all
 from tickloom.operators.groups import HotKeys
@@ -29,17 +29,23 @@ _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BLOCKS_PER_PERIOD = 10_000
 
-# If any key has more rows than this in a block of the usual length, shorter blocks are used.
+# If any key has more rows than this in a block, shorter blocks are used.
 MAX_ROWS_PER_BLOCK = 100_000
 
 
-def block_for(rows: DataFrame, keys: Sequence[str], time: str) -> timedelta:
-    """Choose a block length: the usual one, or a second if rows crowd into it.
+def block_for(
+    rows: DataFrame, keys: Sequence[str], time: str, within: timedelta = HOUR
+) -> timedelta:
+    """Choose the longest of an hour, a minute and a second that no key's rows crowd into.
 
-    A second has only a million distinct times, so it bounds a block whatever the data.
+    The length divides ``within``. A second has only a million distinct times, so it bounds a block
+    whatever the data.
     """
-    placed = rows.select(*keys, slot_of(time, TIME_BLOCK).alias("_block"))
-    return SECOND if HotKeys.of(placed, placed.columns, MAX_ROWS_PER_BLOCK) else TIME_BLOCK
+    for length in (HOUR, TIME_BLOCK):
+        placed = rows.select(*keys, slot_of(time, length).alias("_block"))
+        if not within % length and not HotKeys.of(placed, placed.columns, MAX_ROWS_PER_BLOCK):
+            return length
+    return SECOND
 
 
 def running(
