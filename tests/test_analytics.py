@@ -16,7 +16,7 @@ from tickloom.analytics.bands import price_bands
 from tickloom.analytics.correlation import correlate_within_groups
 from tickloom.analytics.returns import return_series
 from tickloom.analytics.serving import price_history
-from tickloom.analytics.similarity import similar_symbols
+from tickloom.analytics.similarity import bucket_members, candidate_pairs, similar_symbols
 from tickloom.analytics.simplify import simplify_lines
 from tickloom.analytics.smoothing import smoothed_prices
 from tickloom.operators import groups
@@ -194,6 +194,29 @@ def test_similar_symbols_among_thousands_with_gaps_and_spikes(spark):
     assert_exact_and_nearly_all(found, all_pairs(table, 48, 0.9))
 
 
+def test_similar_symbols_with_two_six_and_all_returns_of_a_day(spark):
+    chance, hours = np.random.default_rng(4), 30 * 24
+    moves = np.repeat(chance.normal(size=(hours, 20)), 6, axis=1)
+    moves += 0.2 * chance.normal(size=moves.shape)
+    unpolled = np.arange(hours)[:, None] % 24 >= np.tile([2, 2, 6, 6, 24, 24], 20)
+    table = pd.DataFrame(moves / 100).add_prefix("s").mask(unpolled)
+    found = similar_symbols(returns_frame(spark, table)).collect()
+    assert_same_rows(found, all_pairs(table, 48, 0.9).values())
+
+
+def test_hashed_rows_follow_the_history_and_a_shared_shock_fills_no_bucket(spark):
+    def members(hours):
+        moves = np.random.default_rng(5).normal(scale=0.01, size=(hours, 300))
+        moves[50] -= 0.08
+        returns = returns_frame(spark, pd.DataFrame(moves).add_prefix("s"))
+        return bucket_members(return_series(returns, 48))
+
+    short, long = members(96), members(4 * 96)
+    assert long.count() <= 4 * short.count()
+    assert short.groupBy("bucket").count().agg({"count": "max"}).first()[0] < 300 / 3
+    assert candidate_pairs(short).count() < 300 * 299 / 2 / 3
+
+
 def assert_quantiles(result, groups, quantiles, rank_error):
     values_of = {tuple(key): values for *key, values in rows_of(groups)}
     assert len(result) == len(values_of)

@@ -1,5 +1,7 @@
 """Correlating the hourly returns of symbols that belong together."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,9 @@ from tickloom.operators.watchlists import watched_symbols
 TILE_SYMBOLS = 512
 
 _PAIR_SCHEMA = "symbol_a string, symbol_b string, common_hours bigint, correlation double"
+_PAIR_COLUMNS = ["symbol_a", "symbol_b", "common_hours", "correlation"]
 _CELLS_PER_STEP = 2_000_000
+_PAIRS_PER_STEP = 256
 # The quick estimate loses digits, so pairs this close to the threshold are computed exactly too.
 _SCREEN_MARGIN = 0.01
 
@@ -50,8 +54,13 @@ def correlate_within_groups(
             "explode(sequence(0, slices - 1)) AS partner",
         )
         .join(series, "symbol")
-        .selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
     )
+    return correlate_tiles(tiles, min_hours, min_correlation)
+
+
+def correlate_tiles(tiles: DataFrame, min_hours: int, min_correlation: float) -> DataFrame:
+    """Correlate the series of each ``slice`` of a ``group`` with those of its ``partner`` slice."""
+    tiles = tiles.selectExpr("*", "least(slice, partner) low", "greatest(slice, partner) high")
 
     def correlate(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, low, high = (part.as_py() for part in key)
@@ -65,6 +74,29 @@ def correlate_within_groups(
     )
 
 
+def correlate_pairs(
+    pairs: DataFrame, series: DataFrame, min_hours: int, min_correlation: float
+) -> DataFrame:
+    """Correlate the given pairs of ``symbol_a`` and ``symbol_b``, and keep those that qualify."""
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAIRS_PER_STEP):
+                a, b = (batch[side][start : start + _PAIRS_PER_STEP] for side in "ab")
+                _, matrix = series_matrix(pa.Table.from_struct_array(pa.concat_arrays([a, b])))
+                x, y = matrix[: len(a)], matrix[len(a) :]
+                enough = np.count_nonzero(~np.isnan(x + y), axis=1) >= min_hours
+                names = (side.field("symbol").filter(enough) for side in (a, b))
+                yield pa.record_batch([*names, *_pearson(x[enough], y[enough])], _PAIR_COLUMNS)
+
+    def named(name: str) -> DataFrame:
+        return series.select(F.col("symbol").alias(f"symbol_{name}"), F.struct("*").alias(name))
+
+    both = pairs.join(named("a"), "symbol_a").join(named("b"), "symbol_b").select("a", "b")
+    measured = both.mapInArrow(correlate, _PAIR_SCHEMA)
+    return measured.where(F.col("correlation").between(min_correlation, 1))
+
+
 def series_matrix(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Return the hours that occur, and a symbol-by-hour matrix of returns with NaN for gaps."""
     hours, returns = series["hours"].combine_chunks(), series["returns"].combine_chunks()

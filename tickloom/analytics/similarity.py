@@ -1,106 +1,141 @@
-"""Searching all symbols for near twins without comparing each with each.
+"""Searching all symbols for near twins.
 
-Symbols are hashed into buckets in which twins probably meet, and only those that meet are
-correlated, exactly. Two kinds of bucket cover the two ways in which a correlation gets high:
+Symbols with a return in most hours are hashed, window by window, with random hyperplanes (Charikar,
+2002). A window is hashed by itself, so twins meet even if one lacks most of the other's history.
+Most tables hash clipped returns, so that a spike which the twin missed doesn't separate them. The
+others hash them as they are, which finds pairs whose correlation comes from one shared shock.
 
-* *Shape*: random hyperplanes (Charikar, 2002) hash each day-long window of returns. A window is
-  hashed by itself, so twins meet even if one of them lacks most of the other's history. Returns
-  are clipped first, so that a spike which the twin missed doesn't separate them.
-* *Shock*: a move that dwarfs the symbol's smaller ones, keyed by hour and direction. Two symbols
-  that share such a move correlate strongly whatever else they do.
+Every window gives the same number of fixed-size rows, whatever the number of symbols or the length
+of history. Bucket mates become a candidate pair only if short sketches of their windows agree, and
+each distinct candidate is correlated once, exactly.
+
+No hash can tell that a symbol polled two hours a day matches one polled all day, since nearly all
+of the second one's window is foreign to the first. Such sparse symbols are therefore correlated
+with all others exactly, in matrix tiles of bounded size.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.correlation import correlate_within_groups, series_matrix
+from tickloom.analytics.correlation import TILE_SYMBOLS, correlate_pairs, correlate_tiles
 from tickloom.analytics.returns import return_series
 from tickloom.operators.frames import pin
 
-_WINDOW_HOURS = 24
-_MIN_RETURNS_PER_WINDOW = 8
+# A window has as many hours as a long has bits. Four grids of windows start at different hours.
+_WINDOW_HOURS = 64
+_GRID_STARTS = (0, 16, 32, 48)
+_CLIPPED_TABLES, _PLAIN_TABLES, _BITS_PER_TABLE = 8, 4, 10
 _CLIP_AT_MEDIANS = 4
-_SYMBOLS_PER_BUCKET = 128
-_MIN_BITS = 3
-_MIN_TABLES = 6
-# A cautious figure for the chance that one hyperplane leaves twins on the same side.
-_AGREEMENT_PER_BIT = 0.78
-# A shock's least share in the energy of all moves that are no larger than itself.
-_SHOCK_SHARE = 0.2
-_SHOCK_TABLE = -1
-
-
-@dataclass(frozen=True)
-class _Hashing:
-    """``tables`` independent hashes of ``bits`` hyperplanes each."""
-
-    bits: int
-    tables: int
-    min_hours: int
-
-    @classmethod
-    def sized_for(cls, symbols: int, min_hours: int, miss_rate: float) -> "_Hashing":
-        """Keep buckets at a steady size, and add tables to make up for the bits that takes."""
-        bits = max(_MIN_BITS, math.ceil(math.log2(max(symbols, 1) / _SYMBOLS_PER_BUCKET)))
-        meetings_per_table = max(1, min_hours // _WINDOW_HOURS) * _AGREEMENT_PER_BIT**bits
-        tables = max(_MIN_TABLES, math.ceil(-math.log(miss_rate) / meetings_per_table))
-        return cls(bits, tables, min_hours)
-
-    def buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hours, matrix = series_matrix(pa.Table.from_batches([batch]))
-            hashed = chain(self._shapes(hours, matrix), [self._shocks(hours, matrix)])
-            for table, rows, place, code in hashed:
-                columns = {"table": table, "place": place, "code": code}
-                yield pa.record_batch(
-                    {"symbol": batch["symbol"].take(rows)}
-                    | {name: np.full(len(rows), value, np.int64) for name, value in columns.items()}
-                )
-
-    def _shapes(self, hours: np.ndarray, matrix: np.ndarray) -> Iterator[tuple]:
-        sizes = np.where(matrix == 0, np.nan, np.abs(matrix))
-        limit = _CLIP_AT_MEDIANS * np.nanmedian(sizes, axis=1, keepdims=True)
-        centred = matrix - np.nanmedian(matrix, axis=1, keepdims=True)
-        clipped, known = np.nan_to_num(np.clip(centred, -limit, limit)), ~np.isnan(matrix)
-        for table in range(self.tables):
-            planes = np.random.default_rng(table).standard_normal((_WINDOW_HOURS, self.bits))
-            # Tables start their windows at different hours.
-            windows, positions = np.divmod(hours + 7 * table, _WINDOW_HOURS)
-            for window in np.unique(windows):
-                inside = windows == window
-                enough = known[:, inside].sum(axis=1) >= _MIN_RETURNS_PER_WINDOW
-                rows = np.flatnonzero(enough & clipped[:, inside].any(axis=1))
-                sides = clipped[np.ix_(rows, inside)] @ planes[positions[inside]] > 0
-                yield table, rows, window, sides @ (1 << np.arange(self.bits))
-
-    def _shocks(self, hours: np.ndarray, matrix: np.ndarray) -> tuple:
-        by_size = np.argsort(np.abs(matrix), axis=1)
-        energy = np.take_along_axis(matrix, by_size, axis=1) ** 2
-        # The larger moves may all fall outside the common hours, but only while enough are left.
-        could_lead = np.arange(len(hours)) >= self.min_hours - 1 / _SHOCK_SHARE
-        rows, ranks = np.nonzero(could_lead & (energy > _SHOCK_SHARE * np.cumsum(energy, axis=1)))
-        columns = by_size[rows, ranks]
-        return _SHOCK_TABLE, rows, hours[columns], matrix[rows, columns] > 0
+
+# A symbol is dense if most runs of this many returns fit into a day. A window with fewer is the
+# edge of such a run, which another grid's window holds in full.
+_RUN = 12
+
+# At a correlation of 0.9, about 14% of the bits of two sketches differ; for unrelated ones, half.
+_MOST_DIFFERING_DIRECTIONS = 0.28
+_MOST_DIFFERING_SIDES = 0.2
+
+_MEMBER = "symbol string, bucket bigint, moved bigint, rose bigint, sketch bigint"
 
 
 def similar_symbols(
-    returns: DataFrame, min_hours: int = 48, min_correlation: float = 0.9, miss_rate: float = 0.02
+    returns: DataFrame, min_hours: int = 48, min_correlation: float = 0.9
 ) -> DataFrame:
     """Find pairs whose returns correlate at least ``min_correlation`` over ``min_hours`` hours.
 
-    Every pair returned is exact. The hashing is sized to overlook about ``miss_rate`` of the pairs
-    at a correlation of 0.9, and fewer above that.
+    Every pair returned is exact. The hashing is made for correlations of 0.9 and more, and can
+    overlook a few pairs of dense symbols.
     """
     series = pin(return_series(returns, min_hours))
-    hashing = _Hashing.sized_for(series.count, min_hours, miss_rate)
-    members = series.rows.mapInArrow(
-        hashing.buckets, "symbol string, table bigint, place bigint, code bigint"
-    ).select(F.xxhash64("table", "place", "code").alias("group"), "symbol")
-    return correlate_within_groups(members, series.for_join(), min_hours, min_correlation)
+    runs = f"transform(slice(hours, {_RUN}, size(hours)), (ending, n) -> ending - hours[n])"
+    dense = F.expr(f"2 * size(filter({runs}, span -> span < 24)) > size({runs})")
+    candidates = candidate_pairs(pin(bucket_members(series.rows.where(dense))).rows)
+    found = correlate_pairs(candidates, series.for_join(), min_hours, min_correlation)
+
+    sparse = series.rows.where(~dense).count()
+    if not sparse:
+        return found
+    # The first slices hold the sparse symbols, and only tiles with one of those are formed.
+    first, rest = (math.ceil(n / TILE_SYMBOLS) for n in (sparse, series.count - sparse))
+    tiles = series.rows.withColumn("dense", dense).selectExpr(
+        *series.rows.columns,
+        "'all' AS group",
+        f"IF(dense, {first}, 0) + pmod(hash(symbol), IF(dense, {rest}, {first})) AS slice",
+        f"explode(sequence(0, IF(dense, {first}, {first + rest}) - 1)) AS partner",
+    )
+    return found.unionByName(correlate_tiles(tiles, min_hours, min_correlation))
+
+
+def bucket_members(series: DataFrame) -> DataFrame:
+    """Return one row per window and table, with the ``bucket`` and three sketches of the window.
+
+    ``moved`` marks the hours with a return other than the median and ``rose`` those above it, while
+    ``sketch`` holds the sides of 64 further hyperplanes.
+    """
+
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in _GRID_STARTS:
+                yield from _hash_grid(batch, start)
+
+    return series.mapInArrow(hash_batches, _MEMBER)
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Return the distinct bucket mates that move in the same direction, or have a shape alike."""
+    both = "x.moved & y.moved"
+    directions = F.expr(f"try_divide(bit_count((x.rose ^ y.rose) & {both}), bit_count({both}))")
+    sides = F.expr(f"bit_count(x.sketch ^ y.sketch) / {_WINDOW_HOURS}")
+    return (
+        members.alias("x")
+        .join(members.hint("merge").alias("y"), "bucket")
+        .where("x.symbol < y.symbol")
+        .where((directions <= _MOST_DIFFERING_DIRECTIONS) | (sides <= _MOST_DIFFERING_SIDES))
+        .selectExpr("x.symbol AS symbol_a", "y.symbol AS symbol_b")
+        .distinct()
+    )
+
+
+def _hash_grid(series: pa.RecordBatch, start: int) -> Iterator[pa.RecordBatch]:
+    owners, windows, matrix = _windows(series, start)
+    centred = np.nan_to_num(matrix - np.nanmedian(matrix, axis=1, keepdims=True))
+    # A window without any move adds nothing to a correlation.
+    telling = (np.count_nonzero(~np.isnan(matrix), axis=1) >= _RUN) & centred.any(axis=1)
+    if not telling.any():
+        return
+    owners, windows, plain = owners[telling], windows[telling], centred[telling]
+    sizes = np.where(plain == 0, np.nan, np.abs(plain))
+    limit = _CLIP_AT_MEDIANS * np.nanmedian(sizes, axis=1, keepdims=True)
+    chance = np.random.default_rng(start)
+
+    def sides(values: np.ndarray, bits: int) -> np.ndarray:
+        planes, _ = np.linalg.qr(chance.standard_normal((_WINDOW_HOURS, bits)))
+        return _as_bits(values @ planes > 0)
+
+    sketches = [_as_bits(plain != 0), _as_bits(plain > 0), sides(plain, _WINDOW_HOURS)]
+    symbols = series["symbol"].take(owners)
+    views = [np.clip(plain, -limit, limit)] * _CLIPPED_TABLES + [plain] * _PLAIN_TABLES
+    for table, values in enumerate(views):
+        place = (windows * _WINDOW_HOURS + start) * len(views) + table
+        buckets = place << _BITS_PER_TABLE | sides(values, _BITS_PER_TABLE)
+        names = ["symbol", "bucket", "moved", "rose", "sketch"]
+        yield pa.record_batch([symbols, buckets, *sketches], names)
+
+
+def _windows(series: pa.RecordBatch, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the row and number of every window that has returns, and these with NaN for gaps."""
+    owners = series["hours"].value_parent_indices().to_numpy()
+    windows, columns = np.divmod(series["hours"].flatten().to_numpy() - start, _WINDOW_HOURS)
+    opens = np.append(True, (np.diff(owners) != 0) | (np.diff(windows) != 0))
+    matrix = np.full((opens.sum(), _WINDOW_HOURS), np.nan)
+    matrix[np.cumsum(opens) - 1, columns] = series["returns"].flatten().to_numpy(False)
+    return owners[opens], windows[opens], matrix
+
+
+def _as_bits(flags: np.ndarray) -> np.ndarray:
+    return flags @ (1 << np.arange(flags.shape[1]))
