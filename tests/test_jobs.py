@@ -21,8 +21,9 @@ from tickloom.plans.bronze import RejectedRowsError, merge_bronze
 from tickloom.schemas import BRONZE, EVENT_COLUMNS, MESSAGE, SILVER, SNAPSHOT
 from tickloom.session import scratch_path
 from tickloom.sources.lake import Lake
+from tickloom.sources.layer import Layer
 from tickloom.sources.offsets import ConsumerOffsets
-from tickloom.sources.tables import Layer, Table
+from tickloom.sources.tables import Table
 from tickloom.sources.topic import FolderTopic
 
 NOW = datetime(2026, 8, 6, 10, 40)
@@ -324,7 +325,6 @@ def test_set_up_finishes_an_interrupted_import_and_follows_new_versions(spark, l
     old_folder = lake.silver.folder.path
     silver.repair_duplicates(lake)
     lake.silver.append(frame(spark, [event("a", NOW + timedelta(days=1), 5.0)], SILVER))
-    setup.register(lake, "prices")
     assert spark.table("prices.silver").count() == 2
     assert spark.table("prices.latest_prices").first().price_usd == 5.0
     assert spark.read.parquet(old_folder).count() == 3
@@ -332,6 +332,23 @@ def test_set_up_finishes_an_interrupted_import_and_follows_new_versions(spark, l
         setup.register(Lake.at(spark, str(tmp_path / "other")), "prices")
 
 
+def test_a_widened_silver_is_served_and_filled_by_later_promotions(spark, lake):
+    def load(symbol, volume):
+        row = event(symbol, NOW, raw_payload=payload(symbol, NOW, volume=volume))
+        lake.bronze.append(frame(spark, [row], BRONZE))
+        silver.merge_silver(lake, NOW)
+
+    setup.set_up(lake, "widened")
+    load("old", 5)
+    assert [silver.widen_silver(lake, "volume", "double") for _ in range(2)] == [True, False]
+    load("new", 7.5)
+    served = spark.sql("SELECT symbol, volume FROM widened.silver").collect()
+    assert dict(served) == {"old": 5.0, "new": 7.5}
+    assert spark.table("widened.latest_prices").toArrow().shape == (2, 4)
+    with pytest.raises(ValueError, match="unused column"):
+        silver.widen_silver(lake, "Symbol", "string")
+
+
 def test_updating_the_summary_twice_changes_nothing(spark, folder):
     stored = frame(spark, [event("a", NOW, 1.0)], SILVER)
     bronze = frame(spark, [event("a", NOW, 1.0), event("a", NOW + MINUTE, 3.0)], BRONZE)

@@ -12,7 +12,9 @@ from tests.compare import assert_same_rows, plan_of
 from tests.rows import event, frame, write_rows
 from tickloom.schemas import MESSAGE, SILVER
 from tickloom.session import scratch_path, session_settings, shared_folder
-from tickloom.sources.tables import KeyedTable, Layer, Table
+from tickloom.sources import layer
+from tickloom.sources.location import Location
+from tickloom.sources.tables import KeyedTable, Table
 from tickloom.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 
 AT = datetime(2026, 3, 8, 2, 30, 40)
@@ -69,13 +71,47 @@ def test_files_left_by_a_killed_job_are_not_committed_by_the_next(spark, lake):
     assert lake.silver.read().count() == 1
 
 
-def test_trusted_ids_are_compared_only_from_the_minute_of_the_batch_on(spark, folder):
-    stored = [event("a", AT.replace(second=1)), event("b", AT - DAY, event_id="reused")]
-    batch = silver_rows(spark, event("a", AT), event("b", AT, event_id="reused"), event("c", AT))
-    Layer(folder, SILVER).append(silver_rows(spark, *stored))
-    for trust_ids, unseen in ((False, ["c"]), (True, ["b", "c"])):
-        rows = Layer(folder, SILVER, trust_ids=trust_ids).unseen(batch).collect()
-        assert sorted(row.symbol for row in rows) == unseen
+def test_a_large_layer_reads_only_the_dates_that_a_batch_points_to(spark, lake, monkeypatch):
+    monkeypatch.setattr(layer, "MAX_SCANNED_ID_BYTES", 0)
+    borrowed = event("x", AT - 2 * DAY, event_id=event("b", AT)["event_id"])
+    lake.silver.append(silver_rows(spark, event("old", AT - DAY), borrowed, event("a", AT)))
+
+    def unseen(*batch):
+        rows = lake.silver.unseen(silver_rows(spark, *batch))
+        days = {Path(file).parent.name[-2:] for file in rows.inputFiles()}
+        return [row.symbol for row in rows.collect()], days
+
+    assert unseen(event("a", AT), event("c", AT)) == (["c"], {"08"})
+    assert unseen(event("b", AT)) == ([], {"06", "08"})
+    lake.silver.append(silver_rows(spark, event("y", AT - 3 * DAY, event_id="foreign")))
+    assert unseen(event("z", AT, event_id="foreign")) == ([], {"05"})
+    assert unseen(event("z", AT, event_id=event("old", AT - DAY)["event_id"]))[0] == []
+
+
+def test_compaction_keeps_rows_readers_and_other_dates(spark, lake, monkeypatch):
+    def files():
+        return dict(silver.placed().groupBy("ingest_date").agg(F.collect_set("file")).collect())
+
+    def fail(*_):
+        raise ConnectionError("stopped for the test")
+
+    silver, today, yesterday = lake.silver, AT.date(), (AT - DAY).date()
+    silver.serve_as("default.compacted")
+    for symbol in "cab":
+        silver.append(silver_rows(spark, event(symbol, AT), event(symbol, AT - DAY)))
+    before, opened_earlier = files(), silver.read()
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(Location, "write_text", fail)
+        silver.compact([yesterday])
+    assert len(files()[yesterday]) == 3
+
+    assert silver.compact([yesterday]) == silver.compact([yesterday, date.min]) == {yesterday: 3}
+    (merged,) = files()[yesterday]
+    assert [row.symbol for row in spark.read.parquet(merged).collect()] == ["a", "b", "c"]
+    assert sorted(files()[today]) == sorted(before[today])
+    silver.append(silver_rows(spark, event("late", AT - DAY)))
+    counts = [rows.count() for rows in (opened_earlier, silver.read(), spark.table("compacted"))]
+    assert counts == [6, 7, 7]
 
 
 def test_a_named_batch_is_appended_once(spark, folder):

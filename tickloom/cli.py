@@ -57,7 +57,9 @@ _OPTIONS = {
     "last-day": {"type": date.fromisoformat, "help": "last run date to read"},
     "strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
     "keep-repeats": {"action": "store_true", "help": "store all of a new event's first messages"},
-    "trust-ids": {"action": "store_true", "help": "compare a batch only with its own dates"},
+    "date": {"type": date.fromisoformat, "action": "append", "help": "may be given repeatedly"},
+    "field": {"help": "top-level name in Bronze's payloads"},
+    "type": {"help": "double, bigint, string or boolean"},
     "bronze-history": {"help": "Parquet files to import into Bronze"},
     "silver-history": {"help": "Parquet files to import into Silver"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -82,8 +84,7 @@ class _Call(argparse.Namespace):
         return Location(self.spark, path)
 
     def open_lake(self) -> Lake:
-        archive, trust_ids = getattr(self, "archive", None), getattr(self, "trust_ids", False)
-        return Lake.at(self.spark, self.lake, archive_path=archive, trust_ids=trust_ids)
+        return Lake.at(self.spark, self.lake, archive_path=getattr(self, "archive", None))
 
     def open_topic(self) -> Topic:
         if self.brokers:
@@ -129,7 +130,7 @@ def _publish(call: _Call):
     optional=(
         *_TOPIC_OPTIONS,
         *("group", "archive", "database", "as-of", "lookback"),
-        *("strict", "keep-repeats", "trust-ids"),
+        *("strict", "keep-repeats"),
     ),
 )
 def _ingest(call: _Call):
@@ -158,7 +159,7 @@ def _archive(call: _Call):
     return intake.archive_runs(call.open_lake(), messages)
 
 
-@_command("lake", optional=("as-of", "lookback", "strict", "trust-ids"))
+@_command("lake", optional=("as-of", "lookback", "strict"))
 def _promote(call: _Call):
     """Promote recent Bronze rows to Silver."""
     return silver.merge_silver(call.open_lake(), call.now, call.lookback, call.strict)
@@ -208,6 +209,18 @@ def _repair(call: _Call):
     return {"repaired_events": silver.repair_duplicates(call.open_lake()).count()}
 
 
+@_command("lake", "date")
+def _compact(call: _Call):
+    """Merge the small files of some dates of Silver into few, ordered ones."""
+    return {str(day): rows for day, rows in call.open_lake().silver.compact(call.date).items()}
+
+
+@_command("lake", "field", "type")
+def _widen(call: _Call):
+    """Add a payload field to Silver as a column, filling its history from Bronze."""
+    return {"added": silver.widen_silver(call.open_lake(), call.field, call.type)}
+
+
 @_command("topic", "lake", "checkpoint", optional=(*_TOPIC_OPTIONS, "archive", "as-of", "lookback"))
 def _stream(call: _Call):
     """Stream the topic's backlog into the lake; exit with status 1 if the quality gate fails."""
@@ -221,7 +234,7 @@ def _stream(call: _Call):
     "topic",
     "lake",
     "checkpoint",
-    optional=(*_TOPIC_OPTIONS, "group", "archive", "lookback", "trust-ids"),
+    optional=(*_TOPIC_OPTIONS, "group", "archive", "lookback"),
 )
 def _live(call: _Call):
     """Ingest without pause until interrupted."""

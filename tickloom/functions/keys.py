@@ -18,3 +18,13 @@ def event_id_for(symbol: ColumnOrName, polled_at: ColumnOrName) -> Column:
     """
     digest = F.sha2(F.concat(symbol, F.lit(":"), iso_minute(polled_at)), 256)
     return F.substring(digest, 1, EVENT_ID_DIGITS)
+
+
+def follows_key_rule() -> Column:
+    """Tell whether a row's ``event_id`` is the one that its symbol and poll time give."""
+    return F.col("event_id") == event_id_for("symbol", "ingested_at")
+
+
+def has_key_form() -> Column:
+    """Tell whether ``event_id`` could be that of some symbol and minute."""
+    return F.col("event_id").rlike(rf"\A[0-9a-f]{{{EVENT_ID_DIGITS}}}\z")

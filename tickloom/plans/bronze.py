@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tickloom.defaults import RUN_INTERVAL
 from tickloom.functions.clock import slot_of
 from tickloom.operators.decode import invalid_texts, valid_events
-from tickloom.operators.frames import cached
+from tickloom.operators.frames import cached, pin
 from tickloom.operators.merge import BY_POSITION, first_per_key
 from tickloom.sources.lake import Lake
+from tickloom.sources.layer import Layer
 from tickloom.sources.offsets import Positions
-from tickloom.sources.tables import Layer
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,20 @@ class LoadReport:
 
 def first_of_each_event(order: Sequence[str] = BY_POSITION) -> Selection:
     """Select one row per unseen event: its first by ``order``."""
-    return lambda events, layer: layer.unseen(first_per_key(events, ["event_id"], order))
+
+    def select(events: DataFrame, layer: Layer) -> DataFrame:
+        stored = pin(layer.stored_ids(events))
+
+        def unseen(rows: DataFrame) -> DataFrame:
+            return rows.join(stored.for_join(), "event_id", "left_anti") if stored.count else rows
+
+        # A broadcast drops stored events before their payloads are shuffled. A shuffled join comes
+        # second instead, when each event is down to one row and already partitioned by its id.
+        if stored.is_small:
+            return first_per_key(unseen(events), ["event_id"], order)
+        return unseen(first_per_key(events, ["event_id"], order))
+
+    return select
 
 
 def first_run_of_each_event(interval: timedelta = RUN_INTERVAL) -> Selection:
@@ -55,9 +68,8 @@ def first_run_of_each_event(interval: timedelta = RUN_INTERVAL) -> Selection:
 
     def select(events: DataFrame, layer: Layer) -> DataFrame:
         in_runs = events.withColumn("run", slot_of("appended_at", interval))
-        first_runs = in_runs.groupBy("event_id").agg(
-            F.min("run").alias("run"), F.min("ingested_at").alias("ingested_at")
-        )
+        keys = in_runs.select("event_id", "run", "symbol", "ingested_at")
+        first_runs = first_per_key(keys, ["event_id"], ["run"])
         return in_runs.join(layer.unseen(first_runs), ["event_id", "run"], "left_semi")
 
     return select

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.defaults import LOADER_GROUP, LOOKBACK
 from tickloom.functions.clock import moment
@@ -95,10 +94,8 @@ def check_lake(
     since = cutoff(as_of, lookback)
     if promoted is None:
         unpriced = lake.bronze.read(since).where("price_usd IS NULL")
-        counts = unpriced.groupBy("event_id").agg(
-            F.count("*").alias("copies"), F.min("ingested_at").alias("ingested_at")
-        )
-        refused = lake.silver.unseen(counts).selectExpr("coalesce(sum(copies), 0)").first()[0]
+        counts = unpriced.groupBy("event_id", "symbol", "ingested_at").count()
+        refused = lake.silver.unseen(counts).selectExpr("coalesce(sum(count), 0)").first()[0]
     else:
         refused = promoted.unresolved
     return check_quality(lake.silver.read(since), lookback, refused)

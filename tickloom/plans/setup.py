@@ -2,13 +2,13 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickloom.analytics.serving import LATEST_PRICES_SQL, LATEST_PRICES_VIEW
 from tickloom.operators.frames import conform
+from tickloom.sources.catalog import literal
 from tickloom.sources.lake import Lake
-from tickloom.sources.location import Location
-from tickloom.sources.tables import Layer
+from tickloom.sources.layer import Layer
 
 
 def set_up(
@@ -38,18 +38,18 @@ def import_history(layer: Layer, history: DataFrame) -> int:
 
 
 def register(lake: Lake, database: str) -> None:
-    """Make the lake's current content visible to SQL in ``database``.
+    """Make the lake visible to SQL in ``database``.
 
     It gets the external tables ``bronze`` and ``silver``, the view ``bronze_payloads``, which has
-    each payload as a variant, and the latest-price view. Call this again after a load to pick up
-    new dates and versions; no data is touched.
+    each payload as a variant, and the latest-price view. From then on every load, stream batch and
+    rewrite keeps them current. No data is touched.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
     spark = lake.root.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_literal(lake.root)}")
-    _register_layer(spark, f"`{database}`.bronze", lake.bronze)
-    _register_layer(spark, f"`{database}`.silver", lake.silver)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(lake.root)}")
+    lake.bronze.serve_as(f"`{database}`.bronze")
+    lake.silver.serve_as(f"`{database}`.silver")
     spark.sql(
         f"CREATE OR REPLACE VIEW `{database}`.bronze_payloads AS"
         " SELECT event_id, symbol, ingested_at, ingest_date, try_parse_json(raw_payload) AS payload"
@@ -57,26 +57,3 @@ def register(lake: Lake, database: str) -> None:
     )
     latest = LATEST_PRICES_SQL.format(silver=f"`{database}`.silver")
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{LATEST_PRICES_VIEW} AS {latest}")
-
-
-def _register_layer(spark: SparkSession, table: str, layer: Layer) -> None:
-    folder = layer.folder
-    folder.create_folder()
-    if spark.catalog.tableExists(table):
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-        location = next((row.data_type for row in details if row.col_name == "Location"), "/")
-        registered = Location(spark, location).uri()
-        if not registered.startswith(f"{layer.root.uri()}/"):
-            raise ValueError(f"{table} exists and does not belong to this lake")
-        if registered != folder.uri():
-            # The table is external, so this only forgets where an earlier version lies.
-            spark.sql(f"DROP TABLE {table}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({layer.stored_schema.toDDL()}) USING parquet"
-        f" PARTITIONED BY (ingest_date) LOCATION {_literal(folder)}"
-    )
-    spark.catalog.recoverPartitions(table)
-
-
-def _literal(location: Location) -> str:
-    return "'" + location.uri().replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,8 @@
 """Filling and repairing Silver, the clean layer in which every event has a price."""
 
 import logging
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -8,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOOKBACK
+from tickloom.functions import evaluated_once, strict_json
 from tickloom.functions.clock import moment
+from tickloom.functions.layout import has_only_usual_fields
 from tickloom.operators.decode import decode_events
-from tickloom.operators.frames import cached, conform, spread
+from tickloom.operators.frames import cached, conform, pin, spread
 from tickloom.operators.merge import BY_VALUES, first_per_key
 from tickloom.plans.bronze import RejectedRowsError
 from tickloom.schemas import SILVER
@@ -18,6 +22,13 @@ from tickloom.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+_FIELD_READERS = {
+    "double": strict_json.json_number,
+    "bigint": strict_json.json_integer,
+    "string": strict_json.json_string,
+    "boolean": strict_json.json_boolean,
+}
+
 
 @dataclass(frozen=True)
 class PromotionReport:
@@ -45,7 +56,8 @@ def promote(lake: Lake, candidates: DataFrame, strict: bool = False) -> Promotio
         copies=F.count_if("unpriced"),
     )
     with cached(lake.silver.unseen(best_rows)) as pending:
-        priced, rejected, unresolved = pending.selectExpr(
+        oldest, priced, rejected, unresolved = pending.selectExpr(
+            "min(ingested_at)",
             "count(price_usd)",
             "coalesce(sum(copies), 0)",
             "coalesce(sum(copies) FILTER (WHERE unpriced), 0)",
@@ -55,7 +67,10 @@ def promote(lake: Lake, candidates: DataFrame, strict: bool = False) -> Promotio
         if rejected:
             lake.quarantine.add_unpriced(pending.where("copies > 0"))
         # Writing to Silver invalidates the cached rows, so it comes last.
-        inserted = lake.silver.append(pending.where("NOT unpriced")) if priced else 0
+        inserted = 0
+        if priced:
+            rows, fields = pending.where("NOT unpriced"), lake.silver.added_columns
+            inserted = lake.silver.append(_with_payload_fields(rows, lake, fields, oldest))
     log.info("Silver: %d inserted, %d rejected", inserted, rejected)
     return PromotionReport(inserted, rejected, unresolved)
 
@@ -95,7 +110,44 @@ def reprocess_silver(lake: Lake) -> int:
         rejects = decoded.where("reason IS NOT NULL")
         lake.quarantine.add_payloads(rejects.selectExpr("stored_id AS event_id", "reason", "raw"))
         events = conform(decoded.where("reason IS NULL"), SILVER)
-        return lake.silver.replace(first_per_key(events, ["event_id"], BY_VALUES))
+        firsts = first_per_key(events, ["event_id"], BY_VALUES)
+        return lake.silver.replace(_with_payload_fields(firsts, lake, lake.silver.added_columns))
+
+
+def widen_silver(lake: Lake, field: str, kind: str) -> bool:
+    """Give Silver a nullable column for a top-level payload field; tell whether it is new.
+
+    A row takes the value from the Bronze rows of its own id, symbol and poll time that hold one of
+    that ``kind``: the earliest loaded, then the least. Later promotions fill the column the same
+    way. The widened table is a new version, so the old one is served until it is complete.
+    """
+    if kind not in _FIELD_READERS:
+        raise ValueError(f"the type must be one of {', '.join(_FIELD_READERS)}")
+    if lake.silver.added_columns.get(field) == kind:
+        return False
+    taken = {name.lower() for name in lake.silver.placed([]).columns}
+    if not re.fullmatch(r"[A-Za-z]\w*", field, re.ASCII) or field.lower() in taken:
+        raise ValueError(f"{field!r} is not a plain, unused column name")
+    added = {field: kind}
+    lake.silver.replace(_with_payload_fields(lake.silver.read(), lake, added), added)
+    return True
+
+
+def _with_payload_fields(
+    rows: DataFrame, lake: Lake, fields: Mapping[str, str], since: datetime | None = None
+) -> DataFrame:
+    poll = ["event_id", "symbol", "ingested_at"]
+    for field, kind in fields.items():
+        sources = (
+            spread(lake.bronze.read(since).where(~has_only_usual_fields("raw_payload")))
+            .withColumn("value", evaluated_once(strict_json.parse_members("raw_payload")[field]))
+            .select(*poll, "loaded_at", _FIELD_READERS[kind](F.col("value")).alias("_value"))
+            .where("_value IS NOT NULL")
+        )
+        values = pin(first_per_key(sources, poll, ["loaded_at", "_value"]).drop("loaded_at"))
+        joined = rows.join(values.for_join(), poll, "left")
+        rows = joined.withColumn(field, F.col("_value")).drop("_value")
+    return rows
 
 
 def repair_duplicates(lake: Lake) -> DataFrame:

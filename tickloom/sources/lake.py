@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.sources.archive import Archive
+from tickloom.sources.layer import Layer
 from tickloom.sources.location import Location
 from tickloom.sources.offsets import ConsumerOffsets
 from tickloom.sources.quarantine import Quarantine
-from tickloom.sources.tables import Layer
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,6 @@ class Lake:
         path: str,
         *,
         archive_path: str | None = None,
-        trust_ids: bool = False,
         bronze: DataFrame | None = None,
         silver: DataFrame | None = None,
         offsets: DataFrame | None = None,
@@ -38,16 +37,13 @@ class Lake:
         """Open the lake at ``path``. Nothing is created until a job writes.
 
         ``bronze``, ``silver`` and ``offsets`` are existing rows that the tables start from. They
-        are read in place and never changed, which suits trial runs against production data. For
-        ``trust_ids`` see :class:`tickloom.sources.tables.Layer`.
+        are read in place and never changed, which suits trial runs against production data.
         """
         root = Location(spark, path)
         return cls(
             root=root,
-            bronze=Layer(root / "bronze", schemas.BRONZE, bronze, trust_ids=trust_ids),
-            silver=Layer(
-                root / "silver", schemas.SILVER, silver, clustered=True, trust_ids=trust_ids
-            ),
+            bronze=Layer(root / "bronze", schemas.BRONZE, bronze),
+            silver=Layer(root / "silver", schemas.SILVER, silver, clustered=True),
             quarantine=Quarantine(root / "quarantine"),
             offsets=ConsumerOffsets(root / "offsets", offsets),
             archive=Archive(Location(spark, archive_path)) if archive_path else None,

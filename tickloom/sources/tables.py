@@ -8,19 +8,18 @@ import json
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import date_of, to_utc
+from tickloom.functions.clock import date_of
 from tickloom.operators.frames import conform, empty_frame, pin
-from tickloom.operators.merge import absent_from, enforce_required, recent_rows
+from tickloom.operators.merge import absent_from, enforce_required
 from tickloom.sources.location import Location
 
 
-def _append(rows: DataFrame, folder: Location, *partition_by: str) -> int:
+def append_rows(rows: DataFrame, folder: Location, *partition_by: str) -> int:
     """Append ``rows`` to a folder and return their number, counted during the write."""
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
@@ -54,7 +53,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Append ``rows`` and return their number."""
-        return _append(enforce_required(conform(rows, self.schema), self.schema), self.folder)
+        return append_rows(enforce_required(conform(rows, self.schema), self.schema), self.folder)
 
     def append_once(self, name: str, rows: DataFrame) -> int:
         """Append ``rows`` all at once, unless a batch of that name is stored already."""
@@ -72,7 +71,7 @@ class Table:
 
 
 @dataclass(frozen=True)
-class _Versions:
+class Versions:
     """Numbered subfolders, of which the newest that holds a completion note is current."""
 
     root: Location
@@ -91,93 +90,9 @@ class _Versions:
     def note(version: Location) -> Location:
         return version / "_COMPLETE"
 
-
-@dataclass(frozen=True)
-class Layer:
-    """Bronze or Silver: events keyed by ``event_id`` and partitioned by the date of their poll.
-
-    ``history`` holds rows that count as stored but live elsewhere and are never changed. It lets a
-    layer start as a copy of an existing table without copying any data.
-
-    A ``clustered`` layer gives each file one range of symbol and time, in order.
-
-    With ``trust_ids``, ids are known to follow the symbol-and-minute rule, so a batch is compared
-    only with the dates from its own oldest poll on instead of the whole layer.
-    """
-
-    root: Location
-    schema: StructType
-    history: DataFrame | None = None
-    clustered: bool = False
-    trust_ids: bool = False
-
-    @property
-    def folder(self) -> Location:
-        """The folder of the current version."""
-        versions = _Versions(self.root)
-        return versions.current() or versions.numbered(0)
-
-    @property
-    def stored_schema(self) -> StructType:
-        """The declared columns followed by the partition column."""
-        return StructType([*self.schema, StructField("ingest_date", DateType())])
-
-    def written(self, first_day: date | None = None) -> DataFrame:
-        """Return the rows in the layer's own folder, with their ``ingest_date``.
-
-        The files of dates before ``first_day`` aren't even listed.
-        """
-        spark, folder = self.root.spark, self.folder
-        first = f"ingest_date={first_day or ''}"
-        days = [(folder / name).path for name in folder.names() if name >= first]
-        if not days:
-            return empty_frame(spark, self.stored_schema)
-        return spark.read.schema(self.stored_schema).option("basePath", folder.path).parquet(*days)
-
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """Return all rows, or those polled at or after ``since``."""
-        rows = self.written(since and to_utc(since).date()).drop("ingest_date")
-        if self.history is not None and _Versions(self.root).current() is None:
-            rows = conform(self.history, self.schema).unionByName(rows)
-        return rows if since is None else recent_rows(rows, since)
-
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """Return the rows of the current version as a stream, in the order of their loads."""
-        folder = self.folder
-        folder.create_folder()
-        return Table(folder, self.schema).stream(max_batch_bytes)
-
-    def unseen(self, events: DataFrame) -> DataFrame:
-        """Keep the ``events`` whose id the layer lacks."""
-        oldest = events.agg(F.min("ingested_at")).first()[0] if self.trust_ids else None
-        since = oldest and oldest.replace(second=0, microsecond=0)
-        return absent_from(events, self.read(since), ["event_id"])
-
-    def append(self, events: DataFrame) -> int:
-        """Append ``events`` and return their number. A null in a required column stores none."""
-        return _append(self._laid_out(events), self.folder, "ingest_date")
-
-    def replace(self, events: DataFrame) -> int:
-        """Make ``events`` the layer's whole content, as a new version, and return their number."""
-        versions = _Versions(self.root)
-        version = versions.fresh()
-        count = _append(self._laid_out(events), version, "ingest_date")
-        versions.note(version).write_text(json.dumps({"rows": count}))
-        return count
-
-    def _laid_out(self, events: DataFrame) -> DataFrame:
-        rows = enforce_required(conform(events, self.schema), self.schema)
-        rows = rows.withColumn("ingest_date", date_of("ingested_at"))
-        if not self.clustered:
-            return rows
-        order = ["ingest_date", "symbol", "ingested_at"]
-        # Ranges split a busy symbol by time, and a flood of equal rows by the task that read them.
-        return (
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*order, "_origin")
-            .drop("_origin")
-            .sortWithinPartitions(*order)
-        )
+    def current_note(self) -> dict:
+        version = self.current()
+        return json.loads(self.note(version).read_text()) if version else {}
 
 
 @dataclass(frozen=True)
@@ -227,8 +142,7 @@ class KeyedTable:
         return date_of(self.dated_by).cast("string") if self.dated_by else F.lit("all")
 
     def _parts(self) -> dict[str, str]:
-        version = _Versions(self.root).current()
-        return json.loads(_Versions.note(version).read_text()) if version else {}
+        return Versions(self.root).current_note()
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         spark = self.root.spark
@@ -237,7 +151,7 @@ class KeyedTable:
         return spark.read.schema(self.schema).parquet(*((self.root / f).path for f in folders))
 
     def _write(self, rows: DataFrame, parts: dict[str, str]) -> None:
-        versions = _Versions(self.root)
+        versions = Versions(self.root)
         version = versions.fresh()
         rows.withColumn("part", self._part()).write.partitionBy("part").parquet(version.path)
         rewritten = {part: f"{version.name}/{part}" for part in version.names()}
