@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, assert_same_table, rows_of, run_duck
 from tests.rows import event, frame, message, payload, write_rows
 from tickloom.defaults import LOADER_GROUP
 from tickloom.operators import groups
+from tickloom.plans.setup import set_up
 from tickloom.queries import AS_OF, duckdb_sql
 from tickloom.queries.streaming import stream_live_broker
 from tickloom.schemas import MESSAGE, SILVER
@@ -183,12 +184,23 @@ def test_ruling_points_out_thins_a_busy_symbol_and_loses_no_alert(spark, folder,
     assert possible_alerts(silver, 1.05, 0.95).count() < len(rows) / 10
 
 
-def test_the_live_loader_catches_up_with_the_topic(spark, awkward_dir, expected):
-    result = stream_live_broker(spark, awkward_dir).collect()
-    ends = expected("consumer_lag").select(["msg_partition", "end_offset"])
-    assert {(row.msg_partition, row.next_offset) for row in result} == set(rows_of(ends))
-    assert sum(row.events_stored for row in result) == len(expected("dedupe_events"))
-    assert sum(row.messages_quarantined for row in result) == len(expected("quarantine_messages"))
+def test_the_live_loader_does_what_the_next_scheduled_run_would(spark, awkward_dir, expected):
+    result = stream_live_broker(spark, awkward_dir).toPandas()
+    statement = "SELECT msg_partition, max(msg_offset) + 1 FROM topic_messages GROUP BY 1"
+    ends = run_duckdb(statement, awkward_dir)
+    assert dict(zip(result.msg_partition, result.next_offset)) == dict(rows_of(ends)) | {1: 10**12}
+
+    added = expected("ingest_run").to_pandas()
+    held = set(run_duckdb("FROM silver_prices", awkward_dir)["event_id"].to_pylist())
+    bronze = added[added.layer == "bronze"]
+    promoted = bronze.event_id.isin(held | set(added[added.layer == "silver"].event_id))
+    assert result.events_stored.sum() == len(bronze)
+    assert result.events_promoted.sum() == promoted.sum() > 0
+    assert result.events_stranded.sum() == bronze[~promoted].price_usd.count() > 0
+    unread = {row[:2] for row in rows_of(expected("drain_topic"))}
+    refused = unread & {row[:2] for row in rows_of(expected("quarantine_messages"))}
+    assert result.messages_quarantined.sum() == len(refused)
+    assert "no rows landed" not in str(result.gate_failures[0])
 
 
 @dataclass
@@ -197,11 +209,12 @@ class UnreachableAtFirst:
 
     topic: FolderTopic
     outages: int
+    error: str = "java.net.ConnectException: made-up outage"
 
-    def stream(self):
+    def stream(self, start):
         self.outages -= 1
-        messages = self.topic.stream()
-        return messages if self.outages < 0 else messages.where("boolean(raise_error('outage'))")
+        messages, failing = self.topic.stream(start), f"boolean(raise_error('{self.error}'))"
+        return messages if self.outages < 0 else messages.where(failing)
 
 
 def impatient_loader(lake, folder, outages, **settings):
@@ -216,7 +229,8 @@ def impatient_loader(lake, folder, outages, **settings):
     )
 
 
-def test_the_live_loader_outlasts_an_outage_and_keeps_reading(lake, folder):
+def test_the_live_loader_outlasts_an_outage_and_keeps_the_view_current(spark, lake, folder):
+    set_up(lake, "live")
     loader = impatient_loader(lake, folder, outages=2, clock=lambda: AS_OF)
 
     def wait_for(offset):
@@ -229,13 +243,14 @@ def test_the_live_loader_outlasts_an_outage_and_keeps_reading(lake, folder):
     worker.start()
     try:
         wait_for(1)
-        later = message(1, payload("b", AS_OF), AS_OF)
+        later = message(1, payload("b", AS_OF - timedelta(minutes=45)), AS_OF)
         write_rows(Path(folder.path) / "topic/1.parquet", [later], MESSAGE)
         wait_for(2)
     finally:
         loader.stop()
         worker.join()
     assert sorted(row.symbol for row in lake.silver.read().collect()) == ["a", "b"]
+    assert sorted(row.symbol for row in spark.table("live.latest_prices").collect()) == ["a", "b"]
 
 
 def test_the_live_loader_gives_up_on_an_endless_outage(lake, folder):
@@ -243,6 +258,14 @@ def test_the_live_loader_gives_up_on_an_endless_outage(lake, folder):
         impatient_loader(lake, folder, outages=9, max_failures_in_a_row=1).run()
 
 
+def test_the_live_loader_does_not_retry_a_fault_that_is_no_outage(lake, folder):
+    loader = impatient_loader(lake, folder, outages=9)
+    loader.topic.error = "made-up bug"
+    with pytest.raises(StreamingQueryException, match="made-up bug"):
+        loader.run()
+    assert loader.topic.outages == 8
+
+
 def test_the_gate_runs_although_no_batch_did(lake, folder):
     topic = FolderTopic(folder / "topic")
     topic.folder.create_folder()

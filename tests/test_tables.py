@@ -159,10 +159,12 @@ def test_a_folder_topic_keeps_keys_together_and_offsets_rising(spark, folder):
     assert len({(row.msg_key, row.msg_partition) for row in rows}) == 5
 
 
-def test_kafka_is_read_from_the_stored_positions(spark):
-    topic = KafkaTopic(spark, "broker.invalid:9092", "prices", partitions=3)
-    starts = json.loads(topic.reader_options({1: 7, 8: 2})["startingOffsets"])
-    assert starts == {"prices": {"0": -2, "1": 7, "2": -2}}
+def test_kafka_is_read_from_the_stored_positions_that_it_retains(spark, monkeypatch, caplog):
+    monkeypatch.setattr(KafkaTopic, "retained", lambda _: dict.fromkeys(range(4), range(5, 9)))
+    topic = KafkaTopic(spark, "broker.invalid:9092", "prices")
+    starts = json.loads(topic.reader_options({1: 7, 2: 4, 3: 10, 8: 2})["startingOffsets"])
+    assert starts == {"prices": {"0": 5, "1": 7, "2": 5, "3": 5}}
+    assert [record.args[2] for record in caplog.records] == ["expired", "ahead", "gone"]
     assert topic.reader_options()["startingOffsets"] == "earliest"
     assert topic.writer_options()["kafka.acks"] == "all"
 

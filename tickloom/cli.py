@@ -42,7 +42,7 @@ _OPTIONS = {
     "lake": {"help": "root folder of the tables"},
     "topic": {"help": "folder of the topic, or its name if --brokers is given"},
     "brokers": {"help": "Kafka bootstrap servers"},
-    "partitions": {"type": int, "default": 8, "help": "number of partitions of the topic"},
+    "partitions": {"type": int, "default": 8, "help": "partitions to publish to in a folder topic"},
     "kafka-option": {"action": "append", "metavar": "KEY=VALUE", "help": "for the connector"},
     "group": {"default": LOADER_GROUP, "help": "consumer group"},
     "archive": {"help": "root folder of the JSON-lines archive"},
@@ -89,7 +89,7 @@ class _Call(argparse.Namespace):
     def open_topic(self) -> Topic:
         if self.brokers:
             extra = dict(option.split("=", 1) for option in self.kafka_option or ())
-            return KafkaTopic(self.spark, self.brokers, self.topic, self.partitions, options=extra)
+            return KafkaTopic(self.spark, self.brokers, self.topic, options=extra)
         return FolderTopic(self.at(self.topic), self.partitions)
 
 
@@ -152,6 +152,14 @@ def _drain(call: _Call):
     return {"landed": intake.drain_topic(call.open_topic(), offsets, landing, call.now, call.group)}
 
 
+@_command("topic", "lake", "landing", optional=(*_TOPIC_OPTIONS, "group", "as-of"))
+def _resume(call: _Call):
+    """Drain after resetting positions that have expired or lie beyond their partition's end."""
+    landing, offsets = Table(call.at(call.landing), schemas.MESSAGE), call.open_lake().offsets
+    plan = intake.resume_group(call.open_topic(), offsets, landing, call.now, call.group)
+    return [step._asdict() for step in plan]
+
+
 @_command("topic", "lake", "first-day", optional=(*_TOPIC_OPTIONS, "archive"))
 def _archive(call: _Call):
     """Archive the topic run by run, from a day that it still retains in full."""

@@ -80,7 +80,7 @@ def run_ingest(
     """
     archived, loaded = load_unread(lake, topic, as_of, group, select, strict)
     promoted = merge_silver(lake, as_of, lookback, strict)
-    lake.offsets.commit(group, loaded.positions, as_of)
+    lake.offsets.commit(group, loaded.positions, as_of, rewind=True)
     return RunReport(as_of, archived, loaded, promoted, check_lake(lake, as_of, lookback, promoted))
 
 

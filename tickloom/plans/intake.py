@@ -12,7 +12,15 @@ from tickloom.operators.decode import text_fault, utf8_text
 from tickloom.schemas import POSITION_COLUMNS
 from tickloom.sources.archive import Archive
 from tickloom.sources.lake import Lake
-from tickloom.sources.offsets import ConsumerOffsets, end_positions, unread
+from tickloom.sources.offsets import (
+    ConsumerOffsets,
+    Positions,
+    Resumption,
+    end_positions,
+    plan_resumption,
+    start_positions,
+    unread,
+)
 from tickloom.sources.tables import Table
 from tickloom.sources.topic import Topic
 
@@ -42,14 +50,42 @@ def drain_topic(
     The new position is recorded only after they are stored. If a drain stops in between, the next
     one reads them again but finds them landed.
     """
-    start = offsets.positions(group)
+    return _drain(topic, offsets.positions(group), offsets, landing, as_of, group)
+
+
+def resume_group(
+    topic: Topic,
+    offsets: ConsumerOffsets,
+    landing: Table,
+    as_of: datetime,
+    group: str = LOADER_GROUP,
+) -> list[Resumption]:
+    """Drain like :func:`drain_topic`, first resetting the positions that the topic doesn't hold.
+
+    Returns what was found in each partition. The position in one that is gone stays as it is.
+    """
+    plan = plan_resumption(offsets.positions(group), topic.retained())
+    _drain(topic, start_positions(plan), offsets, landing, as_of, group)
+    return plan
+
+
+def _drain(
+    topic: Topic,
+    start: Positions,
+    offsets: ConsumerOffsets,
+    landing: Table,
+    as_of: datetime,
+    group: str,
+) -> int:
     messages = topic.read(start)
     end = end_positions(messages)
     if not end:
         return 0
-    uncommitted = unread(landing.read(), start).select(*POSITION_COLUMNS)
-    landed = landing.append(messages.join(uncommitted, list(POSITION_COLUMNS), "left_anti"))
-    offsets.commit(group, end, as_of)
+    # A recreated partition uses its offsets again, at other times.
+    identity = [*POSITION_COLUMNS, "appended_at"]
+    uncommitted = unread(landing.read(), start).select(*identity)
+    landed = landing.append(messages.join(uncommitted, identity, "left_anti"))
+    offsets.commit(group, end, as_of, rewind=True)
     log.info("landing: %d messages", landed)
     return landed
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tickloom.functions.clock import HOUR, floor_to, moment
+from tickloom.defaults import LOADER_GROUP
+from tickloom.functions.clock import HOUR, floor_to, moment, utc_now
 from tickloom.operators.decode import decode_messages, valid_events
 from tickloom.operators.frames import union_all
 from tickloom.queries import AS_OF, workspace
-from tickloom.schemas import MESSAGE
+from tickloom.schemas import EVENT_COLUMNS, MESSAGE
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.location import Location
 from tickloom.sources.tables import Table
@@ -114,28 +115,43 @@ def stream_late_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return ingest.promotion_outcomes(lake)
 
 
-def stream_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the always-on loader on the real clock until it has caught up with the topic.
+def stream_live_broker(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF
+) -> DataFrame:
+    """Let the always-on loader take over from the scheduled one until it has caught up.
 
-    Returns, per partition, the position reached and the messages stored and quarantined.
+    Its clock stands at ``as_of``, or is the real one if that is None. Returns, per partition, the
+    position reached, the events stored, how many of those Silver holds or are stranded although
+    priced, and the messages quarantined; each row also has the quality gate's verdict.
     """
     data = Dataset(spark, data_dir)
-    lake = workspace(data, archive=True)
-    loader = LiveLoader(lake, data.topic(), lake.root / "checkpoint", every=timedelta(seconds=1))
-    loader.run(until_caught_up=True)
+    lake = workspace(data, bronze=True, silver=True, offsets=True, archive=True)
+    verdict = LiveLoader(
+        lake,
+        data.topic(),
+        lake.root / "checkpoint",
+        every=timedelta(seconds=1),
+        clock=lambda: as_of or utc_now(),
+    ).run(until_caught_up=True)
+    stored = lake.bronze.written().select("msg_partition", *EVENT_COLUMNS)
+    in_silver = lake.silver.stored_ids(stored).withColumn("promoted", F.lit(True))
     refused = lake.quarantine.read().where("msg_partition IS NOT NULL")
     return (
         union_all(
-            lake.offsets.read().select("msg_partition", "next_offset"),
-            lake.bronze.read().select("msg_partition", "ingested_at"),
+            lake.offsets.read().where(F.col("consumer_group") == LOADER_GROUP),
+            stored.join(in_silver, "event_id", "left"),
             refused.select("msg_partition", "reason"),
         )
         .groupBy("msg_partition")
         .agg(
             F.max("next_offset").alias("next_offset"),
             F.count("ingested_at").alias("events_stored"),
+            F.count("promoted").alias("events_promoted"),
+            F.expr("count_if(promoted IS NULL AND price_usd IS NOT NULL) AS events_stranded"),
             F.count("reason").alias("messages_quarantined"),
             F.max("ingested_at").alias("last_ingested_at"),
+            F.lit(verdict.passed).alias("gate_passed"),
+            F.lit(verdict.failures).cast("string").alias("gate_failures"),
         )
     )
 

@@ -1,7 +1,10 @@
 """Where each consumer group stands in the topic."""
 
+import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from tickloom.schemas import CONSUMER_OFFSET
 from tickloom.sources.location import Location
 from tickloom.sources.tables import KeyedTable
 
+log = logging.getLogger(__name__)
+
 # The next offset to read in each topic partition: one number per partition, whatever it holds.
 Positions = dict[int, int]
 
@@ -24,7 +29,7 @@ _KEYS = ("consumer_group", "msg_partition")
 
 @dataclass(frozen=True)
 class ConsumerOffsets:
-    """Each group's highest commit per partition.
+    """Each group's current commit per partition.
 
     Every group has a table of its own, so groups can commit at the same time. ``history`` holds
     earlier commits that are stored elsewhere.
@@ -38,29 +43,76 @@ class ConsumerOffsets:
         earlier = self.history
         if earlier is None:
             earlier = empty_frame(self.root.spark, CONSUMER_OFFSET)
-        return _highest(earlier, *(self._table(name).read() for name in self.root.names()))
+        return _current(earlier, *(self._table(name).read() for name in self.root.names()))
 
     def positions(self, group: str) -> Positions:
         """Return the position of ``group`` in each partition for which it has committed."""
         commits = self.read().where(F.col("consumer_group") == group)
         return dict(commits.select("msg_partition", "next_offset").collect())
 
-    def commit(self, group: str, positions: Positions, at: datetime) -> None:
-        """Move ``group`` forward to ``positions``, in all of these partitions or in none."""
+    def commit(self, group: str, positions: Positions, at: datetime, rewind: bool = False) -> None:
+        """Move ``group`` forward to ``positions``, in all of these partitions or in none.
+
+        With ``rewind`` it may also move back, as it must after restarting a recreated partition.
+        """
         if positions:
             table = self._table(f"group-{group.encode().hex()}")
             rows = [(group, *position, to_utc(at)) for position in positions.items()]
             commits = small_frame(self.root.spark, rows, CONSUMER_OFFSET)
-            table.replace(_highest(table.read(), commits))
+            if rewind:
+                table.replace(_current(table.read(), commits))
+            else:
+                before = self.read().where(F.col("consumer_group") == group)
+                table.replace(_current(before.unionByName(commits)))
 
     def _table(self, name: str) -> KeyedTable:
         return KeyedTable(self.root / name, CONSUMER_OFFSET, _KEYS)
 
 
-def _highest(*commits: DataFrame) -> DataFrame:
-    """Keep one commit per group and partition; they are too few to be worth a shuffle."""
-    highest = F.max(F.struct("next_offset", "committed_at")).alias("highest")
-    return union_all(*commits).coalesce(1).groupBy(*_KEYS).agg(highest).select(*_KEYS, "highest.*")
+def _current(*commits: DataFrame) -> DataFrame:
+    """Keep per group and partition the highest commit of the last frame that has one.
+
+    They are too few to be worth more than one task.
+    """
+    ranked = union_all(*(rows.withColumn("rank", F.lit(n)) for n, rows in enumerate(commits)))
+    best = F.max(F.struct("rank", "next_offset", "committed_at")).alias("best")
+    return ranked.repartition(1).groupBy(*_KEYS).agg(best).select(*_KEYS, "best.*").drop("rank")
+
+
+class Resumption(NamedTuple):
+    """Where a group resumes in a partition, and why: 'ok', 'new', 'expired', 'ahead' or 'gone'."""
+
+    msg_partition: int
+    status: str
+    old_offset: int | None
+    start_offset: int | None
+
+
+def plan_resumption(saved: Positions, retained: Mapping[int, range]) -> list[Resumption]:
+    """Compare ``saved`` positions with the offsets that each partition has ``retained``.
+
+    A position outside them is reset to the earliest. Resets and gone partitions are warned of.
+    """
+    plan = []
+    for partition in sorted(saved.keys() | retained.keys()):
+        old, offsets = saved.get(partition), retained.get(partition)
+        if offsets is None:
+            status, start = "gone", None
+        elif old is None:
+            status, start = "new", offsets.start
+        elif offsets.start <= old <= offsets.stop:
+            status, start = "ok", old
+        else:
+            status, start = "expired" if old < offsets.start else "ahead", offsets.start
+        if status not in ("ok", "new"):
+            log.warning("partition %d: offset %d is %s; start: %s", partition, old, status, start)
+        plan.append(Resumption(partition, status, old, start))
+    return plan
+
+
+def start_positions(plan: Iterable[Resumption]) -> Positions:
+    """Return where to start reading in each partition that exists."""
+    return {step.msg_partition: step.start_offset for step in plan if step.status != "gone"}
 
 
 def end_positions(messages: DataFrame) -> Positions:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
@@ -13,7 +14,7 @@ from tickloom.functions.clock import MICROSECOND, moment, slot_start
 from tickloom.operators.frames import pin
 from tickloom.schemas import MESSAGE
 from tickloom.sources.location import Location
-from tickloom.sources.offsets import Positions, unread
+from tickloom.sources.offsets import Positions, plan_resumption, start_positions, unread
 from tickloom.sources.tables import Table
 
 # A folder topic notes here, in file names, the end offset of each batch that it published.
@@ -26,8 +27,11 @@ class Topic(Protocol):
     def read(self, start: Positions | None = None) -> DataFrame:
         """Return the messages retained now, from ``start`` on. Later arrivals never join them."""
 
-    def stream(self) -> DataFrame:
-        """Return the messages as a stream that begins with the earliest."""
+    def stream(self, start: Positions | None = None) -> DataFrame:
+        """Return the messages as a stream that begins at ``start``, or else with the earliest."""
+
+    def retained(self) -> dict[int, range]:
+        """Find the partitions, and the offsets from each one's earliest message to its end."""
 
     def publish(self, messages: DataFrame, batch_name: str, at: datetime) -> int:
         """Append rows of ``msg_key`` and ``msg_value`` and return their number."""
@@ -48,8 +52,12 @@ class FolderTopic:
     def read(self, start: Positions | None = None) -> DataFrame:
         return unread(self._table.read(), start or {})
 
-    def stream(self) -> DataFrame:
-        return self._table.stream(self.max_batch_bytes)
+    def stream(self, start: Positions | None = None) -> DataFrame:
+        return unread(self._table.stream(self.max_batch_bytes), start or {})
+
+    def retained(self) -> dict[int, range]:
+        ends = self.read().groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
+        return {partition: range(first, last + 1) for partition, first, last in ends.collect()}
 
     def publish(self, messages: DataFrame, batch_name: str, at: datetime) -> int:
         # Offsets must be unique and above all earlier ones, but may have gaps. Each task can
@@ -81,10 +89,6 @@ class FolderTopic:
         return max(highest, rows.agg(F.expr("max(msg_offset) + 1")).first()[0] or 0)
 
 
-# Kafka's code for "the earliest retained offset".
-_EARLIEST = -2
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
@@ -96,17 +100,21 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
-    partitions: int
     max_batch_messages: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self, start: Positions | None = None) -> dict[str, str]:
-        """Return the connector options that read the topic from ``start`` on."""
-        offsets = {str(p): (start or {}).get(p, _EARLIEST) for p in range(self.partitions)}
+        """Return the connector options that read the topic from ``start`` on.
+
+        The brokers are asked which partitions exist. Where a position is missing or no longer
+        retained, reading starts at the earliest message, with a warning rather than a failure.
+        """
+        offsets = start and start_positions(plan_resumption(start, self.retained()))
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": json.dumps({self.name: offsets}) if start else "earliest",
+            "failOnDataLoss": "false",
             # Cuts partitions into offset ranges, so that a busy one is read by many tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
@@ -126,8 +134,20 @@ class KafkaTopic:
         # The connector looks up the end offsets anew for every action, so the batch is stored.
         return pin(from_kafka_records(records)).rows
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options())
+    def retained(self) -> dict[int, range]:
+        kafka, settings = self.spark._jvm.org.apache.kafka, self.spark._jvm.java.util.Properties()
+        for key, value in self.reader_options().items():
+            if key.startswith("kafka."):
+                settings.put(key.removeprefix("kafka."), value)
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as consumer:
+            numbers = [each.partition() for each in consumer.partitionsFor(self.name)]
+            parts = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+            firsts, ends = consumer.beginningOffsets(parts), consumer.endOffsets(parts)
+            return {part.partition(): range(firsts[part], ends[part]) for part in parts}
+
+    def stream(self, start: Positions | None = None) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.reader_options(start))
         records = reader.option("maxOffsetsPerTrigger", self.max_batch_messages).load()
         return from_kafka_records(records)
 

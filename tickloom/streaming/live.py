@@ -1,11 +1,14 @@
 """Ingesting without pause, on the real clock, through outages of the broker."""
 
+import json
 import logging
+import re
 import threading
 import time
 from dataclasses import dataclass, field
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,20 +20,29 @@ from tickloom.plans.ingest import check_lake, load_messages
 from tickloom.plans.silver import merge_silver
 from tickloom.sources.lake import Lake
 from tickloom.sources.location import Location
+from tickloom.sources.offsets import Positions
 from tickloom.sources.topic import Topic
 from tickloom.streaming.ingest import Clock
 from tickloom.streaming.sinks import for_each_batch
 
 log = logging.getLogger(__name__)
 
+# What the failure of an unreachable broker or file system mentions, in Java or in Python.
+_OUTAGE = re.compile(
+    r"org\.apache\.kafka\.common\.errors\.(?!\w*Auth)|java\.net\.\w+Exception|java\.io\.IOException"
+    r"|TimeoutException|Failed to (?:construct kafka|create new Kafka)|Connection\w*Error"
+)
+
 
 @dataclass
 class LiveLoader:
     """Does the work of a scheduled run for every micro-batch, seconds after its messages arrive.
 
-    If the stream fails, it is resumed from ``checkpoint`` after a pause that doubles with every
-    failure in a row. The unfinished batch is then read again, which is harmless. Offsets are also
-    recorded for ``group``, so lag can be watched and scheduled runs can take over.
+    A new ``checkpoint`` starts where ``group`` has committed, and offsets are recorded for it, so
+    this loader and scheduled runs can take over from each other.
+
+    After an outage the stream is resumed, following a pause that doubles with every failure in a
+    row. The unfinished batch is then read again, which is harmless. Any other failure is raised.
     """
 
     lake: Lake
@@ -49,24 +61,35 @@ class LiveLoader:
 
     def run(self, until_caught_up: bool = False) -> Verdict:
         """Ingest until :meth:`stop` is called or, on request, nothing is left to read."""
+        start = self._start()
         while not self._stopping.is_set():
-            query = for_each_batch(self.topic.stream(), self.checkpoint, self._load, self.every)
+            query = None
             try:
+                messages = self.topic.stream(start)
+                query = for_each_batch(messages, self.checkpoint, self._load, self.every)
                 if until_caught_up:
                     query.processAllAvailable()
                 else:
                     self._watch(query)
                 break
-            except StreamingQueryException as failure:
+            except (StreamingQueryException, Py4JJavaError) as failure:
                 self._pause_after(failure)
             finally:
-                query.stop()
+                if query:
+                    query.stop()
         return self._check()
 
     def stop(self) -> None:
         """Make :meth:`run` return. May be called from any thread."""
         self._stopping.set()
 
+    def _start(self) -> Positions:
+        """Return the group's position when the checkpoint was made; later ones are in there."""
+        note = self.checkpoint / "_start"
+        if not note.exists():
+            note.write_text(json.dumps(list(self.lake.offsets.positions(self.group).items())))
+        return dict(json.loads(note.read_text()))
+
     def _load(self, batch: DataFrame, name: str) -> None:
         now = self.clock()
         _, loaded = load_messages(self.lake, batch, name, now)
@@ -85,9 +108,9 @@ class LiveLoader:
     def _check(self) -> Verdict:
         return check_lake(self.lake, self.clock(), self.lookback)
 
-    def _pause_after(self, failure: StreamingQueryException) -> None:
+    def _pause_after(self, failure: Exception) -> None:
         self._failures += 1
-        if self._failures > self.max_failures_in_a_row:
+        if self._failures > self.max_failures_in_a_row or not _OUTAGE.search(str(failure)):
             raise failure
         seconds = min(
             self.first_pause.total_seconds() * 2 ** min(self._failures - 1, 32),
