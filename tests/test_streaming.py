@@ -14,16 +14,18 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_duckdb
 from tests.rows import event, frame, message, payload, write_rows
 from tickloom.defaults import LOADER_GROUP
-from tickloom.operators import groups
+from tickloom.operators import groups, ordered
 from tickloom.plans.setup import set_up
 from tickloom.queries import AS_OF, duckdb_sql
-from tickloom.queries.streaming import stream_live_broker
+from tickloom.queries.streaming import stream_ingest, stream_live_broker, stream_price_alerts
 from tickloom.schemas import MESSAGE, SILVER
+from tickloom.session import shared_folder
+from tickloom.sources import dataset
 from tickloom.sources.dataset import TABLE_SCHEMAS, Dataset
 from tickloom.sources.tables import KeyedTable, Table
 from tickloom.sources.topic import FolderTopic
 from tickloom.streaming import health, ingest, prices
-from tickloom.streaming.alerts import PriceAlerts, possible_alerts
+from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.live import LiveLoader
 
 
@@ -165,8 +167,10 @@ def test_alerts_keep_their_anchors_across_restarts(deliveries, expected, folder,
     assert_same_table(job.alerts.read(), expected("stream_price_alerts"))
 
 
-def test_ruling_points_out_thins_a_busy_symbol_and_loses_no_alert(spark, folder, monkeypatch):
-    monkeypatch.setattr(groups, "MAX_ROWS_PER_KEY", 100)
+@pytest.mark.parametrize("limit", [100, 100_000])
+def test_a_long_line_gives_the_same_alerts_whole_and_in_blocks(spark, folder, monkeypatch, limit):
+    monkeypatch.setattr(groups, "MAX_ROWS_PER_KEY", limit)
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_BLOCK", 3500)
     chance, level, rows, alerts = random.Random(2), 100.0, [], []
     for tick in range(20_000):
         level *= 1 + chance.gauss(0, 0.0007)
@@ -178,10 +182,29 @@ def test_ruling_points_out_thins_a_busy_symbol_and_loses_no_alert(spark, folder,
             alerts.append((row["ingested_at"], anchor))
             anchor = row["price_usd"]
 
-    silver, job = frame(spark, rows, SILVER), PriceAlerts(folder)
-    job.advance(silver, "only")
-    assert_same_rows(job.alerts.read().select("ingested_at", "anchor_price").collect(), alerts)
-    assert possible_alerts(silver, 1.05, 0.95).count() < len(rows) / 10
+    job, late = PriceAlerts(folder), event("busy", AS_OF + timedelta(milliseconds=1), 150.0)
+    job.advance(frame(spark, rows[:4000], SILVER), "first")
+    job.advance(frame(spark, [*rows[4000:], late], SILVER), "second")
+    raised = job.alerts.read().select("alert_no", "ingested_at", "anchor_price").collect()
+    assert_same_rows(raised, [(number, *alert) for number, alert in enumerate(alerts, 1)])
+    assert [row.price_usd for row in job.late_points.read().collect()] == [150.0]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"), [(stream_ingest, "topic_messages"), (stream_price_alerts, "silver_prices")]
+)
+def test_unordered_files_are_streamed_in_order_in_several_batches(
+    spark, deliveries, expected, folder, monkeypatch, query, table
+):
+    list(deliveries(table))
+    files = Path(folder.path, table).rename(Path(folder.path, f"{table}.parquet"))
+    size = sum(file.stat().st_size for file in files.iterdir())
+    per_core = int(0.7 * size / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(dataset, "BATCH_BYTES_PER_CORE", per_core)
+    shared = Path(shared_folder(spark))
+    commits_before = set(shared.glob("tickloom/*/checkpoint/commits/[0-9]*"))
+    assert_same_table(query(spark, folder.path), expected(query.__name__))
+    assert len(set(shared.glob("tickloom/*/checkpoint/commits/[0-9]*")) - commits_before) > 1
 
 
 def test_the_live_loader_does_what_the_next_scheduled_run_would(spark, awkward_dir, expected):

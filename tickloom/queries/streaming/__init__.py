@@ -45,7 +45,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     """Stream the topic through archive, Bronze and Silver into an empty lake; return Silver."""
     data = Dataset(spark, data_dir)
     lake = workspace(data, archive=True)
-    ingest.ingest_available(lake, data.topic(in_order=True), lake.root / "checkpoint", as_of)
+    topic = data.topic(order=ingest.BY_ARRIVAL)
+    ingest.ingest_available(lake, topic, lake.root / "checkpoint", as_of)
     return lake.silver.read()
 
 
@@ -177,7 +178,8 @@ def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a symbol has moved five percent since its last; return them all."""
     job = PriceAlerts(Location.scratch(spark, "alerts"))
-    job.start(Dataset(spark, data_dir).stream("silver_prices", in_order=True)).awaitTermination()
+    silver = Dataset(spark, data_dir).stream("silver_prices", order=["ingested_at", "symbol"])
+    job.start(silver).awaitTermination()
     return job.alerts.read()
 
 

@@ -1,5 +1,8 @@
 """A folder with one Parquet table for each part of a running system."""
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
@@ -37,24 +40,34 @@ class Dataset:
         """Scan ``table`` with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.location(table).path)
 
-    def stream(self, table: str, *, in_order: bool = False, spread: bool = False) -> DataFrame:
+    def stream(self, table: str, *, order: Sequence[str] = (), spread: bool = False) -> DataFrame:
         """Read ``table`` as a stream of micro-batches sized for the cluster.
 
-        A table's files are in no particular order. For a job that needs its rows ``in_order``, all
-        files therefore form one batch, inside which the job orders them. ``spread`` deals a small
-        table out to all cores.
+        With an ``order``, no row of a batch sorts before one of an earlier batch, and equal rows
+        arrive together. ``spread`` deals a small table out to all cores.
         """
-        source = Table(self.location(table), TABLE_SCHEMAS[table])
-        rows = source.stream(self._batch_bytes(in_order))
+        rows = Table(self._ordered(table, order), TABLE_SCHEMAS[table]).stream(self._batch_bytes)
         return frames.spread(rows, sized_like=self.read(table)) if spread else rows
 
-    def topic(self, *, in_order: bool = False) -> FolderTopic:
+    def topic(self, *, order: Sequence[str] = ()) -> FolderTopic:
         """Return the retained messages as a topic to read from; see :meth:`stream`."""
-        return FolderTopic(
-            self.location("topic_messages"), max_batch_bytes=self._batch_bytes(in_order)
-        )
+        messages = self._ordered("topic_messages", order)
+        return FolderTopic(messages, max_batch_bytes=self._batch_bytes)
 
-    def _batch_bytes(self, in_order: bool) -> int | None:
-        if in_order:
-            return None
+    @property
+    def _batch_bytes(self) -> int:
         return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+
+    def _ordered(self, table: str, order: Sequence[str]) -> Location:
+        """Land a table that exceeds one batch as files that each hold one range of ``order``."""
+        size = frames.estimated_bytes(self.read(table)) if order else 0
+        if size <= self._batch_bytes:
+            return self.location(table)
+        landed = Location.scratch(self.spark, f"ordered-{table}")
+        ranges = self.read(table).repartitionByRange(size // BATCH_BYTES_PER_CORE + 1, *order)
+        ranges.write.option("maxRecordsPerFile", 0).parquet(landed.path)
+        # A stream takes files in order of their time, and Spark names them part-<range>-...
+        started = time.time_ns() // 10**6
+        for name in landed.names():
+            (landed / name).set_modified(started + int(name.split("-")[1]))
+        return landed

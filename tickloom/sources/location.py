@@ -73,6 +73,10 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}; is another job writing?")
 
+    def set_modified(self, epoch_millis: int) -> None:
+        """Set a file's time of last modification."""
+        self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
+
     def read_text(self) -> str:
         """Return the content of a small text file."""
         stream = self._file_system.open(self._hadoop_path)

@@ -1,24 +1,15 @@
-"""Alerts for prices that have moved far from the price of the last alert.
+"""Alerts for prices that have moved far from the price of the last alert."""
 
-Each alert sets the anchor for the next, so a symbol's alerts can only be found in order. For a busy
-symbol, what can be done in parallel is to rule points out: most could not raise an alert under any
-anchor. Only the rest are walked through in order, as a stream, with one anchor in memory.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickloom.analytics.anchors import Moves
 from tickloom.analytics.series import price_points
-from tickloom.defaults import TIME_BLOCK
-from tickloom.functions.clock import slot_of
-from tickloom.functions.numbers import is_usable_price
 from tickloom.operators.frames import pin, union_all
 from tickloom.operators.groups import HotKeys
 from tickloom.operators.ordered import block_for
@@ -26,17 +17,12 @@ from tickloom.sources.location import Location
 from tickloom.sources.tables import KeyedTable, Table
 from tickloom.streaming.sinks import for_each_batch
 
-_RECENT_POINTS = 32
-
 _ALERT = (
     "symbol string, ingested_at timestamp_ntz, alert_no bigint, direction string,"
     " price_usd double, anchor_price double"
 )
 _ANCHOR = "symbol string, alert_no bigint, price_usd double, seen_until timestamp_ntz"
-_STEP = (
-    "symbol string, ingested_at timestamp_ntz, price_usd double, alert_no bigint,"
-    " anchor_price double"
-)
+_POINT = "symbol string, ingested_at timestamp_ntz, price_usd double, seen_until timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -60,6 +46,11 @@ class PriceAlerts:
         """Each symbol's anchor, its number of alerts and the time of its newest point."""
         return KeyedTable(self.root / "anchors", StructType.fromDDL(_ANCHOR), ["symbol"])
 
+    @property
+    def late_points(self) -> Table:
+        """The points that came when their symbol's anchor had already passed them, for review."""
+        return Table(self.root / "late_points", StructType.fromDDL(_POINT))
+
     def start(self, silver: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of Silver rows that arrive in order of poll time."""
         return for_each_batch(silver, self.root / "checkpoint", self.advance, every)
@@ -67,14 +58,15 @@ class PriceAlerts:
     def advance(self, rows: DataFrame, batch_name: str) -> None:
         """Raise the alerts of one batch, then move the anchors.
 
-        Points no newer than what a symbol has seen are ignored, so a repeated batch does nothing.
+        Alerts are never revised. Points no newer than what their symbol has seen raise none and go
+        to :attr:`late_points` instead. A batch repeated under its name does nothing.
         """
-        anchors = self.anchors.read()
-        seen = anchors.selectExpr("symbol AS seen_symbol", "seen_until")
-        fresh = rows.join(
-            seen, F.expr("symbol = seen_symbol AND ingested_at <= seen_until"), "left_anti"
-        )
-        steps = pin(self._anchor_steps(fresh, anchors)).rows
+        stored = pin(self.anchors.read())
+        anchors, seen = stored.rows, stored.for_join().select("symbol", "seen_until")
+        points = pin(price_points(rows)).rows.join(seen, "symbol", "left")
+        self.late_points.append_once(batch_name, points.where("ingested_at <= seen_until"))
+        fresh = points.where("(ingested_at <= seen_until) IS NOT TRUE").drop("seen_until")
+        steps = pin(self._steps(fresh, anchors.drop("seen_until"))).rows
         self.alerts.append_once(
             batch_name,
             steps.where("anchor_price IS NOT NULL").withColumn(
@@ -82,82 +74,19 @@ class PriceAlerts:
             ),
         )
         self.anchors.replace(
-            union_all(steps, fresh.where(is_usable_price()).select("symbol", "ingested_at"))
+            union_all(anchors, steps, fresh.selectExpr("symbol", "ingested_at AS seen_until"))
             .groupBy("symbol")
             .agg(
                 F.max("alert_no").alias("alert_no"),
                 F.max_by("price_usd", "alert_no").alias("price_usd"),
-                F.max("ingested_at").alias("seen_until"),
+                F.max("seen_until").alias("seen_until"),
             )
         )
 
-    def _anchor_steps(self, rows: DataFrame, anchors: DataFrame) -> DataFrame:
-        """Return each symbol's first or stored anchor, followed by every point that moves it."""
-        up, down = self.up, self.down
-
-        def thin(busy: DataFrame) -> DataFrame:
-            block = block_for(busy, ["symbol"], "ingested_at")
-            return possible_alerts(price_points(busy), up, down, block)
-
-        points = HotKeys.of(rows, ["symbol"]).route(rows, whole=price_points, split=thin)
-        return (
-            union_all(points, anchors.withColumnRenamed("seen_until", "ingested_at"))
-            .repartition("symbol")
-            .sortWithinPartitions("symbol", "ingested_at")
-            .mapInArrow(lambda batches: _walk(batches, up, down), _STEP)
-        )
-
-
-def possible_alerts(
-    points: DataFrame, up: float, down: float, block: timedelta = TIME_BLOCK
-) -> DataFrame:
-    """Drop the points that raise no alert whatever the anchor is.
-
-    Take any stretch of points that leads up to a point. If its anchor lies before the stretch, the
-    points in between raised nothing, so it can raise an alert only as a new high or low. If the
-    anchor lies inside, it must be a full move away from the stretch's low or high. Two stretches
-    are tried: all points since the last jump, and the most recent of them.
-    """
-    price = F.col("price_usd")
-    in_block = Window.partitionBy("symbol", "block").orderBy("ingested_at")
-    since_jump = in_block.partitionBy("symbol", "block", "jumps_so_far")
-
-    def is_quiet_within(start: int) -> Column:
-        stretch = since_jump.rowsBetween(start, -1)
-        low, high = F.min(price).over(stretch), F.max(price).over(stretch)
-        return price.between(low, high) & (price < up * low) & (price > down * high)
-
-    jumps = F.abs(price / F.lag(price).over(in_block) - 1) > min(up - 1, 1 - down) / 2
-    quiet = is_quiet_within(Window.unboundedPreceding) | is_quiet_within(-_RECENT_POINTS)
-    return (
-        points.withColumn("block", slot_of("ingested_at", block))
-        .withColumn("jumps", jumps)
-        .withColumn("jumps_so_far", F.count_if("jumps").over(in_block))
-        .withColumn("quiet", quiet)
-        .where("quiet IS NOT TRUE")
-        .select(*points.columns)
-    )
-
-
-def _walk(batches: Iterator[pa.RecordBatch], up: float, down: float) -> Iterator[pa.RecordBatch]:
-    current = anchor = alert_no = None
-    for batch in batches:
-        taken, numbers, old_anchors = [], [], []
-        columns = (batch[name].to_pylist() for name in ("symbol", "price_usd", "alert_no"))
-        for index, (symbol, price, alerts_so_far) in enumerate(zip(*columns, strict=True)):
-            if symbol != current:
-                current, anchor, alert_no = symbol, None, alerts_so_far or 0
-            elif down * anchor < price < up * anchor:
-                continue
-            else:
-                alert_no += 1
-            taken.append(index)
-            numbers.append(alert_no)
-            old_anchors.append(anchor)
-            anchor = price
-        yield (
-            batch.select(["symbol", "ingested_at", "price_usd"])
-            .take(pa.array(taken, pa.int64()))
-            .append_column("alert_no", pa.array(numbers, pa.int64()))
-            .append_column("anchor_price", pa.array(old_anchors, pa.float64()))
-        )
+    def _steps(self, points: DataFrame, anchors: DataFrame) -> DataFrame:
+        moves, busy = Moves(self.up, self.down), HotKeys.of(points, ["symbol"])
+        steps = moves.steps(busy.without(points), busy.without(anchors), None)
+        if not busy:
+            return steps
+        block = block_for(busy.only(points), ["symbol"], "ingested_at")
+        return steps.union(moves.steps(busy.only(points), busy.only(anchors), block))

@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.defaults import LOOKBACK, RUN_INTERVAL
-from tickloom.functions.clock import duration, floor_to, moment
+from tickloom.functions.clock import MICROSECOND, SECOND, duration, epoch_micros, floor_to, moment
+from tickloom.functions.numbers import floor_div
 from tickloom.operators.decode import decode_messages, valid_events
 from tickloom.operators.frames import pin, union_all
 from tickloom.operators.groups import look_up
@@ -66,49 +67,73 @@ def quality_windows(
     )
 
 
-def sessions_table(location: Location) -> KeyedTable:
-    """Open the table of the producers' stretches of uptime."""
+def sessions_table(location: Location) -> Table:
+    """Open the log of the stretches of uptime that each batch has seen."""
     columns = (
         "producer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
         " snapshots bigint, expires_at timestamp_ntz"
     )
-    return KeyedTable(location, StructType.fromDDL(columns), ["producer_id", "session_start"])
+    return Table(location, StructType.fromDDL(columns))
 
 
 def start_producer_sessions(
     snapshots: DataFrame,
     configs: DataFrame,
-    table: KeyedTable,
+    table: Table,
     checkpoint: Location,
     patience_in_polls: int = 5,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep each producer's sessions. A silence of over ``patience_in_polls`` intervals ends one.
+    """Log each producer's sessions. A silence of over ``patience_in_polls`` intervals ends one.
 
-    A late poll can join two sessions into one, so each batch replaces the table.
+    A batch appends the stretches among its own polls, so it keeps no state and reads no history.
+    :func:`sessions_as_of` joins the stretches that touch, however late they came.
     """
     intervals = pin(configs.select("producer_id", "poll_interval_seconds"))
-    patience = F.make_interval(secs=poll_interval_seconds().cast("bigint") * patience_in_polls)
-    sessions = (
-        look_up(snapshots.select("producer_id", "polled_at"), intervals, ["producer_id"])
-        .groupBy("producer_id", F.session_window("polled_at", patience))
-        .agg(
-            F.min("polled_at").alias("session_start"),
-            F.max("polled_at").alias("session_end"),
-            F.count("*").alias("snapshots"),
+    patience = poll_interval_seconds().cast("bigint") * patience_in_polls
+
+    def log_stretches(polls: DataFrame, name: str) -> None:
+        # The polls of a slot as long as the patience belong together, so each task reduces them.
+        slot = floor_div(epoch_micros("polled_at"), patience * (SECOND // MICROSECOND))
+        slots = (
+            look_up(polls, intervals, ["producer_id"])
+            .groupBy("producer_id", slot)
+            .agg(
+                F.min("polled_at").alias("session_start"),
+                F.max("polled_at").alias("session_end"),
+                F.count("*").alias("snapshots"),
+                F.max(F.col("polled_at") + duration(SECOND) * patience).alias("expires_at"),
+            )
         )
-        .withColumn("expires_at", F.col("session_window.end"))
-    )
-    return for_each_batch(
-        sessions, checkpoint, lambda current, _: table.replace(current), every, "complete"
-    )
+        table.append_once(name, _join_stretches(slots))
 
+    polls = snapshots.select("producer_id", "polled_at")
+    return for_each_batch(polls, checkpoint, log_stretches, every)
 
-def sessions_as_of(sessions: DataFrame, as_of: datetime) -> DataFrame:
-    """Mark as ``ended`` the sessions that no poll at or after ``as_of`` could continue."""
+
+def sessions_as_of(stretches: DataFrame, as_of: datetime) -> DataFrame:
+    """Return the logged sessions; ``ended`` are those that no poll from ``as_of`` on continues."""
+    sessions = _join_stretches(stretches)
     return sessions.withColumn("ended", moment(as_of) > F.col("expires_at")).drop("expires_at")
 
 
+def _join_stretches(stretches: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy("producer_id").orderBy("session_start")
+    alive_until = F.max("expires_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("opens", F.col("session_start") > alive_until)
+        .withColumn("session", F.count_if("opens").over(in_time))
+        .groupBy("producer_id", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("snapshots").alias("snapshots"),
+            F.max("expires_at").alias("expires_at"),
+        )
+        .drop("session")
+    )
+
+
 def sightings_table(location: Location) -> Table:
     """Open the log to which each change in what is known about an event is appended."""
     columns = (

@@ -10,15 +10,13 @@ from tickloom.session import session_settings
 from tickloom.sources.location import Location
 from tickloom.sources.tables import KeyedTable
 
-# State lives on disk rather than on the heap, and only its changes are uploaded per batch. Session
-# windows are merged inside each task before their shuffle.
+# State lives on disk rather than on the heap, and only its changes are uploaded per batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
