@@ -294,6 +294,27 @@ def test_recovery_reads_only_committed_messages_and_keeps_the_offsets(lake, topi
     assert lake.offsets.positions(LOADER_GROUP) == {0: 13}
 
 
+def test_a_group_ahead_of_its_partition_restarts_once(lake, topic, folder):
+    lake.offsets.commit(LOADER_GROUP, {0: 99, 7: 3}, NOW)
+    landing = Table(folder / "landing", MESSAGE)
+    plans = [intake.resume_group(topic, lake.offsets, landing, NOW) for _ in range(2)]
+    statuses = [[step.status for step in plan] for plan in plans]
+    assert statuses == [["ahead", "new", "gone"], ["ok", "ok", "gone"]]
+    assert landing.read().count() == len(BATCH)
+    assert lake.offsets.positions(LOADER_GROUP) == {0: 14, 1: 8, 7: 3}
+
+
+def test_a_release_that_stops_after_the_silver_write_is_finished(spark, lake, monkeypatch):
+    lake.quarantine.add_unpriced(frame(spark, [event(s, NOW, None) for s in "ab"], BRONZE))
+    lines = frame(spark, [{"line": payload("a", NOW, 4.0)}], "line string")
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(type(lake.quarantine), "mark_released", fail)
+        recovery.release_quarantine(lake, lines)
+    assert [recovery.release_quarantine(lake, lines) for _ in range(2)] == [1, 0]
+    assert symbols(lake.silver) == ["a"]
+    assert sorted(row.released for row in lake.quarantine.unpriced().collect()) == [False, True]
+
+
 def test_a_rebuild_ignores_the_lookback_and_records_the_position(lake, topic):
     recovery.rebuild_layers(lake, topic, lake.archive.read(), NOW)
     assert symbols(lake.silver) == ["a", "c"]

@@ -9,7 +9,7 @@ from tests.rows import write_dataset
 from tickloom.analytics import series
 from tickloom.operators import frames, groups, merge, ordered
 from tickloom.queries import all_queries, duckdb_sql
-from tickloom.sources import offsets
+from tickloom.sources import layer, offsets
 
 QUERIES = all_queries()
 
@@ -96,6 +96,13 @@ def test_joins_for_large_tables_change_nothing(
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, frames.BROADCAST_LIMIT_BYTES])
+def test_looking_ids_up_by_date_changes_nothing(spark, broadcast_limit, awkward_dir, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(layer, "MAX_SCANNED_ID_BYTES", 0)
+    check(spark, "ingest_run", awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -192,6 +192,14 @@ def _replay(call: _Call):
     return recovery.replay_archive(lake, lake.archive.read(call.first_day, call.last_day), call.now)
 
 
+@_command("lake", "archive", optional=("first-day", "last-day"))
+def _release(call: _Call):
+    """Load the events quarantined without a price for which the archive holds one."""
+    lake = call.open_lake()
+    lines = lake.archive.read(call.first_day, call.last_day)
+    return {"released": recovery.release_quarantine(lake, lines)}
+
+
 @_command("topic", "lake", optional=(*_TOPIC_OPTIONS, "group", "as-of"))
 def _recover(call: _Call):
     """Load the committed messages that Bronze lacks."""

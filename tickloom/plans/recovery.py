@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 
 from tickloom.defaults import LOADER_GROUP
 from tickloom.functions.clock import moment
-from tickloom.operators.decode import decode_lines, decode_messages, union_batches
-from tickloom.operators.frames import spread
-from tickloom.operators.merge import BY_TEXT
+from tickloom.operators.decode import decode_lines, decode_messages, union_batches, valid_events
+from tickloom.operators.frames import pin, spread
+from tickloom.operators.merge import BY_TEXT, first_per_key
 from tickloom.plans.bronze import LoadReport, first_of_each_event, merge_bronze
-from tickloom.plans.silver import PromotionReport, merge_silver
+from tickloom.plans.silver import PromotionReport, merge_silver, promote
+from tickloom.schemas import EVENT_COLUMNS
 from tickloom.sources.lake import Lake
 from tickloom.sources.offsets import already_read
 from tickloom.sources.topic import Topic
 
+_BY_PRICE = ("ingested_at", "price_usd", "symbol", "change_24h_pct", "source_updated_at")
+
 
 def replay_archive(lake: Lake, lines: DataFrame, as_of: datetime) -> LoadReport:
     """Add to Bronze the events it lacks among archived rows of ``object_key`` and ``line``.
@@ -25,6 +28,22 @@ def replay_archive(lake: Lake, lines: DataFrame, as_of: datetime) -> LoadReport:
     return merge_bronze(lake, decoded, moment(as_of), first_of_each_event(BY_TEXT))
 
 
+def release_quarantine(lake: Lake, lines: DataFrame) -> int:
+    """Give Silver the events held for lack of a price that archived ``lines`` have priced.
+
+    Each takes its earliest priced line. Events are marked as released only after Silver has them,
+    so a run that stops in between is finished by the next. Returns the number newly marked.
+    """
+    held = pin(lake.quarantine.unpriced().where("NOT released").select("event_id"))
+    if not held.count:
+        return 0
+    priced = valid_events(decode_lines(spread(lines.select("line")))).where("price_usd IS NOT NULL")
+    candidates = priced.select(*EVENT_COLUMNS).join(held.for_join(), "event_id", "left_semi")
+    found = pin(first_per_key(candidates, ["event_id"], _BY_PRICE)).rows
+    promote(lake, found)
+    return lake.quarantine.mark_released(found)
+
+
 def recover_lost_messages(
     lake: Lake, topic: Topic, as_of: datetime, group: str = LOADER_GROUP
 ) -> LoadReport:

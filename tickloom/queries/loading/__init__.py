@@ -12,7 +12,7 @@ from tickloom.defaults import LOADER_GROUP, LOOKBACK, RUN_INTERVAL
 from tickloom.functions.clock import moment, next_mark
 from tickloom.monitoring.layers import layer_profile
 from tickloom.operators.decode import decode_messages, payload_field_count
-from tickloom.operators.frames import small_frame, spread, union_all
+from tickloom.operators.frames import pin, small_frame, spread, union_all
 from tickloom.plans import bronze, ingest, intake, silver
 from tickloom.plans.setup import set_up
 from tickloom.queries import AS_OF, workspace
@@ -20,6 +20,7 @@ from tickloom.schemas import EVENT_COLUMNS, MESSAGE, POSITION_COLUMNS
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.tables import Table
 from tickloom.sources.topic import FolderTopic
+from tickloom.streaming.sinks import for_each_batch
 
 
 def ingest_run(
@@ -149,3 +150,35 @@ def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         set_up(lake, database, data.read("bronze_events"), data.read("silver_prices"))
     return layer_profile(spark.table(f"{database}.bronze"), spark.table(f"{database}.silver"))
+
+
+def keep_latest_view_current(
+    spark: SparkSession, data_dir: str, streamed_from: datetime = datetime(2026, 3, 8)
+) -> DataFrame:
+    """Set Silver up once, and return what a dashboard's SQL sees after each kind of write.
+
+    The four stages are a batch load, a stream of the later rows, a backfill and a rewrite.
+    """
+    data = Dataset(spark, data_dir)
+    lake = workspace(data, bronze=True)
+    database = lake.root.name.replace("-", "_")
+    set_up(lake, database)
+
+    def dashboard(stage: int) -> DataFrame:
+        statement = f"""
+            SELECT {stage} AS stage, * FROM {database}.latest_prices
+            JOIN (SELECT symbol, count(*) AS silver_rows FROM {database}.silver GROUP BY symbol)
+            USING (symbol)
+        """
+        return pin(spark.sql(statement)).rows
+
+    is_early = F.col("ingested_at") < moment(streamed_from)
+    lake.silver.append(data.read("silver_prices").where(is_early))
+    loaded = dashboard(1)
+    later, checkpoint = data.stream("silver_prices").where(~is_early), lake.root / "checkpoint"
+    for_each_batch(later, checkpoint, lambda rows, _: lake.silver.append(rows)).awaitTermination()
+    streamed = dashboard(2)
+    silver.merge_silver(lake, AS_OF, lookback=None)
+    backfilled = dashboard(3)
+    silver.repair_duplicates(lake)
+    return union_all(loaded, streamed, backfilled, dashboard(4))

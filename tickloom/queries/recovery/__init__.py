@@ -4,15 +4,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.monitoring.layers import refused_events, with_archived_price
 from tickloom.operators.decode import decode_lines, valid_events
-from tickloom.operators.frames import pin, spread
-from tickloom.plans import ingest, recovery, silver, summary
+from tickloom.operators.frames import pin, small_frame, spread, union_all
+from tickloom.plans import ingest, intake, recovery, silver, summary
 from tickloom.queries import AS_OF, workspace
-from tickloom.schemas import EVENT_COLUMNS, POSITION_COLUMNS
+from tickloom.schemas import EVENT_COLUMNS, MESSAGE, POSITION_COLUMNS
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.lake import Lake
+from tickloom.sources.tables import Table
 
 
 def _added_with_silver_rows(lake: Lake) -> DataFrame:
@@ -93,6 +95,55 @@ def quarantine_null_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_archived_price(refused, archived).withColumnRenamed("copies", "rejected_rows")
 
 
+def release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the quarantined events that the archive has a price for; list them and those held."""
+    data = Dataset(spark, data_dir)
+    lake = workspace(data, silver=True)
+    lake.quarantine.add_unpriced(refused_events(data.read("bronze_events"), lake.silver.read()))
+    recovery.release_quarantine(lake, data.read("archive_lines"))
+    outcomes = lake.quarantine.unpriced().join(lake.silver.written(), "event_id", "left")
+    return outcomes.select(*EVENT_COLUMNS, "released")
+
+
+def recover_expired_offsets(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Resume every consumer group, and tell per partition where it restarted and what it landed."""
+    data = Dataset(spark, data_dir)
+    lake = workspace(data, offsets=True)
+    groups = data.read("consumer_offsets").select("consumer_group").distinct().collect()
+    steps, landed = [], []
+    for number, (group,) in enumerate(groups):
+        landing = Table(lake.root / f"landing-{number}", MESSAGE)
+        plan = intake.resume_group(data.topic(), lake.offsets, landing, as_of, group)
+        steps += [(group, *step, None, None) for step in plan]
+        landed.append(landing.read().withColumn("consumer_group", F.lit(group)))
+    columns = (
+        "consumer_group string, msg_partition bigint, status string, old_offset bigint,"
+        " start_offset bigint, msg_offset bigint, msg_value binary"
+    )
+    plans = small_frame(spark, steps, StructType.fromDDL(columns))
+    return (
+        union_all(plans, lake.offsets.read(), *landed)
+        .groupBy("consumer_group", "msg_partition")
+        .agg(
+            *(F.max(name).alias(name) for name in ("status", "old_offset", "start_offset")),
+            F.count("msg_offset").alias("messages"),
+            F.expr("coalesce(sum(octet_length(msg_value)), 0) AS value_bytes"),
+            F.max("next_offset").alias("next_offset"),
+        )
+    )
+
+
+def evolve_silver_schema(
+    spark: SparkSession, data_dir: str, field: str = "volume_24h_usd", kind: str = "double"
+) -> DataFrame:
+    """Widen Silver by a field that so far only Bronze's payloads hold, and return all of it."""
+    lake = workspace(Dataset(spark, data_dir), bronze=True, silver=True)
+    silver.widen_silver(lake, field, kind)
+    return lake.silver.read()
+
+
 def upsert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise Silver per symbol and day, add the late Bronze events, and return the summary.
 

@@ -44,6 +44,19 @@ class Quarantine:
         """Set aside events without a price, once per id. Their rows stay in Bronze."""
         return self._add(events.withColumn("reason", F.lit("null_price")), "silver", ["event_id"])
 
+    def unpriced(self) -> DataFrame:
+        """Return each ``event_id`` set aside for lack of a price, and if it is ``released``."""
+        entries = Table(self.root / "silver", QUARANTINE).read()
+        return (
+            entries.where("reason IN ('null_price', 'released')")
+            .groupBy("event_id")
+            .agg(F.expr("bool_or(reason = 'released') AS released"))
+        )
+
+    def mark_released(self, events: DataFrame) -> int:
+        """Note that Silver has gained these events. Their earlier entries stay as a record."""
+        return self._add(events.withColumn("reason", F.lit("released")), "silver", ["event_id"])
+
     def _add(self, rejects: DataFrame, layer: str, identity: Sequence[str]) -> int:
         described = F.to_json(F.struct("layer", "reason", *identity), _IDENTITY_FORMAT)
         rows = conform(rejects.withColumn("layer", F.lit(layer)), QUARANTINE)
