@@ -75,7 +75,7 @@ def reasons(lake):
     return sorted(f"{row.layer} {row.reason}" for row in lake.quarantine.read().collect())
 
 
-def fail(*_):
+def fail(*_, **__):
     raise ConnectionError("stopped for the test")
 
 
