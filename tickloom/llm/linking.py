@@ -132,39 +132,47 @@ def _prefix_candidates(tokens: DataFrame, profiles: DataFrame, jaccard: Jaccard)
     With all sets ordered rarest token first, two sets can share no more than the ``rest`` of
     either from their first common token on. To be similar they must share ``t / (1 + t)`` of both
     totals together. A near copy's own tokens come first, so one with many of them meets nobody.
+
+    So that a pair doesn't meet once per common token, tokens with the same ``holders`` act as one,
+    and sets that also share the next ``rarer`` token are known to have met there.
     """
     threshold = jaccard.threshold - 2 * _TOLERANCE
     share = threshold / (1 + threshold)
     common = settle(
         tokens.groupBy("token", "root")
-        .count()
+        .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("fingerprint"))
         .groupBy("token")
-        .agg(F.sum("count").alias("uses"), F.max_by("root", "count").alias("main_root"))
+        .agg(
+            F.sum("members").alias("uses"),
+            F.bit_xor("fingerprint").alias("holders"),
+            F.max(F.struct("members", "root"))["root"].alias("main_root"),
+        )
         .where("uses > 1")
     )
-    own = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("token"))
+    own = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("holders"))
     total, rest = (
         F.sum("weight").over(own.rowsBetween(Window.unboundedPreceding, end))
         for end in (Window.unboundedFollowing, Window.currentRow)
     )
     prefixes = settle(
         tokens.join(common.for_join(), "token", "left")
-        .withColumns({"total": total, "rest": rest, "in_main": F.expr("root = main_root")})
+        .groupBy("node", "root", "holders", "uses", F.expr("root = main_root AS in_main"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({"total": total, "rest": rest, "rarer": F.lead("holders").over(own)})
         .where(F.col("uses").isNotNull() & (F.col("rest") >= threshold * F.col("total")))
-        .select("node", "token", "in_main", "root", "total", "rest")
+        .select("node", "holders", "in_main", F.struct("root", "total", "rest", "rarer").alias("p"))
     ).rows.join(profiles, "node")
 
     # Members of a token's main component are sought by all others, but never seek each other.
-    probes = prefixes.toDF("a", "token", "in_main", "root", "total", "rest", "x").withColumn(
+    probes = prefixes.toDF("a", "holders", "in_main", "p", "x").withColumn(
         "in_main", F.expr("explode(IF(in_main, array(false), array(false, true)))")
     )
     # Each pair is found from its heavier set, so the lighter one needs a shorter prefix.
-    indexed = prefixes.where(F.col("rest") >= 2 * share * F.col("total"))
-    indexed = indexed.toDF("b", "token", "in_main", "other_root", "other_total", "other_rest", "y")
+    indexed = prefixes.where(F.col("p.rest") >= 2 * share * F.col("p.total"))
     return (
-        probes.join(indexed, ["token", "in_main"])
-        .where("root != other_root AND other_total <= total")
-        .where(F.least("rest", "other_rest") >= share * (F.col("total") + F.col("other_total")))
+        probes.join(indexed.toDF("b", "holders", "in_main", "q", "y"), ["holders", "in_main"])
+        .where("p.root != q.root AND q.total <= p.total AND (p.rarer = q.rarer) IS NOT TRUE")
+        .where(F.least("p.rest", "q.rest") >= share * F.expr("p.total + q.total"))
         .where(_may_be_similar(jaccard))
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )
