@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import files, parcels
-from tickloom.llm.arrays import offsets_of, places_in_runs, text_slices, word_hashes
+from tickloom.llm.arrays import SLICE_BYTES, offsets_of, places_in_runs, text_slices, word_hashes
 from tickloom.llm.columns import text_or_empty, unwrap, wrap
 from tickloom.llm.ngram_store import MappedTable, Shard, distinct_ngrams, shard_of, write_shard
 from tickloom.sources.location import Location
@@ -192,10 +192,12 @@ class _Counter:
         """Add parcels up as they arrive, so that memory follows the shard's distinct n-grams."""
         sums = [np.zeros(0, np.uint64)] * (length + values)
         for batch in batches:
-            arrived = parcels.unpack(batch["parcel"], length + values)
-            sums = [np.concatenate(pair) for pair in zip(sums, arrived, strict=True)]
-            del arrived
-            sums = _add_up(sums[:length], sums[length:])
+            packed = batch["parcel"]
+            step = max(1, len(packed) * SLICE_BYTES // packed.nbytes)
+            for start in range(0, len(packed), step):
+                arrived = parcels.unpack(packed[start : start + step], len(sums), compressed=True)
+                sums = [np.concatenate(pair) for pair in zip(sums, arrived, strict=True)]
+                sums = _add_up(sums[:length], sums[length:])
         return sums
 
     def _pass_down(self, words: list[np.ndarray], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -220,7 +222,8 @@ class _Counter:
 
     def _send(self, kind: str, words: list[np.ndarray], values: list[np.ndarray]) -> pa.RecordBatch:
         sums = _add_up(words, values)
-        shards, packed = parcels.pack(shard_of(sums[: len(words)], self.side), sums)
+        routes = shard_of(sums[: len(words)], self.side)
+        shards, packed = parcels.pack(routes, sums, compressed=True)
         return self._rows(kind, len(words), shards, packed, pa.nulls(len(shards), pa.string()))
 
     @staticmethod

@@ -10,28 +10,36 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from tickloom.llm.arrays import binary_array, list_array, offsets_of
 
 
-def pack(routes: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, pa.ListArray]:
-    """Return the distinct ``routes``, and for each the parcel of its records."""
+def pack(
+    routes: np.ndarray, columns: Sequence[np.ndarray], *, compressed: bool = False
+) -> tuple[np.ndarray, pa.ListArray]:
+    """Return the distinct ``routes``, and for each the parcel of its records.
+
+    Columns that repeat values or hold small ones are worth having ``compressed``, which shrinks
+    them further than the shuffle's own codec does.
+    """
     codes, destinations = pd.factorize(routes.astype(np.int64))
     columns = [column.astype(np.uint64, copy=False) for column in columns]
     # Records that start alike are put side by side, where they compress well.
     order = np.argsort(codes.astype(np.uint64) << 32 | columns[0] >> 32)
     offsets = offsets_of(np.bincount(codes))
     parts = pa.concat_arrays([binary_array(column[order], offsets) for column in columns])
+    if compressed:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        parts = pa.array(map(compress, parts.to_pylist()), pa.binary())
     by_parcel = parts.take(np.arange(len(parts)).reshape(len(columns), -1).T.ravel())
     return destinations, list_array(by_parcel, np.arange(len(offsets)) * len(columns))
 
 
-def unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
+def unpack(
+    parcels: pa.Array | pa.ChunkedArray, width: int, *, compressed: bool = False
+) -> list[np.ndarray]:
     """Return the ``width`` columns of the records in all ``parcels``."""
-    if not len(parcels):
-        return [np.zeros(0, np.uint64)] * width
-    columns = []
-    for number in range(width):
-        parts = pa.chunked_array(pc.list_element(parcels, number)).combine_chunks()
-        columns.append(np.frombuffer(parts.buffers()[2], np.uint64, parts.total_values_length // 8))
-    return columns
+    restore = zstandard.ZstdDecompressor().decompress if compressed else bytes
+    columns = (pc.list_element(parcels, number).to_pylist() for number in range(width))
+    return [np.frombuffer(b"".join(map(restore, parts)), np.uint64) for parts in columns]
