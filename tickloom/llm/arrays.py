@@ -13,6 +13,12 @@ SLICE_BYTES = 4 * 2**20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Make Arrow's allocator and NumPy's hand back what they have freed, lest both keep a peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Return where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -40,6 +46,7 @@ def spans_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield start, end
         start = end
+    release_memory()
 
 
 def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -28,6 +28,7 @@ from tickloom.llm.arrays import (
     list_array,
     offsets_of,
     places_in_runs,
+    release_memory,
     run_starts,
     sequence_hash,
     spans_by_size,
@@ -39,9 +40,13 @@ from tickloom.llm.stages import settle
 from tickloom.llm.union_find import keepers
 from tickloom.llm.weighted_minhash import WeightedSampler, weighted_jaccard
 from tickloom.operators.frames import Pinned
+from tickloom.session import session_settings
 
 # The shingles of so much text are added up by one task at a time.
-_TEXT_BYTES_PER_BUCKET = 8 * 2**20
+_TEXT_BYTES_PER_BUCKET = 3 * 2**20
+
+# A batch is held several times over on its way between the executor and its Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
 
 _PARCEL = "route long, parcel array<binary>"
 _SIGNED = "node long, buckets array<long>, holders array<long>"
@@ -91,6 +96,12 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 def _with_keepers(docs: DataFrame, matching: Matching) -> DataFrame:
     keyed = wrap(docs, node=F.xxhash64(text_or_empty()))
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        leaders = _find_keepers(keyed, matching)
+    return keyed.join(leaders.for_join(), "node", "left")
+
+
+def _find_keepers(keyed: DataFrame, matching: Matching) -> Pinned:
     texts = settle(
         keyed.select("node", "row.doc_id", "row.text")
         .groupBy("node")
@@ -109,8 +120,7 @@ def _with_keepers(docs: DataFrame, matching: Matching) -> DataFrame:
 
     forest = link_buckets(signed, values_of, _jaccard(texts.count, matching))
     first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node")
-    leaders = settle(keepers(texts.rows.withColumn("first", first), forest))
-    return keyed.join(leaders.for_join(), "node", "left")
+    return settle(keepers(texts.rows.withColumn("first", first), forest))
 
 
 def _block_numbers(sizes: Column) -> Column:
@@ -161,6 +171,7 @@ def _shared_shingles(texts: Pinned, matching: Matching) -> DataFrame:
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             blocks = batch["route"].to_numpy()
             starts = run_starts(blocks)
             for start, end in zip(starts, [*starts[1:], len(blocks)], strict=True):
@@ -171,6 +182,7 @@ def _shared_shingles(texts: Pinned, matching: Matching) -> DataFrame:
                 yield pa.record_batch([*routed], ["route", "parcel"])
 
     def answer(reports: pa.Table) -> pa.Table:
+        release_memory()
         hashes, holders, blocks = parcels.unpack(reports["parcel"], 3)
         codes, _ = pd.factorize(hashes)
         totals = np.bincount(codes, holders)[codes]
@@ -193,6 +205,7 @@ def _sign(texts: Pinned, shared: DataFrame, matching: Matching) -> DataFrame:
         known = pa.array(totals, pa.int64()).take(pc.index_in(shingles.hashes, pa.array(hashes)))
         holders = known.fill_null(1).to_numpy()
         weights = shingles.weights(holders, n_texts, matching)
+        release_memory()
         samples = sampler.sample(shingles.hashes, weights, shingles.offsets)
         bands = samples.reshape(-1, matching.bands, matching.band_size).transpose(2, 0, 1)
         buckets = sequence_hash([np.arange(matching.bands, dtype=np.uint64), *bands]).view(np.int64)
