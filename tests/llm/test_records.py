@@ -2,11 +2,19 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_DOCS, documents, library_ids, write_documents
-from tickloom.llm import queries
-from tickloom.llm.records import frame, read_index, read_records, unframe, write_records
+from tickloom.llm import files, queries
+from tickloom.llm.records import (
+    fetch_records,
+    frame,
+    read_index,
+    read_records,
+    unframe,
+    write_records,
+)
 
 
 def in_order(rows):
@@ -53,3 +61,24 @@ def test_any_damage_to_a_record_is_noticed(ids):
         for damaged in (record[:at], record[:at] + bytes([record[at] ^ 4]) + record[at + 1 :]):
             with pytest.raises(ValueError, match="damaged"):
                 unframe(damaged)
+
+
+def test_each_file_is_opened_once_and_neighbours_are_read_together(monkeypatch):
+    doc_ids = {"a": range(5), "b": range(10, 15)}
+    size, requests = len(frame(0, np.array([0]))), []
+
+    class Watched(pa.BufferReader):
+        def read_at(self, length, offset):
+            requests.append((offset // size, length // size))
+            return super().read_at(length, offset)
+
+    def open_file(uri):
+        requests.append(uri)
+        return Watched(b"".join(frame(n, np.array([n])) for n in doc_ids[uri[-1]]))
+
+    monkeypatch.setattr(files, "open_file", open_file)
+    offsets = size * np.array([4, 1, 1, 0, 2, 2])
+    entries = pa.record_batch({"file": list("abaaba"), "offset": offsets, "size": [size] * 6})
+    found = [(doc_id, ids.tolist()) for doc_id, ids in fetch_records("data", entries)]
+    assert found == [(n, [n]) for n in (4, 11, 1, 0, 12, 2)]
+    assert requests == ["data/a", (0, 3), (4, 1), "data/b", (1, 2)]

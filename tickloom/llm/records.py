@@ -122,7 +122,7 @@ def read_records(spark: SparkSession, path: str, *, shuffle_seed: int | None = N
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in spans_by_size(batch["size"].to_numpy(), SLICE_BYTES):
-                doc_ids, ids = zip(*_fetch(folder, batch[start:end]), strict=True)
+                doc_ids, ids = zip(*fetch_records(folder, batch[start:end]), strict=True)
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(doc_ids, pa.int64()),
@@ -135,11 +135,24 @@ def read_records(spark: SparkSession, path: str, *, shuffle_seed: int | None = N
     return index.select("file", "offset", "size", "start").mapInArrow(fetch, _RECORD)
 
 
-def _fetch(folder: str, entries: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
-    for name, run in groupby(entries.to_pylist(), itemgetter("file")):
+def fetch_records(folder: str, entries: pa.RecordBatch) -> list[tuple[int | None, np.ndarray]]:
+    """Return the records that some index ``entries`` name, in the entries' order.
+
+    On an object store every read is a request. So each file is opened once, and records that lie
+    side by side are read together.
+    """
+    columns = (entries[name].to_pylist() for name in ("file", "offset", "size"))
+    wanted, found = list(zip(*columns, strict=True)), {}
+    for name, own in groupby(sorted(wanted), itemgetter(0)):
+        spans = np.array([(offset, offset + size) for _, offset, size in own])
+        gaps = np.flatnonzero(spans[1:, 0] != spans[:-1, 1]) + 1
         with files.open_file(f"{folder}/{name}") as source:
-            for entry in run:
-                yield unframe(source.read_at(entry["size"], entry["offset"]))
+            for run in np.split(spans, gaps):
+                first, last = int(run[0, 0]), int(run[-1, 1])
+                data = source.read_at(last - first, first)
+                for start, end in run.tolist():
+                    found[name, start] = unframe(data[start - first : end - first])
+    return [found[name, offset] for name, offset, _ in wanted]
 
 
 def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
