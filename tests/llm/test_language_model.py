@@ -108,3 +108,11 @@ def test_the_model_beats_word_counts_on_held_out_text(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_a_model_that_cannot_be_mapped_in_place_is_copied(spark, tmp_path, monkeypatch):
+    docs = documents(spark, ODD_DOCS)
+    model = train_model(docs, str(tmp_path / "model"), order=3)
+    in_place = score_texts(docs, model).collect()
+    monkeypatch.setattr("tickloom.llm.files.mounted_path", lambda uri: None)
+    assert sorted(score_texts(docs, model).collect(), key=repr) == sorted(in_place, key=repr)
