@@ -36,6 +36,7 @@ def test_counts_match_their_definition(spark, tmp_path):
     chance = random.Random(1)
     parts = ["a", "a\x01", "1", "10", "#", "\U0001f315", " ", " ", " ", "\n", "\r\n", " "]
     texts = ["".join(chance.choices(parts, k=chance.randrange(400))) for _ in range(150)]
+    texts += [f"a{chr(code)}b" for code in (*range(34), 0x85, 0xA0, 0x2028, 0x3000)]
     rows = [*ODD_DOCS, (9, "a a a a"), *enumerate(texts, 10)]
     judged = queries.quality_rules(spark, write_documents(tmp_path, rows))
     found = judged.collect()

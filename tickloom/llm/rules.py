@@ -136,7 +136,10 @@ def apply_rules(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """Return the matches of ``WORD``; splitting at one plain character needs no pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _repeat_words(words: Column) -> Column:
