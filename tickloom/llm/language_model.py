@@ -32,6 +32,7 @@ from tickloom.llm import files, parcels
 from tickloom.llm.arrays import SLICE_BYTES, offsets_of, places_in_runs, text_slices, word_hashes
 from tickloom.llm.columns import text_or_empty, unwrap, wrap
 from tickloom.llm.ngram_store import MappedTable, Shard, distinct_ngrams, shard_of, write_shard
+from tickloom.llm.stages import room_for_groups
 from tickloom.sources.location import Location
 
 # No word holds a space, so no text can spell these markers.
@@ -113,7 +114,8 @@ def train_model(
     rows = texts.mapInArrow(counter.count_texts, _ROW)
     for _ in range(max(order, 2)):
         rows = rows.groupBy("kind", "length", "shard").applyInArrow(counter.finisher(), _ROW)
-    shards = sorted(json.loads(row.note) for row in rows.select("note").collect())
+    with room_for_groups(docs.sparkSession, len(_STATISTICS) * side**2):
+        shards = sorted(json.loads(row.note) for row in rows.select("note").collect())
     described = {"order": order, "side": side, "folder": arrays.name, "shards": shards}
     (home / "model.json").write_text(json.dumps(described))
     return LanguageModel.load(docs.sparkSession, path)

@@ -36,7 +36,7 @@ from tickloom.llm.arrays import (
 )
 from tickloom.llm.columns import text_or_empty, unwrap, wrap
 from tickloom.llm.linking import Jaccard, link_buckets
-from tickloom.llm.stages import settle
+from tickloom.llm.stages import room_for_groups, settle
 from tickloom.llm.union_find import keepers
 from tickloom.llm.weighted_minhash import WeightedSampler, weighted_jaccard
 from tickloom.operators.frames import Pinned
@@ -112,7 +112,10 @@ def _find_keepers(keyed: DataFrame, matching: Matching) -> Pinned:
         )
         .withColumn("route", _block_numbers(F.octet_length("text")))
     )
-    signed = settle(_sign(texts, settle(_shared_shingles(texts, matching)).rows, matching)).rows
+    buckets = texts.size_bytes // _TEXT_BYTES_PER_BUCKET + 1
+    with room_for_groups(keyed.sparkSession, buckets):
+        shared = settle(_shared_shingles(texts, buckets, matching)).rows
+        signed = settle(_sign(texts, shared, matching)).rows
 
     def values_of(nodes: DataFrame) -> DataFrame:
         both = texts.rows.join(nodes, "node").join(signed.join(nodes, "node"), "node")
@@ -165,9 +168,8 @@ class _Shingles:
         return (1 + np.log(self.counts)) * (matching.idf_floor + rarity)
 
 
-def _shared_shingles(texts: Pinned, matching: Matching) -> DataFrame:
+def _shared_shingles(texts: Pinned, buckets: int, matching: Matching) -> DataFrame:
     """Return, for each block, parcels of its shingles that several texts hold, and how many do."""
-    buckets = texts.size_bytes // _TEXT_BYTES_PER_BUCKET + 1
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

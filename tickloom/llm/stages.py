@@ -1,11 +1,20 @@
-"""Ending one step of a long job."""
+"""Sizing and ending the steps of a long job."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.frames import Pinned, pin
 from tickloom.session import session_settings
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default Spark leaves a join's hot key in one task if an aggregation by that key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Beyond this, tracking a shuffle's blocks costs more than smaller tasks save.
+_MOST_PARTITIONS = 2**17
 
 
 def settle(rows: DataFrame) -> Pinned:
@@ -13,5 +22,17 @@ def settle(rows: DataFrame) -> Pinned:
 
     Nothing can need those shuffles again, and they would otherwise hold disk until the job ends.
     """
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return pin(rows)
+
+
+def room_for_groups(spark: SparkSession, groups: int) -> AbstractContextManager[None]:
+    """Give the block's shuffles a partition per group, where the session would give them fewer.
+
+    Groups of bounded size bound a task only if few of them share a partition. Adaptive execution
+    still merges the partitions that turn out small.
+    """
+    wanted = min(groups, _MOST_PARTITIONS)
+    enough = wanted <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raised = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(wanted)}
+    return session_settings(spark, {} if enough else raised)
