@@ -204,6 +204,25 @@ def test_similar_symbols_with_two_six_and_all_returns_of_a_day(spark):
     assert_same_rows(found, all_pairs(table, 48, 0.9).values())
 
 
+def test_similar_symbols_that_overlap_where_a_mostly_dense_one_is_thinly_polled(spark):
+    chance, hours = np.random.default_rng(6), np.arange(35 * 24)[:, None]
+    moves = np.repeat(chance.normal(size=(len(hours), 20)), 2, axis=1)
+    unpolled = np.empty(moves.shape, bool)
+    unpolled[:, ::2] = (hours >= 10 * 24) & (hours % 24 >= np.tile([3, 3, 4, 6], 5))
+    unpolled[:, 1::2] = hours < 14 * 24
+    table = pd.DataFrame(moves / 100).add_prefix("s").mask(unpolled)
+    found = similar_symbols(returns_frame(spark, table)).collect()
+    assert len(found) == 20
+    assert_same_rows(found, all_pairs(table, 48, 0.9).values())
+
+
+def test_similar_symbols_whose_returns_change_only_between_windows(spark):
+    steps = np.repeat([0.01, np.nan, -0.02], [30, 100, 30])
+    table = pd.DataFrame({"a": steps, "b": 2 * steps})
+    found = similar_symbols(returns_frame(spark, table)).collect()
+    assert_same_rows(found, [("a", "b", 60, 1.0)])
+
+
 def test_hashed_rows_follow_the_history_and_a_shared_shock_fills_no_bucket(spark):
     def members(hours):
         moves = np.random.default_rng(5).normal(scale=0.01, size=(hours, 300))

@@ -1,6 +1,6 @@
 """Searching all symbols for near twins.
 
-Symbols with a return in most hours are hashed, window by window, with random hyperplanes (Charikar,
+Symbols polled densely throughout are hashed, window by window, with random hyperplanes (Charikar,
 2002). A window is hashed by itself, so twins meet even if one lacks most of the other's history.
 Most tables hash clipped returns, so that a spike which the twin missed doesn't separate them. The
 others hash them as they are, which finds pairs whose correlation comes from one shared shock.
@@ -10,8 +10,8 @@ of history. Bucket mates become a candidate pair only if short sketches of their
 each distinct candidate is correlated once, exactly.
 
 No hash can tell that a symbol polled two hours a day matches one polled all day, since nearly all
-of the second one's window is foreign to the first. Such sparse symbols are therefore correlated
-with all others exactly, in matrix tiles of bounded size.
+of the second one's window is foreign to the first. A symbol with such a stretch anywhere in its
+history is sparse, and is correlated with all others exactly, in matrix tiles of bounded size.
 """
 
 import math
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.correlation import TILE_SYMBOLS, correlate_pairs, correlate_tiles
@@ -32,8 +32,8 @@ _GRID_STARTS = (0, 16, 32, 48)
 _CLIPPED_TABLES, _PLAIN_TABLES, _BITS_PER_TABLE = 8, 4, 10
 _CLIP_AT_MEDIANS = 4
 
-# A symbol is dense if most runs of this many returns fit into a day. A window with fewer is the
-# edge of such a run, which another grid's window holds in full.
+# A symbol is dense if each of its returns lies in a run of this many, not all equal, that fits into
+# a day. Some grid's window holds such a run in full, so every return is in a window that is hashed.
 _RUN = 12
 
 # At a correlation of 0.9, about 14% of the bits of two sketches differ; for unrelated ones, half.
@@ -51,9 +51,8 @@ def similar_symbols(
     Every pair returned is exact. The hashing is made for correlations of 0.9 and more, and can
     overlook a few pairs of dense symbols.
     """
-    series = pin(return_series(returns, min_hours))
-    runs = f"transform(slice(hours, {_RUN}, size(hours)), (ending, n) -> ending - hours[n])"
-    dense = F.expr(f"2 * size(filter({runs}, span -> span < 24)) > size({runs})")
+    series = pin(return_series(returns, min_hours).withColumn("dense", _is_dense()))
+    dense = F.col("dense")
     candidates = candidate_pairs(pin(bucket_members(series.rows.where(dense))).rows)
     found = correlate_pairs(candidates, series.for_join(), min_hours, min_correlation)
 
@@ -62,7 +61,7 @@ def similar_symbols(
         return found
     # The first slices hold the sparse symbols, and only tiles with one of those are formed.
     first, rest = (math.ceil(n / TILE_SYMBOLS) for n in (sparse, series.count - sparse))
-    tiles = series.rows.withColumn("dense", dense).selectExpr(
+    tiles = series.rows.selectExpr(
         *series.rows.columns,
         "'all' AS group",
         f"IF(dense, {first}, 0) + pmod(hash(symbol), IF(dense, {rest}, {first})) AS slice",
@@ -101,10 +100,19 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _is_dense() -> Column:
+    """Tell whether runs that fit into a day, and that move, cover a series from end to end."""
+    run = f"slice(returns, n + 1, {_RUN})"
+    fits = f"get(hours, n + {_RUN - 1}) - hours[n] < 24"
+    moves = f"array_min({run}) < array_max({run})"
+    extend = f"(covered, n) -> IF(n <= covered AND {fits} AND {moves}, n + {_RUN}, covered)"
+    return F.expr(f"aggregate(sequence(0, size(hours) - 1), 0, {extend}) = size(hours)")
+
+
 def _hash_grid(series: pa.RecordBatch, start: int) -> Iterator[pa.RecordBatch]:
     owners, windows, matrix = _windows(series, start)
     centred = np.nan_to_num(matrix - np.nanmedian(matrix, axis=1, keepdims=True))
-    # A window without any move adds nothing to a correlation.
+    # The returns of a dense symbol's thin or motionless windows are hashed in another grid.
     telling = (np.count_nonzero(~np.isnan(matrix), axis=1) >= _RUN) & centred.any(axis=1)
     if not telling.any():
         return
