@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_DOCS, assert_extras_kept, documents, words_of
+from tests.llm.corpus import ODD_DOCS, assert_extras_kept, documents, words_of, write_documents
 from tickloom.llm import queries
 from tickloom.llm.language_model import LanguageModel, score_texts, train_model
 
@@ -110,6 +110,15 @@ def test_the_model_beats_word_counts_on_held_out_text(spark, sample_dir):
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+def test_the_ready_made_scores_use_two_words_of_context(spark, tmp_path):
+    texts = dict(enumerate(zipf_texts(3, 60)))
+    folder = write_documents(tmp_path, list(texts.items()))
+    rows = queries.language_model_scores(spark, folder).collect()
+    defined = KneserNey([texts[row.doc_id] for row in rows if not row.held_out], 3)
+    expected = [(doc_id, defined.score(text)) for doc_id, text in texts.items()]
+    assert_same_rows([(row.doc_id, row.score) for row in rows], expected)
+
+
 def test_a_model_that_cannot_be_mapped_in_place_is_copied(spark, tmp_path, monkeypatch):
     docs = documents(spark, ODD_DOCS)
     model = train_model(docs, str(tmp_path / "model"), order=3)

@@ -76,9 +76,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a bigram model counted on six sevenths of them."""
+    """Score every document with a trigram model counted on six sevenths of them."""
     docs, held_out = spread(read_table(spark, data_dir, "documents")), in_fold(7, 2)
-    model = language_model.train_model(docs.where(~held_out), scratch_path(spark, "ngrams"), order=2)
+    model = language_model.train_model(docs.where(~held_out), scratch_path(spark, "ngrams"), order=3)
     return language_model.score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
