@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.rows import frame
-from tickloom.llm.lines import remove_similar_lines
+from tickloom.llm.lines import LineMatching, _sign, remove_similar_lines
 from tickloom.llm.union_find import union_find
 from tickloom.operators import frames
 
@@ -69,6 +69,18 @@ def test_the_first_line_of_each_component_stays(spark, monkeypatch, broadcast_li
     assert "Python" not in plan_of(cleaned)
 
 
+@pytest.mark.parametrize("count", [5, 15, 20, 30, 100])
+def test_short_lines_on_the_threshold_share_a_band_as_often_as_long_ones(spark, count):
+    pairs = 20_000
+    # The second line of a pair is the start of the first, with four fifths of its shingles.
+    length = f"IF(id % 2 = 0, {count}, {count * 4 // 5}) + 7"
+    value = f"left(sha2(string(id div 2), 512), {length}) AS value"
+    signed = _sign(spark.range(2 * pairs).selectExpr("id AS node", value), LineMatching())
+    buckets = signed.toArrow().sort_by("node")["buckets"].to_pylist()
+    shared = [{*a} & {*b} - {None} for a, b in zip(buckets[::2], buckets[1::2], strict=True)]
+    assert shared.count(set()) < 0.003 * pairs
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 

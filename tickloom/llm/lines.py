@@ -19,17 +19,19 @@ from tickloom.llm.stages import settle
 from tickloom.llm.union_find import keepers
 from tickloom.session import session_settings
 
-_BINS = 8
-
-# A task holds a group for every line and bin, more than Spark's fast hash map takes by default.
-_SIGNING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+_SIGNING = {
+    # A task holds a group for every line, more than Spark's fast hash map takes by default.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    # The products of hashes cannot overflow, so they need no check.
+    "spark.sql.ansi.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines count as the same.
 
-    A pair of similarity ``s`` shares a band with a probability near ``1 - (1 - s^band_size)^bands``:
+    A pair of similarity ``s`` shares a band with probability ``1 - (1 - s^band_size)^bands``:
     by default 0.998 at the threshold and 0.9999 from 0.86 up. Shingles of eight characters span a
     word boundary, which keeps unrelated lines of one language apart.
     """
@@ -91,31 +93,23 @@ def remove_similar_lines(docs: DataFrame, matching: LineMatching = LineMatching(
 def _sign(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Return each line's ``buckets``. Lines arrive partitioned by node, so nothing is shuffled.
 
-    As in one-permutation hashing (Li, Owen and Zhang, 2012), a shingle falls into one bin and
-    competes only for that bin's minima. A band takes its minima from different bins.
+    Every minimum is taken over all shingles under a permutation of its own, so the bands are
+    independent however short the line is.
     """
-    chance, samples = random.Random(0), matching.bands * matching.band_size
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    factors = [chance.getrandbits(31) | 1 for _ in range(0, samples, _BINS)]
-    minima = [f"min(hash * {factor} & {2**32 - 1})" for factor in factors]
-    slots = [
-        f"min(IF(bin = {chosen}, least{n}, NULL))"
-        for n in range(len(factors))
-        for chosen in chance.sample(range(_BINS), _BINS)
-    ]
+    chance = random.Random(0)
 
     def bucket(band: int) -> str:
-        own = ", ".join(slots[band * matching.band_size :][: matching.band_size])
-        return f"IF(coalesce({own}) IS NULL, NULL, xxhash64({band}, {own}))"
+        # Multiplying by an odd number permutes the 32-bit hashes.
+        factors = [chance.getrandbits(31) | 1 for _ in range(matching.band_size)]
+        minima = ", ".join(f"min(hash * {factor} & {2**32 - 1})" for factor in factors)
+        return f"xxhash64({band}, {minima})"
 
     starts = F.explode(_starts(F.col("wide"), matching))
     return (
         lines.select("node", _wide(F.col("value")).alias("wide"))
         .select("*", starts.alias("start"))
         .select("node", _shingle(F.col("wide"), F.col("start"), matching).alias("shingle"))
-        .selectExpr("node", f"shingle & {_BINS - 1} AS bin", "shingle >>> 32 AS hash")
-        .groupBy("node", "bin")
-        .agg(*(F.expr(f"{minimum} AS least{n}") for n, minimum in enumerate(minima)))
+        .selectExpr("node", "shingle >>> 32 AS hash")
         .groupBy("node")
         .agg(F.expr(f"array({', '.join(map(bucket, range(matching.bands)))}) AS buckets"))
     )
