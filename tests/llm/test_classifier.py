@@ -54,6 +54,27 @@ def test_the_end_of_a_long_text_counts(examples):
     assert spoilt < good
 
 
+@pytest.fixture
+def shown(monkeypatch):
+    """The chunks of every distinct text that a training step pools over."""
+    seen, gradients = set(), ByteConvNet.gradients
+
+    def recorded(net, texts, labels):
+        seen.update(chunks.tobytes() for chunks in texts)
+        return gradients(net, texts, labels)
+
+    monkeypatch.setattr(ByteConvNet, "gradients", recorded)
+    return seen
+
+
+@pytest.mark.parametrize(("bound", "count"), [({}, 6), ({"max_bytes": 35_000}, 4)])
+def test_training_pools_over_every_chunk_of_a_chosen_text(spark, shown, bound, count):
+    texts = [random.Random(n).randbytes(5000).hex() for n in range(6)]
+    labels = labels_of(spark, [(n, n % 2) for n in range(6)])
+    train_classifier(documents(spark, list(enumerate(texts))), labels, steps=3, **bound)
+    assert len(shown) == count and shown <= {chunks_of(text.encode()).tobytes() for text in texts}
+
+
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     scored = queries.classify_quality(spark, large_sample_dir).toPandas()
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.5)).all()

@@ -4,12 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import text_slices
 from tickloom.llm.columns import text_or_empty
-from tickloom.llm.convnet import CHUNK_BYTES, ByteConvNet, chunks_of
+from tickloom.llm.convnet import ByteConvNet, chunks_of
+from tickloom.operators.frames import pin
 
 
 def train_classifier(
@@ -18,15 +19,15 @@ def train_classifier(
     *,
     label: str = "quality",
     max_examples: int = 6000,
-    chunks_per_example: int = 16,
+    max_bytes: int = 64 * 2**20,
     steps: int = 500,
     seed: int = 0,
 ) -> ByteConvNet:
     """Fit the network to the texts whose ``doc_id`` has a 0 or 1 in ``labels``' column ``label``.
 
-    Training uses ``max_examples`` labelled documents at most, picked by a hash of their id. Each
-    gives up to ``chunks_per_example`` chunks, evenly spread over its whole text, which bounds the
-    sample at 50 MB by default. The model sees nothing but the bytes of the text.
+    Labelled documents are picked in the order of a hash of their id, until there are
+    ``max_examples`` or their texts reach ``max_bytes``. Each is learnt from whole, the last one
+    too. The model sees nothing but the bytes of the text.
 
     Rows with a null id or any other label are ignored. An id that occurs repeatedly gives one
     example, with its least text and lowest label. Without examples every score is 0.5.
@@ -34,29 +35,19 @@ def train_classifier(
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.min(label).cast("int").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
-
-    @F.arrow_udf("binary")
-    def spread_chunks(texts: pa.Array) -> pa.Array:
-        picked = []
-        for chunks in map(chunks_of, texts.to_pylist()):
-            places = np.linspace(0, len(chunks) - 1, min(len(chunks), chunks_per_example))
-            picked.append(chunks[places.round().astype(int)].tobytes())
-        return pa.array(picked, pa.binary())
-
-    sample = (
+    order = (F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    examples = pin(
         docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(present.orderBy(*order).limit(max_examples)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
-        .select("doc_id", "label", spread_chunks("text").alias("chunks"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    texts = [
-        np.frombuffer(chunks, np.uint16).reshape(-1, CHUNK_BYTES)
-        for chunks in sample["chunks"].to_pylist()
-    ]
+    ).rows
+
+    sizes = examples.select("doc_id", F.octet_length("text").alias("size"))
+    before = F.sum("size").over(Window.orderBy(*order)) - F.col("size")
+    chosen = sizes.select("doc_id", before.alias("before")).where(F.col("before") < max_bytes)
+    sample = examples.join(F.broadcast(chosen), "doc_id", "semi").toArrow().sort_by("doc_id")
+    texts = [chunks_of(text.as_py()) for text in sample["text"]]
     return ByteConvNet.fit(texts, sample["label"].to_numpy(), steps, seed)
 
 

@@ -23,7 +23,7 @@ _EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 16
 
 # So many chunks are convolved at once, which keeps their responses in the processor's cache.
 _CHUNKS_AT_ONCE = 32
-_BATCH_TEXTS, _CHUNKS_PER_STEP = 32, 4
+_BATCH_TEXTS = 32
 _LEARNING_RATE, _WEIGHT_DECAY = 0.02, 0.02
 
 
@@ -64,8 +64,7 @@ class ByteConvNet:
         moments = {name: np.zeros((2, *w.shape), np.float32) for name, w in vars(net).items()}
         for step in range(1, steps + 1):
             batch = random.integers(len(texts), size=_BATCH_TEXTS)
-            # Each step sees a few chunks of a text, other ones each time, as a form of dropout.
-            shown = [random.permutation(texts[n])[:_CHUNKS_PER_STEP] for n in batch]
+            shown = [texts[n] for n in batch]
             rate = _LEARNING_RATE * min(step / 20, 1.05 - step / steps)
             for name, gradient in net.gradients(shown, labels[batch]).items():
                 weights, (mean, square) = getattr(net, name), moments[name]
@@ -98,9 +97,8 @@ class ByteConvNet:
     def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
         """Return the gradient of the mean cross-entropy for every array of weights."""
         chunks, counts = np.concatenate(texts), np.array([len(each) for each in texts])
-        responses = self._convolve(chunks)
-        peaks = responses.argmax(axis=0)
-        pooled = responses.max(axis=0) + self.filter_bias
+        groups = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
+        peaks, pooled = map(np.concatenate, zip(*map(self._peaks, groups), strict=True))
         features, hidden, probability = self._head(pooled, counts)
 
         d_logit = (probability - labels) / len(labels)
@@ -134,6 +132,12 @@ class ByteConvNet:
         windows = sliding_window_view(embedded, len(self.filters), axis=1)[:, ::_EMBEDDING]
         return windows.transpose(1, 0, 2) @ self.filters
 
+    def _peaks(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return where in each chunk each filter responds most strongly, and that response."""
+        responses = self._convolve(chunks)
+        strongest = responses.max(axis=0)
+        return (responses == strongest).argmax(axis=0), strongest + self.filter_bias
+
     def _pool(self, chunks: np.ndarray) -> np.ndarray:
         # Products of one shape round alike, so a score doesn't depend on the texts around it.
         groups = -(-len(chunks) // _CHUNKS_AT_ONCE)
