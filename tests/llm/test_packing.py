@@ -75,6 +75,13 @@ def test_cohorts_pack_tightly_however_the_rows_are_partitioned(spark):
     assert max(fills) <= 64 and len(fills) <= sum(map(best_fit_decreasing, cohorts))
 
 
+def test_leftover_room_is_joined_across_cohorts(spark):
+    pieces = spark.range(640).selectExpr("id AS doc_id", "0 AS piece", "4 AS length")
+    rows = pack_pieces(pieces, 64, Evolution(cohort_pieces=100, children=5)).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(640))
+    assert fills_of_gapless_sequences(rows) == [64] * 40
+
+
 def test_assembled_sequences_give_the_documents_back(spark):
     chance = random.Random(1)
     texts = [prose(chance, chance.randrange(12)) for _ in range(40)]

@@ -4,6 +4,8 @@ Documents are cut only if they exceed a sequence. The pieces are dealt by hash t
 size, each a fair sample of all lengths. Several islands evolve packings of the same cohort (see
 :mod:`tickloom.llm.genetic`). Each epoch is one Spark stage, and the shuffle between two epochs
 carries every island's best packing to the next island of its ring. Only lengths travel with it.
+
+A last pass pools the underfilled sequences of all cohorts, the emptiest together, and repacks them.
 """
 
 import math
@@ -26,6 +28,7 @@ SEQUENCE_TOKENS = 4096
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _ISLAND = "cohort long, island int, sizes array<int>, packings array<binary>"
+_SLOT = "cohort long, item int, size int, sequence_id long, offset long, fill long"
 
 
 @dataclass(frozen=True)
@@ -77,10 +80,10 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` to rows of ``doc_id``, ``piece``, ``length``.
 
-    No cohort takes more sequences than best-fit decreasing would. The result depends on the rows
-    and on ``evolution`` alone. Equal lengths are ordered by ``doc_id`` and ``piece``, and repeated
-    rows each get a place. A null length counts as 0, one outside 0 to ``capacity`` is an error, and
-    an empty table gives no rows.
+    There are no more sequences than best-fit decreasing would take cohort by cohort. The result
+    depends on the rows and on ``evolution`` alone. Equal lengths are ordered by ``doc_id`` and
+    ``piece``, and repeated rows each get a place. A null length counts as 0, one outside 0 to
+    ``capacity`` is an error, and an empty table gives no rows.
     """
     length = F.coalesce(F.col("length"), F.lit(0))
     too_long = F.raise_error(F.lit(f"a piece must have 0 to {capacity} tokens"))
@@ -91,16 +94,18 @@ def pack_pieces(
     rows = stored.rows.withColumn("cohort", F.pmod(F.xxhash64(*identity), F.lit(cohorts)))
 
     sizes = rows.groupBy("cohort").agg(F.sort_array(F.collect_list("size")).alias("sizes"))
-    places = _evolve(sizes, cohorts, capacity, evolution)
+    slots = _evolve(sizes, cohorts, capacity, evolution)
+    if cohorts > 1:
+        slots = _repack(pin(slots).rows, cohorts, capacity, evolution)
+    by_item = F.sort_array(F.collect_list(F.struct("item", "sequence_id", "offset")))
+    places = slots.groupBy("cohort").agg(
+        by_item["sequence_id"].alias("sequences"), by_item["offset"].alias("offsets")
+    )
     by_size = Window.partitionBy("cohort").orderBy("size", "row.doc_id", "row.piece")
     numbered = rows.withColumn("item", F.row_number().over(by_size) - 1)
     # Joined on the cohort alone, the pieces keep the partitioning that numbering gave them.
     placed = numbered.join(places.hint("merge"), "cohort")
-    return unwrap(
-        placed,
-        sequence_id=F.expr("bins[item]").cast("long") * cohorts + F.col("cohort"),
-        offset=F.expr("offsets[item]").cast("long"),
-    )
+    return unwrap(placed, sequence_id=F.expr("sequences[item]"), offset=F.expr("offsets[item]"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -119,10 +124,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _evolve(sizes: DataFrame, cohorts: int, capacity: int, plan: Evolution) -> DataFrame:
-    """Return each cohort's best packing as arrays ``bins`` and ``offsets``, in order of size."""
-    # These rows are small but costly, so their partitions are not left to be sized by bytes.
-    cores = sizes.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cohorts * plan.islands, 2 * cores), cohorts // 256)
+    """Return each cohort's best packing as one slot per ``item``, numbered in order of size."""
+    tasks = _tasks(sizes, cohorts, plan)
     islands = sizes.select(
         "cohort",
         F.explode(F.sequence(F.lit(0), F.lit(plan.islands - 1))).alias("island"),
@@ -136,17 +139,60 @@ def _evolve(sizes: DataFrame, cohorts: int, capacity: int, plan: Evolution) -> D
     def crown(rivals: pa.Table) -> pa.Table:
         island, packings = _settle(rivals, capacity, [plan.seed])
         bins = max(packings, key=island.fitness)
-        order = np.argsort(bins, kind="stable")
-        before = np.cumsum(island.sizes[order]) - island.sizes[order]
-        offsets = np.empty_like(bins)
-        offsets[order] = before - before[np.searchsorted(bins[order], bins[order])]
-        return pa.table({"cohort": rivals["cohort"][:1], "bins": [bins], "offsets": [offsets]})
-
-    return islands.groupBy("cohort").applyInArrow(
-        crown, "cohort long, bins array<int>, offsets array<int>"
+        cohort, items = rivals["cohort"][0], np.arange(len(bins), dtype=np.int32)
+        pieces = pa.table({"cohort": pa.repeat(cohort, len(bins)), "item": items})
+        return _slots(pieces, island.sizes, bins, np.arange(len(bins)) * cohorts + cohort.as_py())
+
+    return islands.groupBy("cohort").applyInArrow(crown, _SLOT)
+
+
+def _repack(slots: DataFrame, cohorts: int, capacity: int, plan: Evolution) -> DataFrame:
+    """Pack the pieces of all underfilled sequences anew, in pools about as large as a cohort."""
+    loose = slots.where(F.col("fill") < capacity)
+    # There is one row per fill, so the window holds ``capacity`` rows at most.
+    before = F.sum("count").over(Window.orderBy("fill")) - F.col("count")
+    levels = loose.groupBy("fill").count().withColumn("before", before)
+    pool = F.expr(f"(before + pmod(xxhash64(sequence_id), count)) div {plan.cohort_pieces}")
+
+    def repack(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([("cohort", "ascending"), ("item", "ascending")])
+        ids, current = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)
+        chance = np.random.default_rng([plan.seed, pieces["pool"][0].as_py()])
+        island = Island(pieces["size"].to_numpy().astype(np.int64), capacity, chance)
+        # The present packing competes too, so the pool's own ids are always enough.
+        rivals = [current.astype(np.int32), *island.found(plan.population)]
+        best = island.evolve(rivals, plan.population, plan.children * plan.epochs)[0]
+        return _slots(pieces, island.sizes, best, ids)
+
+    pooled = loose.join(F.broadcast(levels), "fill").select(*slots.columns, pool.alias("pool"))
+    pools = pooled.repartition(_tasks(slots, cohorts, plan), "pool").groupBy("pool")
+    return slots.where(F.col("fill") == capacity).unionByName(pools.applyInArrow(repack, _SLOT))
+
+
+def _slots(pieces: pa.Table, sizes: np.ndarray, bins: np.ndarray, ids: np.ndarray) -> pa.Table:
+    """Lay the pieces of each bin end to end, in the sequence that ``ids`` names for that bin."""
+    order = np.argsort(bins, kind="stable")
+    before = np.cumsum(sizes[order]) - sizes[order]
+    offsets = np.empty_like(sizes)
+    offsets[order] = before - before[np.searchsorted(bins[order], bins[order])]
+    return pa.table(
+        {
+            "cohort": pieces["cohort"],
+            "item": pieces["item"],
+            "size": sizes.astype(np.int32),
+            "sequence_id": ids[bins],
+            "offset": offsets,
+            "fill": np.bincount(bins, sizes).astype(np.int64)[bins],
+        }
     )
 
 
+def _tasks(rows: DataFrame, cohorts: int, plan: Evolution) -> int:
+    # These rows are small but costly, so their partitions are not left to be sized by bytes.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cohorts * plan.islands, 2 * cores), cohorts // 256)
+
+
 def _epoch(epoch: int, capacity: int, plan: Evolution):
     def run(arrivals: pa.Table) -> pa.Table:
         cohort, number = arrivals["cohort"][0].as_py(), arrivals["island"][0].as_py()
