@@ -1,6 +1,7 @@
 """What the batch jobs leave behind: tables, archive, quarantine and offsets."""
 
 import json
+import re
 from datetime import datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -9,15 +10,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.rows import event, frame, message, payload, write_rows
 from tickloom.analytics.serving import serve_latest_prices
 from tickloom.defaults import LOADER_GROUP, LOOKBACK
 from tickloom.functions.clock import moment
 from tickloom.monitoring.gate import QualityGateError, check_quality
+from tickloom.operators import frames
 from tickloom.operators.decode import decode_messages
 from tickloom.plans import ingest, intake, recovery, setup, silver, summary
-from tickloom.plans.bronze import RejectedRowsError, merge_bronze
+from tickloom.plans.bronze import RejectedRowsError, first_of_each_event, merge_bronze
 from tickloom.schemas import BRONZE, EVENT_COLUMNS, MESSAGE, SILVER, SNAPSHOT
 from tickloom.session import scratch_path
 from tickloom.sources.lake import Lake
@@ -199,6 +201,26 @@ def test_a_stored_event_keeps_its_values_and_load_time(spark, lake):
     assert_same_rows(stored, [(2.0, NOW, payload("a", NOW, 2.0))])
 
 
+def test_a_large_replay_shuffles_only_unseen_payloads_in_small_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 1_000)
+    monkeypatch.setattr("tickloom.plans.bronze.ROWS_PER_PARTITION", 10)
+    messages = [message(n, payload(f"coin{n % 40}", NOW, n), NOW) for n in range(80)]
+    merge_bronze(lake, decode_messages(frame(spark, messages[2:40], MESSAGE)), moment(NOW))
+    plans = []
+
+    def select(events, layer):
+        selected = first_of_each_event()(events, layer)
+        plans.append(plan_of(selected))
+        return selected
+
+    merge_bronze(lake, decode_messages(frame(spark, messages, MESSAGE)), moment(NOW), select)
+    stored = lake.bronze.read().select("symbol", "price_usd").collect()
+    assert_same_rows(stored, [(f"coin{n}", float(n)) for n in range(40)])
+    # A plan is printed from its last step to its first.
+    assert plans[0].index("Exchange") < plans[0].index("BroadcastHashJoin")
+    assert re.search(r"hashpartitioning\(event_id#\d+, 8\)", plans[0])
+
+
 POLL = st.tuples(
     st.sampled_from(["a", "A", "a "]), st.integers(0, 150), st.sampled_from([None, 0, 2])
 )

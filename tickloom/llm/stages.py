@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.frames import Pinned, pin
-from tickloom.session import session_settings
+from tickloom.session import at_least_partitions, session_settings
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -13,9 +13,6 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Beyond this, tracking a shuffle's blocks costs more than smaller tasks save.
-_MOST_PARTITIONS = 2**17
-
 
 def settle(rows: DataFrame) -> Pinned:
     """Compute ``rows`` into a reliable checkpoint, and let Spark drop the shuffles behind it.
@@ -32,7 +29,4 @@ def room_for_groups(spark: SparkSession, groups: int) -> AbstractContextManager[
     Groups of bounded size bound a task only if few of them share a partition. Adaptive execution
     still merges the partitions that turn out small.
     """
-    wanted = min(groups, _MOST_PARTITIONS)
-    enough = wanted <= int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raised = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(wanted)}
-    return session_settings(spark, {} if enough else raised)
+    return at_least_partitions(spark, groups)

@@ -13,6 +13,7 @@ from tickloom.functions.clock import slot_of
 from tickloom.operators.decode import invalid_texts, valid_events
 from tickloom.operators.frames import cached, pin
 from tickloom.operators.merge import BY_POSITION, first_per_key
+from tickloom.session import at_least_partitions, session_settings
 from tickloom.sources.lake import Lake
 from tickloom.sources.layer import Layer
 from tickloom.sources.offsets import Positions
@@ -22,6 +23,12 @@ log = logging.getLogger(__name__)
 # Chooses, from a batch's valid rows, those to insert into a layer.
 Selection = Callable[[DataFrame, Layer], DataFrame]
 
+# A load's shuffles get a partition for this many rows, so that tasks don't grow with the batch.
+ROWS_PER_PARTITION = 50_000
+
+# Ids are so narrow that this much is some 200,000 rows, and a task may read two such shuffles.
+_ID_SHUFFLES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 class RejectedRowsError(ValueError):
     """A strict load met rows that it cannot store, and so stored nothing."""
@@ -45,16 +52,20 @@ def first_of_each_event(order: Sequence[str] = BY_POSITION) -> Selection:
     """Select one row per unseen event: its first by ``order``."""
 
     def select(events: DataFrame, layer: Layer) -> DataFrame:
-        stored = pin(layer.stored_ids(events))
-
-        def unseen(rows: DataFrame) -> DataFrame:
-            return rows.join(stored.for_join(), "event_id", "left_anti") if stored.count else rows
+        with session_settings(events.sparkSession, _ID_SHUFFLES):
+            ids, how = pin(layer.stored_ids(events)), "left_anti"
+            if not ids.count:
+                return first_per_key(events, ["event_id"], order)
+            if not ids.is_small:
+                # A replay or a recovery offers mostly stored events, so the unseen ids are few.
+                offered = events.select("event_id").distinct()
+                ids, how = pin(offered.join(ids.for_join(), "event_id", how)), "left_semi"
 
         # A broadcast drops stored events before their payloads are shuffled. A shuffled join comes
         # second instead, when each event is down to one row and already partitioned by its id.
-        if stored.is_small:
-            return first_per_key(unseen(events), ["event_id"], order)
-        return unseen(first_per_key(events, ["event_id"], order))
+        if ids.is_small:
+            return first_per_key(events.join(ids.for_join(), "event_id", how), ["event_id"], order)
+        return first_per_key(events, ["event_id"], order).join(ids.for_join(), "event_id", how)
 
     return select
 
@@ -92,12 +103,13 @@ def merge_bronze(
         offered, rejected, positions = _tally(decoded)
         if rejected and strict:
             raise RejectedRowsError(f"{rejected} text(s) hold no valid event")
-        if rejected:
-            lake.quarantine.add_texts(invalid_texts(decoded))
-        inserted = 0
-        if offered:
-            new_events = select(valid_events(decoded), lake.bronze)
-            inserted = lake.bronze.append(new_events.withColumn("loaded_at", loaded_at))
+        with at_least_partitions(decoded.sparkSession, (offered + rejected) // ROWS_PER_PARTITION):
+            if rejected:
+                lake.quarantine.add_texts(invalid_texts(decoded))
+            inserted = 0
+            if offered:
+                new_events = select(valid_events(decoded), lake.bronze)
+                inserted = lake.bronze.append(new_events.withColumn("loaded_at", loaded_at))
     log.info("Bronze: %d offered, %d inserted, %d rejected", offered, inserted, rejected)
     return LoadReport(offered + rejected, offered, inserted, rejected, positions)
 

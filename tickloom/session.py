@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,9 @@ _RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Beyond this, tracking a shuffle's blocks costs more than smaller tasks save.
+_MOST_PARTITIONS = 2**17
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,3 +66,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+def at_least_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Start the block's shuffles with ``count`` partitions, where the session would give fewer."""
+    wanted = min(count, _MOST_PARTITIONS)
+    enough = wanted <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raised = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(wanted)}
+    return session_settings(spark, {} if enough else raised)
