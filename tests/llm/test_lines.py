@@ -2,6 +2,7 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import (
@@ -81,6 +82,21 @@ def test_short_lines_on_the_threshold_share_a_band_as_often_as_long_ones(spark,
     assert shared.count(set()) < 0.003 * pairs
 
 
+def test_shingles_are_signed_several_to_a_row_and_each_one_counts(spark):
+    value = "left('é𝄞' || sha2(string(id), 512), int(id)) AS value"
+    lines = spark.range(70).selectExpr("id AS node", value)
+    signed = _sign(lines, LineMatching())
+    assert "partial_min(least(" in plan_of(signed)
+
+    starts = lines.selectExpr("*", "explode(sequence(1, greatest(length(value) - 7, 1))) AS start")
+    hashes = starts.selectExpr("*", "xxhash64(encode(substr(value, start, 8), 'UTF-32')) AS hash")
+    chance = random.Random(0)
+    minima = [f"min((hash >>> 32) * {chance.getrandbits(31) | 1} % {2**32})" for _ in range(48)]
+    bands = (f"xxhash64({n}, {', '.join(minima[4 * n : 4 * n + 4])})" for n in range(12))
+    one_by_one = hashes.groupBy("node").agg(F.array(*map(F.expr, bands)))
+    assert dict(signed.collect()) == dict(one_by_one.collect())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 

@@ -26,6 +26,9 @@ _SIGNING = {
     "spark.sql.ansi.enabled": "false",
 }
 
+# Updating a line's minima costs more than hashing a shingle, so one row carries several shingles.
+_SHINGLES_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -98,18 +101,26 @@ def _sign(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """
     chance = random.Random(0)
 
-    def bucket(band: int) -> str:
+    def minimum() -> str:
         # Multiplying by an odd number permutes the 32-bit hashes.
-        factors = [chance.getrandbits(31) | 1 for _ in range(matching.band_size)]
-        minima = ", ".join(f"min(hash * {factor} & {2**32 - 1})" for factor in factors)
-        return f"xxhash64({band}, {minima})"
+        factor = chance.getrandbits(31) | 1
+        permuted = (f"hash{n} * {factor} & {2**32 - 1}" for n in range(_SHINGLES_PER_ROW))
+        return f"min(least({', '.join(permuted)}))"
+
+    def bucket(band: int) -> str:
+        return f"xxhash64({band}, {', '.join(minimum() for _ in range(matching.band_size))})"
 
-    starts = F.explode(_starts(F.col("wide"), matching))
+    def hashed(n: int) -> Column:
+        # A line's last row is filled up with its last shingle, which changes no minimum.
+        start = F.least(F.col("start") + 4 * n, F.col("last"))
+        return F.shiftrightunsigned(_shingle(F.col("wide"), start, matching), 32).alias(f"hash{n}")
+
+    starts = F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(4 * _SHINGLES_PER_ROW)))
     return (
         lines.select("node", _wide(F.col("value")).alias("wide"))
+        .withColumn("last", _last_start(F.col("wide"), matching))
         .select("*", starts.alias("start"))
-        .select("node", _shingle(F.col("wide"), F.col("start"), matching).alias("shingle"))
-        .selectExpr("node", "shingle >>> 32 AS hash")
+        .select("node", *map(hashed, range(_SHINGLES_PER_ROW)))
         .groupBy("node")
         .agg(F.expr(f"array({', '.join(map(bucket, range(matching.bands)))}) AS buckets"))
     )
@@ -132,9 +143,12 @@ def _wide(line: Column) -> Column:
     return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
 
 
+def _last_start(wide: Column, matching: LineMatching) -> Column:
+    return F.greatest(F.length(wide) - 4 * matching.shingle_chars + 1, F.lit(1))
+
+
 def _starts(wide: Column, matching: LineMatching) -> Column:
-    last = F.greatest(F.length(wide) - 4 * matching.shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(4))
+    return F.sequence(F.lit(1), _last_start(wide, matching), F.lit(4))
 
 
 def _shingle(wide: Column, start: Column, matching: LineMatching) -> Column:
