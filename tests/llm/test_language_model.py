@@ -3,12 +3,15 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, assert_extras_kept, documents, words_of, write_documents
-from tickloom.llm import queries
+from tickloom.llm import language_model, ngram_store, queries
 from tickloom.llm.language_model import LanguageModel, score_texts, train_model
+from tickloom.llm.ngram_store import MappedTable, write_shard
+from tickloom.llm.stages import settle
 
 START, END = " start", " end"
 
@@ -125,3 +128,43 @@ def test_a_model_that_cannot_be_mapped_in_place_is_copied(spark, tmp_path, monke
     in_place = score_texts(docs, model).collect()
     monkeypatch.setattr("tickloom.llm.files.mounted_path", lambda uri: None)
     assert sorted(score_texts(docs, model).collect(), key=repr) == sorted(in_place, key=repr)
+
+
+@pytest.mark.parametrize("statistics", [1, 4])
+@pytest.mark.parametrize("entries", [1, 1_001, 600_001])
+def test_a_shard_is_exact_and_one_large_count_does_not_widen_it(tmp_path, entries, statistics):
+    chance = np.random.default_rng(entries)
+    words = chance.integers(0, 2**64, 2 * entries, np.uint64)
+    values = chance.integers(0, 4, (statistics, entries), np.uint64)
+    values[0] |= 1
+    values[:, 1::500], values[-1, 2::500], values[0, 0] = 0, 256, 2**40
+    shard = write_shard(f"file:{tmp_path}", "grams", [words[:entries]], values)
+    found = MappedTable(str(tmp_path), {0: shard}, 1, statistics).lookup([words])
+    assert np.array_equal(found, np.hstack([values, np.zeros_like(values)]))
+    assert (tmp_path / shard.file).stat().st_size < 8 * entries + 2_000
+
+
+def test_hashes_that_differ_in_one_bit_are_told_apart(tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_store, "sequence_hash", lambda words: words[0])
+    keys = np.array([0, 2**64 - 1, *(2**63 + 2**40 ^ 2**bit for bit in range(64))], np.uint64)
+    counts = np.arange(len(keys), dtype=np.uint64) % 3 * 200
+    shard = write_shard(f"file:{tmp_path}", "grams", [keys[counts > 0]], counts[None, counts > 0])
+    assert np.array_equal(MappedTable(str(tmp_path), {0: shard}, 1, 1).lookup([keys]), [counts])
+
+
+def test_counting_drops_its_shuffles_before_the_model_is_whole(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def settle_and_list(rows):
+        settled = settle(rows)
+        stored.append(len(list(tmp_path.glob("*/grams3-*"))))
+        return settled
+
+    monkeypatch.setattr(language_model, "settle", settle_and_list)
+    texts = zipf_texts(4, 300)
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_model(docs, str(tmp_path), order=3, text_bytes_per_shard=4_000)
+    assert stored == [3, 6, 9, 9]
+    defined = KneserNey(texts, 3)
+    found = [(row.doc_id, row.score) for row in score_texts(docs, model).collect()]
+    assert_same_rows(found, list(enumerate(map(defined.score, texts))))

@@ -8,9 +8,13 @@ At the highest order and at the start of a text, ``a`` is the plain count. Elsew
 number of distinct words that precede the n-gram. Single words are interpolated with the uniform
 distribution over the vocabulary and one unknown word. Nothing is pruned.
 
-Counting takes one shuffle per order. Tasks add up the n-grams of their own text. Each shard then
-adds up its share, stores it (see :mod:`tickloom.llm.ngram_store`), and sends its sums per context
-and per suffix on to the next lower order.
+Tasks add up the longest n-grams of their own text. Each shard then adds up its share, derives the
+shorter n-grams that end in the same two words, stores them all (see
+:mod:`tickloom.llm.ngram_store`), and sends on its sums per context and per single word.
+
+N-grams take much more disk in a shuffle than in the model. The text is therefore read in a few
+passes, each of which counts some rows of the grid of shards and then drops its shuffles. A context
+lies in the same row as its n-grams, so only the sums of single words wait for the last pass.
 """
 
 import json
@@ -18,7 +22,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from itertools import chain
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +36,16 @@ from pyspark.sql import functions as F
 from tickloom.llm import files, parcels
 from tickloom.llm.arrays import SLICE_BYTES, offsets_of, places_in_runs, text_slices, word_hashes
 from tickloom.llm.columns import text_or_empty, unwrap, wrap
-from tickloom.llm.ngram_store import MappedTable, Shard, distinct_ngrams, shard_of, write_shard
-from tickloom.llm.stages import room_for_groups
+from tickloom.llm.ngram_store import (
+    MappedTable,
+    Shard,
+    distinct_ngrams,
+    row_of,
+    shard_of,
+    write_shard,
+)
+from tickloom.llm.stages import room_for_groups, settle
+from tickloom.operators.frames import union_all
 from tickloom.sources.location import Location
 
 # No word holds a space, so no text can spell these markers.
@@ -46,8 +59,12 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _STATISTICS = {"words": 1, "grams": 1, "contexts": 4}
 
 # A row holds either a parcel on its way to a shard, or the JSON note of a shard that is stored.
+# Parcels that come straight from the texts are of the kind "seen".
 _ROW = "kind string, length long, shard long, parcel array<binary>, note string"
 
+# The shares of the grid at which passes start and end. Passes shrink as the model fills the disk.
+_PASS_BOUNDS = (0.0, 0.4, 0.7, 0.9, 1.0)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -111,11 +128,17 @@ def train_model(
     arrays.create_folder()
     counter = _Counter(arrays.uri(), order, side)
 
-    rows = texts.mapInArrow(counter.count_texts, _ROW)
-    for _ in range(max(order, 2)):
-        rows = rows.groupBy("kind", "length", "shard").applyInArrow(counter.finisher(), _ROW)
+    def deliver(rows: DataFrame, *complete: str) -> DataFrame:
+        by_shard = rows.groupBy("kind", "length", "shard")
+        return by_shard.applyInArrow(counter.finisher(complete), _ROW)
+
+    passes = []
     with room_for_groups(docs.sparkSession, len(_STATISTICS) * side**2):
-        shards = sorted(json.loads(row.note) for row in rows.select("note").collect())
+        for first, end in pairwise(sorted({round(share * side) for share in _PASS_BOUNDS})):
+            seen = texts.mapInArrow(partial(counter.count_texts, range(first, end)), _ROW)
+            passes.append(settle(deliver(deliver(seen), "contexts")).rows)
+        notes = settle(deliver(union_all(*passes), "words", "grams")).rows.select("note")
+    shards = sorted(json.loads(row.note) for row in notes.collect())
     described = {"order": order, "side": side, "folder": arrays.name, "shards": shards}
     (home / "model.json").write_text(json.dumps(described))
     return LanguageModel.load(docs.sparkSession, path)
@@ -156,6 +179,11 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return list(shifted)[::-1], counts + 1
 
 
+def _contexts(words: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Return the n-grams' contexts, their last two words swapped to keep them in the same row."""
+    return [*words[:-3], *words[-3:-1][::-1]]
+
+
 def _add_up(words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Return the columns of the distinct n-grams, followed by those of their summed values."""
     codes, distinct = distinct_ngrams(words)
@@ -170,47 +198,66 @@ class _Counter:
     order: int
     side: int
 
-    def count_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_texts(
+        self, grid_rows: range, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batch["text"] for batch in batches):
             words, _ = _ngrams(texts, self.order)
-            yield self._send("grams", words, [np.ones(len(words[0]))])
+            rows = row_of(words, self.side)
+            due = np.flatnonzero((rows >= grid_rows.start) & (rows < grid_rows.stop))
+            yield self._send("seen", [column[due] for column in words], [np.ones(len(due))])
+
+    def finisher(self, complete: Sequence[str]):
+        """Add up a shard's parcels; store them if their kind is ``complete``, else send them on."""
 
-    def finisher(self):
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = next(batches)
             if first["note"][0].is_valid:
                 yield from chain([first], batches)
                 return
             kind, length, number = (first[name][0].as_py() for name in ("kind", "length", "shard"))
-            sums = self._gather(chain([first], batches), length, _STATISTICS[kind])
-            yield self._store(kind, number, sums[:length], np.stack(sums[length:]))
-            if kind == "grams":
-                yield from self._pass_down(sums[:length], sums[length])
+            sums = self._gather(chain([first], batches), length, len(first["parcel"][0]))
+            if kind == "seen":
+                yield from self._pass_down(number, sums[:length], sums[length])
+            elif kind in complete:
+                yield self._store(kind, number, sums[:length], np.stack(sums[length:]))
+            else:
+                yield self._send(kind, sums[:length], sums[length:])
 
         return finish
 
     @staticmethod
-    def _gather(batches: Iterable[pa.RecordBatch], length: int, values: int) -> list[np.ndarray]:
+    def _gather(batches: Iterable[pa.RecordBatch], length: int, width: int) -> list[np.ndarray]:
         """Add parcels up as they arrive, so that memory follows the shard's distinct n-grams."""
-        sums = [np.zeros(0, np.uint64)] * (length + values)
+
+        def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            parts.clear()
+            return _add_up(columns[:length], columns[length:])
+
+        parts = []
         for batch in batches:
             packed = batch["parcel"]
             step = max(1, len(packed) * SLICE_BYTES // packed.nbytes)
             for start in range(0, len(packed), step):
-                arrived = parcels.unpack(packed[start : start + step], len(sums), compressed=True)
-                sums = [np.concatenate(pair) for pair in zip(sums, arrived, strict=True)]
-                sums = _add_up(sums[:length], sums[length:])
-        return sums
-
-    def _pass_down(self, words: list[np.ndarray], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if len(words) == self.order:
-            yield self._send("words", words[-1:], [counts])
-        if len(words) > 1:
+                # Waiting until the arrivals outnumber the sums so far keeps the work linear.
+                if parts and sum(len(part[0]) for part in parts[1:]) > len(parts[0][0]):
+                    parts = [merged(parts)]
+                parts.append(parcels.unpack(packed[start : start + step], width, compressed=True))
+        return merged(parts)
+
+    def _pass_down(
+        self, number: int, words: list[np.ndarray], counts: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        yield self._send("words", words[-1:], [counts])
+        while len(words) > 1:
+            yield self._store("grams", number, words, counts[None])
             # An n-gram with two start markers only pads a shorter one, which inherits its count.
             real = words[1] != _START
-            yield self._send("grams", words[1:], [np.where(real, 1, counts)])
-            context, counts = [column[real] for column in words[:-1]], counts[real]
-            yield self._send("contexts", context, [counts, counts == 1, counts == 2, counts > 2])
+            context, own = [column[real] for column in _contexts(words)], counts[real]
+            yield self._send("contexts", context, [own, own == 1, own == 2, own > 2])
+            *words, counts = _add_up(words[1:], [np.where(real, 1, counts)])
+        yield self._send("grams", words, [counts])
 
     def _store(
         self, kind: str, number: int, words: list[np.ndarray], values: np.ndarray
@@ -261,7 +308,7 @@ class _Scorer:
         length, discounts = len(words), self._model.discounts(len(words))
         (count,) = self._tables["grams", length].lookup(words)
         if length > 1:
-            total, ones, twos, more = self._tables["contexts", length - 1].lookup(words[:-1])
+            total, ones, twos, more = self._tables["contexts", length - 1].lookup(_contexts(words))
         else:
             entries, total, ones, twos, _, _ = self._model.census["grams", 1]
             more = entries - ones - twos

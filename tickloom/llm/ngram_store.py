@@ -1,22 +1,30 @@
 """Tables of n-gram statistics as sharded, sorted hash arrays.
 
-A shard is one file: the ascending 64-bit hashes of its n-grams, then one array per statistic in the
-narrowest unsigned type that holds them. Workers map the files into memory and search them by
-bisection, so all workers of a machine share one copy in its page cache and only touched pages load.
+A shard is one file that holds the ascending 64-bit hashes of its n-grams and their exact statistics
+in about seven bytes per n-gram:
 
-Shards form a square grid, by an n-gram's first and last word. The n-grams that start or end with a
-very frequent word are thereby spread over a whole row or column.
+* Where the hashes with each prefix start, so that those leading bits need not be repeated.
+* The next 32 bits of each hash, and its remaining low bits.
+* One byte per n-gram, whose bits are shared out among its statistics; 0 if they don't fit.
+* The places of those zeros, and their statistics in the narrowest unsigned type that holds them.
+
+Workers map the files into memory and search them by bisection, so all workers of a machine share
+one copy in its page cache and only touched pages load.
+
+Shards form a square grid, by an n-gram's last two words. The n-grams that have a very frequent word
+in either place are thereby spread over a whole row or column.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from tickloom.llm import files
-from tickloom.llm.arrays import run_starts, sequence_hash
+from tickloom.llm.arrays import offsets_of, run_starts, sequence_hash
 
 # Operating systems limit the mappings of one process.
 _MOST_MAPPED_SHARDS = 4096
@@ -24,17 +32,38 @@ _MOST_MAPPED_SHARDS = 4096
 
 @dataclass(frozen=True)
 class Shard:
-    """Where a shard is stored, how many n-grams it holds, and the type of its statistics."""
+    """Where a shard is stored, how many n-grams it holds, and the sizes of its parts.
+
+    The statistics of its ``large`` entries exceed their byte, and have the type ``dtype``.
+    """
 
     file: str
     entries: int
+    prefix_bits: int
+    large: int
     dtype: str
 
+    def layout(self, statistics: int) -> list[tuple[str, np.dtype, int]]:
+        """Return the name, type and length of the file's arrays, widest first to align them."""
+        parts = [
+            ("starts", np.dtype("<u4"), 2**self.prefix_bits + 1),
+            ("middles", np.dtype("<u4"), self.entries),
+            ("lows", np.dtype("<u2" if self.prefix_bits >= 16 else "<u4"), self.entries),
+            ("small", np.dtype("u1"), self.entries),
+            ("large", np.dtype("<u4"), self.large),
+            ("values", np.dtype(self.dtype), self.large * statistics),
+        ]
+        return sorted(parts, key=lambda part: -part[1].itemsize)
+
+
+def row_of(words: Sequence[np.ndarray], side: int) -> np.ndarray:
+    """Return the grid row of each n-gram, by its last word but one, or by its only word."""
+    return (words[-2:][0] >> 32) * side >> 32
+
 
 def shard_of(words: Sequence[np.ndarray], side: int) -> np.ndarray:
     """Return the shard of each n-gram, given as one column of word hashes per position."""
-    row, column = (words[0] >> 32) * side >> 32, (words[-1] & 0xFFFFFFFF) * side >> 32
-    return row * side + column
+    return row_of(words, side) * side + ((words[-1] & 0xFFFFFFFF) * side >> 32)
 
 
 def distinct_ngrams(words: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -49,13 +78,80 @@ def write_shard(folder: str, stem: str, words: Sequence[np.ndarray], values: np.
     """Store distinct n-grams with their ``values``, of which there is one row per statistic."""
     keys = sequence_hash(words)
     order, dtype = np.argsort(keys), np.min_scalar_type(values.max()).newbyteorder("<")
-    shard = Shard(files.attempt_name(stem, ".bin"), len(keys), dtype.str)
+    keys, values = keys[order], values.astype(dtype).take(order, axis=1)
+    # A prefix has 16 hashes or more, unless two bytes saved on each pay for a longer one.
+    bits = max(len(keys).bit_length() - 5, 16 if len(keys) > 2**17 else 1)
+    prefixes, middles = _split(keys, bits)
+
+    shifts, most = _bit_fields(len(values))
+    small = np.bitwise_or.reduce(values.astype(np.uint8) << shifts) * (values <= most).all(axis=0)
+    large = np.flatnonzero(small == 0)
+    parts = {
+        "starts": offsets_of(np.bincount(prefixes, minlength=2**bits)),
+        "middles": middles,
+        "lows": keys,
+        "small": small,
+        "large": large,
+        "values": values.take(large, axis=1),
+    }
+    shard = Shard(files.attempt_name(stem, ".bin"), len(keys), bits, len(large), dtype.str)
     with files.create(f"{folder}/{shard.file}") as out:
-        out.write(keys[order].astype("<u8").tobytes())
-        out.write(values.astype(dtype).take(order, axis=1).tobytes())
+        for name, kind, _ in shard.layout(len(values)):
+            out.write(parts[name].astype(kind).tobytes())
     return shard
 
 
+def _split(keys: np.ndarray, prefix_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the prefix of each key, and the 32 bits that follow it."""
+    return (keys >> 64 - prefix_bits).view(np.int64), (keys >> 32 - prefix_bits).astype(np.uint32)
+
+
+def _bit_fields(statistics: int) -> tuple[np.ndarray, int]:
+    """Return, as a column, where each statistic starts in a byte, and the most that one holds."""
+    bits = 8 // statistics
+    return bits * np.arange(statistics, dtype=np.uint8)[:, None], 2**bits - 1
+
+
+class _MappedShard:
+    """The parts of one shard's file, as arrays over its mapping."""
+
+    def __init__(self, folder: str, shard: Shard, statistics: int) -> None:
+        with pa.memory_map(f"{folder}/{shard.file}") as mapping:
+            data = mapping.read_buffer()
+        self._prefix_bits, self._fields = shard.prefix_bits, _bit_fields(statistics)
+        self._parts, offset = {}, 0
+        for name, kind, length in shard.layout(statistics):
+            self._parts[name] = np.frombuffer(data, kind, length, offset)
+            offset += kind.itemsize * length
+
+    def lookup(self, keys: np.ndarray, found: np.ndarray) -> None:
+        """Fill ``found`` with one row per statistic and one column per key."""
+        (shifts, most), (places, hits) = self._fields, self._search(keys)
+        small = self._parts["small"].take(places) * hits
+        found[:] = small >> shifts & most
+        large = np.flatnonzero(hits & (small == 0))
+        columns = self._parts["large"].searchsorted(places[large].astype(np.uint32))
+        for row, values in zip(found, self._parts["values"].reshape(len(found), -1), strict=True):
+            row[large] = values.take(columns)
+
+    def _search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bisect the run of each key's prefix; return where that ends, and if the key is there."""
+        starts, middles, lows = (self._parts[name] for name in ("starts", "middles", "lows"))
+        (prefixes, middle), low = _split(keys, self._prefix_bits), keys.astype(lows.dtype)
+        first, last = starts.take(prefixes), starts[1:].take(prefixes).astype(np.int64) - 1
+        places = np.minimum(first, last)
+        for power in reversed(range(int((last - places).max()).bit_length())):
+            ahead = np.minimum(places + 2**power, last)
+            places = np.maximum(places, ahead * (middles.take(ahead) <= middle))
+        while True:
+            alike = (first <= places) & (places <= last) & (middles.take(places) == middle)
+            hits = alike & (lows.take(places) == low)
+            if np.array_equal(alike, hits):
+                return places, hits
+            # Bisection ends on the last of the hashes that differ only in their low bits.
+            places -= alike & ~hits
+
+
 class MappedTable:
     """Looks n-grams up in the ``shards`` of one table, which lie in the mounted ``folder``."""
 
@@ -65,27 +161,29 @@ class MappedTable:
 
     def lookup(self, words: Sequence[np.ndarray]) -> np.ndarray:
         """Return one row per statistic and one column per n-gram, all 0 for an unknown one."""
-        codes, distinct = distinct_ngrams(words)
-        keys, shards = sequence_hash(distinct), shard_of(distinct, self._side)
-        # Searching in ascending order keeps neighbouring searches on the same pages.
-        order = np.argsort(shards << 32 | keys >> 32)
+        keys, shards = sequence_hash(words), shard_of(words, self._side)
+        # Searching in ascending order keeps neighbouring searches on the same pages, and brings
+        # repeats together. Sorting with the position in the low bits is faster than an argsort.
+        high, low = (self._side**2).bit_length(), len(keys).bit_length()
+        ranked = (shards << 64 - high | keys >> high) >> low << low
+        ranked |= np.arange(len(keys), dtype=np.uint64)
+        ranked.sort()
+        order = (ranked & 2**low - 1).view(np.int64)
+        keys, shards = keys.take(order), ranked >> 64 - high
+        firsts, codes = run_starts(keys, shards), np.empty_like(order)
+        codes[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))
+        keys, shards = keys.take(firsts), shards.take(firsts)
+
         found = np.zeros((self._statistics, len(keys)))
-        for asked in np.split(order, run_starts(shards[order])[1:]):
-            if (number := int(shards[asked[0]])) in self._shards:
-                stored, values = self._map(number)
-                places = np.minimum(np.searchsorted(stored, keys[asked]), len(stored) - 1)
-                hits = stored[places] == keys[asked]
-                found[:, asked[hits]] = values.take(places[hits], axis=1)
+        for start, end in pairwise([*run_starts(shards), len(keys)]):
+            if (number := int(shards[start])) in self._shards:
+                self._map(number).lookup(keys[start:end], found[:, start:end])
         return found.take(codes, axis=1)
 
-    def _map(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def _map(self, number: int) -> _MappedShard:
         if number not in self._mapped:
             if len(self._mapped) >= _MOST_MAPPED_SHARDS:
                 self._mapped.popitem()
             shard = self._shards[number]
-            with pa.memory_map(f"{self._folder}/{shard.file}") as mapping:
-                data = mapping.read_buffer()
-            keys = np.frombuffer(data, "<u8", shard.entries)
-            values = np.frombuffer(data, shard.dtype, offset=keys.nbytes)
-            self._mapped[number] = keys, values.reshape(self._statistics, -1)
+            self._mapped[number] = _MappedShard(self._folder, shard, self._statistics)
         return self._mapped[number]
