@@ -3,11 +3,12 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_DOCS, assert_extras_kept, documents, prose
 from tests.rows import frame
-from tickloom.llm import queries
+from tickloom.llm import classifier, queries
 from tickloom.llm.classifier import score_quality, train_classifier
 from tickloom.llm.convnet import FILTER_BYTES, ByteConvNet, chunks_of
 
@@ -75,6 +76,14 @@ def test_training_pools_over_every_chunk_of_a_chosen_text(spark, shown, bound, c
     assert len(shown) == count and shown <= {chunks_of(text.encode()).tobytes() for text in texts}
 
 
+def test_the_memory_of_the_sample_is_handed_back_after_training(spark, monkeypatch):
+    before, held = pa.total_allocated_bytes(), []
+    monkeypatch.setattr(classifier, "release_memory", lambda: held.append(pa.total_allocated_bytes()))
+    docs = documents(spark, [(n, "ab"[n] * 100_000) for n in range(2)])
+    train_classifier(docs, labels_of(spark, [(0, 0), (1, 1)]), steps=1)
+    assert held and held[-1] - before < 100_000
+
+
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     scored = queries.classify_quality(spark, large_sample_dir).toPandas()
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.5)).all()

@@ -108,3 +108,16 @@ def test_union_find_joins_long_paths_and_stars(spark):
     forest = union_find(frame(spark, [{"a": a, "b": b} for a, b in edges], "a long, b long"))
     spans = [range(100), range(100, 201), range(300, 400)]
     assert_same_rows(forest.rows.collect(), [(n, span[0]) for span in spans for n in span[1:]])
+
+
+def test_only_narrow_lookups_and_the_edits_are_broadcast(spark, monkeypatch):
+    docs, sent = documents(spark, corpus()[len(ODD_DOCS) :]), set()
+    hint = type(docs).hint
+
+    def recorded(rows, name, *parameters):
+        sent.update(rows.columns if name == "broadcast" else [])
+        return hint(rows, name, *parameters)
+
+    monkeypatch.setattr(type(docs), "hint", recorded)
+    remove_similar_lines(docs)
+    assert "removed" in sent and not sent & {"pivot", "profile", "keeper"}

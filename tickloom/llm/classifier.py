@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import text_slices
+from tickloom.llm.arrays import release_memory, text_slices
 from tickloom.llm.columns import text_or_empty
 from tickloom.llm.convnet import ByteConvNet, chunks_of
 from tickloom.operators.frames import pin
@@ -46,7 +46,14 @@ def train_classifier(
     sizes = examples.select("doc_id", F.octet_length("text").alias("size"))
     before = F.sum("size").over(Window.orderBy(*order)) - F.col("size")
     chosen = sizes.select("doc_id", before.alias("before")).where(F.col("before") < max_bytes)
-    sample = examples.join(F.broadcast(chosen), "doc_id", "semi").toArrow().sort_by("doc_id")
+    model = _fit(examples.join(F.broadcast(chosen), "doc_id", "semi"), steps, seed)
+    # The process would otherwise hold the sample's memory through all later steps of a job.
+    release_memory()
+    return model
+
+
+def _fit(examples: DataFrame, steps: int, seed: int) -> ByteConvNet:
+    sample = examples.toArrow().sort_by("doc_id")
     texts = [chunks_of(text.as_py()) for text in sample["text"]]
     return ByteConvNet.fit(texts, sample["label"].to_numpy(), steps, seed)
 

@@ -16,7 +16,7 @@ from tickloom.functions import bind
 from tickloom.llm.columns import WORD, unwrap, wrap
 from tickloom.llm.linking import Jaccard, link_buckets
 from tickloom.llm.stages import settle
-from tickloom.llm.union_find import keepers
+from tickloom.llm.union_find import with_keepers
 from tickloom.session import session_settings
 
 _SIGNING = {
@@ -75,9 +75,8 @@ def remove_similar_lines(docs: DataFrame, matching: LineMatching = LineMatching(
     with session_settings(docs.sparkSession, _SIGNING):
         signed = settle(_sign(distinct(found), matching)).rows
     forest = link_buckets(signed, lambda ids: distinct(found.join(ids, "node")), _jaccard(matching))
-    firsts = places.groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    kept = settle(keepers(firsts, forest))
-    surplus = places.join(kept.for_join(), "node").where("place != keeper")
+    repeated = places.groupBy("node").count().where("count > 1")
+    surplus = with_keepers(places, repeated, forest).where("place != keeper")
     removed = F.sort_array(F.collect_set("place.at")).alias("removed")
     edits = settle(surplus.groupBy(F.col("place.doc").alias("doc")).agg(removed))
 

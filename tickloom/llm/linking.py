@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import evaluated_once
-from tickloom.llm.stages import settle
+from tickloom.llm.stages import settle, with_totals
 from tickloom.llm.union_find import find, union_find
 from tickloom.operators.frames import Pinned
 
@@ -61,8 +61,7 @@ def link_buckets(
     values = settle(values_of(settle(mates.select("node").distinct()).for_join())).rows
 
     central = F.max(F.struct("reach", "node"))["node"]
-    pivots = settle(mates.groupBy("bucket").agg(central.alias("pivot")))
-    others = mates.join(pivots.for_join(), "bucket").where("node != pivot")
+    others = settle(with_totals(mates, "bucket", pivot=central).where("node != pivot")).rows
     forest = union_find(_verified(others.selectExpr("node AS a", "pivot AS b"), values, jaccard))
 
     rooted = find(others.where("crowd > 2").withColumn("root", F.col("node")), forest, "root")
@@ -73,7 +72,7 @@ def link_buckets(
     rest = settle(rooted.join(unsettled.for_join(), "bucket")).rows
     largest = F.max("crowd").alias("crowd")
     nodes = values.join(settle(rest.groupBy("node", "root").agg(largest)).for_join(), "node")
-    profiles = settle(_profiles(_tokens(nodes, jaccard))).for_join()
+    profiles = settle(_profiles(_tokens(nodes, jaccard))).rows.hint("merge")
 
     few = rest.where(F.col("crowd") <= SMALL_BUCKET)
     direct = (

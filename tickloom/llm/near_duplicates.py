@@ -37,7 +37,7 @@ from tickloom.llm.arrays import (
 from tickloom.llm.columns import text_or_empty, unwrap, wrap
 from tickloom.llm.linking import Jaccard, link_buckets
 from tickloom.llm.stages import room_for_groups, settle
-from tickloom.llm.union_find import keepers
+from tickloom.llm.union_find import with_keepers
 from tickloom.llm.weighted_minhash import WeightedSampler, weighted_jaccard
 from tickloom.operators.frames import Pinned
 from tickloom.session import session_settings
@@ -123,7 +123,8 @@ def _find_keepers(keyed: DataFrame, matching: Matching) -> Pinned:
 
     forest = link_buckets(signed, values_of, _jaccard(texts.count, matching))
     first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node")
-    return settle(keepers(texts.rows.withColumn("first", first), forest))
+    placed = texts.rows.withColumn("place", first)
+    return settle(with_keepers(placed, placed.where("copies > 1"), forest).drop("place"))
 
 
 def _block_numbers(sizes: Column) -> Column:

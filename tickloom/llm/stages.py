@@ -2,7 +2,7 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickloom.operators.frames import Pinned, pin
 from tickloom.session import at_least_partitions, session_settings
@@ -23,6 +23,16 @@ def settle(rows: DataFrame) -> Pinned:
         return pin(rows)
 
 
+def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add to stored ``rows`` the aggregates of their ``key``, without gathering a hot key's rows.
+
+    Most groups are tiny, so a broadcast of the totals would be nearly as large as the rows
+    themselves, and would have to be built in one heap. They are joined by a shuffle instead.
+    """
+    named = (total.alias(name) for name, total in totals.items())
+    return rows.join(settle(rows.groupBy(key).agg(*named)).rows.hint("merge"), key)
+
+
 def room_for_groups(spark: SparkSession, groups: int) -> AbstractContextManager[None]:
     """Give the block's shuffles a partition per group, where the session would give them fewer.
 

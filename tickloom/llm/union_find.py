@@ -8,7 +8,8 @@ tree merges within two passes, so there are ``O(log n)`` of them. No step gather
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickloom.operators.frames import Pinned, pin, pin_step
+from tickloom.llm.stages import settle, with_totals
+from tickloom.operators.frames import Pinned, pin_step
 
 
 def union_find(links: DataFrame, forest: Pinned | None = None) -> Pinned:
@@ -31,17 +32,16 @@ def find(rows: DataFrame, forest: Pinned, column: str) -> DataFrame:
     return _step_up(rows, forest, column).drop("parent")
 
 
-def keepers(nodes: DataFrame, forest: Pinned) -> DataFrame:
-    """Give each ``node`` that has copies or links its ``keeper``, the component's least ``first``.
+def with_keepers(rows: DataFrame, repeated: DataFrame, forest: Pinned) -> DataFrame:
+    """Return the ``rows`` whose ``node`` is linked or among the ``repeated`` ones.
 
-    ``nodes`` has one row per ``node``, with the ``first`` of its ``copies``.
+    Each comes with its ``place`` and its ``keeper``, the least place in its component.
     """
-    linked = forest.rows.union(forest.rows.selectExpr("root AS node", "root").distinct())
-    grouped = nodes.select("node", "first", "copies").join(pin(linked).for_join(), "node", "left")
-    grouped = grouped.where("copies > 1 OR root IS NOT NULL")
-    grouped = pin(grouped.selectExpr("node", "first", "coalesce(root, node) AS root")).rows
-    least = pin(grouped.groupBy("root").agg(F.min("first").alias("keeper")))
-    return grouped.join(least.for_join(), "root").select("node", "keeper")
+    alone = forest.rows.select(F.col("root").alias("node")).union(repeated.select("node"))
+    listed = forest.rows.union(alone.selectExpr("node", "node AS root"))
+    roots = settle(listed.groupBy("node").agg(F.min("root").alias("root")))
+    grouped = settle(rows.select("node", "place").join(roots.for_join(), "node")).rows
+    return with_totals(grouped, "root", keeper=F.min("place")).drop("root")
 
 
 def _step_up(rows: DataFrame, parents: Pinned, column: str) -> DataFrame:
