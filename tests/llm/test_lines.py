@@ -97,6 +97,22 @@ def test_shingles_are_signed_several_to_a_row_and_each_one_counts(spark):
     assert dict(signed.collect()) == dict(one_by_one.collect())
 
 
+def test_minima_are_sought_below_a_guess_and_are_exact_where_it_fails(spark):
+    # The more often a line repeats itself, the more of its minima lie above the guess.
+    value = "repeat('é' || left(sha2(string(id), 512), int(id % 20) * 6), int(id div 20) + 1)"
+    lines = spark.range(400).selectExpr("id AS node", f"{value} AS value")
+    signed = _sign(lines, LineMatching())
+    assert "partial_min(least(guess" in plan_of(signed)
+
+    starts = lines.selectExpr("*", "explode(sequence(1, greatest(length(value) - 7, 1))) AS start")
+    hashes = starts.selectExpr("*", "xxhash64(encode(substr(value, start, 8), 'UTF-32')) AS hash")
+    chance = random.Random(0)
+    minima = [f"min((hash >>> 32) * {chance.getrandbits(31) | 1} % {2**32})" for _ in range(48)]
+    bands = (f"xxhash64({n}, {', '.join(minima[4 * n : 4 * n + 4])})" for n in range(12))
+    one_by_one = hashes.groupBy("node").agg(F.array(*map(F.expr, bands)))
+    assert dict(signed.collect()) == dict(one_by_one.collect())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 

@@ -22,12 +22,18 @@ from tickloom.session import session_settings
 _SIGNING = {
     # A task holds a group for every line, more than Spark's fast hash map takes by default.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "true",
     # The products of hashes cannot overflow, so they need no check.
     "spark.sql.ansi.enabled": "false",
 }
 
 # Updating a line's minima costs more than hashing a shingle, so one row carries several shingles.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
+
+# So many of a line's shingles are expected below the guess; none are for one minimum in 160,000.
+_SHINGLES_BELOW_GUESS = 12
+
+_HASHES = 2**32
 
 
 @dataclass(frozen=True)
@@ -96,47 +102,90 @@ def _sign(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Return each line's ``buckets``. Lines arrive partitioned by node, so nothing is shuffled.
 
     Every minimum is taken over all shingles under a permutation of its own, so the bands are
-    independent however short the line is.
+    independent however short the line is. Minima are first sought below a guess. The few that
+    don't lie there, mostly in lines that repeat themselves, are then taken without one.
     """
     chance = random.Random(0)
+    # Multiplying by an odd number permutes the 32-bit hashes.
+    factors = [chance.getrandbits(31) | 1 for _ in range(matching.bands * matching.band_size)]
 
-    def minimum() -> str:
-        # Multiplying by an odd number permutes the 32-bit hashes.
-        factor = chance.getrandbits(31) | 1
-        permuted = (f"hash{n} * {factor} & {2**32 - 1}" for n in range(_SHINGLES_PER_ROW))
-        return f"min(least({', '.join(permuted)}))"
+    def completed(hashes: Column) -> Column:
+        def minimum(found: Column, factor: Column) -> Column:
+            permuted = F.transform(
+                hashes, lambda h: (F.shiftrightunsigned(h, 32) * factor).bitwiseAND(_HASHES - 1)
+            )
+            return F.when(found < F.col("guess"), found).otherwise(F.array_min(permuted))
+
+        return F.zip_with("minima", F.lit(factors), minimum)
 
     def bucket(band: int) -> str:
-        return f"xxhash64({band}, {', '.join(minimum() for _ in range(matching.band_size))})"
+        own = range(band * matching.band_size, (band + 1) * matching.band_size)
+        return f"xxhash64({band}, {', '.join(f'minima[{n}]' for n in own)})"
+
+    missed = F.array_contains("minima", F.col("guess"))
+    exact = bind(F.array_distinct(_shingles(F.col("value"), matching)), completed)
+    return (
+        lines.join(_minima_below_guess(lines, factors, matching).hint("merge"), "node")
+        .select("node", F.when(missed, exact).otherwise(F.col("minima")).alias("minima"))
+        .selectExpr("node", f"array({', '.join(map(bucket, range(matching.bands)))}) AS buckets")
+    )
+
+
+def _minima_below_guess(lines: DataFrame, factors: list[int], matching: LineMatching) -> DataFrame:
+    """Return each line's ``guess`` and ``minima``; a minimum not below the guess is given as it.
+
+    A running minimum that starts low seldom changes, so the processor predicts its comparisons.
+    """
+
+    def minimum(factor: int) -> str:
+        # Spark computes each shift once, and all minima read it without being passed a copy.
+        permuted = (
+            f"shiftrightunsigned(hash{n}, 32) * {factor}L & {_HASHES - 1}"
+            for n in range(_SHINGLES_PER_ROW)
+        )
+        return f"min(least(guess, {', '.join(permuted)}))"
 
     def hashed(n: int) -> Column:
         # A line's last row is filled up with its last shingle, which changes no minimum.
         start = F.least(F.col("start") + 4 * n, F.col("last"))
-        return F.shiftrightunsigned(_shingle(F.col("wide"), start, matching), 32).alias(f"hash{n}")
+        return _shingle(F.col("wide"), start, matching).alias(f"hash{n}")
 
+    guess = F.expr(f"least({_HASHES}, {_SHINGLES_BELOW_GUESS * _HASHES} div (last div 4 + 1))")
     starts = F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(4 * _SHINGLES_PER_ROW)))
     return (
         lines.select("node", _wide(F.col("value")).alias("wide"))
         .withColumn("last", _last_start(F.col("wide"), matching))
+        .withColumn("guess", guess)
         .select("*", starts.alias("start"))
-        .select("node", *map(hashed, range(_SHINGLES_PER_ROW)))
-        .groupBy("node")
-        .agg(F.expr(f"array({', '.join(map(bucket, range(matching.bands)))}) AS buckets"))
+        .select("node", "guess", *map(hashed, range(_SHINGLES_PER_ROW)))
+        .groupBy("node", "guess")
+        .agg(F.array(*(F.expr(minimum(factor)) for factor in factors)).alias("minima"))
     )
 
 
 def _jaccard(matching: LineMatching) -> Jaccard:
-    def shingles(wide: Column) -> Column:
-        return F.transform(_starts(wide, matching), lambda start: _shingle(wide, start, matching))
+    def compare(x: Column, y: Column) -> Column:
+        either = F.size(F.array_union(x, y))
+        # Repeated shingles only raise this count, so a pair that fails by it needs no second look.
+        at_most = F.size(x) + F.size(y) - either
+        fails = at_most + 1 < matching.threshold * either
+        return F.when(fails, at_most).otherwise(F.size(F.array_intersect(x, y))) / either
 
     return Jaccard(
         matching.threshold,
-        prepare=lambda line: bind(_wide(line), shingles),
-        compare=lambda x, y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)),
+        prepare=lambda line: _shingles(line, matching),
+        compare=compare,
         elements=lambda x: [F.explode(F.array_distinct(x)).alias("token"), F.expr("1 AS weight")],
     )
 
 
+def _shingles(line: Column, matching: LineMatching) -> Column:
+    def hashes(wide: Column) -> Column:
+        return F.transform(_starts(wide, matching), lambda start: _shingle(wide, start, matching))
+
+    return bind(_wide(line), hashes)
+
+
 def _wide(line: Column) -> Column:
     """Give every character four bytes, so that cutting a shingle needs no scan of the line."""
     return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))

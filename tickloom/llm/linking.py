@@ -38,6 +38,7 @@ class Jaccard:
 
     ``prepare`` turns a value into a set, ``compare`` gives the similarity of two such sets, and
     ``elements`` gives the columns that list one as rows of distinct ``token`` and ``weight``.
+    For sets that miss the threshold, ``compare`` may give any value that misses it too.
     """
 
     threshold: float
@@ -85,7 +86,9 @@ def link_buckets(
         .join(profiles.toDF("b", "y"), "b")
         .where(_may_be_similar(jaccard))
     )
-    many = _tokens(nodes.where(F.col("crowd") > SMALL_BUCKET), jaccard)
+    # Values are dealt out by node, so that their far more numerous tokens need not be.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = _tokens(nodes.where(F.col("crowd") > SMALL_BUCKET).repartition(tasks, "node"), jaccard)
     pairs = direct.select("a", "b").union(_prefix_candidates(many, profiles, jaccard))
     return union_find(_verified(pairs, values, jaccard), forest)
 

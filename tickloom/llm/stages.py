@@ -11,6 +11,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # By default Spark leaves a join's hot key in one task if an aggregation by that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Steps group by hashes that seldom repeat, so a look into Spark's fast hash map is wasted.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 
