@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.rows import frame
-from tickloom.llm.lines import LineMatching, _sign, remove_similar_lines
+from tickloom.llm.lines import LineMatching, _minima_below_guess, _sign, remove_similar_lines
 from tickloom.llm.union_find import union_find
 from tickloom.operators import frames
 
@@ -113,6 +113,29 @@ def test_minima_are_sought_below_a_guess_and_are_exact_where_it_fails(spark):
     assert dict(signed.collect()) == dict(one_by_one.collect())
 
 
+def test_a_long_line_that_repeats_a_passage_is_signed_in_one_go(spark):
+    passage = "array_join(transform(sequence(1, 6), n -> sha2(id || ' ' || n, 512)), ' ')"
+    lines = spark.range(1, 30).selectExpr("id AS node", f"repeat({passage}, int(id)) AS value")
+    chance = random.Random(0)
+    factors = [chance.getrandbits(31) | 1 for _ in range(48)]
+    signed = _minima_below_guess(lines, factors, LineMatching()).collect()
+    assert [max(row.minima) < row.guess for row in signed] == [True] * 29
+
+
+def test_the_lines_to_remove_are_found_in_two_readings_of_the_corpus(spark):
+    rows = [(1, "short\n" + "é" * 9), (2, "é" * 30 + "\nshort\nalone"), (3, "é" * 30)]
+    docs, read = documents(spark, rows).select("doc_id", "text"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    cleaned = remove_similar_lines(docs.mapInArrow(counted, docs.schema))
+    assert read.value == 2 * len(rows)
+    assert_same_rows(cleaned.select("doc_id", "text", "removed_lines").collect(), brute_force(rows))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 

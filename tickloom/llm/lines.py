@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import bind
 from tickloom.llm.columns import WORD, unwrap, wrap
-from tickloom.llm.linking import Jaccard, link_buckets
-from tickloom.llm.stages import settle
+from tickloom.llm.linking import Jaccard, bucket_mates, link_mates
+from tickloom.llm.stages import settle, settle_columns
 from tickloom.llm.union_find import with_keepers
 from tickloom.session import session_settings
 
@@ -28,13 +28,17 @@ _SIGNING = {
 }
 
 # Updating a line's minima costs more than hashing a shingle, so one row carries several shingles.
-_SHINGLES_PER_ROW = 32
+# Spark generates code for each shingle and minimum, and with more shingles it runs slower again.
+_SHINGLES_PER_ROW = 16
 
 # So many of a line's shingles are expected below the guess; none are for one minimum in 160,000.
 _SHINGLES_BELOW_GUESS = 12
 
 _HASHES = 2**32
 
+# A long line often repeats itself, so its length overstates how many different shingles it has.
+_LEAST_GUESS = _HASHES // 32
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -73,16 +77,7 @@ def remove_similar_lines(docs: DataFrame, matching: LineMatching = LineMatching(
         .select(F.struct("doc", "at").alias("place"), F.trim("line").alias("value"))
         .withColumn("node", F.xxhash64("value"))
     )
-    places = settle(found.select("node", "place")).rows
-
-    def distinct(lines: DataFrame) -> DataFrame:
-        return lines.select("node", "value").dropDuplicates(["node"])
-
-    with session_settings(docs.sparkSession, _SIGNING):
-        signed = settle(_sign(distinct(found), matching)).rows
-    forest = link_buckets(signed, lambda ids: distinct(found.join(ids, "node")), _jaccard(matching))
-    repeated = places.groupBy("node").count().where("count > 1")
-    surplus = with_keepers(places, repeated, forest).where("place != keeper")
+    surplus = _surplus(found, matching)
     removed = F.sort_array(F.collect_set("place.at")).alias("removed")
     edits = settle(surplus.groupBy(F.col("place.doc").alias("doc")).agg(removed))
 
@@ -98,8 +93,33 @@ def remove_similar_lines(docs: DataFrame, matching: LineMatching = LineMatching(
     )
 
 
+def _surplus(found: DataFrame, matching: LineMatching) -> DataFrame:
+    """Return the ``place`` of every line that is not the first of its component.
+
+    The corpus is read twice: to sign its lines, and to fetch those that repeat or share a bucket.
+    """
+    counted = found.groupBy("node").agg(F.first("value").alias("value"), F.count("*").alias("uses"))
+    # Signing joins these lines with themselves. Both sides share one shuffle only if both count.
+    distinct = counted.where("uses > 0")
+    with session_settings(found.sparkSession, _SIGNING):
+        signed = settle(_sign(distinct, matching)).rows
+    mates = bucket_mates(signed)
+    suspects = settle(
+        mates.selectExpr("node", "true AS mated", "false AS repeated")
+        .union(signed.where("uses > 1").selectExpr("node", "false AS mated", "true AS repeated"))
+        .groupBy("node")
+        .agg(F.max("mated").alias("mated"), F.max("repeated").alias("repeated"))
+    )
+    value = F.when(F.col("mated"), F.col("value")).alias("value")
+    places = settle_columns(found.join(suspects.for_join(), "node").select("node", "place", value))
+    values = places.rows.select("node", "value").dropna().dropDuplicates(["node"])
+    forest = link_mates(mates, values, _jaccard(matching))
+    repeated = suspects.rows.where("repeated")
+    return with_keepers(places.rows, repeated, forest).where("place != keeper")
+
+
 def _sign(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Return each line's ``buckets``. Lines arrive partitioned by node, so nothing is shuffled.
+    """Turn each ``value`` into ``buckets``. Lines arrive partitioned by node, so none is shuffled.
 
     Every minimum is taken over all shingles under a permutation of its own, so the bands are
     independent however short the line is. Minima are first sought below a guess. The few that
@@ -124,10 +144,11 @@ def _sign(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     missed = F.array_contains("minima", F.col("guess"))
     exact = bind(F.array_distinct(_shingles(F.col("value"), matching)), completed)
+    kept = lines.drop("value").columns
     return (
         lines.join(_minima_below_guess(lines, factors, matching).hint("merge"), "node")
-        .select("node", F.when(missed, exact).otherwise(F.col("minima")).alias("minima"))
-        .selectExpr("node", f"array({', '.join(map(bucket, range(matching.bands)))}) AS buckets")
+        .select(*kept, F.when(missed, exact).otherwise(F.col("minima")).alias("minima"))
+        .selectExpr(*kept, f"array({', '.join(map(bucket, range(matching.bands)))}) AS buckets")
     )
 
 
@@ -155,7 +176,7 @@ def _minima_below_guess(lines: DataFrame, factors: list[int], matching: LineMatc
     return (
         lines.select("node", _wide(F.col("value")).alias("wide"))
         .withColumn("last", _last_start(F.col("wide"), matching))
-        .withColumn("guess", guess)
+        .withColumn("guess", F.greatest(guess, F.lit(_LEAST_GUESS)))
         .select("*", starts.alias("start"))
         .select("node", "guess", *map(hashed, range(_SHINGLES_PER_ROW)))
         .groupBy("node", "guess")

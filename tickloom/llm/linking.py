@@ -55,12 +55,21 @@ def link_buckets(
     ``signed`` has one row per ``node`` with its array of ``buckets``, in which nulls are skipped.
     ``values_of`` is given the nodes that share a bucket, and returns their ``node`` and ``value``.
     """
+    mates = bucket_mates(signed)
+    return link_mates(mates, values_of(settle(mates.select("node").distinct()).for_join()), jaccard)
+
+
+def bucket_mates(signed: DataFrame) -> DataFrame:
+    """Return a stored row for each ``node`` and each ``bucket`` that it shares with another."""
     members = signed.select("node", F.explode("buckets").alias("bucket")).dropna()
     crowded = settle(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     reach = F.sum("crowd").over(Window.partitionBy("node"))
-    mates = settle(members.join(crowded.for_join(), "bucket").withColumn("reach", reach)).rows
-    values = settle(values_of(settle(mates.select("node").distinct()).for_join())).rows
+    return settle(members.join(crowded.for_join(), "bucket").withColumn("reach", reach)).rows
+
 
+def link_mates(mates: DataFrame, values: DataFrame, jaccard: Jaccard) -> Pinned:
+    """Like :func:`link_buckets`, given the :func:`bucket_mates` and each one's ``value``."""
+    values = settle(values).rows
     central = F.max(F.struct("reach", "node"))["node"]
     others = settle(with_totals(mates, "bucket", pivot=central).where("node != pivot")).rows
     forest = union_find(_verified(others.selectExpr("node AS a", "pivot AS b"), values, jaccard))

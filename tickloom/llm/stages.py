@@ -4,7 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tickloom.operators.frames import Pinned, pin
+from tickloom.operators.frames import Pinned, pin, pin_step
 from tickloom.session import at_least_partitions, session_settings
 
 _STEP_SETTINGS = {
@@ -25,6 +25,12 @@ def settle(rows: DataFrame) -> Pinned:
         return pin(rows)
 
 
+def settle_columns(rows: DataFrame) -> Pinned:
+    """Like :func:`settle`, but into compressed columns, for text that not every reader needs."""
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        return pin_step(rows)
+
+
 def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add to stored ``rows`` the aggregates of their ``key``, without gathering a hot key's rows.
 
